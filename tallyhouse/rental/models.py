@@ -1,0 +1,133 @@
+"""Models learned from the rental history. Each returns its predictions beside what then happened."""
+
+import math
+from datetime import date, timedelta
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import add_months, during, instant
+from tallyhouse.rental.stores import rentals_per_store_day
+from tallyhouse.rental.tables import RENTALS, RENTERS
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import Tables
+
+# With fewer customers of either outcome than this, a regression would learn noise.
+MIN_EXAMPLES = 10
+# A store's level is its mean over this many days, which are whole weeks.
+LEVEL_DAYS = 84
+# Seasons and weekdays are learned from this many years.
+HISTORY_YEARS = 3
+# Every learned factor is pulled towards 1 as if by this many rentals.
+PRIOR_RENTALS = 50
+
+
+def lapse_risk(db: Tables, cut: date, months: int = 12) -> DataFrame:
+    """For each customer who rented before ``cut``, the ``risk`` of renting nothing in the next ``months``.
+
+    A logistic regression learns from how customers looked ``months`` before the cut and whether they came back
+    by the cut. It then scores how they look at the cut, so nothing later influences it. ``lapsed`` tells whether
+    the customer has in fact not rented since.
+    """
+    earlier = add_months(cut, -months)
+    histories = (
+        db.read(RENTALS)
+        .groupBy("customer_id")
+        .agg(
+            _habits(earlier).alias("then"),
+            (F.count_if(during("rented_at", earlier, months)) == 0).cast("double").alias("label"),
+            _habits(cut).alias("now"),
+            (F.max("rented_at") < instant(cut)).alias("lapsed"),
+        )
+        .where(F.col("now").isNotNull())
+    )
+    customers = materialize(histories.join(db.read(RENTERS), "customer_id", "left_semi"))
+    log_odds = _fit_log_odds(customers.where(F.col("then").isNotNull()).select("then.*", "label"), F.col("now"))
+    # The last digits depend on the order in which tasks add up the examples.
+    return customers.select("customer_id", F.round(1 / (1 + F.exp(-log_odds)), 6).alias("risk"), "lapsed")
+
+
+def _habits(cut: date) -> Column:
+    """A customer's features from the rentals before ``cut``; null if there are none."""
+    known = F.when(F.col("rented_at") < instant(cut), F.col("rented_at"))
+    features = {
+        "days_idle": F.datediff(F.lit(cut), F.max(known)),
+        "days_known": F.datediff(F.lit(cut), F.min(known)),
+        "last_quarter": F.count_if(known >= instant(add_months(cut, -3))),
+        "last_year": F.count_if(known >= instant(add_months(cut, -12))),
+    }
+    # Customers are older when scored than when learned from; beyond a year, age tells nothing more.
+    features["days_known"] = F.least(features["days_known"], F.lit(365))
+    return F.when(F.count(known) > 0, F.struct(*(F.log1p(value).alias(name) for name, value in features.items())))
+
+
+def _fit_log_odds(examples: DataFrame, habits: Column) -> Column:
+    """Fit the model, and return the log odds of a lapse as an expression over ``habits``."""
+    n_lapsed, n_stayed = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    if min(n_lapsed, n_stayed) < MIN_EXAMPLES:
+        # The observed odds, taken to hold after an idle month and to grow with the idle time.
+        return math.log((n_lapsed + 1) / (n_stayed + 1)) + habits["days_idle"] - math.log1p(30)
+    names = examples.drop("label").columns
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
+    model = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-4).fit(vectors)
+    terms = (float(weight) * habits[name] for name, weight in zip(names, model.coefficients))
+    return sum(terms, F.lit(model.intercept))
+
+
+def demand_forecast(db: Tables, month: date) -> DataFrame:
+    """A ``forecast`` of each store's rentals on every day of the month that begins on ``month``.
+
+    The expected count is the store's recent level times two factors learned from the whole chain: one for the
+    weekday, and one for how this month compared with the weeks before it in earlier years. The forecast is the
+    median of a Poisson count with that mean, which minimises the absolute error. Only earlier rentals are
+    used; ``n_rentals`` is the true count.
+    """
+    days = _days(month, add_months(month, 1))
+    rentals = db.read(RENTALS).where(F.col("rented_at") < instant(add_months(month, 1)))
+    counts = materialize(rentals_per_store_day(db, rentals))
+    past = counts.where(F.col("rental_date") < month)
+
+    # One row for each day of the learning period, whatever the size of the chain.
+    learned_from = add_months(month, -12 * HISTORY_YEARS) - timedelta(LEVEL_DAYS)
+    chain = dict(past.where(F.col("rental_date") >= learned_from).groupBy("rental_date").sum("n_rentals").collect())
+    season, weekdays = _season_factor(chain, month), _weekday_factors(chain)
+    calendar = [F.struct(F.lit(day), F.lit(season * weekdays[day.weekday()])) for day in days]
+
+    recent = F.sum(F.when(F.col("rental_date") >= month - timedelta(LEVEL_DAYS), F.col("n_rentals")).otherwise(0))
+    days_open = F.datediff(F.lit(month), F.min("rental_date"))
+    levels = past.groupBy("store_id").agg((recent / F.least(F.greatest(days_open, F.lit(7)), F.lit(LEVEL_DAYS))).alias("level"))
+    grid = levels.select("*", F.inline(F.array(*calendar)).alias("rental_date", "factor"))
+    return grid.join(counts.where(F.col("rental_date") >= month), ["store_id", "rental_date"], "left").select(
+        "store_id",
+        F.col("rental_date").alias("forecast_date"),
+        _poisson_median(F.col("level") * F.col("factor")).alias("forecast"),
+        F.zeroifnull("n_rentals").alias("n_rentals"),
+    )
+
+
+def _weekday_factors(chain: dict[date, int]) -> list[float]:
+    totals = [PRIOR_RENTALS + sum(n for day, n in chain.items() if day.weekday() == weekday) for weekday in range(7)]
+    return [7 * total / sum(totals) for total in totals]
+
+
+def _season_factor(chain: dict[date, int], month: date) -> float:
+    """Rentals in this month of earlier years, over what the level before it would have predicted."""
+    happened = predicted = PRIOR_RENTALS
+    for years in range(1, HISTORY_YEARS + 1):
+        start = add_months(month, -12 * years)
+        before, within = _days(start - timedelta(LEVEL_DAYS), start), _days(start, add_months(start, 1))
+        # A year in which the chain was not trading throughout says nothing about the season.
+        if all(any(day in chain for day in week) for week in (before[:7], within[-7:])):
+            happened += sum(chain.get(day, 0) for day in within)
+            predicted += sum(chain.get(day, 0) for day in before) * len(within) / LEVEL_DAYS
+    return happened / predicted
+
+
+def _poisson_median(mean: Column) -> Column:
+    return F.when(mean > math.log(2), F.floor(mean + 1 / 3 - 0.02 / mean)).otherwise(0).cast("double")
+
+
+def _days(start: date, end: date) -> list[date]:
+    return [start + timedelta(offset) for offset in range((end - start).days)]
