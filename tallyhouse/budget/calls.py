@@ -15,6 +15,7 @@ from tallyhouse.operators.grouping import ids_in
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.feed import CALL_ORDER, has_outcome, is_type, moment, new_calls, record
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Tables
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -62,12 +63,11 @@ def replay_calls(warehouse: Warehouse, feed: DataFrame, strict: bool = False) ->
     run = warehouse.begin()
     changes = _decide_changes(run, feed, "budget_update", "expense_insert", "budget_delete")
     verdicts = record(run, changes.unionByName(_decide_inserts(run, feed), allowMissingColumns=True), strict)
-    deletes = verdicts.where(has_outcome("deleted"))
-    touched = _after_calls(run.read(BUDGETS), verdicts)
+    touched = materialize(_after_calls(run.read(BUDGETS), verdicts))
+    kept, deleted = touched.where("NOT deleted").drop("deleted"), touched.where("deleted").drop("deleted")
 
-    survivors = touched.join(deletes, "budget_id", "left_anti")
-    run.merge(BUDGETS, survivors.unionByName(_new_budgets(verdicts), allowMissingColumns=True), deletes)
-    run.append(DELETED_BUDGETS, touched.join(deletes, "budget_id", "left_semi"))
+    run.merge(BUDGETS, kept.unionByName(_new_budgets(verdicts), allowMissingColumns=True), deleted)
+    run.append(DELETED_BUDGETS, deleted)
     run.append(EXPENSES, _new_expenses(verdicts))
     run.append(BUDGET_LOG, rules.log_entries(verdicts.where(has_outcome("updated", "posted")), "changed_at"))
     run.publish()
@@ -129,14 +129,14 @@ def _first(change_type: str) -> Column:
 
 
 def _after_calls(budgets: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The budgets that calls were applied to: their last update, less the expenses that came after it."""
+    """The budgets that calls reached, as of their last update less the later expenses, and whether ``deleted``."""
     updates, posted = verdicts.where(has_outcome("updated")), verdicts.where(has_outcome("posted"))
     last_updates = updates.groupBy("budget_id").agg(F.max(moment()).alias("_updated_at"))
     posted = lookup(posted.select("budget_id", "amount", *CALL_ORDER), last_updates, "budget_id", "left")
     later = posted.where(F.col("_updated_at").isNull() | (moment() > F.col("_updated_at")))
 
-    applied = ids_in(verdicts.where(has_outcome("updated", "posted", "deleted")), "budget_id")
-    touched = budgets.join(applied, "budget_id", "left_semi")
+    applied = verdicts.where(has_outcome("updated", "posted", "deleted")).groupBy("budget_id")
+    touched = budgets.join(applied.agg(F.bool_or(has_outcome("deleted")).alias("deleted")), "budget_id")
     updated = overwrite(touched, updates, "budget_id", CALL_ORDER, _UPDATED_COLUMNS, how="left")
     return rules.subtract_expenses(updated, later, how="left")
 

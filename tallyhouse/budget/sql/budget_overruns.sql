@@ -2,7 +2,8 @@ WITH balances AS (
     SELECT
         budget_id,
         spent_at,
-        (budgets.amount - sum(expenses.amount) OVER (PARTITION BY budget_id ORDER BY spent_at))::DECIMAL(20, 2) AS balance
+        (budgets.amount - sum(expenses.amount) OVER (PARTITION BY budget_id ORDER BY spent_at))::DECIMAL(20, 2)
+            AS balance
     FROM budgets JOIN expenses USING (budget_id)
     WHERE expenses.amount IS NOT NULL AND spent_at IS NOT NULL
 )

@@ -50,7 +50,7 @@ def _differences(budgets: DataFrame, extract: DataFrame, expenses: DataFrame) ->
     """Each budget that differs, as it should become, with the ``action`` needed and the ``error`` that bars it."""
     theirs = extract.groupBy("budget_id").agg(F.min(F.struct(*_VALUES)).alias("theirs"), F.count("*").alias("n_rows"))
     spent = ids_in(expenses, "budget_id").withColumn("has_expenses", F.lit(True))
-    paired = budgets.withColumn("ours", F.struct(*_VALUES)).join(spent, "budget_id", "left").join(theirs, "budget_id", "full")
+    ours = budgets.withColumn("ours", F.struct(*_VALUES)).join(spent, "budget_id", "left")
     action = F.when(F.col("ours").isNull(), "insert").when(F.col("theirs").isNull(), "delete").otherwise("update")
     values = {name: F.coalesce("theirs", "ours")[name] for name in _VALUES}
     error = (
@@ -60,7 +60,8 @@ def _differences(budgets: DataFrame, extract: DataFrame, expenses: DataFrame) ->
         .when(F.col("has_expenses"), messages.BUDGET_HAS_EXPENSES)
     )
     return (
-        paired.where(~F.col("ours").eqNullSafe(F.col("theirs")))
+        ours.join(theirs, "budget_id", "full")
+        .where(~F.col("ours").eqNullSafe(F.col("theirs")))
         .withColumns({**values, "action": action, "n_rows": F.coalesce("n_rows", F.lit(1))})
         .select(*budgets.columns, "action", "n_rows", error.alias("error"))
     )

@@ -1,0 +1,37 @@
+"""Entry points for looking after a warehouse."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.operators.grouping import count_each
+from tallyhouse.sources.warehouse import Warehouse
+
+
+def warehouse_tables(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Each table that jobs have written, with its numbers of folders and rows."""
+    warehouse = _existing(spark, warehouse_dir)
+    db = warehouse.begin()
+    frames = {(table.name, len(warehouse.folders(table))): db.read(table) for table in warehouse.tables()}
+    return count_each(frames, "table_name", "n_folders").orderBy("table_name")
+
+
+def compact_tables(spark: SparkSession, warehouse_dir: str, table: str | None = None) -> DataFrame:
+    """Rewrite one table, or each that lies in several folders, as a single plain Parquet folder."""
+    warehouse = _existing(spark, warehouse_dir)
+    tables = {known.name: known for known in warehouse.tables()}
+    if table and table not in tables:
+        raise ValueError(f"no table {table} has been written to {warehouse_dir}")
+    names = [table] if table else [name for name in tables if len(warehouse.folders(tables[name])) > 1]
+    compacted = [(name, warehouse.compact(tables[name])) for name in names]
+    return spark.createDataFrame(compacted, "table_name string, path string")
+
+
+def unused_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The folders that no table uses any longer. Removing them is left to whoever owns the storage."""
+    return spark.createDataFrame([(path,) for path in _existing(spark, warehouse_dir).unused_folders()], "path string")
+
+
+def _existing(spark: SparkSession, warehouse_dir: str) -> Warehouse:
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.tables():
+        raise ValueError(f"no job has written to {warehouse_dir}")
+    return warehouse

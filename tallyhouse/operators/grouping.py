@@ -1,4 +1,7 @@
-"""Grouping by names that people spell in several ways, and testing whether a key occurs in another table."""
+"""Small aggregation patterns: names spelled in several ways, row counts, and keys absent from another table."""
+
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +19,17 @@ def count_by_name(rows: DataFrame, name: str, count: str) -> DataFrame:
     return groups.agg(F.min(name).alias(name), F.sum("count").alias(count)).drop("_folded")
 
 
+def count_each(frames: Mapping[tuple, DataFrame], *labels: str) -> DataFrame:
+    """``n_rows`` of each DataFrame, all counted in one stage, beside the parts of its key as ``labels``."""
+    spark = next(iter(frames.values())).sparkSession
+    # The row that adds 0 keeps an empty DataFrame in the result.
+    zeros = spark.range(len(frames), numPartitions=1).selectExpr("int(id) AS index", "0 AS n")
+    ones = (rows.selectExpr(str(index), "1") for index, rows in enumerate(frames.values()))
+    counts = reduce(DataFrame.union, ones, zeros).groupBy("index").agg(F.sum("n").alias("n_rows"))
+    parts = (F.lit(list(values))[F.col("index")].alias(label) for label, values in zip(labels, zip(*frames)))
+    return counts.select(*parts, "n_rows")
+
+
 def names_by_id(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Each non-null id with its smallest name, from rows that repeat the name beside the id."""
     return rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(name).alias(name))

@@ -26,7 +26,11 @@ def running_total(
         return F.sum(of).over(window.rowsBetween(Window.unboundedPreceding, last))
 
     return _scan(
-        rows, key, order, name, like,
+        rows,
+        key,
+        order,
+        name,
+        like=like,
         within=lambda window: total(value, window),
         summary=F.sum(value),
         carry=lambda summary, window: total(summary, window, last=-1),
@@ -44,7 +48,10 @@ def previous_value(rows: DataFrame, key: str, order: Sequence[str], value: Colum
         return F.last(of, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     return _scan(
-        rows, key, order, name, None,
+        rows,
+        key,
+        order,
+        name,
         within=lambda window: previous(value, window),
         summary=F.max_by(value, F.when(value.isNotNull(), F.col(POSITION))),
         carry=previous,
@@ -57,8 +64,8 @@ def _scan(
     key: str,
     order: Sequence[str],
     name: str,
-    like: DataFrame | None,
     *,
+    like: DataFrame | None = None,
     within: Callable[[WindowSpec], Column],
     summary: Column,
     carry: Callable[[Column, WindowSpec], Column],

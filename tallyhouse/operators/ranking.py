@@ -47,7 +47,7 @@ def number_rows(rows: DataFrame, order: Order, drop: Sequence[str] = ()) -> Data
     sliced = sorted_slices(rows, order, drop)
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.get(F.lit(list(starts)).cast("array<bigint>"), F.col(SLICE))
+    start = F.expr(f"array({', '.join(map(str, starts))})")[F.col(SLICE)]
     return sliced.withColumn("place", start + F.col(POSITION)).drop(SLICE, POSITION)
 
 

@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 MIN_HOT_ROWS = "spark.tallyhouse.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = "1000"
 
+# Keys are counted in about this much of the input, a million rows or so, however large it is.
 _SAMPLE_BYTES = 16 * 2**20
-_MIN_SAMPLE_FRACTION = 0.001
+# An input whose size Spark does not know is sampled as if it had this size.
+_ASSUMED_BYTES = 16 * 2**30
+_UNKNOWN_BYTES = 2**63 - 1
+# A key that the sample holds no more often than this may be there by chance.
+_CHANCE_SIGHTINGS = 3
 _SALT = "_salt"
 
 
@@ -31,13 +36,13 @@ def hot_keys(rows: DataFrame, *keys: str) -> dict[int, int]:
     There are fewer such keys than shuffle partitions. They are estimated from a sample, which decides how
     work is spread and never what it returns.
     """
-    settings = rows.sparkSession.conf
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / max(_input_bytes(rows), 1)))
+    spark = rows.sparkSession
+    tasks = spark._jconf.numShufflePartitions()
+    fraction = _SAMPLE_BYTES / max(_input_bytes(rows), _SAMPLE_BYTES)
     counts = rows.select(fingerprint(*keys).alias("key")).sample(fraction, seed=0).rollup("key").count()
     largest = dict(counts.orderBy(F.desc("count")).take(tasks + 1))
     fair_share = largest.pop(None, 0) / tasks
-    limit = max(fair_share, int(settings.get(MIN_HOT_ROWS, _DEFAULT_MIN_HOT_ROWS)) * fraction)
+    limit = max(fair_share, int(spark.conf.get(MIN_HOT_ROWS, _DEFAULT_MIN_HOT_ROWS)) * fraction, _CHANCE_SIGHTINGS)
     return {key: 4 << math.ceil(math.log2(n / fair_share)) for key, n in largest.items() if n > limit}
 
 
@@ -84,7 +89,8 @@ def near(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 def _input_bytes(rows: DataFrame) -> int:
     """The size of the tables that ``rows`` is computed from, as far as Spark knows without running a job."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
+    sizes = (int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
+    return sum(size if size < _UNKNOWN_BYTES else _ASSUMED_BYTES for size in sizes)
 
 
 def _is_small(rows: DataFrame) -> bool:

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.defaults import RUN_DATE
 from tallyhouse.plans.budget_day import run_budget_day
@@ -16,12 +15,7 @@ def rental_report_pack(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = RUN_DATE
 ) -> DataFrame:
     """Write the twenty rental reports, each to its own folder, and return their numbers of rows."""
-    sizes = write_report_pack(open_warehouse(spark, out_dir, data_dir), as_of)
-    rows = [
-        F.struct(F.lit(step), F.lit(name), F.lit(n_rows).cast("bigint"))
-        for step, (name, n_rows) in enumerate(sizes.items(), start=1)
-    ]
-    return spark.tvf.inline(F.array(rows)).toDF("step", "report", "n_rows")
+    return write_report_pack(open_warehouse(spark, out_dir, data_dir), as_of)
 
 
 def month_start_run(

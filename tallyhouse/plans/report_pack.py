@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import add_months
+from tallyhouse.operators.grouping import count_each
 from tallyhouse.rental import customers, films, stores
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import Table, Tables
@@ -46,19 +47,20 @@ def report_table(name: str, as_of: date) -> Table:
     return Table(f"{name}_{as_of}")
 
 
-def write_report_pack(warehouse: Warehouse, as_of: date, at_once: int = 6) -> dict[str, int]:
+def write_report_pack(warehouse: Warehouse, as_of: date, at_once: int = 6) -> DataFrame:
     """Write the reports that are not there yet, ``at_once`` at a time, and return every report's number of rows.
 
     All of them read the same version of the tables. One that fails does not hold up the others.
     """
 
-    def write(name: str, report: Callable[[], DataFrame]) -> int:
+    def write(name: str, report: Callable[[], DataFrame]) -> None:
         run = warehouse.begin(name, as_of)
         if not run.done:
             run.replace(report_table(name, as_of), report())
             run.publish()
-        return warehouse.read(report_table(name, as_of)).count()
 
-    reports = standard_reports(warehouse.begin(), as_of)
-    steps = [partial(write, name, report) for name, report in reports.items()]
-    return dict(zip(reports, side_by_side(warehouse.spark, steps, at_once)))
+    reports = standard_reports(warehouse.current(), as_of)
+    side_by_side(warehouse.spark, [partial(write, name, report) for name, report in reports.items()], at_once)
+    written = warehouse.current()
+    stored = {(step, name): written.read(report_table(name, as_of)) for step, name in enumerate(reports, start=1)}
+    return count_each(stored, "step", "report")

@@ -6,7 +6,8 @@ revenue AS (
 ),
 owed AS (
     SELECT coalesce(sum(rental_rate), 0)
-    FROM copies_rented SEMI JOIN renters USING (customer_id) ANTI JOIN payments USING (rental_id) JOIN films USING (film_id)
+    FROM copies_rented
+    SEMI JOIN renters USING (customer_id) ANTI JOIN payments USING (rental_id) JOIN films USING (film_id)
 ),
 recent AS (FROM copies_rented WHERE rented_at >= TIMESTAMP '2024-04-01'),
 pairs AS (SELECT count(*) FROM copies_rented JOIN film_categories USING (film_id)),

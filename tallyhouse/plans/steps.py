@@ -31,7 +31,7 @@ def run_steps(warehouse: Warehouse, steps: Sequence[Step]) -> DataFrame:
     """
     for step in steps:
         step.job(warehouse, step.run_at)
-    db = warehouse.begin()
+    db = warehouse.current()
     summaries = [
         db.read(step.table).agg(
             F.lit(number).alias("step"),

@@ -139,17 +139,19 @@ def with_balance_due(db: Tables) -> DataFrame:
 
 def renter_profile(db: Tables) -> DataFrame:
     """Each customer's activity, revenue, balance due, VIP flag and favourite category in one table."""
-    priced = facts.with_film(
-        db, db.read(RENTALS), _list_prices(db), "rental_id", "customer_id", "rented_at", how="left"
+    measures = ("n_rentals", "n_payments", "cents")
+    # Only unpaid rentals need their copy. The paid ones shrink to one row for each customer before it is joined.
+    unpaid_copy = F.when(F.col("n_payments").isNull(), F.col("inventory_id")).alias("inventory_id")
+    groups = materialize(
+        facts.with_payments(db.read(RENTALS), db.read(PAYMENTS))
+        .groupBy("customer_id", unpaid_copy)
+        .agg(*facts.sums(*measures), F.max("rented_at").alias("rented_at"))
     )
-    activity = (
-        facts.with_payments(priced, db.read(PAYMENTS))
-        .groupBy("customer_id")
-        .agg(
-            *facts.sums("n_rentals", "n_payments", "cents"),
-            F.max("rented_at").alias("last_rented_at"),
-            F.sum(F.when(F.col("n_payments").isNull(), F.col("rate_cents"))).alias("cents_due"),
-        )
+    priced = facts.with_film(db, groups, _list_prices(db), "customer_id", "rented_at", *measures, how="left")
+    activity = priced.groupBy("customer_id").agg(
+        *facts.sums(*measures),
+        F.max("rented_at").alias("last_rented_at"),
+        F.sum(F.col("n_rentals") * F.col("rate_cents")).alias("cents_due"),
     )
     revenue = total_or_zero("cents")
     return (

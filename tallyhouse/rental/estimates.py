@@ -54,10 +54,7 @@ def popular_films(db: Tables, as_of: date, months: int = 12, one_in: int = 1000)
     """The films that draw at least one in ``one_in`` of the period's rentals, with the total of those.
 
     The exact total needs every copy's film anyway, so a sketch would save nothing and the counts are exact.
-    At most ``one_in`` films can have such a share, which is all that is brought together with the total.
     """
     films = facts.rentals_per_film(db, facts.recent_rentals(db, as_of, months)).where(F.col("film_id").isNotNull())
-    with_total = films.rollup("film_id").agg(*facts.sums("n_rentals"))
-    candidates = with_total.orderBy(F.desc("n_rentals"), "film_id").limit(one_in + 1)
-    shares = candidates.withColumn("n_total", F.expr("max(n_rentals) OVER ()"))
-    return shares.where(F.col("film_id").isNotNull() & (F.col("n_rentals") * one_in >= F.col("n_total")))
+    shares = films.withColumn("n_total", films.agg(F.sum("n_rentals")).scalar())
+    return shares.where(F.col("n_rentals") * one_in >= F.col("n_total"))

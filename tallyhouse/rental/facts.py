@@ -1,7 +1,9 @@
 """The steps that rental reports share.
 
-Figures travel up the chain payment, rental, copy, film, category. They are added up at each level before the
-join to the next, so every join has one row for each key and no hit film or busy account can overload a task.
+Figures travel up the chain payment, rental, copy, film, category. The ``per_`` steps add them up at each level
+before the join to the next, in the shuffle that the join needs anyway, so no hit film or busy account can
+overload a task. The ``with_`` steps are for reports that must carry a customer or a date along; they split hot
+keys instead.
 """
 
 from datetime import date
@@ -84,10 +86,24 @@ def per_category(db: Tables, films: DataFrame, *measures: str) -> DataFrame:
     return listed.groupBy("category_id").agg(F.min("category_name").alias("category_name"), *sums(*measures))
 
 
+def owned_copies(db: Tables) -> DataFrame:
+    """The copies that belong to a store."""
+    return db.read(INVENTORY).select("inventory_id", "film_id", "store_id").where(F.col("store_id").isNotNull())
+
+
 def with_store(db: Tables, rentals: DataFrame, *keep: Column | str) -> DataFrame:
     """The columns ``keep`` and the ``store_id`` of the rentals whose copy belongs to a store."""
-    owned = db.read(INVENTORY).select("inventory_id", "store_id").where(F.col("store_id").isNotNull())
-    return lookup(rentals.select("inventory_id", *keep), owned, "inventory_id").drop("inventory_id")
+    rentals = rentals.select("inventory_id", *keep)
+    return lookup(rentals, owned_copies(db).drop("film_id"), "inventory_id").drop("inventory_id")
+
+
+def payments_with_copy(payments: DataFrame, rentals: DataFrame, copies: DataFrame, period: str) -> DataFrame:
+    """``n_payments`` and ``cents`` for each rental and ``period``, beside each row of ``copies`` for its copy."""
+    rentals = rentals.select("rental_id", "inventory_id")
+    paid = lookup(payments.select("rental_id", "amount", period), rentals, "rental_id")
+    # Adding up reuses the join's partitioning, and keeps a much-paid rental from making its copy hot.
+    paid = paid_per_rental(paid, "inventory_id", period).drop("rental_id")
+    return lookup(paid, copies, "inventory_id", like=rentals)
 
 
 def with_film(db: Tables, rentals: DataFrame, films: DataFrame, *keep: Column | str, how: str = "inner") -> DataFrame:

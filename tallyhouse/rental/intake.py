@@ -1,6 +1,6 @@
 """Taking in new rentals. A customer who has an unpaid rental may not rent again."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import messages
@@ -25,12 +25,11 @@ def take_in_rentals(warehouse: Warehouse, feed: DataFrame, strict: bool = False)
     """
     run = warehouse.begin()
     calls = new_calls(run, feed, "rental_insert")
-    claims = calls.where(F.col("rental_id").isNotNull()).groupBy("rental_id").agg(F.min(_claim()).alias("claim"))
-    sound = claims.join(run.read(RENTALS), "rental_id", "left_anti").select("claim.*")
+    sound, debts = _sound_calls_and_debts(run, calls)
     # Calls without a customer never owe, so each of them is a group of its own.
     anonymous = F.when(F.col("customer_id").isNull(), F.col("made.change_id"))
     firsts = sound.groupBy("customer_id", anonymous).agg(F.min("made")["change_id"].alias("change_id"))
-    accepted = firsts.join(ids_in(facts.unpaid_rentals(run), "customer_id"), "customer_id", "left_anti")
+    accepted = firsts.join(ids_in(debts, "customer_id"), "customer_id", "left_anti")
     _store(run, _verdicts(calls, sound, accepted), strict)
     run.publish()
 
@@ -42,15 +41,10 @@ def replay_rentals(warehouse: Warehouse, feed: DataFrame, strict: bool = False)
     are appended too, so that the next batch starts from the right debts.
     """
     run = warehouse.begin()
-    calls = new_calls(run, feed, "rental_insert")
-    payments = new_calls(run, feed, "payment_insert")
-    ledger = materialize(_open_items(run, calls, payments))
-    sound = ledger.where(F.col("stored").isNull()).select("claim.*", "prepaid", "paid")
-    verdicts = _verdicts(calls, sound, _accepted_in_turn(sound, debts=ledger.where(F.col("stored").isNotNull())))
-
-    booked = payments.withColumn("outcome", F.lit("booked"))
-    verdicts = _store(run, verdicts.unionByName(booked, allowMissingColumns=True), strict)
-    booked = verdicts.where(is_type("payment_insert"))
+    calls = new_calls(run, feed, "rental_insert", "payment_insert")
+    sound, debts = _sound_calls_and_debts(run, calls)
+    verdicts = _store(run, _verdicts(calls, sound, _accepted_in_turn(sound, debts)), strict)
+    booked = verdicts.where(has_outcome("booked"))
     run.append(PAYMENTS, booked.select("rental_id", "customer_id", "amount", F.col("changed_at").alias("paid_at")))
     run.publish()
 
@@ -69,27 +63,33 @@ def with_staff_count(db: Tables) -> DataFrame:
     return numbered.unionByName(calls.where(~counts), allowMissingColumns=True)
 
 
-def _claim() -> Column:
-    """What a call asks for under its rental id. The earliest claim to an id is the only one that can succeed."""
-    return F.struct(moment().alias("made"), "customer_id")
-
-
-def _open_items(db: Tables, calls: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row for each stored rental that is unpaid and for each new rental id, found in a single shuffle.
+def _sound_calls_and_debts(db: Tables, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rental calls whose id is unused, and the stored rentals that no stored payment names.
 
-    ``stored`` holds the customer of a stored rental, and ``claim`` the first call for the id. ``prepaid`` tells
-    that a stored payment names the id, and ``paid`` is the moment of the first payment call that does.
+    Both have their ``customer_id``, and ``paid``, the moment of the first payment call that names them. A call
+    also has the moment when it was ``made``, and is ``prepaid`` if a stored payment names it already. Rentals and
+    payments are shuffled once for both answers.
     """
-    mentions = db.read(RENTALS).select("rental_id", F.lit(True).alias("stored"), "customer_id")
-    for more in (
-        db.read(PAYMENTS).select("rental_id", F.lit(True).alias("prepaid")),
-        calls.select("rental_id", _claim().alias("claim")),
-        payments.select("rental_id", moment().alias("paid")),
+    is_rental = is_type("rental_insert")
+    mentions = db.read(RENTALS).selectExpr("rental_id", "customer_id", "true AS stored")
+    for rows, flag in (
+        (db.read(PAYMENTS), "prepaid"),
+        (journal_of(db, "rental_insert"), "asked_before"),
+        (calls.where(is_rental), "asked"),
     ):
-        mentions = mentions.unionByName(more, allowMissingColumns=True)
-    named = mentions.where(F.col("rental_id").isNotNull())
-    items = named.groupBy("rental_id").agg(*(F.min(name).alias(name) for name in mentions.columns[1:]))
-    return items.where(F.when(F.col("stored"), F.col("prepaid").isNull()).otherwise(F.col("claim").isNotNull()))
+        mentions = mentions.unionByName(rows.selectExpr("rental_id", f"true AS {flag}"), allowMissingColumns=True)
+    ids = mentions.dropna(subset=["rental_id"]).groupBy("rental_id")
+    ids = ids.agg(*(F.max(name).alias(name) for name in mentions.columns[1:])).fillna(False)
+    open_ids = ids.where("(stored AND NOT prepaid) OR (asked AND NOT stored AND NOT asked_before)")
+
+    # Of several calls for one id, only the first can succeed.
+    first_calls = calls.groupBy("rental_id").agg(
+        F.min(F.when(is_rental, F.struct(moment().alias("made"), "customer_id"))).alias("call"),
+        F.min(F.when(~is_rental, moment())).alias("paid"),
+    )
+    items = materialize(open_ids.join(first_calls, "rental_id", "left"))
+    sound = items.where("NOT stored").select("call.*", "prepaid", "paid")
+    return sound, items.where("stored").select("customer_id", "paid")
 
 
 def _accepted_in_turn(sound: DataFrame, debts: DataFrame) -> DataFrame:
@@ -100,12 +100,12 @@ def _accepted_in_turn(sound: DataFrame, debts: DataFrame) -> DataFrame:
     is_clear = F.col("never_clear").isNull() | (~F.col("never_clear") & (F.col("made") > F.col("clear")))
     named = sound.where(F.col("customer_id").isNotNull())
     # A rental blocks its customer from its call until it is paid, which may have happened already.
-    is_settled = F.col("prepaid") | F.col("paid").isNotNull()
+    end = F.when(F.col("prepaid"), F.col("made")).when(F.col("paid").isNotNull(), F.greatest("made", "paid"))
     requests = lookup(named, blocks, "customer_id", "left").where(is_clear).select(
         F.col("made.change_id").alias("id"),
         F.col("customer_id").alias("key"),
         F.col("made").alias("start"),
-        F.when(is_settled, F.when(F.col("prepaid"), F.col("made")).otherwise(F.greatest("made", "paid"))).alias("end"),
+        end.alias("end"),
     )
     anonymous = sound.where(F.col("customer_id").isNull()).select("made.change_id")
     return anonymous.union(one_at_a_time(materialize(requests)))
@@ -115,7 +115,12 @@ def _verdicts(calls: DataFrame, sound: DataFrame, accepted: DataFrame) -> DataFr
     """All calls with their ``outcome`` and ``error``."""
     is_sound = sound.select("made.change_id", F.lit(True).alias("_sound"))
     is_accepted = accepted.select("change_id", F.lit(True).alias("_accepted"))
-    outcome = F.when(F.col("_accepted"), "accepted").when(F.col("_sound"), "owes").otherwise("bad_key")
+    outcome = (
+        F.when(is_type("payment_insert"), "booked")
+        .when(F.col("_accepted"), "accepted")
+        .when(F.col("_sound"), "owes")
+        .otherwise("bad_key")
+    )
     error = F.when(has_outcome("bad_key"), messages.BAD_KEY).when(has_outcome("owes"), messages.CUSTOMER_OWES)
     marked = calls.join(is_sound, "change_id", "left").join(is_accepted, "change_id", "left")
     return marked.select(*calls.columns, outcome.alias("outcome")).withColumn("error", error)

@@ -1,13 +1,12 @@
 """The first load of the rental chain's tables into a warehouse."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators.changes import with_default
 from tallyhouse.operators.constraints import check_parents
+from tallyhouse.operators.grouping import count_each
 from tallyhouse.rental import tables
 from tallyhouse.sources.tables import Folder, Tables
 from tallyhouse.sources.warehouse import Warehouse
@@ -37,7 +36,7 @@ def load_tables(warehouse: Warehouse, source: Folder) -> None:
             continue
         for table in stage:
             checked = check_parents(inputs[table], table, run)
-            run.append_split(checked, F.col("violation").isNotNull(), table, table.quarantine)
+            run.append_split(checked, "violation", table, table.quarantine)
         if stage is STAGES[-1]:
             for table in OUTPUTS:
                 run.create(table)
@@ -46,15 +45,10 @@ def load_tables(warehouse: Warehouse, source: Folder) -> None:
 
 def load_summary(loaded: Tables, source: Tables) -> DataFrame:
     """For each table, the numbers of rows read, loaded and quarantined, each counted where the rows lie."""
-    counts = [
-        rows.agg(F.count("*").alias("n")).select(F.lit(table.name).alias("table_name"), F.lit(kind).alias("kind"), "n")
-        for table in INPUTS
-        for kind, rows in (
-            ("n_read", source.read(table)),
-            ("n_loaded", loaded.read(table)),
-            ("n_quarantined", loaded.read(table.quarantine)),
-        )
-    ]
-    kinds = ("n_read", "n_loaded", "n_quarantined")
-    totals = (F.sum(F.when(F.col("kind") == kind, F.col("n"))).alias(kind) for kind in kinds)
-    return reduce(DataFrame.union, counts).groupBy("table_name").agg(*totals)
+    places = {}
+    for table in INPUTS:
+        places[table.name, "n_read"] = source.read(table)
+        places[table.name, "n_loaded"] = loaded.read(table)
+        places[table.name, "n_quarantined"] = loaded.read(table.quarantine)
+    counts = count_each(places, "table_name", "kind")
+    return counts.groupBy("table_name").pivot("kind", ["n_read", "n_loaded", "n_quarantined"]).sum("n_rows")

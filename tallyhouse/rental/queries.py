@@ -10,7 +10,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import RUN_DATE
 from tallyhouse.functions.dates import add_months, at_hour, instant, month_start
-from tallyhouse.rental import customers, estimates, films, intake, load, models, periodic, stores, tables, updates
+from tallyhouse.rental import (
+    customers,
+    demand,
+    estimates,
+    films,
+    intake,
+    lapse,
+    load,
+    periodic,
+    stores,
+    tables,
+    updates,
+)
 from tallyhouse.sources.feed import CHANGE_FEED, journal_of, read_feed
 from tallyhouse.sources.tables import Folder
 from tallyhouse.sources.warehouse import open_tables, open_warehouse
@@ -168,12 +180,12 @@ def approx_popular_films(spark: SparkSession, data_dir: str, as_of: date = RUN_D
 
 def lapse_risk_scores(spark: SparkSession, data_dir: str, cut: date = add_months(RUN_DATE, -12)) -> DataFrame:
     """Each customer's learned risk of a year without renting from ``cut`` on, beside what happened."""
-    return models.lapse_risk(open_tables(spark, data_dir), cut)
+    return lapse.lapse_risk(open_tables(spark, data_dir), cut)
 
 
 def store_demand_forecast(spark: SparkSession, data_dir: str, month: date = add_months(RUN_DATE, -1)) -> DataFrame:
     """A forecast of each store's daily rentals in one month, beside the true counts."""
-    return models.demand_forecast(open_tables(spark, data_dir), month_start(month))
+    return demand.demand_forecast(open_tables(spark, data_dir), month_start(month))
 
 
 def rate_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +198,7 @@ def rental_tables_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Load the chain's tables under their foreign keys, and count what was loaded and quarantined."""
     warehouse, source = open_warehouse(spark, out_dir), Folder(spark, data_dir)
     load.load_tables(warehouse, source)
-    return load.load_summary(warehouse.begin(), source)
+    return load.load_summary(warehouse.current(), source)
 
 
 def rental_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:

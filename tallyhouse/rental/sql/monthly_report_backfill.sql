@@ -1,5 +1,5 @@
-WITH months AS (
-    SELECT unnest(generate_series(date_trunc('month', min(rented_at)), TIMESTAMP '2025-03-01', INTERVAL 1 MONTH)) AS first_day
+WITH months (first_day) AS (
+    SELECT unnest(generate_series(date_trunc('month', min(rented_at)), TIMESTAMP '2025-03-01', INTERVAL 1 MONTH))
     FROM rentals
 )
 SELECT

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import from_cents
 from tallyhouse.operators.ranking import number_rows, top, top_per_group
+from tallyhouse.operators.skew import lookup
 from tallyhouse.rental import facts
-from tallyhouse.rental.tables import FILM_CATEGORIES, INVENTORY, PAYMENTS, RENTALS
+from tallyhouse.rental.tables import FILM_CATEGORIES, PAYMENTS, RENTALS
 from tallyhouse.sources.tables import Tables
 
 
@@ -38,21 +39,17 @@ def store_revenue(db: Tables, as_of: date, months: int = 6) -> DataFrame:
 def store_month_top_categories(db: Tables, k: int = 5) -> DataFrame:
     """The categories with the highest revenue in each store and month, beside the store's own revenue.
 
-    The store's total travels as one more category, the null one, which every film is in and which sorts
+    The store's total travels as one more category, the null one, which every copy is in and which sorts
     first. That way the payments are read and joined once for both figures.
     """
     store_month = ["store_id", "month_start"]
+    copies = facts.owned_copies(db)
+    listed = lookup(copies, db.read(FILM_CATEGORIES).select("film_id", "category_id"), "film_id")
+    listed = listed.unionByName(copies, allowMissingColumns=True).drop("film_id")
     payments = db.read(PAYMENTS).dropna(subset=["amount", "paid_at"])
-    paid = facts.paid_per_rental(payments, F.trunc("paid_at", "month").alias("month_start"))
-    copies = paid.join(db.read(RENTALS), "rental_id").groupBy("inventory_id", "month_start").agg(*facts.sums("cents"))
-    owned = copies.join(db.read(INVENTORY), "inventory_id").where(F.col("store_id").isNotNull())
-    films = owned.groupBy(*store_month, "film_id").agg(*facts.sums("cents"))
-
-    listings = db.read(FILM_CATEGORIES).groupBy("film_id").agg(F.collect_list("category_id").alias("categories"))
-    categories = F.array_append(F.coalesce("categories", F.array()), F.lit(None).cast("bigint"))
+    payments = payments.withColumn("month_start", F.trunc("paid_at", "month"))
     revenues = (
-        films.join(listings, "film_id", "left")
-        .withColumn("category_id", F.explode(categories))
+        facts.payments_with_copy(payments, db.read(RENTALS), listed, "month_start")
         .groupBy(*store_month, "category_id")
         .agg(from_cents(F.sum("cents")).alias("revenue"))
     )

@@ -26,7 +26,8 @@ def products_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maker_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many makers are on file as suppliers."""
-    return catalogue.maker_count(open_tables(spark, data_dir).read(SUPPLIERS).withColumnRenamed("s_suppkey", "maker_id"))
+    suppliers = open_tables(spark, data_dir).read(SUPPLIERS)
+    return catalogue.maker_count(suppliers.withColumnRenamed("s_suppkey", "maker_id"))
 
 
 def line_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,10 +60,16 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
     return False
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder inside ``parent``. That new folder is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/tallyhouse-{uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A newly made folder inside ``parent``. It is removed on request, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/tallyhouse-{uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -1,9 +1,9 @@
 """Loading a delivery of rows into a table under all of its declared rules."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import check_columns, check_key, check_parents
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -11,14 +11,17 @@ from tallyhouse.sources.warehouse import Warehouse
 def load_rows(warehouse: Warehouse, table: Table, rows: DataFrame, delivery: str) -> None:
     """Append the sound rows to ``table``, and all others, with the rule they break, to its quarantine.
 
-    The table is created unless it exists. ``delivery`` names the rows: a second load under the same name does
-    nothing. Raises ``SchemaMismatch`` if the rows lack a declared column or hold it in another type.
+    The table is created unless it exists, and rows without its serial column get fresh ids. ``delivery`` names
+    the rows: a second load under the same name does nothing. Raises ``SchemaMismatch`` if the rows lack another
+    declared column or hold it in another type.
     """
     run = warehouse.begin(f"load_{table.name}", delivery)
     if run.done:
         return
+    if table.serial and table.serial not in rows.columns:
+        rows = materialize(run.snapshot(table).with_fresh_ids(rows))
     checked = check_columns(table.verify(rows), table)
     checked = check_parents(checked, table, run)
     checked = check_key(checked, table, run)
-    run.append_split(checked, F.col("violation").isNotNull(), table, table.quarantine)
+    run.append_split(checked, "violation", table, table.quarantine)
     run.publish()

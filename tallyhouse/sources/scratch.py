@@ -2,10 +2,15 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources import files
+from tallyhouse.sources.files import TemporaryFolder
+
+_short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived")
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -16,7 +21,22 @@ def scratch_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         shared = tempfile.gettempdir()
-    return files.temporary_folder(spark, shared)
+    folder = TemporaryFolder(spark, shared)
+    _short_lived.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that the block makes when it ends, so that an endless job piles up none."""
+    folders = []
+    token = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -45,11 +45,6 @@ class Table:
         """Where a load puts the rows that break this table's rules."""
         return Table(f"{self.name}_quarantine", f"{self.ddl}, violation string")
 
-    def empty(self, spark: SparkSession) -> DataFrame:
-        """The table without rows, in a form that the optimizer drops from joins and unions."""
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-        return spark.range(0).select(nulls).limit(0)
-
     def verify(self, rows: DataFrame) -> DataFrame:
         """Return ``rows`` if they have every declared column in its declared type. Others may be present."""
         found = dict(rows.dtypes)
@@ -63,6 +58,12 @@ class Table:
         return rows
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame, in a form that the optimizer drops from joins and unions."""
+    nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
 class Tables(Protocol):
     """Anything that reports can read their tables from."""
 

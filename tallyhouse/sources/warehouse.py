@@ -1,60 +1,35 @@
-"""The folder that jobs write to, arranged so that a run takes effect once and completely or not at all.
+"""The folder that jobs write to, arranged so that a run takes effect once, and completely or not at all.
 
 A run writes Parquet to new folders only. It then publishes one small JSON file that lists the folders of
 every table and the runs finished so far. Until that file appears, readers see the previous tables, and a
-restarted job finds that its run is still to do. Nothing is ever overwritten or removed.
-
-A run writes only the rows that it adds or changes, so what it writes follows the size of its batch and not
-that of the table.
+restarted job finds that its run is still to do.
 """
 
 import json
-import re
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyhouse.operators.changes import DELETED, PATCH, apply_patches, as_patch
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.snapshot import Snapshot, folder_name
 from tallyhouse.sources.tables import Folder, Table, Tables
 
-# A table is rewritten in one piece instead of getting more patches than this.
-MAX_PATCHES = 16
-
-_FOLDER_NAME = re.compile("rows-[0-9a-f]{32}")
-
 
 class ConcurrentChange(RuntimeError):
     """Another run changed a table that this run relied on. Nothing was published; run the job again."""
 
 
 @dataclass(frozen=True)
-class _Stored:
-    """The folders of one table: its rows, and the patches to lay over them, oldest first.
-
-    ``last_id`` is the highest serial id so far. It is None until needed if rows came with ids of their own.
-    """
-
-    schema: dict
-    folders: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-    last_id: int | None = 0
-
-
-@dataclass(frozen=True)
-class _Version:
-    """One published state of the warehouse."""
+class Version:
+    """One published state of a warehouse. ``runs`` has the last batch number of each finished run."""
 
     number: int = 0
     source_dir: str | None = None
-    tables: dict[str, _Stored] = field(default_factory=dict)
+    tables: dict[str, Snapshot] = field(default_factory=dict)
     runs: dict[str, int] = field(default_factory=dict)
 
 
@@ -63,19 +38,24 @@ class Warehouse:
 
     Args:
         root: The folder to write to. It need not exist.
-        source_dir: A ``Folder`` with the tables to start from. They are read in place, not copied, so their
-            files must stay as they are; ``compact`` makes a table independent of them. Any other table
-            starts empty.
+        source_dir: A ``Folder`` with the tables to start from; any other table starts empty. It is fixed by the
+            first run. Its tables are read in place, not copied, so their files must not be changed or removed
+            until ``compact`` has made a table independent of them.
     """
 
     def __init__(self, spark: SparkSession, root: str, source_dir: str | None = None):
         self.spark = spark
         self.root = files.absolute(spark, str(root))
-        self._seen = _Version(source_dir=source_dir and files.absolute(spark, str(source_dir)))
+        self._seen = Version(source_dir=source_dir and files.absolute(spark, str(source_dir)))
+        self._unwritten: dict[str, Snapshot] = {}
 
     def read(self, table: Table) -> DataFrame:
         """The table as last published. Later runs do not affect the returned DataFrame."""
-        return self.begin().read(table)
+        return self.current().read(table)
+
+    def current(self) -> Tables:
+        """All tables as last published, for reading several that must agree with each other."""
+        return self.begin()
 
     def begin(self, job: str | None = None, label: date | str = "", batch: int = 0) -> "Run":
         """Start a run on the tables as last published.
@@ -83,11 +63,48 @@ class Warehouse:
         A run with a ``job`` name is remembered with its ``label`` (say, its run time) and, for a stream, its
         ``batch`` number. If that run has been published before, ``done`` is set on the result.
         """
-        return Run(self, self._latest(), job and f"{job} {label}".strip(), batch)
+        return Run(self, self.latest(), {f"{job} {label}".strip(): batch} if job else {})
+
+    def latest(self) -> Version:
+        """The last published version. Their numbers have no gaps, so a few probes find it without a listing."""
+        version = self._seen
+        number, step = version.number, 1
+        while step:
+            if files.exists(self.spark, self._version_path(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > version.number:
+            saved = json.loads(files.read_text(self.spark, self._version_path(number)))
+            tables = {table["name"]: Snapshot(self.spark, self.root, **table) for table in saved["tables"]}
+            version = self._seen = Version(number, saved["source_dir"], tables, saved["runs"])
+        return version
 
-    def finished_runs(self) -> list[str]:
-        """The job and label of every named run, in the order in which they first finished."""
-        return list(self._latest().runs)
+    def offer(self, version: Version) -> bool:
+        """Publish ``version``, unless another run has taken its number."""
+        tables = [table.description() for table in version.tables.values()]
+        saved = {"source_dir": version.source_dir, "tables": tables, "runs": version.runs}
+        return files.create_text(self.spark, self._version_path(version.number), json.dumps(saved))
+
+    def unwritten(self, table: Table) -> Snapshot:
+        """The table before any run has written to it. Raises ``SchemaMismatch`` if the source's is not as declared."""
+        if table.name not in self._unwritten:
+            source = Folder(self.spark, self._seen.source_dir)
+            in_source = source.path and files.exists(self.spark, source.location(table))
+            schema = source.read_verified(table).schema if in_source else table.schema
+            folders = [source.location(table)] if in_source else []
+            self._unwritten[table.name] = Snapshot(
+                self.spark, self.root, table.name, list(table.key), table.serial, schema.jsonValue(), folders
+            )
+        return self._unwritten[table.name]
+
+    def tables(self) -> list[Table]:
+        """The tables that runs have written."""
+        return [Table(table.name, key=tuple(table.key), serial=table.serial) for table in self.latest().tables.values()]
+
+    def folders(self, table: Table) -> list[str]:
+        """The paths that make up a written table."""
+        return self.latest().tables[table.name].paths()
 
     def compact(self, table: Table) -> str:
         """Rewrite a table as one plain Parquet folder that any tool can read, and return its path."""
@@ -96,235 +113,97 @@ class Warehouse:
         run.publish()
         return self.folders(table)[0]
 
-    def folders(self, table: Table) -> list[str]:
-        """The paths that make up a written table."""
-        stored = self._latest().tables[table.name]
-        return [self._path(folder) for folder in stored.folders + stored.patches]
-
     def unused_folders(self) -> list[str]:
-        """Folders with purged, superseded or never published rows; safe to remove while nothing is running."""
-        tables = self._latest().tables.values()
-        used = {_folder_name(folder) for stored in tables for folder in stored.folders + stored.patches}
-        written = files.matching(self.spark, f"{self.root}/*/rows-*")
-        return [path for path in written if _folder_name(path) not in used]
-
-    def _path(self, folder: str) -> str:
-        return folder if ":/" in folder else f"{self.root}/{folder}"
+        """Folders of purged, superseded or never published rows; safe to remove while nothing is running."""
+        used = {folder_name(path) for table in self.latest().tables.values() for path in table.paths()}
+        return [path for path in files.matching(self.spark, f"{self.root}/*/rows-*") if folder_name(path) not in used]
 
     def _version_path(self, number: int) -> str:
         return f"{self.root}/_versions/{number:010d}.json"
 
-    def _latest(self) -> _Version:
-        # Version numbers have no gaps, so the last one is found in a few probes, without listing them all.
-        version = self._seen
-        number, step = version.number, 1
-        while step:
-            if files.exists(self.spark, self._version_path(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number > version.number:
-            saved = json.loads(files.read_text(self.spark, self._version_path(number)))
-            tables = {name: _Stored(**stored) for name, stored in saved.pop("tables").items()}
-            version = self._seen = _Version(tables=tables, **saved)
-        return version
-
 
 class Run:
     """The reads and writes of one job run.
 
     Reads see the tables as they were when the run began. Writes, at most one for each table, are carried out
-    side by side in ``publish``. Declared columns that written rows lack are null, and a table takes on any
-    added or widened column of the rows last written to it.
+    side by side in ``publish``.
     """
 
-    def __init__(self, warehouse: Warehouse, version: _Version, name: str | None, batch: int):
-        self.done = version.runs.get(name, -1) >= batch
+    def __init__(self, warehouse: Warehouse, version: Version, finishes: dict[str, int]):
+        self.done = any(version.runs.get(name, -1) >= batch for name, batch in finishes.items())
         self._warehouse = warehouse
-        self._spark = warehouse.spark
         self._version = version
-        self._finishes = {name: batch} if name else {}
-        self._used: dict[str, _Stored] = {}
-        self._writes: dict[str, Callable[[], dict[str, _Stored]]] = {}
+        self._finishes = finishes
+        self._used: set[str] = set()
+        self._written: set[str] = set()
+        self._writes: list[Callable[[], list[Snapshot]]] = []
 
-    def read(self, table: Table) -> DataFrame:
+    def snapshot(self, table: Table) -> Snapshot:
         """The table as it was when the run began."""
-        return self._rows(table, self._stored(table))
+        self._used.add(table.name)
+        return self._version.tables.get(table.name) or self._warehouse.unwritten(table)
+
+    def read(self, table: Table) -> DataFrame:
+        """The table's rows as they were when the run began."""
+        return self.snapshot(table).rows()
 
     def create(self, table: Table) -> None:
         """Create the table, empty, unless it exists."""
-        if not self._stored(table).folders:
-            self.replace(table, table.empty(self._spark))
+        self._change(table, lambda old: old if old.folders else old.replaced(old.rows()))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._queue(table, lambda stored: self._rewrite(table, stored, rows))
+        self._change(table, lambda old: old.replaced(rows))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows``, whose keys must be new to the table."""
-        if self._stored(table).patches:
-            self.merge(table, upserts=rows)  # An earlier patch may have deleted one of the keys.
-        else:
-            self._queue(table, lambda stored: self._add(table, stored, rows))
-
-    def append_split(self, rows: DataFrame, is_bad: Column, good: Table, bad: Table) -> None:
-        """Append each row to one of two tables, computing and writing ``rows`` only once."""
-        targets = {"false": (good, self._stored(good)), "true": (bad, self._stored(bad))}
-        only_bad = set(bad.schema.names) - set(good.schema.names)
-
-        def write() -> dict[str, _Stored]:
-            folder = _new_folder(good)
-            rows.withColumn("is_bad", is_bad).write.partitionBy("is_bad").parquet(self._warehouse._path(folder))
-            changed = {}
-            for flag, (table, stored) in targets.items():
-                if stored.patches:
-                    stored = self._rewrite(table, stored, self._rows(table, stored))
-                part = f"{folder}/is_bad={flag}"
-                added = [part] if files.exists(self._spark, self._warehouse._path(part)) else []
-                schema = (rows if table is bad else rows.drop(*only_bad)).schema.jsonValue()
-                changed[table.name] = _Stored(schema, stored.folders + added, last_id=None)
-            return changed
-
-        self._queue_write(good, write)
+        """Add ``rows``, whose keys must be new to the table. If they lack its serial column, they get fresh ids."""
+        self._change(table, lambda old: old.appended(rows))
 
     def merge(self, table: Table, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> None:
         """Insert or overwrite the rows of ``upserts`` and remove the keys of ``deletes``; no key may repeat."""
-
-        def write(stored: _Stored) -> _Stored:
-            rows = self._rows(table, stored).limit(0) if upserts is None else upserts
-            if not stored.folders:
-                return self._add(table, stored, rows)
-            rows = _complete(table, stored, rows)
-            folder, written = self._write(table, as_patch(rows, deletes, table.key, len(stored.patches)))
-            if written.isEmpty():
-                return stored
-            last_id = _last_id(table, stored, written)
-            stored = _Stored(rows.schema.jsonValue(), stored.folders, [*stored.patches, folder], last_id)
-            if len(stored.patches) > MAX_PATCHES:
-                return self._rewrite(table, stored, self._rows(table, stored))
-            return stored
-
-        self._queue(table, write)
+        self._change(table, lambda old: old.merged(upserts, deletes))
 
     def delete_where(self, table: Table, condition: Column) -> None:
-        """Remove the rows for which ``condition`` is true, rewriting only the folders that hold some."""
-        stays = ~F.coalesce(condition, F.lit(False))
-
-        def write(stored: _Stored) -> _Stored:
-            rows = self._rows(table, stored)
-            if stored.patches or not stored.folders:
-                return self._rewrite(table, stored, rows.where(stays))
-            name = F.regexp_extract("_metadata.file_path", _FOLDER_NAME.pattern, 0)
-            names = {row[0] for row in rows.where(condition).select(name).distinct().collect()}
-            if not names:
-                return stored
-            hit = [folder for folder in stored.folders if _folder_name(folder) in names]
-            spared = [folder for folder in stored.folders if _folder_name(folder) not in names]
-            survivors = self._rows(table, replace(stored, folders=hit)).where(stays)
-            return self._add(table, replace(stored, folders=spared), survivors)
-
-        self._queue(table, write)
+        """Remove the rows for which ``condition`` is true. Those for which it is null stay."""
+        self._change(table, lambda old: old.without(condition))
+
+    def append_split(self, rows: DataFrame, reason: str, accepted: Table, rejected: Table) -> None:
+        """Append the rows whose column ``reason`` is null to one table and the others to another."""
+        good, bad = self._claim(accepted), self._claim(rejected)
+        self._writes.append(lambda: good.split_with(bad, rows, reason))
 
     def publish(self) -> None:
-        """Carry out the writes and make them all visible at once."""
-        changed = {}
-        for tables in side_by_side(self._spark, self._writes.values()):
-            changed |= tables
+        """Carry out the writes and make them all visible at once. Runs on other tables may publish meanwhile."""
+        written = side_by_side(self._warehouse.spark, self._writes)
+        changed = {table.name: table for tables in written for table in tables}
         while True:
-            latest = self._warehouse._latest()
+            latest = self._warehouse.latest()
             moved = [name for name in self._used if latest.tables.get(name) != self._version.tables.get(name)]
             moved += [name for name in self._finishes if latest.runs.get(name) != self._version.runs.get(name)]
             if moved:
                 raise ConcurrentChange(f"changed by another run: {', '.join(moved)}")
-            tables, runs = latest.tables | changed, latest.runs | self._finishes
-            if (tables, runs) == (latest.tables, latest.runs):
-                return
-            version = replace(latest, number=latest.number + 1, tables=tables, runs=runs)
-            path = self._warehouse._version_path(version.number)
-            if files.create_text(self._spark, path, json.dumps(asdict(version))):
+            version = replace(latest, tables=latest.tables | changed, runs=latest.runs | self._finishes)
+            if version == latest or self._warehouse.offer(replace(version, number=latest.number + 1)):
                 return
 
-    def _stored(self, table: Table) -> _Stored:
-        if table.name not in self._used:
-            self._used[table.name] = self._version.tables.get(table.name) or self._initial(table)
-        return self._used[table.name]
-
-    def _initial(self, table: Table) -> _Stored:
-        source = Folder(self._spark, self._version.source_dir)
-        if source.path and files.exists(self._spark, source.location(table)):
-            return _Stored(source.read_verified(table).schema.jsonValue(), [source.location(table)], last_id=None)
-        return _Stored(table.schema.jsonValue())
-
-    def _rows(self, table: Table, stored: _Stored) -> DataFrame:
-        if not stored.folders:
-            return table.empty(self._spark)
-        rows = self._scan(StructType.fromJson(stored.schema), stored.folders)
-        if not stored.patches:
-            return rows
-        schema = StructType.fromJson(stored.schema).add(DELETED, "boolean").add(PATCH, "integer")
-        return apply_patches(rows, self._scan(schema, stored.patches), table.key, len(stored.patches))
-
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*map(self._warehouse._path, folders))
-
-    def _queue(self, table: Table, write: Callable[[_Stored], _Stored]) -> None:
-        stored = self._stored(table)
-        self._queue_write(table, lambda: {table.name: write(self._with_last_id(table, stored))})
-
-    def _with_last_id(self, table: Table, stored: _Stored) -> _Stored:
-        if stored.last_id is not None:
-            return stored
-        return replace(stored, last_id=_last_id(table, stored, self._rows(table, stored)))
-
-    def _queue_write(self, table: Table, write: Callable[[], dict[str, _Stored]]) -> None:
-        if table.name in self._writes:
+    def _claim(self, table: Table) -> Snapshot:
+        if table.name in self._written:
             raise ValueError(f"{table.name} is written twice in one run")
-        self._writes[table.name] = write
-
-    def _write(self, table: Table, rows: DataFrame) -> tuple[str, DataFrame]:
-        folder = _new_folder(table)
-        rows.write.parquet(self._warehouse._path(folder))
-        return folder, self._scan(rows.schema, [folder])
+        self._written.add(table.name)
+        return self.snapshot(table)
 
-    def _add(self, table: Table, stored: _Stored, rows: DataFrame) -> _Stored:
-        folder, written = self._write(table, _complete(table, stored, rows))
-        return _Stored(written.schema.jsonValue(), [*stored.folders, folder], [], _last_id(table, stored, written))
-
-    def _rewrite(self, table: Table, stored: _Stored, rows: DataFrame) -> _Stored:
-        return self._add(table, replace(stored, folders=[], patches=[]), rows)
+    def _change(self, table: Table, change: Callable[[Snapshot], Snapshot]) -> None:
+        old = self._claim(table)
+        self._writes.append(lambda: [change(old)])
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The tables in ``data_dir``, be it a plain ``Folder`` or a warehouse, of which one version is read."""
     if files.exists(spark, f"{data_dir}/_versions"):
-        return Warehouse(spark, data_dir).begin()
+        return Warehouse(spark, data_dir).current()
     return Folder(spark, str(data_dir))
 
 
 def open_warehouse(spark: SparkSession, out_dir: str | None, source_dir: str | None = None) -> Warehouse:
     """The warehouse in ``out_dir`` or, for a trial run without one, a new one in the scratch space."""
     return Warehouse(spark, out_dir or scratch_folder(spark), source_dir)
-
-
-def _new_folder(table: Table) -> str:
-    return f"{table.name}/rows-{uuid4().hex}"
-
-
-def _folder_name(path: str) -> str:
-    found = _FOLDER_NAME.search(path)
-    return found.group() if found else ""
-
-
-def _complete(table: Table, stored: _Stored, rows: DataFrame) -> DataFrame:
-    """``rows`` with all of the table's columns, in the table's order, followed by any new ones."""
-    if table.serial and table.serial not in rows.columns:
-        # The ids have gaps, which spares a sort. A retried task replaces its whole file, so they stay unique.
-        rows = rows.withColumn(table.serial, F.monotonically_increasing_id() + stored.last_id + 1)
-    schema, given = StructType.fromJson(stored.schema), rows.columns
-    known = [old.name if old.name in given else F.lit(None).cast(old.dataType).alias(old.name) for old in schema]
-    return rows.select(*known, *(name for name in given if name not in schema.names))
-
-
-def _last_id(table: Table, stored: _Stored, rows: DataFrame) -> int:
-    """The highest id given out so far. It never falls, so the id of a removed row is not used again."""
-    return max(stored.last_id or 0, rows.agg(F.max(table.serial)).first()[0] or 0) if table.serial else 0

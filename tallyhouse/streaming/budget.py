@@ -83,7 +83,7 @@ def screen_calls(warehouse: Warehouse, feed: DataFrame, every: str | None = None
             .when(F.col("has_expenses"), messages.BUDGET_HAS_EXPENSES)
         )
         decided = lookup(calls, protected, "budget_id", "left", like=batch).select(*calls.columns, error.alias("error"))
-        run.append_split(decided, F.col("error").isNotNull(), ACCEPTED_CALLS, REJECTED_CALLS)
+        run.append_split(decided, "error", ACCEPTED_CALLS, REJECTED_CALLS)
 
     guarded = feed.where(is_type("budget_insert", "budget_delete", "income_update"))
     return follow(warehouse, "screen_calls", guarded.select(ACCEPTED_CALLS.schema.names), route, every)

@@ -65,7 +65,7 @@ def stream_budget_remaining(
     warehouse = open_warehouse(spark, out_dir, data_dir)
     expenses = Folder(spark, data_dir).stream(EXPENSES, files_per_batch)
     budget.keep_budget_remainders(warehouse, expenses).awaitTermination()
-    return budget.remaining_amounts(warehouse.begin())
+    return budget.remaining_amounts(warehouse.current())
 
 
 def stream_call_guards(
@@ -75,4 +75,4 @@ def stream_call_guards(
     warehouse = open_warehouse(spark, out_dir, data_dir)
     feed = Folder(spark, data_dir).stream(CHANGE_FEED, files_per_batch)
     budget.screen_calls(warehouse, feed).awaitTermination()
-    return budget.screened_calls(warehouse.begin()).select("change_id", "change_type", "error")
+    return budget.screened_calls(warehouse.current()).select("change_id", "change_type", "error")

@@ -9,7 +9,7 @@ from tallyhouse.operators.changes import accumulate, with_default
 from tallyhouse.operators.skew import near
 from tallyhouse.rental import facts
 from tallyhouse.rental.intake import count_for_staff
-from tallyhouse.rental.tables import INVENTORY, RENTALS, RENTERS
+from tallyhouse.rental.tables import RENTALS, RENTERS
 from tallyhouse.rental.updates import CONTACT
 from tallyhouse.sources.feed import CALL_ORDER, is_type
 from tallyhouse.sources.scratch import materialize
@@ -38,19 +38,16 @@ def keep_store_day_revenue(warehouse: Warehouse, payments: DataFrame, every: str
     """Add each arriving payment to the revenue of its store on the day it was made, however long ago."""
 
     def add(run: Run, batch: DataFrame) -> None:
-        measures = ("n_payments", "cents")
-        paid = facts.paid_per_rental(batch, F.col("paid_at").cast("date").alias("paid_date"))
-        rented = paid.join(near(run.read(RENTALS), batch, "rental_id"), "rental_id")
-        copies = rented.groupBy("inventory_id", "paid_date").agg(*facts.sums(*measures))
+        rentals = near(run.read(RENTALS), batch, "rental_id")
         additions = (
-            copies.join(run.read(INVENTORY), "inventory_id")
-            .where(F.col("store_id").isNotNull())
+            facts.payments_with_copy(batch, rentals, facts.owned_copies(run).drop("film_id"), "paid_date")
             .groupBy(*STORE_DAY_REVENUE.key)
             .agg(*facts.sums("n_payments"), from_cents(F.sum("cents")).alias("revenue"))
         )
         run.merge(STORE_DAY_REVENUE, accumulate(run.read(STORE_DAY_REVENUE), additions, STORE_DAY_REVENUE.key))
 
-    dated = payments.where(F.col("paid_at").isNotNull()).select("rental_id", "amount", "paid_at")
+    day = F.col("paid_at").cast("date").alias("paid_date")
+    dated = payments.where(F.col("paid_at").isNotNull()).select("rental_id", "amount", day)
     return follow(warehouse, "keep_store_day_revenue", dated, add, every)
 
 
@@ -69,17 +66,17 @@ def keep_unpaid_rentals(
         )
         for table, flag in ((UNPAID_RENTALS, "was_unpaid"), (UNMATCHED_PAYMENTS, "was_paid")):
             arrivals = arrivals.join(run.read(table).select("rental_id", F.lit(True).alias(flag)), "rental_id", "left")
-        items = materialize(arrivals.fillna(False))
-        run.merge(
-            UNPAID_RENTALS,
-            upserts=items.where("is_rented AND NOT is_paid AND NOT was_paid").select(UNPAID_RENTALS.schema.names),
-            deletes=items.where("was_unpaid AND is_paid"),
-        )
-        run.merge(
-            UNMATCHED_PAYMENTS,
-            upserts=items.where("is_paid AND NOT is_rented AND NOT was_unpaid AND NOT was_paid").select("rental_id"),
-            deletes=items.where("was_paid AND is_rented"),
+        step = (
+            F.when(F.expr("was_unpaid AND is_paid"), "settled")
+            .when(F.expr("was_paid AND is_rented"), "matched")
+            .when(F.expr("is_rented AND NOT is_paid"), "unpaid")
+            .when(F.expr("NOT is_rented AND NOT was_paid"), "unmatched")
         )
+        changes = materialize(arrivals.fillna(False).withColumn("step", step).where("step IS NOT NULL"))
+        unpaid = changes.where("step = 'unpaid'").select(UNPAID_RENTALS.schema.names)
+        unmatched = changes.where("step = 'unmatched'").select("rental_id")
+        run.merge(UNPAID_RENTALS, unpaid, deletes=changes.where("step = 'settled'"))
+        run.merge(UNMATCHED_PAYMENTS, unmatched, deletes=changes.where("step = 'matched'"))
 
     rented = rentals.select("rental_id", "customer_id", "rented_at", F.lit(True).alias("is_rented"))
     paid = payments.where(F.col("rental_id").isNotNull()).select("rental_id", F.lit(True).alias("is_paid"))

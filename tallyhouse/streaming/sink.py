@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.sources.scratch import short_lived_scratch
 from tallyhouse.sources.warehouse import Run, Warehouse
 
 
@@ -25,8 +26,9 @@ def follow(
     def publish(batch: DataFrame, number: int) -> None:
         run = warehouse.begin(name, batch=number)
         if not run.done:
-            apply(run, batch)
-            run.publish()
+            with short_lived_scratch():
+                apply(run, batch)
+                run.publish()
 
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -151,4 +151,4 @@ def enrolment_load(
     """Load the enrolments under their key and foreign keys into ``out_dir``, and return each key's verdict."""
     warehouse = open_warehouse(spark, out_dir, data_dir)
     load_rows(warehouse, VALID_ENROLMENTS, Folder(spark, data_dir).read(ENROLMENTS), delivery)
-    return students.enrolment_verdicts(warehouse.begin())
+    return students.enrolment_verdicts(warehouse.current())

@@ -1,5 +1,6 @@
 WITH teachers AS (
-    SELECT person_id, if(department_id IS NULL, NULL, department_name) AS department_name, surname1, surname2, first_name
+    SELECT
+        person_id, if(department_id IS NULL, NULL, department_name) AS department_name, surname1, surname2, first_name
     FROM persons
     WHERE on_faculty
 )
