@@ -1,4 +1,4 @@
-"""Exact money. No amount passes through floating point, and halves go away from zero."""
+"""Exact money. Nothing is added up in floating point, and halves go away from zero."""
 
 from decimal import Decimal
 
@@ -30,6 +30,25 @@ def total_or_zero(cents: Column | str) -> Column:
     return from_cents(F.zeroifnull(cents))
 
 
+def whole_units(number: Column | str, per_one: int = 1) -> Column:
+    """How many ``1 / per_one`` are nearest to a floating-point number as it is written in decimals.
+
+    The double written 2.675 lies just below 2.675, but counts as that half and gives 268 hundredths. Comparing
+    it with the double nearest to the half decides that exactly, and much faster than going through its text.
+    The result is null for a number that is not finite or would need more than 13 digits.
+    """
+    number = column(number).cast("double")
+    size = F.abs(number)
+    below = F.floor(size * per_one)
+    units = below + (size >= (2 * below + 1) / (2 * per_one)).cast("bigint")
+    return F.when(size < 1e13 / per_one, units * F.signum(number).cast("bigint"))
+
+
+def to_amount(number: Column | str) -> Column:
+    """A floating-point number rounded to cents; null if it is not finite or too large for an amount."""
+    return (whole_units(number, 100).try_cast("decimal(10,0)") * F.lit(Decimal("0.01"))).cast(AMOUNT)
+
+
 def exact_ratio(dividend: Column | str, divisor: Column | str, precision: int, scale: int) -> Column:
     """The quotient of two counts or amounts, rounded once; null if the divisor is 0.
 

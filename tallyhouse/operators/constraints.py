@@ -7,7 +7,7 @@ that an earlier check found stays, so checks can be chained.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import lookup, measured
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table, Tables
 
@@ -38,7 +38,7 @@ def check_key(rows: DataFrame, table: Table, db: Tables) -> DataFrame:
     sound = numbered.where(F.col("violation").isNull()).select(*key, "_row")
     claims = sound.union(db.read(table).select(*key, F.lit(-1)))
     contested = claims.groupBy(key).agg(F.min("_row").alias("_winner"), F.count("*").alias("_claims"))
-    contested = contested.where(F.col("_claims") > 1).drop("_claims")
+    contested = measured(contested.where(F.col("_claims") > 1).drop("_claims"))
     repeated = F.when(F.col("_row") != F.col("_winner"), "repeated")
     return _flag(lookup(numbered, contested, key, "left"), repeated).select(numbered.columns).drop("_row")
 

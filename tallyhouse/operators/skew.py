@@ -11,14 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import materialize
+
 # Session setting: a key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = "spark.tallyhouse.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = "1000"
 
-# Keys are counted in about this much of the input, a million rows or so, however large it is.
-_SAMPLE_BYTES = 16 * 2**20
+# Keys are counted in about this much of the input, a few hundred thousand rows, however large it is.
+_SAMPLE_BYTES = 4 * 2**20
 # An input whose size Spark does not know is sampled as if it had this size.
-_ASSUMED_BYTES = 16 * 2**30
+_ASSUMED_BYTES = 4 * 2**30
 _UNKNOWN_BYTES = 2**63 - 1
 # A key that the sample holds no more often than this may be there by chance.
 _CHANCE_SIGHTINGS = 3
@@ -76,6 +78,15 @@ def lookup(
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Rows that are likely far fewer than their inputs, in a form whose true size Spark knows before a join.
+
+    If they prove small, the other side of the join is not shuffled at all. Adaptive execution would find that
+    out too, but only after it had shuffled that side.
+    """
+    return rows if _is_small(rows) or _broadcast_limit(rows) < 0 else materialize(rows)
+
+
 def near(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of ``table`` whose ``key`` lies between the lowest and the highest in ``batch``.
 
@@ -93,5 +104,9 @@ def _input_bytes(rows: DataFrame) -> int:
     return sum(size if size < _UNKNOWN_BYTES else _ASSUMED_BYTES for size in sizes)
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _is_small(rows: DataFrame) -> bool:
-    return _input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _input_bytes(rows) <= _broadcast_limit(rows)

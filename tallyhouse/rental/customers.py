@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import during, since
 from tallyhouse.functions.money import exact_ratio, to_cents, total_or_zero
 from tallyhouse.operators.grouping import ids_in, not_in
 from tallyhouse.operators.ranking import number_rows, top
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import lookup, measured
 from tallyhouse.rental import facts
 from tallyhouse.rental.tables import FILM_CATEGORIES, FILMS, INVENTORY, PAYMENTS, RENTALS, RENTERS
 from tallyhouse.sources.scratch import materialize
@@ -50,7 +50,8 @@ def category_completists(db: Tables) -> DataFrame:
         .agg(F.count("*").alias("n_films"), F.count("stocked").alias("n_stocked"))
     )
     attainable = sizes.where(F.col("n_stocked") == F.col("n_films")).drop("n_stocked")
-    rented = facts.with_film(db, db.read(RENTALS), lookup(listed, attainable, "category_id"), "customer_id")
+    copies = measured(facts.copies_of(db, lookup(listed, attainable, "category_id")))
+    rented = facts.with_copy(db.read(RENTALS), copies, "customer_id")
     progress = rented.groupBy("customer_id", "category_id", "n_films").agg(F.count_distinct("film_id").alias("n"))
     complete = progress.where(F.col("n") == F.col("n_films"))
     return complete.groupBy("customer_id").agg(F.count("*").alias("n_categories"))
@@ -131,7 +132,7 @@ def with_balance_due(db: Tables) -> DataFrame:
     """The renters table with ``balance_due`` set to the list price of each customer's unpaid rentals."""
     # The few unpaid rentals are the outcome of a large join, which the lookup's sampling must not repeat.
     unpaid = materialize(facts.unpaid_rentals(db).select("customer_id", "inventory_id"))
-    priced = facts.with_film(db, unpaid, _list_prices(db), "customer_id")
+    priced = facts.with_copy(unpaid, _priced_copies(db), "customer_id")
     owed = priced.groupBy("customer_id").agg(*facts.sums("rate_cents"))
     renters = db.read(RENTERS).join(owed, "customer_id", "left")
     return renters.withColumn("balance_due", total_or_zero("rate_cents")).drop("rate_cents")
@@ -147,7 +148,7 @@ def renter_profile(db: Tables) -> DataFrame:
         .groupBy("customer_id", unpaid_copy)
         .agg(*facts.sums(*measures), F.max("rented_at").alias("rented_at"))
     )
-    priced = facts.with_film(db, groups, _list_prices(db), "customer_id", "rented_at", *measures, how="left")
+    priced = facts.with_copy(groups, _priced_copies(db), "customer_id", "rented_at", *measures, how="left")
     activity = priced.groupBy("customer_id").agg(
         *facts.sums(*measures),
         F.max("rented_at").alias("last_rented_at"),
@@ -171,14 +172,14 @@ def renter_profile(db: Tables) -> DataFrame:
 
 def _favourite_categories(db: Tables) -> DataFrame:
     listed = db.read(FILM_CATEGORIES).select("film_id", "category_id")
-    rented = facts.with_film(db, db.read(RENTALS), listed, "customer_id")
+    rented = facts.with_copy(db.read(RENTALS), facts.copies_of(db, listed), "customer_id")
     counts = facts.count_rentals(rented, "customer_id", "category_id")
     favourite = F.min_by("category_id", F.struct(-F.col("n_rentals"), "category_id"))
     return counts.groupBy("customer_id").agg(favourite.alias("top_category_id"))
 
 
-def _list_prices(db: Tables) -> DataFrame:
-    return db.read(FILMS).select("film_id", to_cents("rental_rate").alias("rate_cents"))
+def _priced_copies(db: Tables) -> DataFrame:
+    return facts.copies_of(db, db.read(FILMS).select("film_id", to_cents("rental_rate").alias("rate_cents")))
 
 
 def _days_on_loan() -> Column:

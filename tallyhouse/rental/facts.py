@@ -15,7 +15,7 @@ from tallyhouse.functions.dates import since
 from tallyhouse.functions.money import to_cents
 from tallyhouse.functions.text import spells
 from tallyhouse.operators.grouping import ids_in, names_by_id
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import lookup, measured
 from tallyhouse.rental.tables import FILM_CATEGORIES, FILMS, INVENTORY, PAYMENTS, RENTALS
 from tallyhouse.sources.tables import Tables
 
@@ -91,10 +91,28 @@ def owned_copies(db: Tables) -> DataFrame:
     return db.read(INVENTORY).select("inventory_id", "film_id", "store_id").where(F.col("store_id").isNotNull())
 
 
+def copies_of(db: Tables, films: DataFrame) -> DataFrame:
+    """Each copy beside every row that ``films`` has for its film.
+
+    Joining these two first means that the far more numerous rentals are shuffled once at most.
+    """
+    return lookup(db.read(INVENTORY).select("inventory_id", "film_id"), films, "film_id")
+
+
+def with_copy(rentals: DataFrame, copies: DataFrame, *keep: Column | str, how: str = "inner") -> DataFrame:
+    """The columns ``keep`` of each rental beside every row that ``copies`` has for its copy."""
+    return lookup(rentals.select("inventory_id", *keep), copies, "inventory_id", how).drop("inventory_id")
+
+
 def with_store(db: Tables, rentals: DataFrame, *keep: Column | str) -> DataFrame:
     """The columns ``keep`` and the ``store_id`` of the rentals whose copy belongs to a store."""
-    rentals = rentals.select("inventory_id", *keep)
-    return lookup(rentals, owned_copies(db).drop("film_id"), "inventory_id").drop("inventory_id")
+    return with_copy(rentals, owned_copies(db).drop("film_id"), *keep)
+
+
+def with_language(db: Tables, rentals: DataFrame, *keep: Column | str) -> DataFrame:
+    """The columns ``keep`` and the ``language_id`` of the rentals whose film has a language."""
+    films = db.read(FILMS).select("film_id", "language_id").where(F.col("language_id").isNotNull())
+    return with_copy(rentals, copies_of(db, films), *keep)
 
 
 def payments_with_copy(payments: DataFrame, rentals: DataFrame, copies: DataFrame, period: str) -> DataFrame:
@@ -106,22 +124,6 @@ def payments_with_copy(payments: DataFrame, rentals: DataFrame, copies: DataFram
     return lookup(paid, copies, "inventory_id", like=rentals)
 
 
-def with_film(db: Tables, rentals: DataFrame, films: DataFrame, *keep: Column | str, how: str = "inner") -> DataFrame:
-    """The columns ``keep`` of each rental beside every row that ``films`` has for its film.
-
-    Copies and films are joined first, so the far more numerous rentals are shuffled once at most.
-    """
-    copies = lookup(db.read(INVENTORY).select("inventory_id", "film_id"), films, "film_id")
-    rentals = rentals.select("inventory_id", *keep)
-    return lookup(rentals, copies, "inventory_id", how).drop("inventory_id")
-
-
-def with_language(db: Tables, rentals: DataFrame, *keep: Column | str) -> DataFrame:
-    """The columns ``keep`` and the ``language_id`` of the rentals whose film has a language."""
-    films = db.read(FILMS).select("film_id", "language_id").where(F.col("language_id").isNotNull())
-    return with_film(db, rentals, films, *keep)
-
-
 def language_names(db: Tables) -> DataFrame:
     """Each language's id and name."""
     return names_by_id(db.read(FILMS), "language_id", "language_name")
@@ -130,4 +132,5 @@ def language_names(db: Tables) -> DataFrame:
 def rentals_in_category(db: Tables, category: str, by: str) -> DataFrame:
     """``n_rentals`` for each non-null ``by``. A rental counts once for each category of that name of its film."""
     films = db.read(FILM_CATEGORIES).where(spells("category_name", category)).select("film_id")
-    return count_rentals(with_film(db, db.read(RENTALS).where(F.col(by).isNotNull()), films, by), by)
+    copies = measured(copies_of(db, films).drop("film_id"))
+    return count_rentals(with_copy(db.read(RENTALS).where(F.col(by).isNotNull()), copies, by), by)

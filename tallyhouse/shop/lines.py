@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import AMOUNT, TOTAL
+from tallyhouse.functions.money import TOTAL, to_amount, whole_units
 
 
 def with_line_total(lines: DataFrame, price: str, quantity: str) -> DataFrame:
-    """Add ``price`` in cents, ``quantity`` as a whole number, and their exact product ``total``.
+    """Add ``price`` rounded to cents, ``quantity`` as a whole number, and their exact product ``total``.
 
     The two named columns may be floating point. They are rounded as they would be written in decimals, and
     give null if they are not finite or are too large.
     """
-    exact = {
-        "price": F.col(price).try_cast(AMOUNT),
-        "quantity": F.col(quantity).try_cast("decimal(10,0)").try_cast("int"),
-    }
+    exact = {"price": to_amount(price), "quantity": whole_units(quantity).try_cast("int")}
     return lines.withColumns(exact).withColumn("total", (F.col("price") * F.col("quantity")).cast(TOTAL))

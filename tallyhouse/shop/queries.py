@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import AMOUNT
+from tallyhouse.functions.money import to_amount
 from tallyhouse.shop import catalogue
 from tallyhouse.shop.lines import with_line_total
 from tallyhouse.sources.tables import Table
@@ -40,6 +40,6 @@ def _products(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = open_tables(spark, data_dir).read(PARTS)
     return parts.select(
         F.col("p_name").alias("product_name"),
-        F.col("p_retailprice").try_cast(AMOUNT).alias("price"),
+        to_amount("p_retailprice").alias("price"),
         F.col("p_brand").alias("maker_id"),
     )

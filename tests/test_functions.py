@@ -1,3 +1,5 @@
+import math
+import random
 import unicodedata
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal, localcontext
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import add_months
-from tallyhouse.functions.money import exact_ratio, format_currency, from_cents, to_cents
+from tallyhouse.functions.money import exact_ratio, format_currency, from_cents, to_amount, to_cents
 from tallyhouse.functions.text import fill, fold
 from tests.awkward import NAMES
 from tests.support import frame, money
@@ -63,6 +65,14 @@ def test_ratio_agrees_with_long_division(spark, pairs, scale):
     assert evaluate(spark, "a decimal(20,2), b decimal(20,2)", pairs, exact_ratio("a", "b", 24, scale)) == expected
 
 
+def test_doubles_at_and_next_to_half_a_cent_are_rounded_as_written(spark):
+    dice = random.Random(2)
+    marks = [dice.randrange(-(10**digits), 10**digits) / 200 for digits in range(1, 11) for _ in range(500)]
+    numbers = [math.nextafter(mark, towards) for mark in marks for towards in (-math.inf, mark, math.inf)]
+    expected = [Decimal(repr(number)).quantize(Decimal("0.01"), ROUND_HALF_UP) for number in numbers]
+    assert evaluate(spark, "x double", [(number,) for number in numbers], to_amount("x")) == expected
+
+
 def test_ratio_at_and_just_below_a_half(spark):
     pairs = [("1", "200"), ("-1", "200"), ("1000000000000000", "200000000000000000.01"), ("5", "0"), (None, "1")]
     rows = [(money(a), money(b)) for a, b in pairs]

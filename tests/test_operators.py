@@ -9,7 +9,7 @@ from tallyhouse.operators.calendar import fill_calendar
 from tallyhouse.operators.grouping import count_each, not_in
 from tallyhouse.operators.history import previous_value, running_total
 from tallyhouse.operators.ranking import number_rows, top_per_group
-from tallyhouse.operators.skew import hot_keys, lookup, near
+from tallyhouse.operators.skew import hot_keys, lookup, measured, near
 from tallyhouse.operators.turns import one_at_a_time
 from tallyhouse.sources.scratch import materialize
 from tests.support import bag, frame, plan_of, settings
@@ -60,6 +60,16 @@ def test_lookup_leaves_a_small_table_to_spark(spark, skewed):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+def test_few_rows_from_a_large_input_are_broadcast_once_measured(spark):
+    large = spark.range(1_000_000)
+    few = large.where("id % 100000 = 0")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert "Exchange hashpartitioning" in plan_of(large.join(few, "id"))
+        joined = large.join(measured(few), "id")
+        assert "Exchange hashpartitioning" not in plan_of(joined)
+        assert joined.count() == 10
+
+
 def test_lookup_refuses_joins_that_would_repeat_the_table(skewed):
     with pytest.raises(ValueError, match="unmatched"):
         lookup(skewed, skewed, "key", "full")
