@@ -9,6 +9,7 @@ from tallyhouse import messages
 from tallyhouse.budget import rules
 from tallyhouse.budget.tables import BUDGET_LOG, BUDGETS, DELETED_BUDGETS, EXPENSES, SYNC_ACTIONS
 from tallyhouse.functions.dates import instant
+from tallyhouse.operators.changes import missing_rows
 from tallyhouse.operators.grouping import ids_in
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Tables
@@ -29,7 +30,7 @@ def sync_budgets(warehouse: Warehouse, outside: Tables, run_at: datetime) -> Non
     if run.done:
         return
     expenses = run.read(EXPENSES).select(EXPENSES.schema.names)
-    missing = materialize(outside.read(EXPENSES).select(expenses.columns).exceptAll(expenses))
+    missing = materialize(missing_rows(outside.read(EXPENSES).select(expenses.columns), expenses))
     budgets = run.read(BUDGETS)
     differences = materialize(_differences(budgets, outside.read(BUDGETS), expenses.union(missing)))
 
@@ -48,9 +49,11 @@ def sync_budgets(warehouse: Warehouse, outside: Tables, run_at: datetime) -> Non
 
 def _differences(budgets: DataFrame, extract: DataFrame, expenses: DataFrame) -> DataFrame:
     """Each budget that differs, as it should become, with the ``action`` needed and the ``error`` that bars it."""
-    theirs = extract.groupBy("budget_id").agg(F.min(F.struct(*_VALUES)).alias("theirs"), F.count("*").alias("n_rows"))
+    # Posting expenses may have widened the stored amounts, so both sides are compared in the stored types.
+    record = F.struct(*(F.col(name).cast(budgets.schema[name].dataType).alias(name) for name in _VALUES))
+    theirs = extract.groupBy("budget_id").agg(F.min(record).alias("theirs"), F.count("*").alias("n_rows"))
     spent = ids_in(expenses, "budget_id").withColumn("has_expenses", F.lit(True))
-    ours = budgets.withColumn("ours", F.struct(*_VALUES)).join(spent, "budget_id", "left")
+    ours = budgets.withColumn("ours", record).join(spent, "budget_id", "left")
     action = F.when(F.col("ours").isNull(), "insert").when(F.col("theirs").isNull(), "delete").otherwise("update")
     values = {name: F.coalesce("theirs", "ours")[name] for name in _VALUES}
     error = (

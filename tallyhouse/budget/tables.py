@@ -7,13 +7,14 @@ BUDGETS = Table(
     "budget_id bigint, budget_name string, amount decimal(10,2), budget_date date, budget_status string",
     key=("budget_id",),
     max_lengths={"budget_name": 100},
+    is_input=True,
 )
 # Equal rows are separate expenses.
-EXPENSES = Table("expenses", "budget_id bigint, amount decimal(10,2), spent_at timestamp_ntz")
+EXPENSES = Table("expenses", "budget_id bigint, amount decimal(10,2), spent_at timestamp_ntz", is_input=True)
 
 # Tables that jobs fill.
 INCOMES = Table("incomes", "income_id bigint, amount decimal(10,2)", key=("income_id",))
-DELETED_BUDGETS = Table("deleted_budgets", BUDGETS.ddl, key=("budget_id",))
+DELETED_BUDGETS = Table("deleted_budgets", BUDGETS.ddl)
 BUDGET_LOG = Table("budget_log", "budget_id bigint, action string, logged_at timestamp_ntz")
 DAILY_SUMMARIES = Table(
     "daily_budget_summaries",

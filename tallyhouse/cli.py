@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -16,7 +17,7 @@ from tallyhouse.rental import queries as rental
 from tallyhouse.session import start_session
 from tallyhouse.shop import queries as shop
 from tallyhouse.sources.feed import RejectedCall
-from tallyhouse.sources.tables import SchemaMismatch
+from tallyhouse.sources.tables import MissingTable, SchemaMismatch
 from tallyhouse.sources.warehouse import ConcurrentChange
 from tallyhouse.streaming import queries as streaming
 from tallyhouse.university import queries as university
@@ -55,9 +56,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and return the exit status."""
     arguments = vars(build_parser().parse_args(argv))
     function, show, save, file_format = (arguments.pop(name) for name in ("function", "show", "save", "format"))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         result = function(spark or start_session(), **arguments)
-    except (RejectedCall, SchemaMismatch, ConcurrentChange) as refusal:
+    except (RejectedCall, MissingTable, SchemaMismatch, ConcurrentChange) as refusal:
         print(f"{function.__name__} stopped: {refusal}", file=sys.stderr)
         return 1
     if save:

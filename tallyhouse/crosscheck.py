@@ -5,10 +5,11 @@ from collections.abc import Callable
 from pathlib import Path
 
 
-def expected_sql(entry_point: Callable) -> str | None:
+def expected_sql(entry_point: Callable, name: str | None = None) -> str | None:
     """The SQL for an entry point's result with its default arguments, or None if there is none.
 
-    It lies beside the entry point's module as ``sql/<name>.sql``, and reads each table under its own name.
+    It lies beside the entry point's module as ``sql/<entry point>.sql``, and reads each table under its own name.
+    An estimate or a prediction has no exact SQL; ``name`` picks the statement that it is measured against.
     """
-    path = Path(inspect.getfile(entry_point)).with_name("sql") / f"{entry_point.__name__}.sql"
+    path = Path(inspect.getfile(entry_point)).with_name("sql") / f"{name or entry_point.__name__}.sql"
     return path.read_text(encoding="utf-8") if path.exists() else None

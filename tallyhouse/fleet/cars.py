@@ -16,6 +16,7 @@ CARS = Table(
     serial="car_id",
     required=("make", "model", "km"),
     max_lengths={"make": 100, "model": 100},
+    is_input=True,
 )
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizes import task_count
+
 DELETED = "_deleted"
 PATCH = "_patch"
 
@@ -34,6 +36,20 @@ def accumulate(totals: DataFrame, additions: DataFrame, key: Sequence[str]) -> D
     return touched.groupBy(*key).agg(*(F.sum(m.name).cast(m.dataType).alias(m.name) for m in measures))
 
 
+def missing_rows(wanted: DataFrame, present: DataFrame, copies_per_task: int = 100_000) -> DataFrame:
+    """Each row as many times as ``wanted`` holds it more often than ``present``.
+
+    The result is that of ``exceptAll``, which would make all the copies of one row in one task.
+    """
+    signed = wanted.withColumn("_n", F.lit(1)).unionByName(present.withColumn("_n", F.lit(-1)))
+    surplus = signed.groupBy(wanted.columns).agg(F.sum("_n").alias("_n")).where(F.col("_n") > 0)
+    shares = surplus.withColumn("_n", F.explode(F.sequence("_n", F.lit(1), F.lit(-copies_per_task))))
+    copies = F.explode(F.sequence(F.lit(1), F.least("_n", F.lit(copies_per_task))))
+    # With a stated number of tasks, Spark does not merge the shares because they are still few rows.
+    spread = shares.repartition(task_count(shares), *shares.columns)
+    return spread.withColumn("_n", copies).drop("_n")
+
+
 def as_patch(upserts: DataFrame, deletes: DataFrame | None, key: Sequence[str], number: int) -> DataFrame:
     """New rows and removed keys in one DataFrame, as ``apply_patches`` takes them."""
     patch = upserts.withColumn(DELETED, F.lit(False))

@@ -7,7 +7,7 @@ that an earlier check found stays, so checks can be chained.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import lookup, measured
+from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table, Tables
 
@@ -30,17 +30,18 @@ def check_parents(rows: DataFrame, table: Table, db: Tables) -> DataFrame:
     return checked
 
 
-def check_key(rows: DataFrame, table: Table, db: Tables) -> DataFrame:
-    """Flag as ``repeated`` all but one of the sound rows that share a key, and all if ``db`` has the key."""
+def check_key(rows: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
+    """Flag as ``repeated`` all but one of the sound rows that share a key, and all if ``stored`` has the key."""
     key = list(table.key)
     # Written out, so that equal rows keep the numbers that tell them apart. Stored rows come before them all.
     numbered = materialize(_flag(rows).withColumn("_row", F.monotonically_increasing_id()))
     sound = numbered.where(F.col("violation").isNull()).select(*key, "_row")
-    claims = sound.union(db.read(table).select(*key, F.lit(-1)))
+    claims = sound.union(stored.select(*key, F.lit(-1)))
     contested = claims.groupBy(key).agg(F.min("_row").alias("_winner"), F.count("*").alias("_claims"))
-    contested = measured(contested.where(F.col("_claims") > 1).drop("_claims"))
+    contested = contested.where(F.col("_claims") > 1).drop("_claims")
     repeated = F.when(F.col("_row") != F.col("_winner"), "repeated")
-    return _flag(lookup(numbered, contested, key, "left"), repeated).select(numbered.columns).drop("_row")
+    marked = lookup(numbered, contested, key, "left", selective=True)
+    return _flag(marked, repeated).select(numbered.columns).drop("_row")
 
 
 def _flag(rows: DataFrame, *rules: Column) -> DataFrame:

@@ -5,13 +5,16 @@ that must keep every row. Adaptive execution alone does not cover them: it canno
 the other side is an aggregate on the same key.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.sizes import has_small_inputs, input_bytes, measured, task_count, will_be_broadcast
+
+log = logging.getLogger(__name__)
 
 # Session setting: a key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = "spark.tallyhouse.minHotRows"
@@ -19,9 +22,6 @@ _DEFAULT_MIN_HOT_ROWS = "1000"
 
 # Keys are counted in about this much of the input, a few hundred thousand rows, however large it is.
 _SAMPLE_BYTES = 4 * 2**20
-# An input whose size Spark does not know is sampled as if it had this size.
-_ASSUMED_BYTES = 4 * 2**30
-_UNKNOWN_BYTES = 2**63 - 1
 # A key that the sample holds no more often than this may be there by chance.
 _CHANCE_SIGHTINGS = 3
 _SALT = "_salt"
@@ -38,36 +38,50 @@ def hot_keys(rows: DataFrame, *keys: str) -> dict[int, int]:
     There are fewer such keys than shuffle partitions. They are estimated from a sample, which decides how
     work is spread and never what it returns.
     """
-    spark = rows.sparkSession
-    tasks = spark._jconf.numShufflePartitions()
-    fraction = _SAMPLE_BYTES / max(_input_bytes(rows), _SAMPLE_BYTES)
+    tasks, min_rows = task_count(rows), int(rows.sparkSession.conf.get(MIN_HOT_ROWS, _DEFAULT_MIN_HOT_ROWS))
+    fraction = _SAMPLE_BYTES / max(input_bytes(rows), _SAMPLE_BYTES)
     counts = rows.select(fingerprint(*keys).alias("key")).sample(fraction, seed=0).rollup("key").count()
     largest = dict(counts.orderBy(F.desc("count")).take(tasks + 1))
     fair_share = largest.pop(None, 0) / tasks
-    limit = max(fair_share, int(spark.conf.get(MIN_HOT_ROWS, _DEFAULT_MIN_HOT_ROWS)) * fraction, _CHANCE_SIGHTINGS)
-    return {key: 4 << math.ceil(math.log2(n / fair_share)) for key, n in largest.items() if n > limit}
+    limit = max(fair_share, min_rows * fraction, _CHANCE_SIGHTINGS)
+    # Parts land on tasks at random, so each is a quarter of a share at most. Powers of two keep the kinds few.
+    hot = {key: 4 * 2 ** math.ceil(math.log2(n / fair_share)) for key, n in largest.items() if n > limit}
+    if hot:
+        log.info("splitting %d hot value(s) of %s", len(hot), ", ".join(keys))
+    return hot
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+    selective: bool = False,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that has few rows for each key.
 
-    If either side is within the session's broadcast limit, the join is left to Spark. Otherwise the rows of
-    each hot key, null included, are dealt out over several tasks, and only the table's rows for those keys
-    are copied to match.
+    If the rows are few, or the table is small enough to broadcast, this is a plain join. Otherwise the rows of
+    each hot key, null included, are dealt out over several tasks, and only the table's rows for those keys are
+    copied to match.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         like: Rows with the same keys as ``rows`` that are cheaper to sample.
+        selective: The table is a small part of its inputs, so it is worth finding out whether it can be broadcast.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched rows of the table: {how}")
     keys = [on] if isinstance(on, str) else list(on)
-    hot = {} if _is_small(table) or _is_small(rows) else hot_keys(rows if like is None else like, *keys)
-    if not hot:
+    if has_small_inputs(rows):
         return rows.join(table, keys, how)
+    if selective or has_small_inputs(table):
+        table = measured(table, for_join_with=rows)
+    hot = {} if will_be_broadcast(table) else hot_keys(rows if like is None else like, *keys)
+    return _salted_join(rows, table, keys, how, hot) if hot else rows.join(table, keys, how)
+
 
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: dict[int, int]) -> DataFrame:
     key = fingerprint(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
     parts = F.lit(1)
     for n in set(hot.values()):
@@ -76,37 +90,3 @@ def lookup(
     salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), parts))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
-
-
-def measured(rows: DataFrame) -> DataFrame:
-    """Rows that are likely far fewer than their inputs, in a form whose true size Spark knows before a join.
-
-    If they prove small, the other side of the join is not shuffled at all. Adaptive execution would find that
-    out too, but only after it had shuffled that side.
-    """
-    return rows if _is_small(rows) or _broadcast_limit(rows) < 0 else materialize(rows)
-
-
-def near(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of ``table`` whose ``key`` lies between the lowest and the highest in ``batch``.
-
-    No row that could join the batch is lost. Ids mostly grow with time, so for a recent batch the scan skips
-    most of a large table by its Parquet statistics.
-    """
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    return table.where(F.col(key).between(F.lit(low), F.lit(high)))
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the tables that ``rows`` is computed from, as far as Spark knows without running a job."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
-    return sum(size if size < _UNKNOWN_BYTES else _ASSUMED_BYTES for size in sizes)
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _is_small(rows: DataFrame) -> bool:
-    return _input_bytes(rows) <= _broadcast_limit(rows)

@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import during, since
 from tallyhouse.functions.money import exact_ratio, to_cents, total_or_zero
 from tallyhouse.operators.grouping import ids_in, not_in
 from tallyhouse.operators.ranking import number_rows, top
-from tallyhouse.operators.skew import lookup, measured
+from tallyhouse.operators.skew import lookup
 from tallyhouse.rental import facts
 from tallyhouse.rental.tables import FILM_CATEGORIES, FILMS, INVENTORY, PAYMENTS, RENTALS, RENTERS
 from tallyhouse.sources.scratch import materialize
@@ -50,8 +50,8 @@ def category_completists(db: Tables) -> DataFrame:
         .agg(F.count("*").alias("n_films"), F.count("stocked").alias("n_stocked"))
     )
     attainable = sizes.where(F.col("n_stocked") == F.col("n_films")).drop("n_stocked")
-    copies = measured(facts.copies_of(db, lookup(listed, attainable, "category_id")))
-    rented = facts.with_copy(db.read(RENTALS), copies, "customer_id")
+    copies = facts.copies_of(db, lookup(listed, attainable, "category_id"))
+    rented = facts.with_copy(db.read(RENTALS), copies, "customer_id", selective=True)
     progress = rented.groupBy("customer_id", "category_id", "n_films").agg(F.count_distinct("film_id").alias("n"))
     complete = progress.where(F.col("n") == F.col("n_films"))
     return complete.groupBy("customer_id").agg(F.count("*").alias("n_categories"))
@@ -172,7 +172,7 @@ def renter_profile(db: Tables) -> DataFrame:
 
 def _favourite_categories(db: Tables) -> DataFrame:
     listed = db.read(FILM_CATEGORIES).select("film_id", "category_id")
-    rented = facts.with_copy(db.read(RENTALS), facts.copies_of(db, listed), "customer_id")
+    rented = facts.with_copy(db.read(RENTALS), facts.copies_of(db, listed).drop("film_id"), "customer_id")
     counts = facts.count_rentals(rented, "customer_id", "category_id")
     favourite = F.min_by("category_id", F.struct(-F.col("n_rentals"), "category_id"))
     return counts.groupBy("customer_id").agg(favourite.alias("top_category_id"))

@@ -15,7 +15,7 @@ from tallyhouse.functions.dates import since
 from tallyhouse.functions.money import to_cents
 from tallyhouse.functions.text import spells
 from tallyhouse.operators.grouping import ids_in, names_by_id
-from tallyhouse.operators.skew import lookup, measured
+from tallyhouse.operators.skew import lookup
 from tallyhouse.rental.tables import FILM_CATEGORIES, FILMS, INVENTORY, PAYMENTS, RENTALS
 from tallyhouse.sources.tables import Tables
 
@@ -99,9 +99,12 @@ def copies_of(db: Tables, films: DataFrame) -> DataFrame:
     return lookup(db.read(INVENTORY).select("inventory_id", "film_id"), films, "film_id")
 
 
-def with_copy(rentals: DataFrame, copies: DataFrame, *keep: Column | str, how: str = "inner") -> DataFrame:
+def with_copy(
+    rentals: DataFrame, copies: DataFrame, *keep: Column | str, how: str = "inner", selective: bool = False
+) -> DataFrame:
     """The columns ``keep`` of each rental beside every row that ``copies`` has for its copy."""
-    return lookup(rentals.select("inventory_id", *keep), copies, "inventory_id", how).drop("inventory_id")
+    rentals = rentals.select("inventory_id", *keep)
+    return lookup(rentals, copies, "inventory_id", how, selective=selective).drop("inventory_id")
 
 
 def with_store(db: Tables, rentals: DataFrame, *keep: Column | str) -> DataFrame:
@@ -112,7 +115,7 @@ def with_store(db: Tables, rentals: DataFrame, *keep: Column | str) -> DataFrame
 def with_language(db: Tables, rentals: DataFrame, *keep: Column | str) -> DataFrame:
     """The columns ``keep`` and the ``language_id`` of the rentals whose film has a language."""
     films = db.read(FILMS).select("film_id", "language_id").where(F.col("language_id").isNotNull())
-    return with_copy(rentals, copies_of(db, films), *keep)
+    return with_copy(rentals, copies_of(db, films).drop("film_id"), *keep)
 
 
 def payments_with_copy(payments: DataFrame, rentals: DataFrame, copies: DataFrame, period: str) -> DataFrame:
@@ -132,5 +135,5 @@ def language_names(db: Tables) -> DataFrame:
 def rentals_in_category(db: Tables, category: str, by: str) -> DataFrame:
     """``n_rentals`` for each non-null ``by``. A rental counts once for each category of that name of its film."""
     films = db.read(FILM_CATEGORIES).where(spells("category_name", category)).select("film_id")
-    copies = measured(copies_of(db, films).drop("film_id"))
-    return count_rentals(with_copy(db.read(RENTALS).where(F.col(by).isNotNull()), copies, by), by)
+    rentals = db.read(RENTALS).where(F.col(by).isNotNull())
+    return count_rentals(with_copy(rentals, copies_of(db, films).drop("film_id"), by, selective=True), by)

@@ -101,7 +101,8 @@ def _accepted_in_turn(sound: DataFrame, debts: DataFrame) -> DataFrame:
     named = sound.where(F.col("customer_id").isNotNull())
     # A rental blocks its customer from its call until it is paid, which may have happened already.
     end = F.when(F.col("prepaid"), F.col("made")).when(F.col("paid").isNotNull(), F.greatest("made", "paid"))
-    requests = lookup(named, blocks, "customer_id", "left").where(is_clear).select(
+    unblocked = lookup(named, blocks, "customer_id", "left").where(is_clear)
+    requests = unblocked.select(
         F.col("made.change_id").alias("id"),
         F.col("customer_id").alias("key"),
         F.col("made").alias("start"),

@@ -10,7 +10,8 @@ from tallyhouse.functions.dates import add_months, during, instant, month_start,
 from tallyhouse.functions.money import total_or_zero
 from tallyhouse.functions.text import fill
 from tallyhouse.operators.calendar import fill_calendar
-from tallyhouse.operators.skew import lookup, measured, near
+from tallyhouse.operators.sizes import measured, near
+from tallyhouse.operators.skew import lookup
 from tallyhouse.rental import customers, facts, films
 from tallyhouse.rental.tables import CATEGORIES, FILM_ALERTS, MONTHLY_REPORTS, PAYMENTS, RENTALS, RENTER_AUDIT, RENTERS
 from tallyhouse.rental.updates import renter_image
@@ -25,9 +26,10 @@ def report_last_month(warehouse: Warehouse, run_at: datetime) -> None:
     if run.done:
         return
     month = add_months(month_start(run_at), -1)
-    rentals = measured(run.read(RENTALS).where(during("rented_at", month, 1)).select("rental_id"))
-    payments = near(run.read(PAYMENTS).select("rental_id", "amount"), rentals, "rental_id")
-    payments = lookup(payments, rentals, "rental_id", "left_semi")
+    payments = run.read(PAYMENTS).select("rental_id", "amount")
+    rentals = run.read(RENTALS).where(during("rented_at", month, 1)).select("rental_id")
+    rentals = measured(rentals, for_join_with=payments)
+    payments = lookup(near(payments, rentals, "rental_id"), rentals, "rental_id", "left_semi")
     totals = facts.with_payments(rentals, payments).agg(*facts.sums(*_MEASURES))
     run.merge(MONTHLY_REPORTS, _report_rows(totals.withColumn("month", F.lit(month)), run_at))
     run.publish()

@@ -7,24 +7,28 @@ RENTERS = Table(
     """customer_id bigint, first_name string, last_name string, email string, city_id bigint, city_name string,
     is_active tinyint, created_at timestamp_ntz""",
     key=("customer_id",),
+    is_input=True,
 )
 FILMS = Table(
     "films",
     """film_id bigint, title string, running_minutes int, rental_rate decimal(4,2), language_id bigint,
     language_name string""",
     key=("film_id",),
+    is_input=True,
 )
 FILM_CATEGORIES = Table(
     "film_categories",
     "film_id bigint, category_id bigint, category_name string",
     key=("film_id", "category_id"),
     parents={"film_id": FILMS},
+    is_input=True,
 )
 INVENTORY = Table(
     "inventory",
     "inventory_id bigint, film_id bigint, store_id bigint",
     key=("inventory_id",),
     parents={"film_id": FILMS},
+    is_input=True,
 )
 RENTALS = Table(
     "rentals",
@@ -32,6 +36,7 @@ RENTALS = Table(
     returned_at timestamp_ntz""",
     key=("rental_id",),
     parents={"customer_id": RENTERS, "inventory_id": INVENTORY},
+    is_input=True,
 )
 PAYMENTS = Table(
     "payments",
@@ -39,6 +44,7 @@ PAYMENTS = Table(
     key=("payment_id",),
     serial="payment_id",
     parents={"rental_id": RENTALS, "customer_id": RENTERS},
+    is_input=True,
 )
 
 # Tables that jobs fill.

@@ -7,7 +7,8 @@ from tallyhouse import messages
 from tallyhouse.functions.text import fill
 from tallyhouse.operators.changes import overwrite
 from tallyhouse.operators.history import previous_value
-from tallyhouse.operators.skew import lookup, measured
+from tallyhouse.operators.sizes import measured
+from tallyhouse.operators.skew import lookup
 from tallyhouse.rental.tables import FILMS, INVENTORY, NOTIFICATIONS, RATE_HISTORY, RENTALS, RENTER_AUDIT, RENTERS
 from tallyhouse.sources.feed import CALL_ORDER, calls_of, has_outcome, moment, new_calls, record
 from tallyhouse.sources.scratch import materialize
@@ -65,9 +66,10 @@ def update_film_rates(warehouse: Warehouse, feed: DataFrame, strict: bool = Fals
 def delete_rentals(warehouse: Warehouse, feed: DataFrame) -> None:
     """Remove rentals, paid or not, and leave a notification for each. Payments and counters stay as they are."""
     run = warehouse.begin()
-    calls = new_calls(run, feed, "rental_delete")
-    firsts = measured(calls.groupBy("rental_id").agg(F.min(moment())["change_id"].alias("change_id")))
-    effective = firsts.join(run.read(RENTALS), "rental_id").select("change_id", F.lit("deleted").alias("outcome"))
+    rentals, calls = run.read(RENTALS), new_calls(run, feed, "rental_delete")
+    firsts = calls.groupBy("rental_id").agg(F.min(moment())["change_id"].alias("change_id"))
+    effective = measured(firsts, for_join_with=rentals).join(rentals, "rental_id")
+    effective = effective.select("change_id", F.lit("deleted").alias("outcome"))
     verdicts = calls.join(effective, "change_id", "left").fillna("not_found", "outcome")
     deleted = record(run, verdicts.withColumn("error", F.lit(None).cast("string"))).where(has_outcome("deleted"))
 

@@ -1,4 +1,10 @@
-"""Entry points for a shop whose data is in the TPC-H layout: each takes a session and the tables' folder."""
+"""Entry points for a shop: each takes a session and the folder that holds the tables.
+
+The totals read the TPC-H tables ``part``, ``supplier`` and ``lineitem``. Those do not tie a product to a list of
+makers, so the reports by maker read ``makers`` and ``products``.
+"""
+
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,19 +15,23 @@ from tallyhouse.shop.lines import with_line_total
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import open_tables
 
-PARTS = Table("part", "p_name string, p_brand string, p_retailprice double")
-SUPPLIERS = Table("supplier", "s_suppkey bigint, s_name string")
-LINES = Table("lineitem", "l_orderkey bigint, l_linenumber int, l_quantity double, l_extendedprice double")
+PARTS = Table("part", "p_name string, p_brand string, p_retailprice double", is_input=True)
+SUPPLIERS = Table("supplier", "s_suppkey bigint, s_name string", is_input=True)
+LINES = Table(
+    "lineitem", "l_orderkey bigint, l_linenumber int, l_quantity double, l_extendedprice double", is_input=True
+)
+MAKERS = Table("makers", "maker_id bigint, maker_name string", key=("maker_id",), is_input=True)
+PRODUCTS = Table("products", "product_name string, price decimal(10,2), maker_id bigint", is_input=True)
 
 
 def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue's numbers of products and makers, and its mean price."""
-    return catalogue.product_totals(_products(spark, data_dir))
+    return catalogue.product_totals(_parts_as_products(spark, data_dir))
 
 
 def products_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products bear each name."""
-    return catalogue.products_per_name(_products(spark, data_dir))
+    return catalogue.products_per_name(_parts_as_products(spark, data_dir))
 
 
 def maker_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +46,19 @@ def line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("l_orderkey", "l_linenumber", "price", "quantity", "total")
 
 
-def _products(spark: SparkSession, data_dir: str) -> DataFrame:
+def prices_per_maker(spark: SparkSession, data_dir: str, by_name: bool = False) -> DataFrame:
+    """Each maker's number of products and their highest, lowest and mean price."""
+    db = open_tables(spark, data_dir)
+    return catalogue.maker_price_stats(db.read(MAKERS), db.read(PRODUCTS), by_name)
+
+
+def expensive_makers(spark: SparkSession, data_dir: str, threshold: int = 200, by_name: bool = False) -> DataFrame:
+    """The makers whose mean price reaches a threshold."""
+    db = open_tables(spark, data_dir)
+    return catalogue.premium_makers(db.read(MAKERS), db.read(PRODUCTS), Decimal(threshold), by_name)
+
+
+def _parts_as_products(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = open_tables(spark, data_dir).read(PARTS)
     return parts.select(
         F.col("p_name").alias("product_name"),

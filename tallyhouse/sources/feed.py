@@ -18,7 +18,7 @@ _CALL = """change_id bigint, changed_at timestamp_ntz, change_type string, budge
     amount decimal(10,2), budget_name string, budget_date date"""
 _PERSONAL_DATA = "first_name string, last_name string, email string"
 
-CHANGE_FEED = Table("change_feed", f"{_CALL}, {_PERSONAL_DATA}")
+CHANGE_FEED = Table("change_feed", f"{_CALL}, {_PERSONAL_DATA}", is_input=True)
 CALL_JOURNAL = Table("call_journal", f"{_CALL}, outcome string, error string", key=("change_id",))
 CALL_QUARANTINE = Table("call_quarantine", f"{CHANGE_FEED.ddl}, error string", key=("change_id",))
 

@@ -18,10 +18,11 @@ def load_rows(warehouse: Warehouse, table: Table, rows: DataFrame, delivery: str
     run = warehouse.begin(f"load_{table.name}", delivery)
     if run.done:
         return
+    stored = run.snapshot(table)
     if table.serial and table.serial not in rows.columns:
-        rows = materialize(run.snapshot(table).with_fresh_ids(rows))
+        rows = materialize(stored.with_fresh_ids(rows))
     checked = check_columns(table.verify(rows), table)
     checked = check_parents(checked, table, run)
-    checked = check_key(checked, table, run)
+    checked = check_key(checked, table, stored.rows())
     run.append_split(checked, "violation", table, table.quarantine)
     run.publish()

@@ -101,6 +101,7 @@ class Snapshot:
         if self.patches:
             return self.replaced(self.rows().where(stays))
         origin = F.regexp_extract(F.input_file_name(), _FOLDER_NAME.pattern, 0)
+        # At most one name for each of the table's folders.
         hit_names = {name for (name,) in self.rows().where(condition).select(origin).distinct().collect()}
         if not hit_names:
             return self

@@ -9,11 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources import files
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it in another type."""
 
 
+class MissingTable(LookupError):
+    """A job needs an input table that is not there."""
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name, columns and rules.
@@ -25,6 +31,7 @@ class Table:
         required: Further columns that must not be null.
         max_lengths: The most code points that a text column may hold.
         parents: For each foreign key column, the table whose key it names.
+        is_input: The table has to be supplied or loaded. Any other table of a warehouse starts empty.
     """
 
     name: str
@@ -34,6 +41,7 @@ class Table:
     required: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     parents: Mapping[str, "Table"] = field(default_factory=dict)
+    is_input: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -92,6 +100,8 @@ class Folder:
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The rows of ``table`` as a stream, which picks up the files that are added to its directory."""
+        if not files.exists(self.spark, self.location(table)):
+            raise MissingTable(f"there is no {self.location(table)}")
         reader = self.spark.readStream.schema(table.ddl)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

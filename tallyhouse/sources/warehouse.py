@@ -6,6 +6,7 @@ restarted job finds that its run is still to do.
 """
 
 import json
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -16,7 +17,9 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.snapshot import Snapshot, folder_name
-from tallyhouse.sources.tables import Folder, Table, Tables
+from tallyhouse.sources.tables import Folder, MissingTable, Table, Tables
+
+log = logging.getLogger(__name__)
 
 
 class ConcurrentChange(RuntimeError):
@@ -38,9 +41,9 @@ class Warehouse:
 
     Args:
         root: The folder to write to. It need not exist.
-        source_dir: A ``Folder`` with the tables to start from; any other table starts empty. It is fixed by the
-            first run. Its tables are read in place, not copied, so their files must not be changed or removed
-            until ``compact`` has made a table independent of them.
+        source_dir: A ``Folder`` with the tables to start from. The first run that has one fixes it. Its tables
+            are read in place, not copied, so their files must not be changed or removed until ``compact`` has
+            made a table independent of them.
     """
 
     def __init__(self, spark: SparkSession, root: str, source_dir: str | None = None):
@@ -63,7 +66,10 @@ class Warehouse:
         A run with a ``job`` name is remembered with its ``label`` (say, its run time) and, for a stream, its
         ``batch`` number. If that run has been published before, ``done`` is set on the result.
         """
-        return Run(self, self.latest(), {f"{job} {label}".strip(): batch} if job else {})
+        run = Run(self, self.latest(), {f"{job} {label}".strip(): batch} if job else {})
+        if run.done:
+            log.info("%s %s has finished before", job, label or batch)
+        return run
 
     def latest(self) -> Version:
         """The last published version. Their numbers have no gaps, so a few probes find it without a listing."""
@@ -77,7 +83,7 @@ class Warehouse:
         if number > version.number:
             saved = json.loads(files.read_text(self.spark, self._version_path(number)))
             tables = {table["name"]: Snapshot(self.spark, self.root, **table) for table in saved["tables"]}
-            version = self._seen = Version(number, saved["source_dir"], tables, saved["runs"])
+            version = self._seen = Version(number, saved["source_dir"] or version.source_dir, tables, saved["runs"])
         return version
 
     def offer(self, version: Version) -> bool:
@@ -145,7 +151,10 @@ class Run:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows as they were when the run began."""
-        return self.snapshot(table).rows()
+        snapshot = self.snapshot(table)
+        if table.is_input and not snapshot.folders and table.name not in self._version.tables:
+            raise MissingTable(f"{table.name} is neither in the warehouse nor in {self._version.source_dir}")
+        return snapshot.rows()
 
     def create(self, table: Table) -> None:
         """Create the table, empty, unless it exists."""
@@ -183,7 +192,10 @@ class Run:
             if moved:
                 raise ConcurrentChange(f"changed by another run: {', '.join(moved)}")
             version = replace(latest, tables=latest.tables | changed, runs=latest.runs | self._finishes)
-            if version == latest or self._warehouse.offer(replace(version, number=latest.number + 1)):
+            if version == latest:
+                return
+            if self._warehouse.offer(replace(version, number=latest.number + 1)):
+                log.info("published %s as version %d", ", ".join(changed), latest.number + 1)
                 return
 
     def _claim(self, table: Table) -> Snapshot:

@@ -9,7 +9,8 @@ from tallyhouse.budget import rules
 from tallyhouse.budget.tables import BUDGET_LOG, BUDGETS, EXPENSES
 from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators.grouping import ids_in
-from tallyhouse.operators.skew import lookup, near
+from tallyhouse.operators.sizes import near
+from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.feed import is_type
 from tallyhouse.sources.tables import Table, Tables
 from tallyhouse.sources.warehouse import Run, Warehouse

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.money import from_cents
 from tallyhouse.operators.changes import accumulate, with_default
-from tallyhouse.operators.skew import near
+from tallyhouse.operators.sizes import near
 from tallyhouse.rental import facts
 from tallyhouse.rental.intake import count_for_staff
 from tallyhouse.rental.tables import RENTALS, RENTERS
@@ -44,7 +44,8 @@ def keep_store_day_revenue(warehouse: Warehouse, payments: DataFrame, every: str
             .groupBy(*STORE_DAY_REVENUE.key)
             .agg(*facts.sums("n_payments"), from_cents(F.sum("cents")).alias("revenue"))
         )
-        run.merge(STORE_DAY_REVENUE, accumulate(run.read(STORE_DAY_REVENUE), additions, STORE_DAY_REVENUE.key))
+        totals = near(run.read(STORE_DAY_REVENUE), batch, "paid_date")
+        run.merge(STORE_DAY_REVENUE, accumulate(totals, additions, STORE_DAY_REVENUE.key))
 
     day = F.col("paid_at").cast("date").alias("paid_date")
     dated = payments.where(F.col("paid_at").isNotNull()).select("rental_id", "amount", day)

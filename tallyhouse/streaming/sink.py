@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.scratch import short_lived_scratch
-from tallyhouse.sources.warehouse import Run, Warehouse
+from tallyhouse.sources.warehouse import ConcurrentChange, Run, Warehouse
+
+# How often a batch is tried if other jobs keep changing the tables that it uses.
+ATTEMPTS = 5
 
 
 def follow(
@@ -23,12 +26,18 @@ def follow(
             arrived and stops.
     """
 
-    def publish(batch: DataFrame, number: int) -> None:
+    def publish(batch: DataFrame, number: int, attempts: int = ATTEMPTS) -> None:
         run = warehouse.begin(name, batch=number)
-        if not run.done:
+        if run.done:
+            return
+        try:
             with short_lived_scratch():
                 apply(run, batch)
                 run.publish()
+        except ConcurrentChange:
+            if attempts == 1:
+                raise
+            publish(batch, number, attempts - 1)
 
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

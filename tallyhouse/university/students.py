@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import spells
 from tallyhouse.operators.grouping import count_by_name, ids_in
 from tallyhouse.operators.ranking import number_alphabetically
-from tallyhouse.operators.skew import lookup, measured
+from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.tables import Tables
 from tallyhouse.university.people import NAME_IN_A_LIST, full_name, is_woman, students
 from tallyhouse.university.tables import ENROLMENTS, PERSONS, SUBJECTS, VALID_ENROLMENTS
@@ -42,8 +42,9 @@ def student_transcripts(db: Tables, tax_id: str | None = None) -> DataFrame:
 
 def women_enrolled_in_degree(db: Tables, degree: str) -> DataFrame:
     """The women who ever enrolled in a subject of the named degree."""
-    subjects = measured(db.read(SUBJECTS).where(spells("degree_name", degree)).select("subject_id"))
-    enrolments = lookup(db.read(ENROLMENTS).select("student_id", "subject_id"), subjects, "subject_id", "left_semi")
+    subjects = db.read(SUBJECTS).where(spells("degree_name", degree)).select("subject_id")
+    enrolments = db.read(ENROLMENTS).select("student_id", "subject_id")
+    enrolments = lookup(enrolments, subjects, "subject_id", "left_semi", selective=True)
     return _enrolled_women(db, enrolments).select("person_id", full_name())
 
 

@@ -14,15 +14,17 @@ PERSONS = Table(
     sex string, kind string, birth_date date, on_faculty boolean, department_id bigint, department_name string""",
     key=("person_id",),
     required=("on_faculty",),
+    is_input=True,
 )
 SUBJECTS = Table(
     "subjects",
     """subject_id bigint, subject_name string, term int, study_year int, degree_id bigint, degree_name string,
     teacher_id bigint""",
     key=("subject_id",),
+    is_input=True,
 )
 # As delivered, with repeated and incomplete rows.
-ENROLMENTS = Table("enrolments", "student_id bigint, subject_id bigint, start_year int, end_year int")
+ENROLMENTS = Table("enrolments", "student_id bigint, subject_id bigint, start_year int, end_year int", is_input=True)
 VALID_ENROLMENTS = Table(
     "valid_enrolments",
     ENROLMENTS.ddl,

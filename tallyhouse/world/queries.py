@@ -6,8 +6,8 @@ from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import open_tables
 from tallyhouse.world import countries
 
-COUNTRIES = Table("countries", "country_id bigint, name string, population bigint, continent string")
-REQUESTS = Table("requests", "requested string")
+COUNTRIES = Table("countries", "country_id bigint, name string, population bigint, continent string", is_input=True)
+REQUESTS = Table("requests", "requested string", is_input=True)
 
 
 def answer_country_requests(spark: SparkSession, data_dir: str, millions: int = 50) -> DataFrame:

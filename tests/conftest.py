@@ -25,6 +25,10 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.shuffle.sort.bypassMergeThreshold": "0",
+            "spark.buffer.pageSize": "1m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -29,7 +29,7 @@ def outcomes(request, spark, data_root, awkward_dir):
         return result.toArrow(), plan_of(result), data_dir
 
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in selected}
     pool.shutdown(cancel_futures=True)
 

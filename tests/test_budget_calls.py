@@ -50,7 +50,8 @@ def test_strict_mode_writes_nothing_if_a_call_is_rejected(spark, tmp_path, awkwa
 
 
 def test_the_id_of_a_deleted_budget_is_not_given_out_again(spark, tmp_path):
-    warehouse = Warehouse(spark, tmp_path / "out", write_tables(tmp_path, {BUDGETS: [{"budget_id": 9}]}))
+    data_dir = write_tables(tmp_path, {BUDGETS: [{"budget_id": 9}], EXPENSES: []})
+    warehouse = Warehouse(spark, tmp_path / "out", data_dir)
     jobs.delete_budgets(warehouse, frame(spark, CHANGE_FEED, calls(("budget_delete", {"budget_id": 9}))), strict=True)
     later = calls(("budget_insert", {}), ("budget_get", {"budget_id": 2**63 - 1}), first_id=2)
     jobs.insert_budgets(warehouse, frame(spark, CHANGE_FEED, later), strict=True)

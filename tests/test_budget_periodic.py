@@ -2,9 +2,13 @@ from datetime import date, datetime
 
 from tallyhouse import messages
 from tallyhouse.budget import periodic, queries, tables
+from tallyhouse.budget.calls import post_expenses, replay_calls
+from tallyhouse.budget.sync import sync_budgets
 from tallyhouse.budget.tables import BUDGET_LOG, BUDGETS, DAILY_SUMMARIES, EXPENSES
+from tallyhouse.sources.feed import CHANGE_FEED
+from tallyhouse.sources.tables import Folder
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import bag, money, stopped, write_tables
+from tests.support import bag, calls, frame, money, stopped, write_tables
 
 
 def office(spark, folder, source):
@@ -90,3 +94,16 @@ def test_sync_applies_the_differences_that_pass_the_guards(spark, tmp_path):
     assert bag(warehouse.read(BUDGETS)) == bag([budget(2, None)] + [budget(key) for key in (1, 4, 5, 6, 7, 8)])
     assert bag(warehouse.read(EXPENSES)) == bag(ours[EXPENSES] + [lunch, lunch, taxi])
     assert bag(warehouse.read(BUDGET_LOG)) == bag([(2, "ACTUALIZADO", datetime(2025, 4, 1))])
+
+
+def test_jobs_build_on_each_other_once_amounts_have_outgrown_their_type(spark, tmp_path):
+    source = {BUDGETS: [(1, "a", money("-99999999"), date(2020, 1, 1), None)], EXPENSES: []}
+    warehouse = office(spark, tmp_path, source)
+    feed = calls(("expense_insert", {"budget_id": 1, "amount": money("2")}), ("budget_insert", {"amount": money("3")}))
+    post_expenses(warehouse, frame(spark, CHANGE_FEED, feed))
+    replay_calls(warehouse, frame(spark, CHANGE_FEED, feed))
+    periodic.close_old_budgets(warehouse, datetime(2025, 4, 1))
+    assert bag(warehouse.read(BUDGETS), "amount", "budget_status") == bag([(-100000001, "CERRADO"), (3, None)])
+
+    sync_budgets(warehouse, Folder(spark, str(tmp_path)), datetime(2025, 4, 2))
+    assert bag(warehouse.read(BUDGETS)) == bag(source[BUDGETS])

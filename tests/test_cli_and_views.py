@@ -8,6 +8,7 @@ from tallyhouse.budget import reports
 from tallyhouse.budget.tables import BUDGETS
 from tallyhouse.fleet.cars import CARS
 from tallyhouse.rental import customers, films
+from tallyhouse.shop.queries import MAKERS, PRODUCTS
 from tallyhouse.sources.feed import CHANGE_FEED
 from tallyhouse.sources.tables import Folder
 from tallyhouse.world.queries import COUNTRIES, REQUESTS
@@ -34,14 +35,18 @@ def test_a_job_then_a_report_on_its_warehouse_then_compaction(spark, tmp_path):
         ("car_load", "|1|Volvo|V40|7|"),
         ("cars_per_make", "|Volvo|1|7|7|1|"),
         ("mileage_per_model", "|Volvo|V40|7|true|"),
+        ("prices_per_maker", "|2|Justa|1|200.00|200.00|200.000000|1|"),
+        ("expensive_makers", "|2|Justa|1|200.00|200.00|200.000000|"),
         ("answer_country_requests", "|borduria|3|9|Norte|"),
         ("answer_continent_requests", "|norte|Borduria|9|"),
     ],
 )
 def test_a_result_is_printed(spark, tmp_path, capsys, command, shown):
-    # The country is made up for the test.
+    # The maker and the country are made up for the test.
     tables = {
         CARS: [(1, "Volvo", "V40", 7)],
+        MAKERS: [(2, "Justa")],
+        PRODUCTS: [("Mesa", money("200"), 2)],
         COUNTRIES: [(3, "Borduria", 9, "Norte")],
         REQUESTS: [("borduria",), ("norte",)],
     }
@@ -50,11 +55,17 @@ def test_a_result_is_printed(spark, tmp_path, capsys, command, shown):
 
 
 def test_a_strict_rejection_is_reported_with_status_one(spark, tmp_path, capsys):
-    data_dir = write_tables(tmp_path, {CHANGE_FEED: calls(("budget_insert", {"amount": money("-1")}))})
+    data_dir = write_tables(tmp_path, {BUDGETS: [], CHANGE_FEED: calls(("budget_insert", {"amount": money("-1")}))})
     assert cli.main(["budget_insert_batch", data_dir, "--strict"], spark) == 1
     assert "call 1: El monto no puede ser negativo" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("command", ["daily_budget_summary", "stream_staff_rental_counts"])
+def test_a_missing_input_is_not_taken_for_an_empty_one(spark, tmp_path, command):
+    assert cli.main([command, str(tmp_path / "mistyped"), "--out-dir", str(tmp_path / "out")], spark) == 1
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_malformed_date_is_a_usage_error():
     with pytest.raises(SystemExit, match="2"):
         cli.main(["top_films", "anywhere", "--as-of", "yesterday"])

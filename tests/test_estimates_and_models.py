@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from tallyhouse.crosscheck import expected_sql
 from tallyhouse.rental import estimates, queries
 from tallyhouse.rental.demand import demand_forecast
 from tallyhouse.rental.lapse import lapse_risk
@@ -19,13 +20,7 @@ def data_dir(request, data_root, awkward_dir):
 
 
 def test_distinct_customers_are_within_five_percent(spark, data_dir):
-    exact = duck(data_dir).sql("""
-        SELECT language_id, coalesce(month, 'all'), count(*), count(DISTINCT customer_id)
-        FROM (SELECT *, strftime(rented_at, '%Y-%m') AS month FROM rentals WHERE rented_at IS NOT NULL)
-        JOIN inventory USING (inventory_id) JOIN films USING (film_id)
-        WHERE language_id IS NOT NULL
-        GROUP BY language_id, ROLLUP (month)
-    """)
+    exact = duck(data_dir).sql(expected_sql(queries.approx_renters_per_language, "exact_renters_per_language"))
     estimated = sorted(bag(queries.approx_renters_per_language(spark, data_dir)).elements())
     for (*group, estimate), (*exact_group, truth) in zip(estimated, sorted(exact.fetchall()), strict=True):
         assert group == exact_group
@@ -33,15 +28,9 @@ def test_distinct_customers_are_within_five_percent(spark, data_dir):
 
 
 def test_quantiles_are_loan_times_near_their_rank(spark, data_dir):
-    loans = duck(data_dir).sql("""
-        SELECT store_id, list_sort(list(trunc((epoch_us(returned_at) - epoch_us(rented_at)) / 1e6)::BIGINT))
-        FROM rentals JOIN inventory USING (inventory_id)
-        WHERE store_id IS NOT NULL AND rented_at IS NOT NULL AND returned_at IS NOT NULL
-        GROUP BY store_id
-        ORDER BY store_id
-    """)
+    loans = duck(data_dir).sql(expected_sql(queries.approx_return_time_quantiles, "sorted_loan_times"))
     estimated = sorted(bag(queries.approx_return_time_quantiles(spark, data_dir)).elements())
-    for (store, n, *quantiles), (exact_store, times) in zip(estimated, loans.fetchall(), strict=True):
+    for (store, n, *quantiles), (exact_store, times) in zip(estimated, sorted(loans.fetchall()), strict=True):
         assert (store, n, quantiles) == (exact_store, len(times), sorted(quantiles))
         for value, q in zip(quantiles, estimates.QUANTILES.values()):
             first, last, slack = bisect_left(times, value) + 1, bisect_right(times, value), 0.005 * n + 1
@@ -55,13 +44,7 @@ def area_under_roc(scores, is_positive):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_lapse_risk_ranks_about_as_well_as_idle_time(spark, data_root, scale):
-    truth = duck(data_root / scale).sql("""
-        SELECT customer_id, -epoch(max(rented_at) FILTER (rented_at < '2024-04-01')) AS idle,
-            max(rented_at) < '2024-04-01' AS lapsed
-        FROM rentals SEMI JOIN renters USING (customer_id)
-        GROUP BY customer_id
-        HAVING idle IS NOT NULL
-    """).df()
+    truth = duck(data_root / scale).sql(expected_sql(queries.lapse_risk_scores, "idle_time_and_lapse")).df()
     scores = queries.lapse_risk_scores(spark, str(data_root / scale)).toArrow().to_pandas()
     both = scores.merge(truth, on=["customer_id", "lapsed"])
     assert len(both) == len(scores) == len(truth)
@@ -71,16 +54,8 @@ def test_lapse_risk_ranks_about_as_well_as_idle_time(spark, data_root, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_last_months_mean(spark, data_root, scale):
-    truth = duck(data_root / scale).sql("""
-        WITH placed AS (SELECT store_id, rented_at::DATE AS day FROM rentals JOIN inventory USING (inventory_id)),
-        stores AS (
-            SELECT store_id, count(*) FILTER (day >= '2025-02-01') / 28 AS flat,
-                DATE '2025-03-01' + unnest(range(31))::INT AS forecast_date
-            FROM placed WHERE store_id IS NOT NULL AND day < '2025-03-01' GROUP BY store_id
-        )
-        SELECT *, (SELECT count(*) FROM placed WHERE store_id = stores.store_id AND day = forecast_date) AS n_rentals
-        FROM stores
-    """).to_arrow_table().to_pandas()
+    flat = duck(data_root / scale).sql(expected_sql(queries.store_demand_forecast, "flat_demand_forecast"))
+    truth = flat.to_arrow_table().to_pandas()
     forecast = queries.store_demand_forecast(spark, str(data_root / scale)).toArrow().to_pandas()
     both = forecast.merge(truth, on=["store_id", "forecast_date", "n_rentals"])
     assert len(both) == len(forecast) == len(truth)

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.calendar import fill_calendar
+from tallyhouse.operators.changes import missing_rows
 from tallyhouse.operators.grouping import count_each, not_in
 from tallyhouse.operators.history import previous_value, running_total
 from tallyhouse.operators.ranking import number_rows, top_per_group
-from tallyhouse.operators.skew import hot_keys, lookup, measured, near
+from tallyhouse.operators.sizes import near
+from tallyhouse.operators.skew import hot_keys, lookup
 from tallyhouse.operators.turns import one_at_a_time
 from tallyhouse.sources.scratch import materialize
 from tests.support import bag, frame, plan_of, settings
@@ -65,7 +67,7 @@ def test_few_rows_from_a_large_input_are_broadcast_once_measured(spark):
     few = large.where("id % 100000 = 0")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
         assert "Exchange hashpartitioning" in plan_of(large.join(few, "id"))
-        joined = large.join(measured(few), "id")
+        joined = lookup(large, few, "id", selective=True)
         assert "Exchange hashpartitioning" not in plan_of(joined)
         assert joined.count() == 10
 
@@ -75,7 +77,7 @@ def test_lookup_refuses_joins_that_would_repeat_the_table(skewed):
         lookup(skewed, skewed, "key", "full")
 
 
-def test_near_keeps_every_possible_partner(spark):
+def test_near_keeps_every_possible_partner(spark, as_if_large):
     table = spark.range(10)
     assert bag(near(table, frame(spark, "id bigint", [(5,), (None,), (3,)]), "id")) == bag([(3,), (4,), (5,)])
     assert near(table, table.limit(0), "id").isEmpty()
@@ -152,6 +154,13 @@ def test_not_in_follows_sql_without_a_broadcast(spark, as_if_large, others, expe
     assert bag(result) == bag([(value,) for value in expected])
 
 
+def test_many_missing_copies_of_one_row_are_made_in_several_tasks(spark, skewed, many_tasks):
+    wanted, present = skewed.select("key"), frame(spark, "key bigint", [(0,), (None,), (None,), (-1,)])
+    missing = missing_rows(wanted, present, copies_per_task=70)
+    assert bag(missing) == bag(wanted) - bag(present)
+    assert largest_task_share(missing) < 0.25
+
+
 def test_count_each_keeps_empty_frames(spark):
     counts = count_each({("a", 1): spark.range(3), ("b", 2): spark.range(0)}, "name", "number")
     assert bag(counts) == bag([("a", 1, 3), ("b", 2, 0)])

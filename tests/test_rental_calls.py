@@ -68,7 +68,8 @@ def test_replay_follows_one_customers_long_chain(spark, tmp_path, as_if_large):
     for rental in range(3000):
         requests.append(("rental_insert", {"rental_id": rental, "customer_id": 1}))
         requests.append(("payment_insert", {"rental_id": rental - 1}))
-    result = queries.rental_guard_replay(spark, write_tables(tmp_path, {CHANGE_FEED: calls(*requests)}))
+    data_dir = write_tables(tmp_path, {CHANGE_FEED: calls(*requests), RENTALS: [], PAYMENTS: []})
+    result = queries.rental_guard_replay(spark, data_dir)
     assert bag(result, "rental_id", "outcome") == bag([(n, "owes" if n % 2 else "accepted") for n in range(3000)])
 
 

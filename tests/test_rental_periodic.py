@@ -58,7 +58,7 @@ def test_balances_are_replaced_and_audited_once_for_each_run(spark, tmp_path):
 
 
 def test_idle_films_are_alerted_every_day_but_not_on_a_retry(spark, tmp_path):
-    warehouse = chain(spark, tmp_path, {FILMS: [{"film_id": 1, "title": "T"}]})
+    warehouse = chain(spark, tmp_path, {FILMS: [{"film_id": 1, "title": "T"}], INVENTORY: [], RENTALS: []})
     for day in (1, 1, 2):
         periodic.alert_idle_films(warehouse, datetime(2025, 4, day, 2))
     alerts = warehouse.read(tables.FILM_ALERTS).toArrow().to_pylist()

@@ -7,12 +7,14 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.budget.tables import BUDGET_LOG, EXPENSES
+from tallyhouse.rental.intake import count_for_staff
 from tallyhouse.rental.tables import PAYMENTS, RENTALS, RENTERS, STAFF_COUNTERS
 from tallyhouse.sources.feed import CHANGE_FEED
 from tallyhouse.sources.tables import Folder
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import queries, rental
-from tests.support import assert_matches_sql, bag, stopped, write_tables
+from tallyhouse.streaming.sink import follow
+from tests.support import assert_matches_sql, bag, frame, stopped, write_tables
 
 STREAMED = {
     queries.stream_staff_rental_counts: [RENTALS],
@@ -72,3 +74,18 @@ def test_a_running_stream_takes_a_file_however_old(spark, tmp_path):
     finally:
         query.stop()
     assert bag(warehouse.read(STAFF_COUNTERS)) == bag([(4, 2)])
+
+
+def test_a_batch_is_redone_if_another_job_changes_its_table_meanwhile(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "out")
+
+    def count_and_be_overtaken(run, batch):
+        count_for_staff(run, batch)
+        other = warehouse.begin("other job")
+        if not other.done:
+            count_for_staff(other, frame(spark, "staff_id bigint", [(4,), (4,)]))
+            other.publish()
+
+    rentals = Folder(spark, write_tables(tmp_path, {RENTALS: [{"staff_id": 4}]})).stream(RENTALS)
+    follow(warehouse, "counters", rentals, count_and_be_overtaken, every=None).awaitTermination()
+    assert bag(warehouse.read(STAFF_COUNTERS)) == bag([(4, 3)])
