@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import RUN_DATE
 from tallyhouse.plans.budget_day import run_budget_day
+from tallyhouse.plans.feed_run import run_feed
 from tallyhouse.plans.month_start import run_month_start
 from tallyhouse.plans.report_pack import write_report_pack
+from tallyhouse.sources.feed import read_feed
 from tallyhouse.sources.warehouse import open_warehouse
 
 
@@ -30,3 +32,8 @@ def budget_day_run(
 ) -> DataFrame:
     """Run the budget office's jobs of one day in order, and return the size of each one's table."""
     return run_budget_day(open_warehouse(spark, out_dir, data_dir), run_date).drop("total")
+
+
+def change_feed_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the whole feed to the budget and rental tables, and count the calls by type and outcome."""
+    return run_feed(open_warehouse(spark, out_dir, data_dir), read_feed(spark, data_dir))

@@ -1,51 +1,80 @@
-"""Taking in new rentals. A customer who has an unpaid rental may not rent again."""
+"""The jobs that add and remove rentals.
+
+An accepted rental is counted for its employee, and a refused one is quarantined. A removed rental leaves a
+notification; its payments and its employee's counter stay as they are.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import messages
+from tallyhouse.functions.text import fill
 from tallyhouse.operators.changes import accumulate
-from tallyhouse.operators.grouping import ids_in
 from tallyhouse.operators.history import running_total
-from tallyhouse.operators.skew import lookup
-from tallyhouse.operators.turns import one_at_a_time
-from tallyhouse.rental import facts
-from tallyhouse.rental.tables import PAYMENTS, RENTALS, STAFF_COUNTERS
-from tallyhouse.sources.feed import CALL_ORDER, has_outcome, is_type, journal_of, moment, new_calls, record
+from tallyhouse.operators.sizes import measured
+from tallyhouse.rental import facts, guard
+from tallyhouse.rental.tables import NOTIFICATIONS, PAYMENTS, RENTALS, STAFF_COUNTERS
+from tallyhouse.sources.feed import CALL_ORDER, has_outcome, journal_of, moment, new_calls, record
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Tables
 from tallyhouse.sources.warehouse import Run, Warehouse
 
 
 def take_in_rentals(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> None:
-    """Decide the feed's new rentals as a batch during which nobody pays.
-
-    An accepted rental is itself unpaid, so each customer without debts gets just the first call that has a
-    sound key. Accepted rentals are appended and counted for their employee; the others are quarantined.
-    """
+    """Decide new rentals as a batch during which nobody pays, so that no customer gets more than one."""
     run = warehouse.begin()
     calls = new_calls(run, feed, "rental_insert")
-    sound, debts = _sound_calls_and_debts(run, calls)
-    # Calls without a customer never owe, so each of them is a group of its own.
-    anonymous = F.when(F.col("customer_id").isNull(), F.col("made.change_id"))
-    firsts = sound.groupBy("customer_id", anonymous).agg(F.min("made")["change_id"].alias("change_id"))
-    accepted = firsts.join(ids_in(debts, "customer_id"), "customer_id", "left_anti")
-    _store(run, _verdicts(calls, sound, accepted), strict)
+    items = guard.open_items(run, calls)
+    verdicts = record(run, guard.with_verdicts(calls, items, guard.accepted_without_settlements(items)), strict)
+    run.append(RENTALS, _new_rentals(verdicts))
+    count_for_staff(run, _new_rentals(verdicts))
     run.publish()
 
 
 def replay_rentals(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> None:
-    """Decide the feed's new rentals while its payments arrive in between and lift customers' blocks.
+    """Decide new rentals while payments arrive in between and lift customers' blocks.
 
-    Accepted rentals are appended and counted for their employee, and the others are quarantined. The payments
-    are appended too, so that the next batch starts from the right debts.
+    The payments are stored too, so that the next batch starts from the right debts.
     """
     run = warehouse.begin()
     calls = new_calls(run, feed, "rental_insert", "payment_insert")
-    sound, debts = _sound_calls_and_debts(run, calls)
-    verdicts = _store(run, _verdicts(calls, sound, _accepted_in_turn(sound, debts)), strict)
-    booked = verdicts.where(has_outcome("booked"))
-    run.append(PAYMENTS, booked.select("rental_id", "customer_id", "amount", F.col("changed_at").alias("paid_at")))
+    items = guard.open_items(run, calls)
+    verdicts = record(run, guard.with_verdicts(calls, items, guard.accepted_in_turn(items)), strict)
+    run.append(RENTALS, _new_rentals(verdicts))
+    run.append(PAYMENTS, _new_payments(verdicts))
+    count_for_staff(run, _new_rentals(verdicts))
+    run.publish()
+
+
+def delete_rentals(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Remove stored rentals, paid or not. Only the first call that names one does anything."""
+    run = warehouse.begin()
+    calls = new_calls(run, feed, "rental_delete")
+    firsts = calls.groupBy("rental_id").agg(F.min(moment()).alias("removed"))
+    effective = _effective_deletes(firsts, run.read(RENTALS)).withColumn("outcome", F.lit("deleted"))
+    verdicts = calls.join(effective, "change_id", "left").fillna("not_found", "outcome")
+    verdicts = record(run, verdicts.withColumn("error", F.lit(None).cast("string")))
+    run.merge(RENTALS, deletes=verdicts.where(has_outcome("deleted")))
+    run.append(NOTIFICATIONS, _notifications(verdicts))
+    run.publish()
+
+
+def replay_calls(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> None:
+    """Apply new rentals, payments and deletes together. Deleting an unpaid rental lifts its block too."""
+    run = warehouse.begin()
+    calls = new_calls(run, feed, "rental_insert", "payment_insert", "rental_delete")
+    items = guard.open_items(run, calls)
+    deletes = materialize(guard.first_deletes(items, calls))
+    accepted = materialize(guard.accepted_in_turn(guard.settled_by_deletes(items, deletes)))
+    created = items.sound.select("rental_id", "made.change_id").join(accepted, "change_id", "left_semi")
+    effective = _effective_deletes(deletes, run.read(RENTALS).select("rental_id").union(created.select("rental_id")))
+    verdicts = record(run, guard.with_verdicts(calls, items, accepted.union(effective)), strict)
+
+    deleted = verdicts.where(has_outcome("deleted"))
+    run.merge(RENTALS, _new_rentals(verdicts).join(deleted, "rental_id", "left_anti"), deleted)
+    run.append(PAYMENTS, _new_payments(verdicts))
+    run.append(NOTIFICATIONS, _notifications(verdicts))
+    count_for_staff(run, _new_rentals(verdicts))
     run.publish()
 
 
@@ -63,76 +92,21 @@ def with_staff_count(db: Tables) -> DataFrame:
     return numbered.unionByName(calls.where(~counts), allowMissingColumns=True)
 
 
-def _sound_calls_and_debts(db: Tables, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rental calls whose id is unused, and the stored rentals that no stored payment names.
+def _effective_deletes(deletes: DataFrame, rentals: DataFrame) -> DataFrame:
+    return measured(deletes, for_join_with=rentals).join(rentals, "rental_id").select("removed.change_id")
 
-    Both have their ``customer_id``, and ``paid``, the moment of the first payment call that names them. A call
-    also has the moment when it was ``made``, and is ``prepaid`` if a stored payment names it already. Rentals and
-    payments are shuffled once for both answers.
-    """
-    is_rental = is_type("rental_insert")
-    mentions = db.read(RENTALS).selectExpr("rental_id", "customer_id", "true AS stored")
-    for rows, flag in (
-        (db.read(PAYMENTS), "prepaid"),
-        (journal_of(db, "rental_insert"), "asked_before"),
-        (calls.where(is_rental), "asked"),
-    ):
-        mentions = mentions.unionByName(rows.selectExpr("rental_id", f"true AS {flag}"), allowMissingColumns=True)
-    ids = mentions.dropna(subset=["rental_id"]).groupBy("rental_id")
-    ids = ids.agg(*(F.max(name).alias(name) for name in mentions.columns[1:])).fillna(False)
-    open_ids = ids.where("(stored AND NOT prepaid) OR (asked AND NOT stored AND NOT asked_before)")
-
-    # Of several calls for one id, only the first can succeed.
-    first_calls = calls.groupBy("rental_id").agg(
-        F.min(F.when(is_rental, F.struct(moment().alias("made"), "customer_id"))).alias("call"),
-        F.min(F.when(~is_rental, moment())).alias("paid"),
-    )
-    items = materialize(open_ids.join(first_calls, "rental_id", "left"))
-    sound = items.where("NOT stored").select("call.*", "prepaid", "paid")
-    return sound, items.where("stored").select("customer_id", "paid")
-
-
-def _accepted_in_turn(sound: DataFrame, debts: DataFrame) -> DataFrame:
-    """The ``change_id`` of the sound calls that come when their customer has nothing left to pay."""
-    blocks = debts.groupBy("customer_id").agg(
-        F.bool_or(F.col("paid").isNull()).alias("never_clear"), F.max("paid").alias("clear")
-    )
-    is_clear = F.col("never_clear").isNull() | (~F.col("never_clear") & (F.col("made") > F.col("clear")))
-    named = sound.where(F.col("customer_id").isNotNull())
-    # A rental blocks its customer from its call until it is paid, which may have happened already.
-    end = F.when(F.col("prepaid"), F.col("made")).when(F.col("paid").isNotNull(), F.greatest("made", "paid"))
-    unblocked = lookup(named, blocks, "customer_id", "left").where(is_clear)
-    requests = unblocked.select(
-        F.col("made.change_id").alias("id"),
-        F.col("customer_id").alias("key"),
-        F.col("made").alias("start"),
-        end.alias("end"),
-    )
-    anonymous = sound.where(F.col("customer_id").isNull()).select("made.change_id")
-    return anonymous.union(one_at_a_time(materialize(requests)))
-
-
-def _verdicts(calls: DataFrame, sound: DataFrame, accepted: DataFrame) -> DataFrame:
-    """All calls with their ``outcome`` and ``error``."""
-    is_sound = sound.select("made.change_id", F.lit(True).alias("_sound"))
-    is_accepted = accepted.select("change_id", F.lit(True).alias("_accepted"))
-    outcome = (
-        F.when(is_type("payment_insert"), "booked")
-        .when(F.col("_accepted"), "accepted")
-        .when(F.col("_sound"), "owes")
-        .otherwise("bad_key")
-    )
-    error = F.when(has_outcome("bad_key"), messages.BAD_KEY).when(has_outcome("owes"), messages.CUSTOMER_OWES)
-    marked = calls.join(is_sound, "change_id", "left").join(is_accepted, "change_id", "left")
-    return marked.select(*calls.columns, outcome.alias("outcome")).withColumn("error", error)
-
-
-def _store(run: Run, verdicts: DataFrame, strict: bool) -> DataFrame:
-    """Journal the verdicts, append the accepted rentals and raise their employees' counters."""
-    verdicts = record(run, verdicts, strict)
-    rentals = verdicts.where(has_outcome("accepted")).select(
-        "rental_id", "customer_id", "inventory_id", "staff_id", F.col("changed_at").alias("rented_at")
-    )
-    run.append(RENTALS, rentals)
-    count_for_staff(run, rentals)
-    return verdicts
+
+def _new_rentals(verdicts: DataFrame) -> DataFrame:
+    rented_at = F.col("changed_at").alias("rented_at")
+    accepted = verdicts.where(has_outcome("accepted"))
+    return accepted.select("rental_id", "customer_id", "inventory_id", "staff_id", rented_at)
+
+
+def _new_payments(verdicts: DataFrame) -> DataFrame:
+    paid_at = F.col("changed_at").alias("paid_at")
+    return verdicts.where(has_outcome("booked")).select("rental_id", "customer_id", "amount", paid_at)
+
+
+def _notifications(verdicts: DataFrame) -> DataFrame:
+    message = fill(messages.RENTAL_DELETED, "rental_id").alias("message")
+    return verdicts.where(has_outcome("deleted")).select("rental_id", message, F.col("changed_at").alias("notified_at"))

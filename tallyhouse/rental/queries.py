@@ -217,10 +217,20 @@ def rental_guard_replay(
     return journal_of(warehouse, "rental_insert").select("change_id", "rental_id", "customer_id", "outcome")
 
 
+def rental_call_replay(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Apply new rentals, payments and deletes in the order of their calls, and return each call's outcome."""
+    warehouse = open_warehouse(spark, out_dir, data_dir)
+    intake.replay_calls(warehouse, read_feed(spark, data_dir), strict)
+    decided = journal_of(warehouse, "rental_insert", "payment_insert", "rental_delete")
+    return decided.select("change_id", "change_type", "rental_id", "outcome")
+
+
 def rental_delete_notify(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete rentals and return the notifications."""
     warehouse = open_warehouse(spark, out_dir, data_dir)
-    updates.delete_rentals(warehouse, read_feed(spark, data_dir))
+    intake.delete_rentals(warehouse, read_feed(spark, data_dir))
     return warehouse.read(tables.NOTIFICATIONS).drop("notification_id")
 
 

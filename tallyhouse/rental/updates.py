@@ -1,4 +1,4 @@
-"""Updates of customers and films and deletions of rentals, each with the trail that it must leave."""
+"""Updates of customers and films, each with the trail that it must leave."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,10 +7,9 @@ from tallyhouse import messages
 from tallyhouse.functions.text import fill
 from tallyhouse.operators.changes import overwrite
 from tallyhouse.operators.history import previous_value
-from tallyhouse.operators.sizes import measured
 from tallyhouse.operators.skew import lookup
-from tallyhouse.rental.tables import FILMS, INVENTORY, NOTIFICATIONS, RATE_HISTORY, RENTALS, RENTER_AUDIT, RENTERS
-from tallyhouse.sources.feed import CALL_ORDER, calls_of, has_outcome, moment, new_calls, record
+from tallyhouse.rental.tables import FILMS, INVENTORY, RATE_HISTORY, RENTER_AUDIT, RENTERS
+from tallyhouse.sources.feed import CALL_ORDER, calls_of, has_outcome, new_calls, record
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Tables
 from tallyhouse.sources.warehouse import Warehouse
@@ -63,22 +62,6 @@ def update_film_rates(warehouse: Warehouse, feed: DataFrame, strict: bool = Fals
     run.publish()
 
 
-def delete_rentals(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Remove rentals, paid or not, and leave a notification for each. Payments and counters stay as they are."""
-    run = warehouse.begin()
-    rentals, calls = run.read(RENTALS), new_calls(run, feed, "rental_delete")
-    firsts = calls.groupBy("rental_id").agg(F.min(moment())["change_id"].alias("change_id"))
-    effective = measured(firsts, for_join_with=rentals).join(rentals, "rental_id")
-    effective = effective.select("change_id", F.lit("deleted").alias("outcome"))
-    verdicts = calls.join(effective, "change_id", "left").fillna("not_found", "outcome")
-    deleted = record(run, verdicts.withColumn("error", F.lit(None).cast("string"))).where(has_outcome("deleted"))
-
-    run.merge(RENTALS, deletes=deleted)
-    message = fill(messages.RENTAL_DELETED, "rental_id").alias("message")
-    run.append(NOTIFICATIONS, deleted.select("rental_id", message, F.col("changed_at").alias("notified_at")))
-    run.publish()
-
-
 def rate_in_force(db: Tables, feed: DataFrame) -> DataFrame:
     """The rate that each requested rental's film had at that moment, and the update that set it, if any.
 

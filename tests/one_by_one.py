@@ -20,18 +20,26 @@ class RentalDesk:
         self.rentals = {rental["rental_id"]: rental for rental in rentals}
         self.unpaid = {key: rental["customer_id"] for key, rental in self.rentals.items() if key not in self.paid}
         self.used_ids = set(self.rentals) | {None}
-        self.counters, self.outcomes = Counter(), {}
+        self.counters, self.outcomes, self.notifications = Counter(), {}, []
 
     def apply(self, calls):
         for call in calls:
-            if call["change_type"] == "payment_insert":
-                self.paid.add(call["rental_id"])
-                self.unpaid.pop(call["rental_id"], None)
-            else:
-                self.outcomes[call["change_id"]] = self._rent(call)
+            self.outcomes[call["change_id"]] = getattr(self, call["change_type"])(call)
         return self
 
-    def _rent(self, call):
+    def payment_insert(self, call):
+        self.paid.add(call["rental_id"])
+        self.unpaid.pop(call["rental_id"], None)
+        return "booked"
+
+    def rental_delete(self, call):
+        if self.rentals.pop(call["rental_id"], None) is None:
+            return "not_found"
+        self.unpaid.pop(call["rental_id"], None)
+        self.notifications.append((call["rental_id"], call["changed_at"]))
+        return "deleted"
+
+    def rental_insert(self, call):
         key, customer = call["rental_id"], call["customer_id"]
         if key in self.used_ids:
             return "bad_key"

@@ -1,10 +1,13 @@
+from collections import Counter
 from datetime import date
 
 from tallyhouse.plans import queries
 from tallyhouse.plans.report_pack import report_table
 from tallyhouse.rental import queries as rental
 from tallyhouse.rental.tables import FILM_ALERTS, MONTHLY_REPORTS, RENTER_AUDIT
+from tallyhouse.sources.feed import ARGUMENTS, CHANGE_FEED
 from tallyhouse.sources.warehouse import Warehouse
+from tests.one_by_one import in_order
 from tests.support import assert_matches_sql, bag, stopped
 
 
@@ -41,3 +44,13 @@ def test_the_report_pack_writes_only_the_reports_that_are_missing(spark, tmp_pat
 def test_the_budget_day_purges_on_mondays(spark, awkward_dir):
     steps = queries.budget_day_run(spark, awkward_dir, run_date=date(2025, 4, 7))
     assert bag(steps, "step", "job") == bag([(1, "daily_summary"), (2, "close_old_budgets"), (3, "log_purge")])
+
+
+def test_the_feed_run_decides_every_change_once_despite_a_stop(spark, tmp_path, awkward_dir, awkward_rows):
+    with stopped(after=True):
+        queries.change_feed_run(spark, awkward_dir, str(tmp_path))
+    decided = Counter()
+    for change_type, _, n_calls in bag(queries.change_feed_run(spark, awkward_dir, str(tmp_path))).elements():
+        decided[change_type] += n_calls
+    changes = in_order(awkward_rows[CHANGE_FEED], *(set(ARGUMENTS) - {"budget_get"}))
+    assert decided == Counter(call["change_type"] for call in changes)

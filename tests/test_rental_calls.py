@@ -1,5 +1,6 @@
 """The tables that the rental chain's call jobs leave, compared with applying the calls one by one."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +13,8 @@ from tallyhouse.sources.warehouse import Warehouse
 from tests.one_by_one import RentalDesk, in_order, overlapping_batches
 from tests.support import assert_matches_sql, bag, calls, frame, stopped, write_tables
 
+DESK_CALLS = ("rental_insert", "payment_insert", "rental_delete")
+
 
 @pytest.fixture
 def run_twice(spark, tmp_path, awkward_dir, awkward_rows):
@@ -36,21 +39,25 @@ def assert_trail(warehouse, table, entry_point, data_dir):
 
 @pytest.mark.parametrize(
     ("job", "types"),
-    [(intake.take_in_rentals, ["rental_insert"]), (intake.replay_rentals, ["rental_insert", "payment_insert"])],
+    [
+        (intake.take_in_rentals, DESK_CALLS[:1]),
+        (intake.replay_rentals, DESK_CALLS[:2]),
+        (intake.replay_calls, DESK_CALLS),
+    ],
 )
 def test_rentals_are_decided_appended_and_counted_once(run_twice, awkward_rows, job, types):
     warehouse = run_twice(job)
-    feed = in_order(awkward_rows[CHANGE_FEED], *types)
-    desk = RentalDesk(awkward_rows[RENTALS], awkward_rows[PAYMENTS]).apply(feed)
-    assert set(desk.outcomes.values()) == {"accepted", "owes", "bad_key"}
+    desk = RentalDesk(awkward_rows[RENTALS], awkward_rows[PAYMENTS]).apply(in_order(awkward_rows[CHANGE_FEED], *types))
+    outcomes = Counter(desk.outcomes.values())
+    assert set(outcomes) >= {"accepted", "owes", "bad_key"}
 
-    assert bag(journal_of(warehouse, "rental_insert"), "change_id", "outcome") == bag(desk.outcomes.items())
+    assert bag(journal_of(warehouse, *types), "change_id", "outcome") == bag(desk.outcomes.items())
     assert bag(warehouse.read(RENTALS)) == bag(desk.rentals.values(), *RENTALS.schema.names)
     assert bag(warehouse.read(STAFF_COUNTERS)) == bag(desk.counters.items())
-    refused = [(key,) for key, outcome in desk.outcomes.items() if outcome != "accepted"]
+    assert bag(warehouse.read(tables.NOTIFICATIONS), "rental_id", "notified_at") == bag(desk.notifications)
+    refused = [(key,) for key, outcome in desk.outcomes.items() if outcome in ("owes", "bad_key")]
     assert bag(warehouse.read(CALL_QUARANTINE), "change_id") == bag(refused)
-    n_payments = len(awkward_rows[PAYMENTS]) + len(feed) - len(desk.outcomes)
-    assert len(bag(warehouse.read(PAYMENTS), "payment_id")) == n_payments
+    assert len(bag(warehouse.read(PAYMENTS), "payment_id")) == len(awkward_rows[PAYMENTS]) + outcomes["booked"]
 
 
 def test_replay_on_sample_data(spark, data_root):
@@ -58,8 +65,32 @@ def test_replay_on_sample_data(spark, data_root):
     feed, rentals, payments = (
         pq.read_table(data_dir / f"{table.name}.parquet").to_pylist() for table in (CHANGE_FEED, RENTALS, PAYMENTS)
     )
+    desk = RentalDesk(rentals, payments).apply(in_order(feed, *DESK_CALLS))
+    assert bag(queries.rental_call_replay(spark, str(data_dir)), "change_id", "outcome") == bag(desk.outcomes.items())
+
     desk = RentalDesk(rentals, payments).apply(in_order(feed, "rental_insert", "payment_insert"))
-    assert bag(queries.rental_guard_replay(spark, str(data_dir)), "change_id", "outcome") == bag(desk.outcomes.items())
+    decided = [(key, outcome) for key, outcome in desk.outcomes.items() if outcome != "booked"]
+    assert bag(queries.rental_guard_replay(spark, str(data_dir)), "change_id", "outcome") == bag(decided)
+
+
+def test_only_deleting_a_rental_that_exists_lifts_a_block(spark, tmp_path):
+    story = [
+        ("rental_insert", 2, "owes"),
+        ("rental_delete", 2, "not_found"),
+        ("rental_delete", 3, "not_found"),
+        ("rental_delete", 1, "deleted"),
+        ("rental_insert", 1, "bad_key"),
+        ("rental_insert", 3, "accepted"),
+        ("rental_insert", 4, "owes"),
+        ("rental_delete", 3, "deleted"),
+        ("rental_delete", 3, "not_found"),
+        ("rental_insert", 5, "accepted"),
+    ]
+    feed = calls(*((kind, {"rental_id": rental, "customer_id": 7}) for kind, rental, _ in story))
+    data_dir = write_tables(tmp_path, {CHANGE_FEED: feed, RENTALS: [{"rental_id": 1, "customer_id": 7}], PAYMENTS: []})
+    outcomes = queries.rental_call_replay(spark, data_dir, str(tmp_path / "out"))
+    assert [row[1:] for row in sorted(bag(outcomes).elements())] == story
+    assert bag(Warehouse(spark, tmp_path / "out").read(RENTALS), "rental_id") == bag([(5,)])
 
 
 def test_replay_follows_one_customers_long_chain(spark, tmp_path, as_if_large):
@@ -103,7 +134,7 @@ def test_films_take_their_last_rate_that_fits(run_twice, awkward_rows, awkward_d
 
 
 def test_deleted_rentals_are_gone_and_notified_once(run_twice, awkward_rows, awkward_dir):
-    warehouse = run_twice(updates.delete_rentals)
+    warehouse = run_twice(intake.delete_rentals)
     named = {call["rental_id"] for call in in_order(awkward_rows[CHANGE_FEED], "rental_delete")}
     assert bag(warehouse.read(RENTALS)) == bag([row for row in awkward_rows[RENTALS] if row["rental_id"] not in named])
     assert_trail(warehouse, tables.NOTIFICATIONS, queries.rental_delete_notify, awkward_dir)
