@@ -24,6 +24,11 @@ from tallyhouse.university import queries as university
 from tallyhouse.world import queries as world
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int}
+_HELP = {
+    "data_dir": "folder with the input tables",
+    "out_dir": "warehouse to write to; without it, a trial run",
+    "strict": "write nothing if any call is rejected",
+}
 
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
@@ -71,12 +76,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    option = "--" + parameter.name.replace("_", "-")
+    option, explanation = "--" + parameter.name.replace("_", "-"), _HELP.get(parameter.name)
     if parameter.default is parameter.empty:
-        command.add_argument(parameter.name)
+        command.add_argument(parameter.name, help=explanation)
     elif parameter.annotation is bool:
-        command.add_argument(option, action="store_true")
+        command.add_argument(option, action="store_true", help=explanation)
+    elif parameter.default is None:
+        command.add_argument(option, help=explanation)
     else:
-        default = None if parameter.default is None else f"default: {parameter.default}"
         parse = _PARSERS.get(parameter.annotation, str)
-        command.add_argument(option, type=parse, default=parameter.default, help=default)
+        command.add_argument(option, type=parse, default=parameter.default, help="default: %(default)s")

@@ -70,10 +70,10 @@ def settled_by_deletes(items: OpenItems, deletes: DataFrame) -> OpenItems:
 
 def accepted_without_settlements(items: OpenItems) -> DataFrame:
     """The ``change_id`` of the calls accepted if nothing gets settled: the first of each customer without debts."""
-    # Calls without a customer never owe, so each of them is a group of its own.
-    anonymous = F.when(F.col("customer_id").isNull(), F.col("made.change_id"))
-    firsts = items.sound.groupBy("customer_id", anonymous).agg(F.min("made")["change_id"].alias("change_id"))
-    return firsts.join(ids_in(items.debts, "customer_id"), "customer_id", "left_anti").select("change_id")
+    named = items.sound.where("customer_id IS NOT NULL")
+    firsts = named.groupBy("customer_id").agg(F.min("made").alias("made"))
+    clear = firsts.join(ids_in(items.debts, "customer_id"), "customer_id", "left_anti")
+    return _anonymous(items).union(clear.select("made.change_id"))
 
 
 def accepted_in_turn(items: OpenItems) -> DataFrame:
@@ -86,8 +86,7 @@ def accepted_in_turn(items: OpenItems) -> DataFrame:
     # A rental blocks its customer from its call until it is settled, which may have happened already.
     end = F.when(F.col("prepaid"), F.col("made")).when(F.col("settled").isNotNull(), F.greatest("made", "settled"))
     requests = unblocked.select("made.change_id", "customer_id", "made", end).toDF("id", "key", "start", "end")
-    anonymous = items.sound.where("customer_id IS NULL").select("made.change_id")
-    return anonymous.union(one_at_a_time(materialize(requests)))
+    return _anonymous(items).union(one_at_a_time(materialize(requests)))
 
 
 def with_verdicts(calls: DataFrame, items: OpenItems, successes: DataFrame) -> DataFrame:
@@ -104,3 +103,8 @@ def with_verdicts(calls: DataFrame, items: OpenItems, successes: DataFrame) -> D
     error = F.when(has_outcome("bad_key"), messages.BAD_KEY).when(has_outcome("owes"), messages.CUSTOMER_OWES)
     marked = calls.join(sound, "change_id", "left").join(successes, "change_id", "left")
     return marked.select(*calls.columns, outcome.alias("outcome")).withColumn("error", error)
+
+
+def _anonymous(items: OpenItems) -> DataFrame:
+    """The sound calls without a customer, which are all accepted because nobody can owe for them."""
+    return items.sound.where("customer_id IS NULL").select("made.change_id")

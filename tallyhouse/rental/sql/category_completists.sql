@@ -1,16 +1,11 @@
--- A customer completes a category if it has no film that they did not rent.
-WITH seen AS (
-    SELECT DISTINCT customer_id, film_id FROM rentals JOIN inventory USING (inventory_id)
-),
-started AS (
-    SELECT DISTINCT customer_id, category_id FROM seen JOIN film_categories USING (film_id)
-),
-unfinished AS (
-    SELECT started.customer_id, category_id
-    FROM started
-    JOIN film_categories AS listed USING (category_id)
-    ANTI JOIN seen ON seen.film_id = listed.film_id AND seen.customer_id IS NOT DISTINCT FROM started.customer_id
+WITH seen AS (SELECT DISTINCT customer_id, film_id FROM rentals JOIN inventory USING (inventory_id)),
+listed AS (SELECT film_id, category_id, count(*) OVER (PARTITION BY category_id) AS n_films FROM film_categories),
+unseen AS (
+    SELECT customer_id, n_films - count(*) AS n_unseen
+    FROM seen JOIN listed USING (film_id)
+    GROUP BY customer_id, category_id, n_films
 )
 SELECT customer_id, count(*) AS n_categories
-FROM (FROM started EXCEPT FROM unfinished)
+FROM unseen
+WHERE n_unseen = 0
 GROUP BY ALL
