@@ -138,30 +138,32 @@ def _sightings(batches: Batches, unit: Unit, window: int, gram: int) -> Iterator
     twinned = set()
     for batch in small_batches(batches, "text"):
         codes = [unit.codes(unit.split(text)) for text in batch["text"].to_pylist()]
-        rows, offsets, counts, anchors = _runs(codes, window, gram)
+        rows, offsets, counts, anchors, echoes = _runs(codes, window, gram)
         distinct, first, which, times = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
         is_known = np.fromiter(map(twinned.__contains__, distinct.tolist()), bool)
         twinned.update(distinct[times > 1].tolist())
         is_witness = np.zeros(len(anchors), bool)
         is_witness[first[~is_known]] = True
         columns = {"offset": offsets, "count": counts, "anchor": anchors}
-        flags = {"is_twin": (is_known | (times > 1))[which], "is_witness": is_witness}
+        flags = {"is_twin": (is_known | (times > 1))[which] | echoes, "is_witness": is_witness}
         yield _rows_of(batch, _PLACE, rows, columns | flags)
 
 
 def _runs(texts: list[np.ndarray], window: int, gram: int) -> tuple[np.ndarray, ...]:
-    """The text, first window, number of windows and anchor of each run. They depend on that text alone."""
+    """The text, first window, number of windows and anchor of each run, which depend on that text alone.
+
+    Last comes whether the run *echoes*: its anchor outlasts the gram that set it, so it may repeat within itself.
+    """
     codes, bounds = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
     longest = window - gram + 1
-    changes, values = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-    previous = None
+    changes, values, echoes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], np.zeros(len(codes), bool)
     for low in range(0, len(codes) - window + 1, _WINDOWS_AT_ONCE):
-        units = codes[low : low + _WINDOWS_AT_ONCE + window - 1] + np.uint64(1)
-        anchors = _slide(_slide(units, gram, _chain), longest, np.minimum)
-        changed = np.flatnonzero(np.append(anchors[0] != previous, anchors[1:] != anchors[:-1]))
+        grams = _slide(codes[low : low + _WINDOWS_AT_ONCE + window] + np.uint64(1), gram, _chain)
+        anchors = _slide(grams, longest, np.minimum)
+        changed = np.flatnonzero(np.append(low == 0, anchors[1:] != anchors[:-1]))
         changes.append(low + changed)
         values.append(anchors[changed])
-        previous = anchors[-1]
+        echoes[low + 1 : low + len(anchors)] = grams[: len(anchors) - 1] == anchors[1:]
     changes, values = np.concatenate(changes), np.concatenate(values).view(np.int64)
 
     starts = np.union1d(changes, bounds)
@@ -170,8 +172,8 @@ def _runs(texts: list[np.ndarray], window: int, gram: int) -> tuple[np.ndarray,
     # Periodic text keeps its anchor for as long as it lasts.
     run, part = enumerate_each(-(-counts // longest))
     anchors = values[np.searchsorted(changes, starts[run], "right") - 1]
-    offsets = starts[run] - bounds[rows[run]] + part * longest
-    return rows[run], offsets, np.minimum(counts[run] - part * longest, longest), anchors
+    rows, starts, counts = rows[run], starts[run] + part * longest, np.minimum(counts[run] - part * longest, longest)
+    return rows, starts - bounds[rows], counts, anchors, np.logical_or.reduceat(echoes, starts)
 
 
 def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
