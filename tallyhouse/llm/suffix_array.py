@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import enumerate_each
 from tallyhouse.llm.segments import BYTES, CAPACITY, Block, find_matches
 from tallyhouse.llm.spans import remove_matches
+from tallyhouse.llm.stitching import whole_repeats
 
 # In place of a preceding byte: there is none, or the suffixes of an interval have different ones.
 DIVERSE = -1
@@ -40,6 +41,17 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, capacity: int = CAPAC
     return remove_matches(docs, later, BYTES).withColumnRenamed("n_units", "n_bytes")
 
 
+def repeat_groups(docs: DataFrame, min_length: int = 100, capacity: int = CAPACITY) -> DataFrame:
+    """Maximal repeats of at least ``min_length`` bytes, with a row for each occurrence: its ``doc_id`` and ``start``.
+
+    A repeat is known by its ``length`` and its ``source``, the place of its first occurrence. Together the
+    repeats cover every repeated string. One is left out only if each of its segments also occurs elsewhere, so
+    that it says nothing beyond the repeats that it is made of.
+    """
+    pieces = find_matches(docs, BYTES, min_length, partial(_all_occurrences, min_length=min_length), capacity)
+    return whole_repeats(docs, pieces).select("source", "length", "doc_id", "start")
+
+
 def maximal_intervals(shared: list[int], preceding: list[int]) -> Iterator[tuple[int, int, int]]:
     """``(length, low, high)`` of each interval of ranks that is a maximal repeat, children before their parent.
 
@@ -117,6 +129,11 @@ def _sort_suffixes(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return order, np.append(np.minimum(differs.argmax(axis=1), np.minimum(lengths[1:], lengths[:-1])), 0)
 
 
+def _all_occurrences(block: Block, min_length: int) -> np.ndarray:
+    found = _occurrences(block, min_length)
+    return found.as_matches(~found.is_stand_in[found.suffix])
+
+
 def _later_occurrences(block: Block, min_length: int) -> np.ndarray:
     """All occurrences of repeats but the first of each, less those that lie within another of them."""
     found = _occurrences(block, min_length)
