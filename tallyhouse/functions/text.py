@@ -1,5 +1,6 @@
 """Comparing and composing text that people typed."""
 
+import re
 import unicodedata
 from functools import cache
 
@@ -8,30 +9,40 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import column
 
+# Unicode's three blocks of combining diacritics. Vowel signs and voicing marks lie elsewhere, and tell words apart.
+_ACCENT = "[\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff]"
+_ACCENTS_OF_A_LETTER = rf"(?<=\p{{L}}){_ACCENT}+"
+
 
 @cache
 def _plain_letters() -> tuple[str, str]:
-    """Every lower-case letter that Unicode composes from a base and accents, and those bases."""
+    """Every lower-case letter that Unicode composes from a letter and accents, and those letters."""
     bases = {"ς": "σ"}  # Lower-casing picks between the two sigmas by position in the word.
     for letter in map(chr, range(0xC0, 0x10000)):
-        base, *marks = unicodedata.normalize("NFD", letter)
-        if marks and letter == letter.lower() and all(unicodedata.category(mark)[0] == "M" for mark in marks):
-            bases[letter] = base
+        parts = unicodedata.normalize("NFD", letter)
+        if parts[1:] and parts[0].isalpha() and letter == letter.lower() and re.fullmatch(f"{_ACCENT}+", parts[1:]):
+            bases[letter] = parts[0]
     return "".join(bases), "".join(bases.values())
 
 
 def fold(text: Column | str) -> Column:
-    """The key by which text is matched, grouped and sorted: lower case, without accents.
+    """The key by which text is matched, grouped and sorted: lower case, without accents on its letters.
 
     White space and all other differences stay. Unlike a collated column, the key is a plain string, so it
     sorts by code point and Spark can hash it. ASCII text skips the accent removal.
     """
     text = column(text)
     lowered = F.lower(text)
-    unaccented = F.translate(F.regexp_replace(lowered, r"\p{M}", ""), *_plain_letters())
+    unaccented = F.translate(F.regexp_replace(lowered, _ACCENTS_OF_A_LETTER, ""), *_plain_letters())
     return F.when(F.octet_length(text) == F.length(text), lowered).otherwise(unaccented)
 
 
+def fold_in_sql(text: str) -> str:
+    """``fold`` of a SQL expression, as a SQL expression."""
+    accented, plain = _plain_letters()
+    return f"translate(regexp_replace(lower({text}), r'{_ACCENTS_OF_A_LETTER}', ''), '{accented}', '{plain}')"
+
+
 def spells(text: Column | str, word: str) -> Column:
     """Whether ``text`` equals ``word`` apart from case and accents; null for null text."""
     return fold(text) == fold(F.lit(word))

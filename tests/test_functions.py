@@ -33,6 +33,13 @@ def test_fold_removes_case_and_accents_and_nothing_else(spark):
     assert evaluate(spark, "text string", [(text,) for text in [*texts, None]], fold("text")) == [*expected, None]
 
 
+def test_fold_keeps_marks_that_are_not_accents_of_a_letter(spark):
+    apart = ["राम", "रमा", "सीता", "सोता", "ガス", "カス", "a≠b", "a=b", "a=\u0338b", "1\u0301", "1"]
+    assert evaluate(spark, "text string", zip(apart), fold("text")) == apart
+    alike = ["Ñuñez", "N\u0303u\u0301n\u0303ez", "nunez"]
+    assert evaluate(spark, "text string", zip(alike), fold("text")) == ["nunez"] * 3
+
+
 def test_fold_treats_both_sigmas_alike(spark):
     assert len(set(evaluate(spark, "text string", [("ΟΔΟΣ",), ("οδός",), ("οδοσ",)], fold("text")))) == 1
 
