@@ -1,12 +1,14 @@
 """Forecasting each store's daily rentals.
 
-The expected count is the store's recent level times two factors that are learned from the whole chain, where
-there is far less noise: one for the weekday, and one for how the month compared with the weeks before it in
-earlier years.
+The expected count is the store's recent level times two factors that are learned from the whole chain and all its
+history, where there is far less noise: one for the weekday, and one for how the month compared with the weeks
+before it in earlier years. Every day counts. All three rest on medians over whole weeks, so a bulk import or a
+promotion moves them no more than any other good week does.
 """
 
 import math
 from datetime import date, timedelta
+from itertools import combinations_with_replacement
 from statistics import median
 
 from pyspark.sql import Column, DataFrame
@@ -18,19 +20,15 @@ from tallyhouse.rental.tables import RENTALS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Tables
 
-# A store's level is its mean over this many days, which are whole weeks.
-LEVEL_DAYS = 84
-# Seasons and weekdays are learned from this many years.
-HISTORY_YEARS = 3
-# Every learned factor is pulled towards 1 as if by this many rentals.
-PRIOR_RENTALS = 50
-# A day with this many times the usual rentals is a bulk import or a reset clock, not demand.
-FREAK_RATIO = 5
+# A store's level is that of its last so many weeks.
+LEVEL_WEEKS = 12
+# The factor of the season is pulled towards 1 as if by a week with this many rentals.
+PRIOR_RENTALS = 10
 
-DailyCounts = dict[date, float]
+DailyCounts = dict[date, int]
 
 
-def demand_forecast(db: Tables, month: date) -> DataFrame:
+def demand_forecast(db: Tables, month: date, level_weeks: int = LEVEL_WEEKS) -> DataFrame:
     """A ``forecast`` of each store's rentals on every day of the month that begins on ``month``.
 
     It is the median of a Poisson count with the expected mean, which minimises the absolute error. Only earlier
@@ -40,14 +38,12 @@ def demand_forecast(db: Tables, month: date) -> DataFrame:
     counts = materialize(rentals_per_store_day(db, db.read(RENTALS).where(F.col("rented_at") < instant(month_end))))
     past = counts.where(F.col("rental_date") < month)
 
-    # One row for each day of the learning period, whatever the size of the chain.
-    learned_from = add_months(month, -12 * HISTORY_YEARS) - timedelta(LEVEL_DAYS)
-    chain = dict(past.where(F.col("rental_date") >= learned_from).groupBy("rental_date").sum("n_rentals").collect())
-    repairs = _usual_counts_of_freak_days(chain)
-    season, weekdays = _season_factor(chain | repairs, month), _weekday_factors(chain | repairs)
+    # One row for each calendar day, whatever the size of the chain.
+    chain = dict(past.groupBy("rental_date").sum("n_rentals").collect())
+    season, weekdays = _season_factor(chain, month, level_weeks), _weekday_factors(chain, month)
 
     days = F.sequence(F.lit(month), F.lit(month_end - timedelta(1)))
-    grid = _store_levels(past, month, freak_days=list(repairs)).withColumn("rental_date", F.explode(days))
+    grid = _store_levels(past, month, level_weeks).withColumn("rental_date", F.explode(days))
     expected = F.col("level") * season * F.lit(weekdays)[F.weekday("rental_date")]
     return grid.join(counts.where(F.col("rental_date") >= month), ["store_id", "rental_date"], "left").select(
         "store_id",
@@ -57,45 +53,47 @@ def demand_forecast(db: Tables, month: date) -> DataFrame:
     )
 
 
-def _store_levels(past: DataFrame, month: date, freak_days: list[date]) -> DataFrame:
-    """Each store's mean daily rentals in the weeks before ``month``, or since it opened if that is later."""
-    day = F.col("rental_date")
-    is_recent = (day >= month - timedelta(LEVEL_DAYS)) & ~day.isin(freak_days)
-    days_open = F.greatest(F.datediff(F.lit(month), F.min(day)), F.lit(7))
-    level = F.sum(F.when(is_recent, F.col("n_rentals")).otherwise(0)) / F.least(days_open, F.lit(LEVEL_DAYS))
-    return past.groupBy("store_id").agg(level.alias("level"))
+def _store_levels(past: DataFrame, month: date, level_weeks: int) -> DataFrame:
+    """A seventh of each store's ``_typical`` week, among the last before ``month`` or those since it opened."""
+    age = F.datediff(F.lit(month), "rental_date")
+    in_week = (age.between(7 * week + 1, 7 * week + 7) for week in range(level_weeks))
+    totals = F.array(*(F.sum(F.when(within, F.col("n_rentals")).otherwise(0)) for within in in_week))
+    weeks_open = F.greatest(F.floor(F.max(age) / 7), F.lit(1)).cast("int")
+    stores = past.groupBy("store_id").agg(F.slice(totals, 1, weeks_open).alias("weeks"))
 
+    def means_with_later(one: Column, index: Column) -> Column:
+        return F.transform(F.slice("weeks", index + 1, level_weeks), lambda other: (one + other) / 2)
 
-def _usual_counts_of_freak_days(chain: DailyCounts) -> DailyCounts:
-    repairs = {}
+    stores = stores.withColumn("means", F.sort_array(F.flatten(F.transform("weeks", means_with_later))))
+    return stores.selectExpr("store_id", "(means[(size(means) - 1) div 2] + means[size(means) div 2]) / 2 / 7 AS level")
+
+
+def _weekday_factors(chain: DailyCounts, month: date) -> list[float]:
+    """Each weekday's median share of a week, scaled to a mean of 1. Every week has each weekday once."""
+    weeks = {}
     for day, count in chain.items():
-        usual = median(chain[near] for near in _days(day - timedelta(14), day + timedelta(15)) if near in chain)
-        if count > FREAK_RATIO * usual + PRIOR_RENTALS:
-            repairs[day] = usual
-    return repairs
+        weeks.setdefault((day - month).days // 7, [0] * 7)[day.weekday()] = count
+    shares = [median([(week[day] + 1) / (sum(week) + 7) for week in weeks.values()] or [1]) for day in range(7)]
+    return [7 * share / sum(shares) for share in shares]
 
 
-def _weekday_factors(chain: DailyCounts) -> list[float]:
-    totals = [PRIOR_RENTALS + sum(n for day, n in chain.items() if day.weekday() == weekday) for weekday in range(7)]
-    return [7 * total / sum(totals) for total in totals]
+def _season_factor(chain: DailyCounts, month: date, level_weeks: int) -> float:
+    """A typical week of this month in earlier years, over a typical one of the weeks before it."""
+    counts = {day.toordinal(): count for day, count in chain.items()}
+    ratios, weights = [1.0], [PRIOR_RENTALS]
+    for year in {day.year for day in chain if day.month == month.month}:
+        start = month.replace(year=year).toordinal()
+        weeks = [sum(counts.get(start + 7 * week + day, 0) for day in range(7)) for week in range(-level_weeks, 4)]
+        ratios.append((_typical(weeks[level_weeks:]) + 1) / (_typical(weeks[:level_weeks]) + 1))
+        # A year weighs as much as its quietest week, so one in which the chain opened says nothing of the season.
+        weights.append(min(weeks))
+    return sum(ratio * weight for ratio, weight in zip(ratios, weights)) / sum(weights)
 
 
-def _season_factor(chain: DailyCounts, month: date) -> float:
-    """Rentals in this month of earlier years, over what the level before it would have predicted."""
-    happened = predicted = PRIOR_RENTALS
-    for years in range(1, HISTORY_YEARS + 1):
-        start = add_months(month, -12 * years)
-        before, within = _days(start - timedelta(LEVEL_DAYS), start), _days(start, add_months(start, 1))
-        # A year in which the chain was not trading throughout says nothing about the season.
-        if all(any(day in chain for day in week) for week in (before[:7], within[-7:])):
-            happened += sum(chain.get(day, 0) for day in within)
-            predicted += sum(chain.get(day, 0) for day in before) * len(within) / LEVEL_DAYS
-    return happened / predicted
+def _typical(totals: list[int]) -> float:
+    """The median of the means of all pairs (Hodges-Lehmann): nearly as precise as the mean, but robust."""
+    return median((one + other) / 2 for one, other in combinations_with_replacement(totals, 2))
 
 
 def _poisson_median(mean: Column) -> Column:
     return F.when(mean > math.log(2), F.floor(mean + 1 / 3 - 0.02 / mean)).otherwise(0).cast("double")
-
-
-def _days(start: date, end: date) -> list[date]:
-    return [start + timedelta(offset) for offset in range((end - start).days)]

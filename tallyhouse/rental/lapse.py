@@ -13,16 +13,18 @@ from tallyhouse.rental.tables import RENTALS, RENTERS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Tables
 
-# With fewer customers of either outcome than this, a regression would learn noise.
-MIN_EXAMPLES = 10
+_FEATURES = ("days_idle", "days_known", "last_quarter", "last_year")
+# The prior is two imagined customers, each with features and whether they lapsed: one idle for a year who did,
+# one idle for a day who did not. They keep the fit finite on any data, and each weighs as one real customer.
+_PRIOR = (((365, 365, 0, 1), 1.0), ((1, 364, 1, 2), 0.0))
 
 
 def lapse_risk(db: Tables, cut: date, months: int = 12) -> DataFrame:
     """For each customer who rented before ``cut``, the ``risk`` of renting nothing in the next ``months``.
 
-    A logistic regression learns from how customers looked ``months`` before the cut and whether they came back
-    by the cut. It then scores how they look at the cut, so nothing later influences it. ``lapsed`` tells whether
-    the customer has in fact not rented since.
+    One regularised logistic regression, whatever the size of the data, learns from how customers looked ``months``
+    before the cut and whether they came back by the cut. It then scores how they look at the cut, so nothing later
+    influences it. ``lapsed`` tells whether the customer has in fact not rented since.
     """
     earlier = add_months(cut, -months)
     histories = (
@@ -52,17 +54,16 @@ def _habits(cut: date) -> Column:
         "last_quarter": F.count_if(known >= instant(add_months(cut, -3))),
         "last_year": F.count_if(known >= instant(add_months(cut, -12))),
     }
-    return F.when(F.count(known) > 0, F.struct(*(F.log1p(value).alias(name) for name, value in features.items())))
+    return F.when(F.count(known) > 0, F.struct(*(F.log1p(features[name]).alias(name) for name in _FEATURES)))
 
 
 def _fit_log_odds(examples: DataFrame, habits: Column) -> Column:
     """Fit the model, and return the log odds of a lapse as an expression over ``habits``."""
-    n_lapsed, n_stayed = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-    if min(n_lapsed, n_stayed) < MIN_EXAMPLES:
-        # The observed odds, taken to hold after an idle month and to grow with the idle time.
-        return math.log((n_lapsed + 1) / (n_stayed + 1)) + habits["days_idle"] - math.log1p(30)
-    names = examples.drop("label").columns
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
-    model = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-4).fit(vectors)
-    terms = (float(weight) * habits[name] for name, weight in zip(names, model.coefficients))
+    imagined = (F.struct(*(F.lit(math.log1p(value)) for value in values), F.lit(label)) for values, label in _PRIOR)
+    prior = examples.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*imagined)))
+    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples.union(prior))
+    # The second term is a standard normal prior on each weight, whose say fades as the examples grow.
+    penalty = 0.01 + 1 / vectors.count()
+    model = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-4).fit(vectors)
+    terms = (float(weight) * habits[name] for name, weight in zip(_FEATURES, model.coefficients))
     return sum(terms, F.lit(model.intercept))

@@ -11,7 +11,7 @@ from tallyhouse.rental.demand import demand_forecast
 from tallyhouse.rental.lapse import lapse_risk
 from tallyhouse.rental.tables import INVENTORY, RENTALS, RENTERS
 from tallyhouse.sources.tables import Folder, Frames
-from tests.support import bag, duck, frames
+from tests.support import bag, duck, frame, frames
 
 
 @pytest.fixture(params=["sf0.1", "awkward"])
@@ -98,4 +98,23 @@ def test_lapse_risk_copes_with_customers_who_all_looked_alike(spark):
     rented = [(key, datetime(2023, 1, 1)) for key in range(40)] + [(key, datetime(2024, 1, 1)) for key in range(20)]
     rentals = [{"customer_id": key, "rented_at": at} for key, at in rented]
     db = frames(spark, {RENTALS: rentals, RENTERS: [{"customer_id": key} for key in range(40)]})
-    assert bag(lapse_risk(db, date(2024, 4, 1)), "risk") == {(0.5,): 40}
+    risks = dict(bag(lapse_risk(db, date(2024, 4, 1)), "customer_id", "risk").keys())
+    (returned,), (stayed_away,) = {risks[key] for key in range(20)}, {risks[key] for key in range(20, 40)}
+    assert 0 < returned < stayed_away < 1
+
+
+@pytest.mark.parametrize("n_days", [100, 500, 2000])
+def test_a_flat_thousand_a_day_forecasts_a_thousand_despite_a_busy_day(spark, n_days):
+    days_ago = spark.range(1000 * n_days + 9000).selectExpr(f"int(if(id < 9000, 20, id % {n_days} + 1)) AS ago")
+    rentals = days_ago.selectExpr("1L AS inventory_id", "cast(DATE '2025-03-01' - ago AS timestamp_ntz) AS rented_at")
+    db = Frames(rentals=rentals, inventory=frame(spark, INVENTORY, [(1, 1, 1)]))
+    assert bag(demand_forecast(db, date(2025, 3, 1)), "forecast") == {(1000.0,): 31}
+
+
+def test_seasons_are_learned_from_all_history(spark):
+    days = (datetime(2018, 1, 1) + timedelta(offset) for offset in range(2616))
+    busy = [day for day in days for _ in range(30 if day.month == 3 and day.year < 2022 else 10)]
+    db = frames(spark, {RENTALS: [{"inventory_id": 1, "rented_at": day} for day in busy], INVENTORY: [(1, 1, 1)]})
+    # Three of the six whole years had a March three times as busy, all of them more than three years ago.
+    ((forecast,),) = bag(demand_forecast(db, date(2025, 3, 1)), "forecast")
+    assert forecast == pytest.approx(20, abs=1)
