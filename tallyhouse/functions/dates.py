@@ -10,6 +10,8 @@ from datetime import date, datetime, time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import column
+
 
 def add_months(day: date, months: int) -> date:
     """The same day ``months`` later (or earlier, if negative), held to the last day of that month."""
@@ -40,3 +42,21 @@ def since(name: str, as_of: date, months: int) -> Column:
 def during(name: str, start: date, months: int) -> Column:
     """Whether a timestamp lies in the ``months`` that begin on ``start``."""
     return (F.col(name) >= instant(start)) & (F.col(name) < instant(add_months(start, months)))
+
+
+def first_run_after(moment: Column | str, hour: int = 0) -> Column:
+    """The first day on which a job that runs at ``hour`` sees what happened at ``moment``."""
+    return F.date_add((column(moment) - F.expr(f"interval {hour} hours")).cast("date"), 1)
+
+
+def ages_out(day: Column | str, months: int) -> Column:
+    """The first run date for which ``day`` lies before the day ``months`` earlier."""
+    day = column(day).cast("date")
+    # Going forth and back falls short where a month's end holds the date.
+    earliest = F.add_months(F.date_add(day, 1), months)
+    return F.date_add(earliest, (F.add_months(earliest, -months) <= day).cast("int"))
+
+
+def hour_of(day: Column | str, hour: int = 0) -> Column:
+    """A full hour of a date column."""
+    return column(day).cast("timestamp_ntz") + F.expr(f"interval {hour} hours")

@@ -1,8 +1,12 @@
-"""Time series without gaps."""
+"""Time series without gaps, and the state of a table on each day of a period.
 
-from datetime import date
+A *span* is a row that counts on the days from ``since`` up to, but not including, ``until``. Null leaves an end open.
+"""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -20,3 +24,43 @@ def fill_calendar(totals: DataFrame, name: str, last: date, step: str = "1 day")
     is_own = F.col("_date").eqNullSafe(F.col(name))
     figures = (F.when(is_own, F.col(figure)).alias(figure) for figure in totals.columns if figure != name)
     return dates.select(F.col("_date").alias(name), *figures)
+
+
+def days_from(spark: SparkSession, first: date, last: date) -> DataFrame:
+    """Each ``day`` from ``first`` through ``last``."""
+    offsets = spark.range((last - first).days + 1, numPartitions=1)
+    return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"))
+
+
+def clipped(spans: DataFrame, first: date, last: date) -> DataFrame:
+    """The parts of the spans that lie in the days from ``first`` through ``last``."""
+    ends = {"since": F.greatest("since", F.lit(first)), "until": F.least("until", F.lit(last + timedelta(1)))}
+    return spans.withColumns(ends).where(F.col("since") < F.col("until"))
+
+
+def on_each_day(spans: DataFrame, first: date, last: date) -> DataFrame:
+    """Each span once for every ``day`` of the period on which it counts."""
+    return clipped(spans, first, last).withColumn("day", F.explode(F.sequence("since", F.date_sub("until", 1))))
+
+
+def on_days(spans: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Each span once for every ``day`` of a short list on which it counts."""
+
+    def counts(day: Column) -> Column:
+        return ~((day < F.col("since")) | (day >= F.col("until"))).eqNullSafe(True)
+
+    return spans.withColumn("day", F.explode(F.filter(F.lit(list(days)).cast("array<date>"), counts)))
+
+
+def daily_totals(spans: DataFrame, first: date, last: date, *measures: str) -> DataFrame:
+    """For each ``day`` of the period, the sums of ``measures`` over the spans that count; null before any has a value.
+
+    A span is not repeated for its days. It is added on its first and taken off after its last, and one window
+    then runs over a row for each day.
+    """
+    ends = F.stack(F.lit(2), "since", F.lit(1), "until", F.lit(-1)).alias("day", "sign")
+    changes = clipped(spans, first, last).select(ends, *measures)
+    changes = changes.unionByName(days_from(spans.sparkSession, first, last), allowMissingColumns=True)
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = (F.sum(F.sum(F.col("sign") * F.col(name))).over(so_far).alias(name) for name in measures)
+    return changes.where(F.col("day") <= last).groupBy("day").agg(*totals)

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import fold
 
 
-def count_by_name(rows: DataFrame, name: str, count: str) -> DataFrame:
+def count_by_name(rows: DataFrame, name: str, count: str, listed: DataFrame | None = None) -> DataFrame:
     """The ``count`` of rows for each ``name``, ignoring case and accents, under its smallest spelling.
 
-    Exact spellings are counted first, so each one is folded once and not once for every row.
+    Exact spellings are counted first, so each one is folded once and not once for every row. The names in
+    ``listed`` appear even if no row bears them.
     """
     spellings = rows.groupBy(name).count()
+    if listed is not None:
+        spellings = spellings.union(listed.select(name, F.lit(0)))
     groups = spellings.groupBy(fold(name).alias("_folded"))
     return groups.agg(F.min(name).alias(name), F.sum("count").alias(count)).drop("_folded")
 
@@ -30,6 +33,11 @@ def count_each(frames: Mapping[tuple, DataFrame], *labels: str) -> DataFrame:
     return counts.select(*parts, "n_rows")
 
 
+def stacked(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """All rows of the DataFrames under all their columns, with nulls for those that one lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), others, first)
+
+
 def names_by_id(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Each non-null id with its smallest name, from rows that repeat the name beside the id."""
     return rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(name).alias(name))

@@ -3,14 +3,21 @@
 Nothing here forces a broadcast. That stays Spark's decision, under ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
+from heapq import nlargest
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from tallyhouse.sources.scratch import materialize
 
 # What Spark reports for an input of unknown size, and the size that is assumed in its place.
 _UNKNOWN_BYTES = 2**63 - 1
 _ASSUMED_BYTES = 4 * 2**30
+# A batch's keys are collected as at most this many blocks, and reach a scan as at most this many ranges.
+_MAX_BLOCKS = 4096
+_MAX_RANGES = 32
 
 
 def task_count(rows: DataFrame) -> int:
@@ -46,15 +53,25 @@ def measured(rows: DataFrame, for_join_with: DataFrame) -> DataFrame:
 
 
 def near(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """A large ``table`` cut down to the rows whose ``key`` lies between the lowest and the highest in ``batch``.
+    """A large ``table`` cut down to a few ranges of ``key``, an id or a date, that hold all keys of ``batch``.
 
-    No row that could join the batch is lost. Ids mostly grow with time, so for a recent batch the scan skips
-    most of the table by its Parquet statistics.
+    No row that could join the batch is lost. The ranges leave out the widest gaps between its keys, so a few
+    late rows do not keep the scan from skipping most of the table by its Parquet statistics.
     """
     if has_small_inputs(table):
         return table
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    return table.where(F.col(key).between(F.lit(low), F.lit(high)))
+    is_date = isinstance(batch.schema[key].dataType, DateType)
+    number, literal = (F.unix_date(key).cast("bigint"), "date_from_unix_date({})") if is_date else (F.col(key), "{}L")
+    for bits in range(6, 64, 6):
+        blocks = batch.groupBy(F.shiftright(number, bits)).agg(F.min(number).alias("low"), F.max(number).alias("high"))
+        blocks = sorted(blocks.dropna().take(_MAX_BLOCKS + 1))
+        if len(blocks) <= _MAX_BLOCKS:
+            break
+    if not blocks:
+        return table.limit(0)
+    cuts = nlargest(_MAX_RANGES - 1, range(1, len(blocks)), key=lambda at: blocks[at].low - blocks[at - 1].high)
+    ranges = ((blocks[start].low, blocks[end - 1].high) for start, end in pairwise([0, *sorted(cuts), len(blocks)]))
+    return table.where(" OR ".join(f"{key} >= {literal} AND {key} <= {literal}".format(*ends) for ends in ranges))
 
 
 def _broadcast_limit(rows: DataFrame) -> int:

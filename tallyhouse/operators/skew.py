@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizes import has_small_inputs, input_bytes, measured, task_count, will_be_broadcast
+from tallyhouse.operators.sizes import has_small_inputs, input_bytes, measured, near, task_count, will_be_broadcast
+from tallyhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +23,9 @@ _DEFAULT_MIN_HOT_ROWS = "1000"
 
 # Keys are counted in about this much of the input, a few hundred thousand rows, however large it is.
 _SAMPLE_BYTES = 4 * 2**20
+# A sample with fewer rows than either of these is taken again, larger.
+_SAMPLE_ROWS_PER_TASK = 10
+_MIN_SAMPLE_ROWS = 1000
 # A key that the sample holds no more often than this may be there by chance.
 _CHANCE_SIGHTINGS = 3
 _SALT = "_salt"
@@ -40,9 +44,16 @@ def hot_keys(rows: DataFrame, *keys: str) -> dict[int, int]:
     """
     tasks, min_rows = task_count(rows), int(rows.sparkSession.conf.get(MIN_HOT_ROWS, _DEFAULT_MIN_HOT_ROWS))
     fraction = _SAMPLE_BYTES / max(input_bytes(rows), _SAMPLE_BYTES)
-    counts = rows.select(fingerprint(*keys).alias("key")).sample(fraction, seed=0).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(tasks + 1))
-    fair_share = largest.pop(None, 0) / tasks
+    needed = max(_SAMPLE_ROWS_PER_TASK * tasks, _MIN_SAMPLE_ROWS)
+    while True:
+        counts = rows.select(fingerprint(*keys).alias("key")).sample(fraction, seed=0).rollup("key").count()
+        largest = dict(counts.orderBy(F.desc("count")).take(tasks + 1))
+        sampled = largest.pop(None, 0)
+        if sampled >= needed or fraction == 1:
+            break
+        # A filter or an anti join has left far fewer rows than the inputs suggest.
+        fraction = min(fraction * 4 * needed / max(sampled, 1), 1.0)
+    fair_share = sampled / tasks
     limit = max(fair_share, min_rows * fraction, _CHANCE_SIGHTINGS)
     # Parts land on tasks at random, so each is a quarter of a share at most. Powers of two keep the kinds few.
     hot = {key: 4 * 2 ** math.ceil(math.log2(n / fair_share)) for key, n in largest.items() if n > limit}
@@ -81,6 +92,19 @@ def lookup(
     return _salted_join(rows, table, keys, how, hot) if hot else rows.join(table, keys, how)
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that have one of a batch's ``keys``. If those prove few, the rows are not shuffled."""
+    return lookup(rows, keys, keys.columns, "left_semi", selective=True)
+
+
+def reached(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A large ``table`` cut down to the rows that ``batch`` joins, so that what follows costs what the batch does."""
+    if has_small_inputs(table):
+        return table
+    keys = measured(batch.select(key).distinct(), for_join_with=table)
+    return materialize(near(table, keys, key).join(keys, key, "left_semi"))
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: dict[int, int]) -> DataFrame:
     key = fingerprint(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
     parts = F.lit(1)

@@ -1,7 +1,7 @@
 """Admitting a key's requests one at a time, where each admitted request shuts out the others until it ends.
 
 Whether a request is admitted depends on which earlier ones were, so no window function can tell. An ordinary
-key is settled in one pass over its sorted rows. A hot key is cut into blocks. Every block works out, for
+key is settled in one fold over its sorted requests. A hot key is cut into blocks. Every block works out, for
 each point at which the pass could enter it, where the pass would leave it. Chaining those hops by pointer
 doubling finds each block's true entry in a logarithmic number of steps, and all blocks are then settled at
 once. The result is exact however long the chain of dependent decisions is.
@@ -11,15 +11,15 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import number_rows
-from tallyhouse.operators.skew import fingerprint, hot_keys, lookup
+from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.scratch import materialize
 
-# The starts and ends of a hot key that one task holds in memory at a time.
-BLOCK_SIZE = 2**18
+# The most requests that are settled in one pass.
+BLOCK_SIZE = 2**12
 
 
 def one_at_a_time(requests: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -30,33 +30,28 @@ def one_at_a_time(requests: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
             of whole numbers or timestamps. Starts differ within a key. An end is not before its start, and
             is null if the request never ends. The rows are read more than once.
     """
-    hot = hot_keys(requests, "key")
-    if not hot:
+    long_chains = requests.groupBy("key").count().where(F.col("count") > block_size).select("key")
+    if long_chains.isEmpty():
         return _settle(requests)
-    is_hot = fingerprint("key").isin(list(hot))
-    return _settle(requests.where(~is_hot)).union(_settle(_in_blocks(requests.where(is_hot), block_size)))
+    long_chains = materialize(long_chains)
+    short, long = (lookup(requests, long_chains, "key", how) for how in ("left_anti", "left_semi"))
+    return _settle(short).union(_settle(_in_blocks(long, block_size)))
 
 
 def _settle(requests: DataFrame) -> DataFrame:
-    """Pass once over each key's requests in order, holding one Arrow batch at a time."""
-
-    def admit(batches):
-        def tuples(structs):
-            return zip(*(part.cast(pa.int64()).fill_null(0).to_numpy().tolist() for part in structs.flatten()))
-
-        holder = busy_until = None
-        for batch in batches:
-            keys = batch["key"].to_numpy().tolist()
-            endless = batch["end"].is_null().to_numpy(zero_copy_only=False)
-            admitted = np.zeros(len(batch), dtype=bool)
-            for row, (key, start, end) in enumerate(zip(keys, tuples(batch["start"]), tuples(batch["end"]))):
-                if key != holder or start > busy_until:
-                    holder, busy_until = key, (math.inf,) if endless[row] else end
-                    admitted[row] = True
-            yield batch.select(["id"]).filter(admitted)
-
-    ordered = requests.select("id", "key", "start", "end").repartition("key").sortWithinPartitions("key", "start")
-    return ordered.mapInArrow(admit, "id bigint")
+    """Pass once over each key's requests in order. The first is always admitted."""
+
+    def admitting(request: Column, ids: Column) -> Column:
+        return F.struct(request["end"].alias("busy_until"), ids.alias("ids"))
+
+    def step(state: Column, request: Column) -> Column:
+        admitted = admitting(request, F.concat(state["ids"], F.array(request["id"])))
+        return F.when(request["start"] > state["busy_until"], admitted).otherwise(state)
+
+    queues = requests.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "id"))).alias("queue"))
+    first = F.col("queue")[0]
+    settled = F.aggregate("queue", admitting(first, F.array(first["id"])), step)
+    return queues.select(F.explode(settled["ids"]).alias("id"))
 
 
 def _in_blocks(requests: DataFrame, block_size: int) -> DataFrame:

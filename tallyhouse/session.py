@@ -2,6 +2,9 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,5 +33,16 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]], at_onc
     All of them are tried, and then the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        results = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        results = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [result.result() for result in results]
+
+
+def once(action: Callable[[], T]) -> Callable[[], T]:
+    """``action`` for several threads to share: the first that needs its result runs it, and the others wait."""
+    remembered, lock = cache(action), Lock()
+
+    def shared() -> T:
+        with lock:
+            return remembered()
+
+    return shared

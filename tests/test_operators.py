@@ -83,6 +83,21 @@ def test_near_keeps_every_possible_partner(spark, as_if_large):
     assert near(table, table.limit(0), "id").isEmpty()
 
 
+def test_near_leaves_out_the_gaps_that_late_rows_open(spark, as_if_large):
+    table = spark.range(-(10**6), 10**6)
+    assert near(table, frame(spark, "id bigint", zip([-(2**63), -900_000, 7, 999_998, 999_999])), "id").count() == 4
+    scattered = spark.range(-(10**6), 10**6, 200)
+    assert near(table, scattered, "id").join(scattered, "id").count() == 10_000
+    days = frame(spark, "day date", zip([date(1, 1, 1), date(2020, 5, 5), date(2025, 1, 1)]))
+    assert bag(near(days, days.where("year(day) != 2020"), "day")) == bag(zip([date(1, 1, 1), date(2025, 1, 1)]))
+
+
+def test_a_hot_key_of_a_small_batch_is_found_behind_a_huge_journal(spark, skewed, many_tasks):
+    # The journal is estimated at 800 GB, of which none has to be read.
+    journal = spark.range(10**11).toDF("at").where("1 = 0")
+    assert set(hot_keys(skewed.join(journal, "at", "left_anti"), "key")) == set(hot_keys(skewed, "key")) != set()
+
+
 def test_running_total_of_hot_and_cold_keys(skewed, events, many_tasks):
     totals, expected = defaultdict(int), []
     for key, at, value in sorted(events, key=lambda event: event[1]):
