@@ -22,18 +22,27 @@ VIP_REVENUE = Decimal("500.00")
 
 def top_renter(db: Tables, as_of: date, months: int = 6) -> DataFrame:
     """The customer with the most rentals in the period. Rentals without a customer form one group."""
-    counts = facts.count_rentals(facts.recent_rentals(db, as_of, months), "customer_id")
-    return counts.orderBy(F.desc("n_rentals"), F.asc_nulls_last("customer_id")).limit(1)
+    return busiest(facts.count_rentals(facts.recent_rentals(db, as_of, months), "customer_id"))
+
+
+def busiest(per_customer: DataFrame) -> DataFrame:
+    """``top_renter`` from each customer's ``n_rentals``."""
+    return per_customer.orderBy(F.desc("n_rentals"), F.asc_nulls_last("customer_id")).limit(1)
 
 
 def frequent_renters(db: Tables) -> DataFrame:
     """All customers who ever rented, ranked by their number of rentals."""
-    return _ranked(db, facts.count_rentals(db.read(RENTALS), "customer_id"))
+    return ranked(db, facts.count_rentals(db.read(RENTALS), "customer_id"))
 
 
 def category_fans(db: Tables, category: str = "Comedia") -> DataFrame:
     """All customers who rented films of the named category, ranked by how many."""
-    return _ranked(db, facts.rentals_in_category(db, category, by="customer_id"))
+    return ranked(db, facts.rentals_in_category(db, category, by="customer_id"))
+
+
+def ranked(db: Tables, per_customer: DataFrame) -> DataFrame:
+    """The known customers with their names, numbered by their ``n_rentals``."""
+    return number_rows(_named(db, per_customer), [F.desc("n_rentals"), "customer_id"])
 
 
 def category_completists(db: Tables) -> DataFrame:
@@ -72,21 +81,35 @@ def top_cities(db: Tables, as_of: date, months: int = 3, k: int = 3) -> DataFram
 def average_return_days(db: Tables) -> DataFrame:
     """The mean number of calendar days that each customer takes to return a film."""
     returned = db.read(RENTALS).where(F.col("returned_at").isNotNull())
-    days = _days_on_loan()
-    return returned.groupBy("customer_id").agg(exact_ratio(F.sum(days), F.count(days), 14, 4).alias("avg_days"))
+    days = days_on_loan()
+    return mean_days(returned.groupBy("customer_id").agg(F.sum(days).alias("days"), F.count(days).alias("n_dated")))
+
+
+def mean_days(per_customer: DataFrame) -> DataFrame:
+    """``average_return_days`` from each customer's ``days`` on loan over ``n_dated`` rentals."""
+    return per_customer.select("customer_id", exact_ratio("days", "n_dated", 14, 4).alias("avg_days"))
+
+
+def days_on_loan() -> Column:
+    """The calendar days from a rental to its return."""
+    return F.datediff("returned_at", "rented_at")
 
 
 def days_rented(db: Tables, as_of: date, months: int = 1) -> DataFrame:
     """Each customer's total calendar days on loan, over the returned rentals that began in the period."""
     returned = facts.recent_rentals(db, as_of, months).where(F.col("returned_at").isNotNull())
-    return returned.groupBy("customer_id").agg(F.sum(_days_on_loan()).alias("total_days"))
+    return returned.groupBy("customer_id").agg(F.sum(days_on_loan()).alias("total_days"))
 
 
 def largest_payment(db: Tables, as_of: date, months: int = 12) -> DataFrame:
     """The customer whose rental drew the largest single payment of the period, whoever made it."""
     largest = F.max("amount").alias("amount")
     per_rental = facts.recent_payments(db, as_of, months).groupBy("rental_id").agg(largest)
-    per_customer = per_rental.join(db.read(RENTALS), "rental_id").groupBy("customer_id").agg(largest)
+    return best_payer(db, per_rental.join(db.read(RENTALS), "rental_id").groupBy("customer_id").agg(largest))
+
+
+def best_payer(db: Tables, per_customer: DataFrame) -> DataFrame:
+    """``largest_payment`` from each customer's largest ``amount``."""
     return _named(db, per_customer).orderBy(F.desc("amount"), "customer_id").limit(1)
 
 
@@ -95,8 +118,12 @@ def lapsed_renters(db: Tables, as_of: date, months: int = 12) -> DataFrame:
 
     A rental of the period without a customer could be anyone's, and leaves the list empty.
     """
-    renters = db.read(RENTERS).select(RENTERS.schema.names)
-    return not_in(renters, facts.recent_rentals(db, as_of, months), "customer_id")
+    return other_than(db, facts.recent_rentals(db, as_of, months))
+
+
+def other_than(db: Tables, active: DataFrame) -> DataFrame:
+    """``lapsed_renters`` from the ``customer_id`` of those who did rent."""
+    return not_in(db.read(RENTERS).select(RENTERS.schema.names), active, "customer_id")
 
 
 def renter_year_revenue(db: Tables, year: int, customers: DataFrame | None = None) -> DataFrame:
@@ -182,10 +209,6 @@ def _priced_copies(db: Tables) -> DataFrame:
     return facts.copies_of(db, db.read(FILMS).select("film_id", to_cents("rental_rate").alias("rate_cents")))
 
 
-def _days_on_loan() -> Column:
-    return F.datediff("returned_at", "rented_at")
-
-
 def _is_vip(count: Column, revenue: Column, min_count: int, min_revenue: Decimal) -> Column:
     return ((count >= min_count) & (revenue >= min_revenue)).cast("tinyint")
 
@@ -197,7 +220,3 @@ def _for_each(db: Tables, figures: DataFrame, customers: DataFrame | None = None
 
 def _named(db: Tables, figures: DataFrame) -> DataFrame:
     return db.read(RENTERS).select("customer_id", "first_name", "last_name").join(figures, "customer_id")
-
-
-def _ranked(db: Tables, counts: DataFrame) -> DataFrame:
-    return number_rows(_named(db, counts), [F.desc("n_rentals"), "customer_id"])

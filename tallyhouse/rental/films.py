@@ -15,54 +15,74 @@ from tallyhouse.sources.tables import Tables
 
 def top_films(db: Tables, as_of: date, months: int = 12, k: int = 5) -> DataFrame:
     """The most rented films of the period."""
-    return top(_rented_films(db, as_of, months, "title"), [F.desc("n_rentals"), "film_id"], k)
+    return most_rented(db, _rented_in(db, as_of, months), k)
+
+
+def most_rented(db: Tables, per_film: DataFrame, k: int = 5) -> DataFrame:
+    """``top_films`` from each rented film's ``n_rentals``."""
+    return top(_with_details(db, per_film, "title"), [F.desc("n_rentals"), "film_id"], k)
 
 
 def longest_rented_films(db: Tables, as_of: date, months: int = 12, k: int = 5) -> DataFrame:
     """The films with the longest running time among those rented in the period."""
-    rented = _rented_films(db, as_of, months, "title", "running_minutes")
-    return top(rented, [F.desc("running_minutes"), "film_id"], k)
+    return longest(db, _rented_in(db, as_of, months), k)
+
+
+def longest(db: Tables, per_film: DataFrame, k: int = 5) -> DataFrame:
+    """``longest_rented_films`` from each rented film's ``n_rentals``."""
+    return top(_with_details(db, per_film, "title", "running_minutes"), [F.desc("running_minutes"), "film_id"], k)
 
 
 def idle_films(db: Tables, as_of: date, months: int = 12) -> DataFrame:
     """The films, stocked or not, that nobody rented in the period."""
-    rented = facts.rentals_per_film(db, facts.recent_rentals(db, as_of, months))
-    return db.read(FILMS).join(rented, "film_id", "left_anti")
+    return db.read(FILMS).join(_rented_in(db, as_of, months), "film_id", "left_anti")
 
 
 def category_revenue(db: Tables) -> DataFrame:
     """Rentals, statement lines and revenue of each category that was ever rented."""
-    measures = ("n_rentals", "n_lines", "cents")
     rentals = facts.with_payments(db.read(RENTALS), db.read(PAYMENTS))
-    categories = facts.per_category(db, facts.per_film(db, rentals, *measures), *measures)
+    return revenues(db, facts.per_film(db, rentals, "n_rentals", "n_lines", "cents"))
+
+
+def revenues(db: Tables, per_film: DataFrame) -> DataFrame:
+    """``category_revenue`` from each film's ``n_rentals``, ``n_lines`` and ``cents``."""
+    categories = facts.per_category(db, per_film, "n_rentals", "n_lines", "cents")
     return categories.where(F.col("n_rentals") > 0).withColumn("revenue", total_or_zero("cents")).drop("cents")
 
 
 def category_income(db: Tables) -> DataFrame:
     """The all-time revenue of every category, 0 for one that earned nothing."""
-    return _category_payments(db, db.read(PAYMENTS)).select(
-        "category_id", "category_name", total_or_zero("cents").alias("revenue")
-    )
+    categories = facts.per_category(db, _paid_for(db, db.read(PAYMENTS)), "cents")
+    return categories.select("category_id", "category_name", total_or_zero("cents").alias("revenue"))
 
 
 def top_revenue_categories(db: Tables, as_of: date, months: int = 3, k: int = 5) -> DataFrame:
     """The categories with the highest revenue from the payments of the period."""
-    paid = _category_payments(db, facts.recent_payments(db, as_of, months)).where(F.col("n_payments") > 0)
-    revenues = paid.select("category_id", "category_name", from_cents("cents").alias("revenue"))
-    return top(revenues, [F.desc("revenue"), "category_id"], k)
+    return best_earning(db, _paid_for(db, facts.recent_payments(db, as_of, months)), k)
+
+
+def best_earning(db: Tables, per_film: DataFrame, k: int = 5) -> DataFrame:
+    """``top_revenue_categories`` from each film's ``n_payments`` and ``cents``."""
+    paid = facts.per_category(db, per_film, "n_payments", "cents").where(F.col("n_payments") > 0)
+    earned = paid.select("category_id", "category_name", from_cents("cents").alias("revenue"))
+    return top(earned, [F.desc("revenue"), "category_id"], k)
 
 
 def rentals_per_category(db: Tables, rentals: DataFrame) -> DataFrame:
     """Every category with its number of ``rentals``, 0 included."""
-    counts = facts.per_category(db, facts.rentals_per_film(db, rentals), "n_rentals")
-    return counts.withColumn("n_rentals", F.zeroifnull("n_rentals"))
+    return facts.per_category(db, facts.rentals_per_film(db, rentals), "n_rentals").fillna(0, "n_rentals")
 
 
 def least_rented_categories(
     db: Tables, as_of: date, months: int = 12, k: int = 5, include_unrented: bool = False
 ) -> DataFrame:
     """The categories with the fewest rentals in the period; by default only those that had any."""
-    counts = rentals_per_category(db, facts.recent_rentals(db, as_of, months))
+    return least_rented(db, _rented_in(db, as_of, months), k, include_unrented)
+
+
+def least_rented(db: Tables, per_film: DataFrame, k: int = 5, include_unrented: bool = False) -> DataFrame:
+    """``least_rented_categories`` from each rented film's ``n_rentals``."""
+    counts = facts.per_category(db, per_film, "n_rentals").fillna(0, "n_rentals")
     if not include_unrented:
         counts = counts.where(F.col("n_rentals") > 0)
     return top(counts, ["n_rentals", "category_id"], k)
@@ -81,8 +101,12 @@ def renters_per_language(db: Tables, year: int, month: int) -> DataFrame:
 
 def rentals_per_language(db: Tables, as_of: date, months: int = 1) -> DataFrame:
     """The number of rentals in the period for each film language that had any."""
-    rented = facts.rentals_per_film(db, facts.recent_rentals(db, as_of, months))
-    counts = _per_language(db.read(FILMS).join(rented, "film_id", "left"), *facts.sums("n_rentals"))
+    return by_language(db, _rented_in(db, as_of, months))
+
+
+def by_language(db: Tables, per_film: DataFrame) -> DataFrame:
+    """``rentals_per_language`` from each rented film's ``n_rentals``."""
+    counts = _per_language(db.read(FILMS).join(per_film, "film_id", "left"), *facts.sums("n_rentals"))
     return counts.where(F.col("n_rentals") > 0)
 
 
@@ -97,12 +121,14 @@ def _per_language(films: DataFrame, figure: Column) -> DataFrame:
     return languages.agg(F.min("language_name").alias("language_name"), figure)
 
 
-def _rented_films(db: Tables, as_of: date, months: int, *details: str) -> DataFrame:
-    rented = facts.rentals_per_film(db, facts.recent_rentals(db, as_of, months))
-    return db.read(FILMS).select("film_id", *details).join(rented, "film_id")
+def _rented_in(db: Tables, as_of: date, months: int) -> DataFrame:
+    return facts.rentals_per_film(db, facts.recent_rentals(db, as_of, months))
+
+
+def _with_details(db: Tables, per_film: DataFrame, *details: str) -> DataFrame:
+    return db.read(FILMS).select("film_id", *details).join(per_film, "film_id")
 
 
-def _category_payments(db: Tables, payments: DataFrame) -> DataFrame:
-    measures = ("n_payments", "cents")
+def _paid_for(db: Tables, payments: DataFrame) -> DataFrame:
     paid = facts.paid_per_rental(payments).join(db.read(RENTALS), "rental_id")
-    return facts.per_category(db, facts.per_film(db, paid, *measures), *measures)
+    return facts.per_film(db, paid, "n_payments", "cents")

@@ -24,7 +24,7 @@ from tallyhouse.rental import (
     updates,
 )
 from tallyhouse.sources.feed import CHANGE_FEED, journal_of, read_feed
-from tallyhouse.sources.tables import Folder
+from tallyhouse.sources.tables import Folder, optional_table
 from tallyhouse.sources.warehouse import open_tables, open_warehouse
 
 
@@ -143,9 +143,12 @@ def average_rate_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return films.average_rate_per_language(open_tables(spark, data_dir))
 
 
-def top_staff_in_category(spark: SparkSession, data_dir: str, category: str = "Acción") -> DataFrame:
-    """The five employees who handled the most rentals in one category."""
-    return stores.top_staff_in_category(open_tables(spark, data_dir), category)
+def top_staff_in_category(
+    spark: SparkSession, data_dir: str, category: str = "Acción", staff_dir: str | None = None
+) -> DataFrame:
+    """The five employees who handled the most rentals in one category, by name if there is a staff table."""
+    staff = optional_table(spark, staff_dir, tables.STAFF)
+    return stores.top_staff_in_category(open_tables(spark, data_dir), category, staff=staff)
 
 
 def daily_store_rentals(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:

@@ -13,9 +13,15 @@ from tallyhouse.rental.tables import FILM_CATEGORIES, PAYMENTS, RENTALS
 from tallyhouse.sources.tables import Tables
 
 
-def top_staff_in_category(db: Tables, category: str = "Acción", k: int = 5) -> DataFrame:
-    """The employees who handled the most rentals of films in the named category."""
-    return top(facts.rentals_in_category(db, category, by="staff_id"), [F.desc("n_rentals"), "staff_id"], k)
+def top_staff_in_category(
+    db: Tables, category: str = "Acción", k: int = 5, staff: DataFrame | None = None
+) -> DataFrame:
+    """The employees who handled the most rentals of films in the named category, with any names from ``staff``."""
+    counts = facts.rentals_in_category(db, category, by="staff_id")
+    if staff is not None:
+        names = staff.groupBy("staff_id").agg(F.min(F.struct("first_name", "last_name")).alias("name"))
+        counts = counts.join(names, "staff_id", "left").select("staff_id", "name.*", "n_rentals")
+    return top(counts, [F.desc("n_rentals"), "staff_id"], k)
 
 
 def daily_store_rentals(db: Tables, as_of: date, months: int = 3) -> DataFrame:
@@ -32,7 +38,12 @@ def rentals_per_store_day(db: Tables, rentals: DataFrame) -> DataFrame:
 def store_revenue(db: Tables, as_of: date, months: int = 6) -> DataFrame:
     """Each store's revenue from the payments of the period."""
     paid = facts.paid_per_rental(facts.recent_payments(db, as_of, months)).join(db.read(RENTALS), "rental_id")
-    owned = facts.per_copy(db, paid, "cents").where(F.col("store_id").isNotNull())
+    return revenues(facts.per_copy(db, paid, "cents"))
+
+
+def revenues(per_copy: DataFrame) -> DataFrame:
+    """``store_revenue`` from each copy's ``store_id`` and ``cents``."""
+    owned = per_copy.where(F.col("store_id").isNotNull())
     return owned.groupBy("store_id").agg(from_cents(F.sum("cents")).alias("revenue"))
 
 

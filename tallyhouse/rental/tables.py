@@ -45,7 +45,10 @@ PAYMENTS = Table(
     serial="payment_id",
     parents={"rental_id": RENTALS, "customer_id": RENTERS},
     is_input=True,
+    append_only=True,
 )
+# Optional: rentals know their employee by id only.
+STAFF = Table("staff", "staff_id bigint, first_name string, last_name string", key=("staff_id",))
 
 # Tables that jobs fill.
 RENTER_AUDIT = Table(
@@ -79,3 +82,4 @@ FILM_ALERTS = Table(
 )
 CATEGORIES = Table("categories", "category_id bigint, category_name string, n_rentals bigint", key=("category_id",))
 STAFF_COUNTERS = Table("staff_counters", "staff_id bigint, n_rentals bigint", key=("staff_id",))
+SCHEDULE_RUNS = Table("rental_schedule_runs", "job string, run_at timestamp_ntz, n_rows bigint, total decimal(20,2)")

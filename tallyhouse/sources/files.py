@@ -1,16 +1,16 @@
 """Small files and folders on whichever file system Spark is set up for."""
 
-import threading
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-# HDFS refuses to rename onto an existing file, but a local file system does not.
-_rename_lock = threading.Lock()
+
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -20,16 +20,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme, independent of the working directory."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toString()
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The absolute paths that match a glob."""
-    system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly within ``folder``."""
+    system, location = _locate(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(location)]
+
+
+def parquet_columns(spark: SparkSession, uri: str) -> list[str]:
+    """The column names in the footer of one Parquet file. Unlike Spark's schema inference, this starts no job."""
+    location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(uri))
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), location).getFileMetaData().getSchema()
+    return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -42,34 +56,46 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Make a file appear whole or not at all. Returns False, and leaves it alone, if it exists already."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file. On a local disk it gets no checksum file, which could not move in one step with it."""
     system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    stream = (system.getRaw() if system.getUri().getScheme() == "file" else system).create(location, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    with _rename_lock:
-        if not system.exists(location) and system.rename(draft, location):
-            return True
-    system.delete(draft, False)
-    if not system.exists(location):
-        raise OSError(f"cannot create {path}")
-    return False
 
 
-class TemporaryFolder:
-    """A newly made folder inside ``parent``. It is removed on request, or else when the application ends."""
+def move(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name in one step. A file takes the place of an earlier one."""
+    (system, source), (_, target) = _locate(spark, draft), _locate(spark, path)
+    if not system.rename(source, target):
+        # HDFS replaces a file only on request.
+        options = spark.sparkContext._gateway.new_array(_java(spark, "org.apache.hadoop.fs.Options$Rename"), 1)
+        options[0] = _java(spark, "org.apache.hadoop.fs.Options$Rename").OVERWRITE
+        context = _java(spark, "org.apache.hadoop.fs.FileContext").getFileContext(system.getUri(), system.getConf())
+        context.rename(source, target, options)
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent.rstrip('/')}/tallyhouse-{uuid4().hex}"
-        self._system, self._location = _locate(spark, self.path)
+
+class NewFolder:
+    """A folder that did not exist before. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._system, self._location = _locate(spark, path)
+        if self._system.exists(self._location):
+            raise FileExistsError(path)
         self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove the folder that this object made."""
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
+
+
+class TemporaryFolder(NewFolder):
+    """A newly made folder inside ``parent``. It is removed on request, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/tallyhouse-{uuid4().hex}")
+        self._system.deleteOnExit(self._location)

@@ -1,5 +1,6 @@
 """Table declarations, and the read-only places that hold tables."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -25,37 +26,39 @@ class Table:
     """A table's name, columns and rules.
 
     Attributes:
-        ddl: The columns, as in ``CREATE TABLE``. Without any, the table has those of the rows written to it.
+        ddl: The columns, as in ``CREATE TABLE``.
         key: Columns that together are never null and never occur twice.
         serial: A column that gets fresh unique ids when rows are written without it.
         required: Further columns that must not be null.
         max_lengths: The most code points that a text column may hold.
         parents: For each foreign key column, the table whose key it names.
         is_input: The table has to be supplied or loaded. Any other table of a warehouse starts empty.
+        append_only: Rows are never updated or deleted by key. That goes without saying if there is no key.
     """
 
     name: str
-    ddl: str = ""
+    ddl: str
     key: tuple[str, ...] = ()
     serial: str | None = None
     required: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     parents: Mapping[str, "Table"] = field(default_factory=dict)
     is_input: bool = False
+    append_only: bool = False
 
     @cached_property
     def schema(self) -> StructType:
         """The declared columns."""
-        return StructType.fromDDL(self.ddl) if self.ddl else StructType()
+        return StructType.fromDDL(self.ddl)
 
     @cached_property
     def quarantine(self) -> "Table":
         """Where a load puts the rows that break this table's rules."""
         return Table(f"{self.name}_quarantine", f"{self.ddl}, violation string")
 
-    def verify(self, rows: DataFrame) -> DataFrame:
+    def verify(self, rows: DataFrame, needs_serial: bool = True) -> DataFrame:
         """Return ``rows`` if they have every declared column in its declared type. Others may be present."""
-        found = dict(rows.dtypes)
+        found = ({} if needs_serial else {self.serial: "bigint"}) | dict(rows.dtypes)
         faults = [
             f"{column.name} should be {column.dataType.simpleString()}, is {found.get(column.name, 'missing')}"
             for column in self.schema
@@ -90,25 +93,57 @@ class Folder:
         """The path of ``table``."""
         return f"{self.path}/{table.name}.parquet"
 
+    def holds(self, table: Table) -> bool:
+        """Whether ``table`` is there."""
+        return files.exists(self.spark, self.location(table))
+
     def read(self, table: Table) -> DataFrame:
-        """The declared columns of ``table``."""
-        return self.spark.read.schema(table.ddl).parquet(self.location(table))
+        """The declared columns of ``table``.
+
+        Spark would read a missing column as null. Here it raises ``SchemaMismatch``, judging by the first and the
+        last of the table's files.
+        """
+        rows = self.spark.read.schema(table.ddl).parquet(self._existing(table))
+        paths = rows._jdf.inputFiles()
+        for path in {paths[0], paths[len(paths) - 1]} if len(paths) else ():
+            stored = files.parquet_columns(self.spark, path) + re.findall("/([^/=]+)=", path)
+            if missing := sorted(set(table.schema.names) - set(map(str.lower, stored))):
+                raise SchemaMismatch(f"{table.name}: {path} lacks {', '.join(missing)}")
+        return rows if rows.columns == table.schema.names else rows.select(table.schema.names)
+
+    def read_stored(self, table: Table) -> DataFrame:
+        """``table`` with the columns that it was stored with, whatever is declared."""
+        return self.spark.read.parquet(self._existing(table))
 
     def read_verified(self, table: Table) -> DataFrame:
         """All stored columns of ``table``. Raises ``SchemaMismatch`` if they contradict the declaration."""
-        return table.verify(self.spark.read.parquet(self.location(table)))
+        rows = self.read_stored(table)
+        # Spark guesses the type of a partition column from the folder names, so the declared one goes first.
+        in_paths = re.findall("/([^/=]+)=", rows._jdf.inputFiles()[0].partition(f"/{table.name}.parquet")[2])
+        declared = {name: F.col(name).cast(table.schema[name].dataType) for name in {*in_paths} & {*table.schema.names}}
+        return table.verify(rows.withColumns(declared) if declared else rows)
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The rows of ``table`` as a stream, which picks up the files that are added to its directory."""
-        if not files.exists(self.spark, self.location(table)):
-            raise MissingTable(f"there is no {self.location(table)}")
-        reader = self.spark.readStream.schema(table.ddl)
+        reader = self.spark.readStream.schema(self.read(table).schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # By default Spark skips a file that was last modified a week before the newest one.
         reader = reader.option("maxFileAge", "36500d")
-        # A plain path must be a directory; as a glob it may also be a single file.
-        return reader.parquet(f"{self.path}/{{{table.name}.parquet}}")
+        # Partitions are only recognised below a plain path, and a single file is only accepted as a glob.
+        location = self.location(table)
+        path = location if files.is_folder(self.spark, location) else f"{self.path}/{{{table.name}.parquet}}"
+        return reader.parquet(path).select(table.schema.names)
+
+    def _existing(self, table: Table) -> str:
+        if not self.holds(table):
+            raise MissingTable(f"there is no {self.location(table)}")
+        return self.location(table)
+
+
+def optional_table(spark: SparkSession, folder: str | None, table: Table) -> DataFrame | None:
+    """``table`` from ``folder``, if one is given."""
+    return Folder(spark, str(folder)).read(table) if folder else None
 
 
 @dataclass(frozen=True)

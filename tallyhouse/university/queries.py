@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.loading import load_rows
-from tallyhouse.sources.tables import Folder
+from tallyhouse.sources.tables import Folder, optional_table
 from tallyhouse.sources.warehouse import open_tables, open_warehouse
 from tallyhouse.university import staff, students, subjects
-from tallyhouse.university.tables import ENROLMENTS, SUBJECTS, VALID_ENROLMENTS
+from tallyhouse.university.tables import (
+    DEGREES,
+    DEPARTMENTS,
+    ENROLMENTS,
+    STANDARD_DEGREE,
+    STANDARD_DEGREE_ID,
+    SUBJECTS,
+    VALID_ENROLMENTS,
+)
 
 
 def student_roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +37,7 @@ def student_transcripts(spark: SparkSession, data_dir: str, tax_id: str | None =
     return students.student_transcripts(open_tables(spark, data_dir), tax_id)
 
 
-def women_enrolled_in_degree(
-    spark: SparkSession, data_dir: str, degree: str = "Grado en Ingeniería Informática (Plan 2015)"
-) -> DataFrame:
+def women_enrolled_in_degree(spark: SparkSession, data_dir: str, degree: str = STANDARD_DEGREE) -> DataFrame:
     """The women who ever enrolled in one degree."""
     return students.women_enrolled_in_degree(open_tables(spark, data_dir), degree)
 
@@ -68,9 +74,10 @@ def teacher_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.teacher_departments(open_tables(spark, data_dir))
 
 
-def department_staff(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_staff(spark: SparkSession, data_dir: str, departments_dir: str | None = None) -> DataFrame:
     """All departments, staffed or not, with their teachers in order of name."""
-    return staff.department_staff(open_tables(spark, data_dir))
+    departments = optional_table(spark, departments_dir, DEPARTMENTS)
+    return staff.department_staff(open_tables(spark, data_dir), departments)
 
 
 def people_without_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,19 +110,22 @@ def teachers_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.teachers_per_department(open_tables(spark, data_dir))
 
 
-def empty_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+def empty_departments(spark: SparkSession, data_dir: str, departments_dir: str | None = None) -> DataFrame:
     """The departments without a teacher."""
-    return staff.empty_departments(open_tables(spark, data_dir))
+    departments = optional_table(spark, departments_dir, DEPARTMENTS)
+    return staff.empty_departments(open_tables(spark, data_dir), departments)
 
 
-def departments_never_teaching(spark: SparkSession, data_dir: str) -> DataFrame:
+def departments_never_teaching(spark: SparkSession, data_dir: str, departments_dir: str | None = None) -> DataFrame:
     """The departments that have never taught a subject."""
-    return staff.departments_never_teaching(open_tables(spark, data_dir))
+    departments = optional_table(spark, departments_dir, DEPARTMENTS)
+    return staff.departments_never_teaching(open_tables(spark, data_dir), departments)
 
 
-def underused_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+def underused_departments(spark: SparkSession, data_dir: str, departments_dir: str | None = None) -> DataFrame:
     """The departments that are empty or have teachers without a subject."""
-    return staff.underused_departments(open_tables(spark, data_dir))
+    departments = optional_table(spark, departments_dir, DEPARTMENTS)
+    return staff.underused_departments(open_tables(spark, data_dir), departments)
 
 
 def subject_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,15 +134,15 @@ def subject_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subjects_in_term(
-    spark: SparkSession, data_dir: str, degree_id: int = 7, term: int = 1, study_year: int = 3
+    spark: SparkSession, data_dir: str, degree_id: int = STANDARD_DEGREE_ID, term: int = 1, study_year: int = 3
 ) -> DataFrame:
     """One degree's subjects of one term, marking those of one year of study."""
     return subjects.subjects_in_term(open_tables(spark, data_dir), degree_id, term, study_year)
 
 
-def subjects_per_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+def subjects_per_degree(spark: SparkSession, data_dir: str, degrees_dir: str | None = None) -> DataFrame:
     """The number of subjects for each degree name, largest first."""
-    return subjects.subjects_per_degree(open_tables(spark, data_dir))
+    return subjects.subjects_per_degree(open_tables(spark, data_dir), optional_table(spark, degrees_dir, DEGREES))
 
 
 def unstaffed_subjects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import fold, spells
-from tallyhouse.operators.grouping import count_by_name, ids_in
+from tallyhouse.operators.grouping import count_by_name, ids_in, stacked
 from tallyhouse.operators.ranking import number_alphabetically, number_rows
 from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.tables import Tables
@@ -32,9 +32,9 @@ def teacher_departments(db: Tables) -> DataFrame:
     return number_alphabetically(listed, NAME_IN_A_LIST, "person_id")
 
 
-def department_staff(db: Tables) -> DataFrame:
-    """Every department with each of its teachers, or once with none, in alphabetical order of both."""
-    departments = _departments(db.read(PERSONS))
+def department_staff(db: Tables, departments: DataFrame | None = None) -> DataFrame:
+    """Every named or listed department with each of its teachers, or once with none, in alphabetical order of both."""
+    departments = _departments(db.read(PERSONS), departments)
     members = teachers(db).select("department_id", "person_id", *NAME_IN_A_LIST)
     staffed = lookup(members, departments, "department_id")
     listed = staffed.unionByName(departments.where(F.col("n_teachers") == 0), allowMissingColumns=True)
@@ -74,20 +74,24 @@ def teachers_per_department(db: Tables) -> DataFrame:
     return number_rows(counts, [F.desc("n_teachers"), "department_name"])
 
 
-def empty_departments(db: Tables) -> DataFrame:
-    """The departments that only former teachers name."""
-    return _departments(db.read(PERSONS)).where(F.col("n_teachers") == 0).drop("n_teachers")
+def empty_departments(db: Tables, departments: DataFrame | None = None) -> DataFrame:
+    """The departments that only former teachers name, and those in ``departments`` that nobody does."""
+    return _departments(db.read(PERSONS), departments).where(F.col("n_teachers") == 0).drop("n_teachers")
 
 
-def departments_never_teaching(db: Tables) -> DataFrame:
-    """The departments none of whose teachers has a subject in which anybody ever enrolled."""
+def departments_never_teaching(db: Tables, departments: DataFrame | None = None) -> DataFrame:
+    """The departments none of whose teachers has a subject in which anybody ever enrolled.
+
+    That includes those in the list ``departments`` that no person names.
+    """
     taught = db.read(SUBJECTS).join(ids_in(db.read(ENROLMENTS), "subject_id"), "subject_id", "left_semi")
-    return _department_activity(db, taught).where(F.col("n_idle") == F.col("n_teachers")).drop("n_idle")
+    return _department_activity(db, taught, departments).where(F.col("n_idle") == F.col("n_teachers")).drop("n_idle")
 
 
-def underused_departments(db: Tables) -> DataFrame:
-    """The departments that have no teacher, or ``n_idle`` teachers without a subject."""
-    return _department_activity(db, db.read(SUBJECTS)).where((F.col("n_idle") > 0) | (F.col("n_teachers") == 0))
+def underused_departments(db: Tables, departments: DataFrame | None = None) -> DataFrame:
+    """The departments, named by a person or listed, that have no teacher or ``n_idle`` teachers without a subject."""
+    activity = _department_activity(db, db.read(SUBJECTS), departments)
+    return activity.where((F.col("n_idle") > 0) | (F.col("n_teachers") == 0))
 
 
 def _has_department() -> Column:
@@ -98,15 +102,17 @@ def _teacher_ids(subjects: DataFrame) -> DataFrame:
     return ids_in(subjects, "teacher_id", "person_id")
 
 
-def _departments(persons: DataFrame, *figures: Column) -> DataFrame:
-    """Every department that a person names, with its smallest name and ``n_teachers``."""
+def _departments(persons: DataFrame, listed: DataFrame | None, *figures: Column) -> DataFrame:
+    """Every department that a person names or that is ``listed``, with its smallest name and ``n_teachers``."""
+    if listed is not None:
+        persons = stacked(persons, listed.select("department_id", "department_name"))
     members = persons.where(_has_department()).groupBy("department_id")
     name = F.min("department_name").alias("department_name")
     return members.agg(name, F.count_if("on_faculty").alias("n_teachers"), *figures)
 
 
-def _department_activity(db: Tables, subjects: DataFrame) -> DataFrame:
+def _department_activity(db: Tables, subjects: DataFrame, listed: DataFrame | None) -> DataFrame:
     """Every department with ``n_idle``, the number of its teachers who have none of ``subjects``."""
     busy = _teacher_ids(subjects).withColumn("busy", F.lit(True))
     n_idle = F.count_if(F.col("on_faculty") & F.col("busy").isNull()).alias("n_idle")
-    return _departments(db.read(PERSONS).join(busy, "person_id", "left"), n_idle)
+    return _departments(db.read(PERSONS).join(busy, "person_id", "left"), listed, n_idle)

@@ -9,7 +9,7 @@ from tallyhouse.operators.ranking import number_alphabetically
 from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.tables import Tables
 from tallyhouse.university.people import NAME_IN_A_LIST, full_name, is_woman, students
-from tallyhouse.university.tables import ENROLMENTS, PERSONS, SUBJECTS, VALID_ENROLMENTS
+from tallyhouse.university.tables import ENROLMENTS, PERSONS, STANDARD_DEGREE, SUBJECTS, VALID_ENROLMENTS
 
 
 def student_roster(db: Tables) -> DataFrame:
@@ -40,7 +40,7 @@ def student_transcripts(db: Tables, tax_id: str | None = None) -> DataFrame:
     return rows.select("person_id", "tax_id", "subject_name", "start_year", "end_year")
 
 
-def women_enrolled_in_degree(db: Tables, degree: str) -> DataFrame:
+def women_enrolled_in_degree(db: Tables, degree: str = STANDARD_DEGREE) -> DataFrame:
     """The women who ever enrolled in a subject of the named degree."""
     subjects = db.read(SUBJECTS).where(spells("degree_name", degree)).select("subject_id")
     enrolments = db.read(ENROLMENTS).select("student_id", "subject_id")

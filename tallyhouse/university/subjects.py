@@ -8,19 +8,24 @@ from tallyhouse.operators.ranking import number_rows
 from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.tables import Tables
 from tallyhouse.university.people import teachers
-from tallyhouse.university.tables import ENROLMENTS, SUBJECTS
+from tallyhouse.university.tables import ENROLMENTS, STANDARD_DEGREE_ID, SUBJECTS
 
 
-def subjects_in_term(db: Tables, degree_id: int, term: int, study_year: int) -> DataFrame:
+def subjects_in_term(
+    db: Tables, degree_id: int = STANDARD_DEGREE_ID, term: int = 1, study_year: int = 3
+) -> DataFrame:
     """A degree's subjects of one term, marking those of one year of study."""
     subjects = db.read(SUBJECTS).where((F.col("degree_id") == degree_id) & (F.col("term") == term))
     in_year = F.col("study_year").eqNullSafe(study_year).alias("in_year")
     return subjects.select("subject_id", "subject_name", "study_year", in_year)
 
 
-def subjects_per_degree(db: Tables) -> DataFrame:
-    """Degree names, ranked by their number of subjects. Degrees that share a name count as one."""
-    counts = count_by_name(db.read(SUBJECTS).dropna(subset=["degree_id"]), "degree_name", "n_subjects")
+def subjects_per_degree(db: Tables, degrees: DataFrame | None = None) -> DataFrame:
+    """Degree names, ranked by their number of subjects. Degrees that share a name count as one.
+
+    With a list of ``degrees``, those without a subject are reported too.
+    """
+    counts = count_by_name(db.read(SUBJECTS).dropna(subset=["degree_id"]), "degree_name", "n_subjects", degrees)
     return number_rows(counts, [F.desc("n_subjects"), "degree_name"])
 
 

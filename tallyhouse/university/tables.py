@@ -7,6 +7,10 @@ STUDENT = "alumno"
 PROFESSOR = "profesor"
 WOMAN = "M"
 
+# The degree that the standard reports ask about, by name and by id.
+STANDARD_DEGREE = "Grado en Ingeniería Informática (Plan 2015)"
+STANDARD_DEGREE_ID = 7
+
 # A teacher is a person who is on_faculty, whatever their kind. A former teacher keeps their last department.
 PERSONS = Table(
     "persons",
@@ -30,4 +34,9 @@ VALID_ENROLMENTS = Table(
     ENROLMENTS.ddl,
     key=("student_id", "subject_id", "start_year"),
     parents={"student_id": PERSONS, "subject_id": SUBJECTS},
+    append_only=True,
 )
+
+# Optional lists, which also have the degrees without a subject and the departments that no person names.
+DEGREES = Table("degrees", "degree_id bigint, degree_name string", key=("degree_id",))
+DEPARTMENTS = Table("departments", "department_id bigint, department_name string", key=("department_id",))

@@ -6,10 +6,13 @@ so calling it for every row of a table costs no more than the report behind it.
 
 from pyspark.sql import SparkSession
 
+from tallyhouse import messages
 from tallyhouse.budget import reports
 from tallyhouse.budget.tables import BUDGETS, EXPENSES
+from tallyhouse.functions.text import fold, fold_in_sql
 from tallyhouse.rental import customers, films, load
 from tallyhouse.sources.tables import Tables
+from tallyhouse.world.queries import COUNTRIES
 
 _BUDGET_FUNCTIONS = (
     "format_currency(value DECIMAL(20,2)) RETURNS STRING RETURN '$' || format_number(value, 2)",
@@ -50,6 +53,29 @@ def register_rental_sql(spark: SparkSession, db: Tables) -> None:
     _create(spark, _RENTAL_FUNCTIONS)
 
 
+def register_world_sql(spark: SparkSession, db: Tables) -> None:
+    """Give the session a view of the countries, and functions that find them regardless of case and accents."""
+    keys = {"name_key": fold("name"), "continent_key": fold("continent")}
+    db.read(COUNTRIES).withColumns(keys).createOrReplaceTempView("countries")
+    wanted = fold_in_sql("wanted")
+    small, large, unknown = (
+        f"format_string('{template.replace('{}', '%s')}', wanted, millions)"
+        for template in (messages.COUNTRY_SMALL, messages.COUNTRY_LARGE, messages.COUNTRY_UNKNOWN)
+    )
+    functions = (
+        f"""country_details(wanted STRING) RETURNS TABLE
+        RETURN SELECT country_id, name, population, continent FROM countries WHERE name_key = {wanted}""",
+        f"""country_size(wanted STRING, millions INT DEFAULT 50) RETURNS STRING
+        RETURN CASE (SELECT max(ifnull(population, {2**63 - 1})) FROM countries WHERE name_key = {wanted})
+            < millions * 1000000L WHEN true THEN {small} WHEN false THEN {large} ELSE {unknown} END""",
+        f"""most_populous_country(wanted STRING) RETURNS STRING
+        RETURN coalesce(
+            (SELECT max_by(name, struct(population, ~country_id)) FROM countries WHERE continent_key = {wanted}),
+            '{messages.CONTINENT_EMPTY}')""",
+    )
+    _create(spark, functions)
+
+
 def _create(spark: SparkSession, functions: tuple[str, ...]) -> None:
     for function in functions:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {function}")
