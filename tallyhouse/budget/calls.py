@@ -4,31 +4,37 @@ The outcome is that of applying the calls one by one in their order. It is reach
 calls, because three moments settle everything: its first delete, its first expense and its last update.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import messages
 from tallyhouse.budget import rules
 from tallyhouse.budget.tables import BUDGET_LOG, BUDGETS, DELETED_BUDGETS, EXPENSES
+from tallyhouse.functions.dates import instant
 from tallyhouse.operators.changes import overwrite
 from tallyhouse.operators.grouping import ids_in
 from tallyhouse.operators.ranking import number_rows
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.sizes import near
+from tallyhouse.operators.skew import lookup, matching
 from tallyhouse.sources.feed import CALL_ORDER, has_outcome, is_type, moment, new_calls, record
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, short_lived_scratch
 from tallyhouse.sources.tables import Tables
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Run, Warehouse
 
 _UPDATED_COLUMNS = ("budget_name", "amount")
 
 
+@short_lived_scratch()
 def insert_budgets(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> None:
     """Append new budgets under fresh ids, rejecting negative amounts and names that are too long."""
     run = warehouse.begin()
-    run.append(BUDGETS, _new_budgets(record(run, _decide_inserts(run, feed), strict)))
+    run.append(BUDGETS, _new_budgets(record(run, _decide_inserts(run, feed, feed), strict)))
     run.publish()
 
 
+@short_lived_scratch()
 def update_budgets(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> None:
     """Overwrite budgets' names and amounts, and log every applied call."""
     run = warehouse.begin()
@@ -38,6 +44,7 @@ def update_budgets(warehouse: Warehouse, feed: DataFrame, strict: bool = False)
     run.publish()
 
 
+@short_lived_scratch()
 def delete_budgets(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> None:
     """Move budgets to the table of deleted ones, refusing those that have expenses."""
     run = warehouse.begin()
@@ -47,6 +54,7 @@ def delete_budgets(warehouse: Warehouse, feed: DataFrame, strict: bool = False)
     run.publish()
 
 
+@short_lived_scratch()
 def post_expenses(warehouse: Warehouse, feed: DataFrame) -> None:
     """Append new expenses, subtract each from its budget, if there is one, and log every subtraction."""
     run = warehouse.begin()
@@ -58,44 +66,65 @@ def post_expenses(warehouse: Warehouse, feed: DataFrame) -> None:
     run.publish()
 
 
+@short_lived_scratch()
 def replay_calls(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> None:
     """Apply inserts, updates, expenses and deletes together. No call reaches a budget of the same batch."""
     run = warehouse.begin()
-    changes = _decide_changes(run, feed, "budget_update", "expense_insert", "budget_delete")
-    verdicts = record(run, changes.unionByName(_decide_inserts(run, feed), allowMissingColumns=True), strict)
+    verdicts = record_calls(run, feed, strict)
+    run.merge(BUDGETS, *apply_calls(run, verdicts))
+    run.append(BUDGET_LOG, logged_calls(verdicts))
+    run.publish()
+
+
+def record_calls(run: Run, feed: DataFrame, strict: bool = False, before: date | None = None) -> DataFrame:
+    """Decide and journal the new calls of all four types, or only those made ``before`` a day."""
+    due = feed if before is None else feed.where(F.col("changed_at") < instant(before))
+    changes = _decide_changes(run, due, "budget_update", "expense_insert", "budget_delete")
+    return record(run, changes.unionByName(_decide_inserts(run, due, feed), allowMissingColumns=True), strict)
+
+
+def apply_calls(run: Run, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the new expenses and the deleted budgets. Returns the new or changed budgets, and the deleted ones."""
     touched = materialize(_after_calls(run.read(BUDGETS), verdicts))
     kept, deleted = touched.where("NOT deleted").drop("deleted"), touched.where("deleted").drop("deleted")
-
-    run.merge(BUDGETS, kept.unionByName(_new_budgets(verdicts), allowMissingColumns=True), deleted)
     run.append(DELETED_BUDGETS, deleted)
     run.append(EXPENSES, _new_expenses(verdicts))
-    run.append(BUDGET_LOG, rules.log_entries(verdicts.where(has_outcome("updated", "posted")), "changed_at"))
-    run.publish()
+    return kept.unionByName(_new_budgets(verdicts), allowMissingColumns=True), deleted
+
 
+def logged_calls(verdicts: DataFrame) -> DataFrame:
+    """The log entry of each applied update and expense."""
+    return rules.log_entries(verdicts.where(has_outcome("updated", "posted")), "changed_at")
 
-def _decide_inserts(db: Tables, feed: DataFrame) -> DataFrame:
-    """The new insert calls with their verdict. Accepted ones get consecutive ids in the order of the calls."""
-    calls = new_calls(db, feed, "budget_insert").withColumn("error", rules.insert_error())
+
+def _decide_inserts(db: Tables, due: DataFrame, feed: DataFrame) -> DataFrame:
+    """The new insert calls in ``due`` with their verdict. Accepted ones get consecutive ids in their order."""
+    calls = new_calls(db, due, "budget_insert").withColumn("error", rules.insert_error())
     is_accepted = F.col("error").isNull()
     verdict = {
-        "budget_id": F.when(is_accepted, F.col("place") + _highest_id(db, feed)),
+        "budget_id": F.when(is_accepted, F.col("place") + _before_free_ids(db, feed, max(calls.count(), 1))),
         "outcome": F.when(is_accepted, "inserted").otherwise("rejected"),
     }
     return number_rows(calls, [~is_accepted, *CALL_ORDER]).withColumns(verdict).drop("place")
 
 
-def _highest_id(db: Tables, feed: DataFrame) -> int:
-    """The highest id that is or was in use, or that a stray call names and a new budget must not inherit."""
-    # A garbled id near the end of the range must not use up all that remain.
-    named = feed.select("budget_id").where(F.col("budget_id") < 2**62)
-    ids = named.union(db.read(BUDGETS).select("budget_id")).union(db.read(DELETED_BUDGETS).select("budget_id"))
-    return max(ids.agg(F.max("budget_id")).first()[0] or 0, 0)
+def _before_free_ids(db: Tables, feed: DataFrame, n_ids: int) -> int:
+    """An id that is followed by ``n_ids`` free ones: above all that were ever in use, and named by no call.
+
+    A new budget must not inherit a stray call's expense. The ids above those in use are cut into blocks of
+    ``n_ids``, and the first block that no call names is taken.
+    """
+    used = db.read(BUDGETS).select("budget_id").union(db.read(DELETED_BUDGETS).select("budget_id"))
+    highest = max(used.agg(F.max("budget_id")).first()[0] or 0, 0)
+    named = feed.where(F.col("budget_id") > highest).selectExpr(f"(budget_id - {highest} - 1) div {n_ids} AS block")
+    free = named.selectExpr("block + 1 AS block").union(feed.sparkSession.range(1)).subtract(named.distinct())
+    return highest + n_ids * free.agg(F.min("block")).first()[0]
 
 
 def _decide_changes(db: Tables, feed: DataFrame, *types: str) -> DataFrame:
     """The new calls of the given types on existing budgets, with their ``outcome`` and ``error``."""
     calls = new_calls(db, feed, *types)
-    budgets = db.read(BUDGETS).select("budget_id", F.lit(True).alias("_exists"))
+    budgets = near(db.read(BUDGETS), calls, "budget_id").select("budget_id", F.lit(True).alias("_exists"))
     if "budget_delete" in types:
         budgets = budgets.join(_deletions(calls, db.read(EXPENSES)), "budget_id", "left")
         deleted_at = F.col("_deleted_at")
@@ -111,7 +140,7 @@ def _decide_changes(db: Tables, feed: DataFrame, *types: str) -> DataFrame:
         .otherwise("posted")
     )
     error = F.when(has_outcome("rejected"), name_error).when(has_outcome("refused"), messages.BUDGET_HAS_EXPENSES)
-    decided = lookup(calls, budgets, "budget_id", "left", like=feed.where(is_type(*types)))
+    decided = lookup(calls, budgets, "budget_id", "left")
     return decided.select(*calls.columns, outcome.alias("outcome")).withColumn("error", error)
 
 
@@ -121,7 +150,8 @@ def _deletions(calls: DataFrame, expenses: DataFrame) -> DataFrame:
         _first("budget_delete").alias("_deleted_at"), _first("expense_insert").alias("_spent_at")
     )
     in_time = F.col("_deleted_at") == F.least("_deleted_at", "_spent_at")
-    return firsts.where(in_time).join(ids_in(expenses, "budget_id"), "budget_id", "left_anti").drop("_spent_at")
+    spent = matching(expenses.select("budget_id"), ids_in(calls.where(is_type("budget_delete")), "budget_id"))
+    return firsts.where(in_time).join(spent.distinct(), "budget_id", "left_anti").drop("_spent_at")
 
 
 def _first(change_type: str) -> Column:

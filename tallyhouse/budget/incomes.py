@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.budget import rules
 from tallyhouse.budget.tables import INCOMES
+from tallyhouse.operators.sizes import near
 from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.feed import has_outcome, is_type, moment, new_calls, record
+from tallyhouse.sources.scratch import short_lived_scratch
 from tallyhouse.sources.warehouse import Warehouse
 
 
+@short_lived_scratch()
 def apply_income_calls(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> None:
     """Create incomes and update their amounts, rejecting updates to a negative amount.
 
@@ -17,7 +20,7 @@ def apply_income_calls(warehouse: Warehouse, feed: DataFrame, strict: bool = Fal
     """
     run = warehouse.begin()
     calls = new_calls(run, feed, "income_insert", "income_update")
-    verdicts = record(run, _decide(calls, run.read(INCOMES)), strict)
+    verdicts = record(run, _decide(calls, near(run.read(INCOMES), calls, "income_id")), strict)
     applied = verdicts.where(has_outcome("inserted", "updated"))
     run.merge(INCOMES, applied.groupBy("income_id").agg(F.max_by("amount", moment()).alias("amount")))
     run.publish()

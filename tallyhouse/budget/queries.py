@@ -153,14 +153,14 @@ def budget_log_retention(
     return warehouse.read(tables.BUDGET_LOG)
 
 
-def budget_sync(
+def external_budget_sync(
     spark: SparkSession,
     data_dir: str,
-    outside_dir: str,
     out_dir: str | None = None,
+    outside_dir: str | None = None,
     run_at: datetime = at_hour(RUN_DATE),
 ) -> DataFrame:
-    """Synchronise budgets and expenses with the extract in ``outside_dir``, and return the actions taken."""
+    """Synchronise with the outside extract in ``outside_dir``, or else ``data_dir``, and return the actions taken."""
     warehouse = open_warehouse(spark, out_dir, data_dir)
-    sync.sync_budgets(warehouse, open_tables(spark, outside_dir), run_at)
-    return warehouse.read(tables.SYNC_ACTIONS).where(F.col("synced_at") == instant(run_at))
+    sync.sync_budgets(warehouse, open_tables(spark, outside_dir or data_dir), run_at)
+    return warehouse.read(tables.SYNC_ACTIONS).where(F.col("synced_at") == instant(run_at)).drop("synced_at")

@@ -7,32 +7,41 @@ from pyspark.sql import functions as F
 
 from tallyhouse import messages
 from tallyhouse.budget import rules
-from tallyhouse.budget.tables import BUDGET_LOG, BUDGETS, DELETED_BUDGETS, EXPENSES, SYNC_ACTIONS
+from tallyhouse.budget.tables import (
+    BUDGET_LOG,
+    BUDGETS,
+    DELETED_BUDGETS,
+    EXPENSES,
+    OUTSIDE_BUDGETS,
+    OUTSIDE_EXPENSES,
+    SYNC_ACTIONS,
+)
 from tallyhouse.functions.dates import instant
 from tallyhouse.operators.changes import missing_rows
 from tallyhouse.operators.grouping import ids_in
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, short_lived_scratch
 from tallyhouse.sources.tables import Tables
 from tallyhouse.sources.warehouse import Warehouse
 
-_VALUES = ("budget_name", "amount", "budget_date", "budget_status")
+_VALUES = ("budget_name", "amount", "budget_date")
 
 
+@short_lived_scratch()
 def sync_budgets(warehouse: Warehouse, outside: Tables, run_at: datetime) -> None:
     """Daily: make the budgets those of ``outside``, add the expenses that only it has, and record each action.
 
     The office's own guards hold as for any call: a new budget may not be negative, no name may be too long,
-    and a budget with expenses is not deleted. A budget that the extract holds twice is left alone. Expenses are
-    never removed, and are not subtracted, because the extract's amounts are taken as they are. Only the
-    differences are written.
+    and a budget with expenses is not deleted. A budget keeps its status, and is left alone if the extract
+    contradicts itself about it. Expenses are never removed, and are not subtracted, because the extract's amounts
+    are taken as they are. Only the differences are written.
     """
     run = warehouse.begin("sync_budgets", run_at)
     if run.done:
         return
     expenses = run.read(EXPENSES).select(EXPENSES.schema.names)
-    missing = materialize(missing_rows(outside.read(EXPENSES).select(expenses.columns), expenses))
+    missing = materialize(missing_rows(outside.read(OUTSIDE_EXPENSES).select(expenses.columns), expenses))
     budgets = run.read(BUDGETS)
-    differences = materialize(_differences(budgets, outside.read(BUDGETS), expenses.union(missing)))
+    differences = materialize(_differences(budgets, outside.read(OUTSIDE_BUDGETS), expenses.union(missing)))
 
     def applied(*actions: str) -> DataFrame:
         return differences.where(F.col("error").isNull() & F.col("action").isin(*actions)).select(budgets.columns)
@@ -51,7 +60,8 @@ def _differences(budgets: DataFrame, extract: DataFrame, expenses: DataFrame) ->
     """Each budget that differs, as it should become, with the ``action`` needed and the ``error`` that bars it."""
     # Posting expenses may have widened the stored amounts, so both sides are compared in the stored types.
     record = F.struct(*(F.col(name).cast(budgets.schema[name].dataType).alias(name) for name in _VALUES))
-    theirs = extract.groupBy("budget_id").agg(F.min(record).alias("theirs"), F.count("*").alias("n_rows"))
+    versions = extract.select("budget_id", record.alias("theirs")).distinct()
+    theirs = versions.groupBy("budget_id").agg(F.min("theirs").alias("theirs"), F.count("*").alias("n_rows"))
     spent = ids_in(expenses, "budget_id").withColumn("has_expenses", F.lit(True))
     ours = budgets.withColumn("ours", record).join(spent, "budget_id", "left")
     action = F.when(F.col("ours").isNull(), "insert").when(F.col("theirs").isNull(), "delete").otherwise("update")

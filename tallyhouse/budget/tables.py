@@ -12,6 +12,12 @@ BUDGETS = Table(
 # Equal rows are separate expenses.
 EXPENSES = Table("expenses", "budget_id bigint, amount decimal(10,2), spent_at timestamp_ntz", is_input=True)
 
+# An outside system's full extract. It shares the office's ids, and may list a budget several times.
+OUTSIDE_BUDGETS = Table(
+    "outside_budgets", "budget_id bigint, budget_name string, amount decimal(10,2), budget_date date", is_input=True
+)
+OUTSIDE_EXPENSES = Table("outside_expenses", EXPENSES.ddl, is_input=True)
+
 # Tables that jobs fill.
 INCOMES = Table("incomes", "income_id bigint, amount decimal(10,2)", key=("income_id",))
 DELETED_BUDGETS = Table("deleted_budgets", BUDGETS.ddl)
@@ -30,3 +36,7 @@ SYNC_ACTIONS = Table(
     "budget_sync_actions",
     "synced_at timestamp_ntz, budget_id bigint, action string, n_rows bigint, error string",
 )
+SCHEDULE_RUNS = Table(
+    "budget_schedule_runs",
+    "run_date date, n_budgets bigint, total_expenses decimal(20,2), n_closed bigint, n_log_entries bigint",
+)

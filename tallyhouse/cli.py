@@ -6,10 +6,10 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse import housekeeping
 from tallyhouse.budget import queries as budget
 from tallyhouse.fleet import queries as fleet
 from tallyhouse.plans import queries as plans
@@ -18,11 +18,13 @@ from tallyhouse.session import start_session
 from tallyhouse.shop import queries as shop
 from tallyhouse.sources.feed import RejectedCall
 from tallyhouse.sources.tables import MissingTable, SchemaMismatch
-from tallyhouse.sources.warehouse import ConcurrentChange
+from tallyhouse.sources.warehouse import ConcurrentChange, SourceConflict
 from tallyhouse.streaming import queries as streaming
 from tallyhouse.university import queries as university
 from tallyhouse.world import queries as world
 
+MODULES = (rental, budget, university, shop, fleet, world, streaming, plans)
+
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int}
 _HELP = {
     "data_dir": "folder with the input tables",
@@ -31,21 +33,21 @@ _HELP = {
 }
 
 
-def entry_points() -> dict[str, Callable[..., DataFrame]]:
+def entry_points(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All functions that take a session and a data folder, by name."""
     return {
         name: function
-        for module in (rental, budget, university, shop, fleet, world, streaming, plans, housekeeping)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
     """A parser with one command for each entry point."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Back-office reports and jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in entry_points().items():
+    for name, function in entry_points(modules).items():
         summary = inspect.getdoc(function).splitlines()[0]
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(function=function)
@@ -57,15 +59,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None, spark: SparkSession | None = None, modules: Sequence[ModuleType] = MODULES
+) -> int:
     """Run one command and return the exit status."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     function, show, save, file_format = (arguments.pop(name) for name in ("function", "show", "save", "format"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         result = function(spark or start_session(), **arguments)
-    except (RejectedCall, MissingTable, SchemaMismatch, ConcurrentChange) as refusal:
+    except (RejectedCall, MissingTable, SchemaMismatch, SourceConflict, ConcurrentChange) as refusal:
         print(f"{function.__name__} stopped: {refusal}", file=sys.stderr)
         return 1
     if save:

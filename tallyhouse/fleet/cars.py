@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse import messages
 from tallyhouse.functions.text import fold
+from tallyhouse.operators.grouping import stacked
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.sources.loading import load_rows
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Table, Tables
 from tallyhouse.sources.warehouse import Warehouse
 
 CARS = Table(
@@ -17,15 +19,30 @@ CARS = Table(
     required=("make", "model", "km"),
     max_lengths={"make": 100, "model": 100},
     is_input=True,
+    append_only=True,
 )
 
 
 def load_cars(warehouse: Warehouse, cars: DataFrame, delivery: str) -> DataFrame:
-    """Add a delivery of cars to the car table, quarantining those that break a rule, and return the table."""
+    """Add a delivery of cars to the car table, quarantining those that break a rule, and return the table.
+
+    A delivery without the column ``car_id`` gets ids above all that the table has.
+    """
     load_rows(warehouse, CARS, cars, delivery)
     return warehouse.read(CARS)
 
 
+def intake_verdicts(db: Tables) -> DataFrame:
+    """Every car that was delivered: with its ``car_id`` if it was loaded, and else with its ``error``."""
+    violation = F.col("violation")
+    error = (
+        F.when(violation.isin("null_key", "repeated"), messages.BAD_KEY)
+        .when(violation.startswith("null_"), messages.MISSING_VALUE)
+        .when(violation.startswith("long_"), messages.TOO_LONG)
+    )
+    return stacked(db.read(CARS), db.read(CARS.quarantine).drop("car_id")).withColumn("error", error).drop("violation")
+
+
 def fleet_report(cars: DataFrame) -> DataFrame:
     """Each make's number of cars and their total and lowest distance, ranked by that number."""
     spellings = cars.groupBy("make").agg(

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.fleet import cars
+from tallyhouse.sources.tables import Folder
 from tallyhouse.sources.warehouse import open_tables, open_warehouse
 
 
 def car_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery: str = "initial") -> DataFrame:
-    """Load a delivery of cars into the warehouse in ``out_dir``, and return all cars that it then holds."""
-    return cars.load_cars(open_warehouse(spark, out_dir), open_tables(spark, data_dir).read(cars.CARS), delivery)
+    """Load a delivery of cars, with or without ids, into ``out_dir``, and return all cars that it then holds."""
+    return cars.load_cars(open_warehouse(spark, out_dir), Folder(spark, data_dir).read_stored(cars.CARS), delivery)
 
 
 def cars_per_make(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ CUSTOMER_OWES = "El cliente tiene saldo pendiente y no puede realizar un nuevo a
 NAME_TOO_LONG = "name too long"
 RATE_TOO_LARGE = "rate out of range"
 BAD_KEY = "bad key"
+MISSING_VALUE = "missing value"
+TOO_LONG = "too long"
 
 # Log actions and statuses.
 BUDGET_UPDATED = "ACTUALIZADO"

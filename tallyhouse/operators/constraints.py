@@ -14,7 +14,7 @@ from tallyhouse.sources.tables import Table, Tables
 
 def check_columns(rows: DataFrame, table: Table) -> DataFrame:
     """Flag ``null_key``, ``null_<column>`` for a required column, and ``long_<column>`` for too long a text."""
-    rules = [F.when(F.col(name).isNull(), "null_key") for name in table.key]
+    rules = [F.when(F.col(name).isNull(), "null_key") for name in table.key if name in rows.columns]
     rules += [F.when(F.col(name).isNull(), f"null_{name}") for name in table.required]
     rules += [F.when(F.length(name) > most, f"long_{name}") for name, most in table.max_lengths.items()]
     return _flag(rows, *rules)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse import messages
 from tallyhouse.operators.grouping import ids_in
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.sizes import measured, near
+from tallyhouse.operators.skew import lookup, matching
 from tallyhouse.operators.turns import one_at_a_time
 from tallyhouse.rental.tables import PAYMENTS, RENTALS
 from tallyhouse.sources.feed import has_outcome, is_type, journal_of, moment
@@ -30,18 +31,26 @@ class OpenItems(NamedTuple):
 
 
 def open_items(db: Tables, calls: DataFrame) -> OpenItems:
-    """The sound calls and the debts, for which the stored rentals and payments are shuffled once together."""
+    """The sound calls, and the debts of the customers who call.
+
+    The stored tables are scanned, but only the rows of those customers and of the ids asked for are shuffled.
+    """
     is_rental = is_type("rental_insert")
-    mentions = db.read(RENTALS).selectExpr("rental_id", "customer_id", "true AS stored")
+    asked, rentals = ids_in(calls.where(is_rental), "rental_id"), db.read(RENTALS).select("rental_id", "customer_id")
+    payments = db.read(PAYMENTS).select("rental_id")
+    theirs = measured(matching(rentals, ids_in(calls.where(is_rental), "customer_id")), for_join_with=payments)
+    taken = rentals.select("rental_id").union(journal_of(db, "rental_insert").select("rental_id"))
+    taken = taken.union(journal_of(db, "rental_delete").where(has_outcome("deleted")).select("rental_id"))
+
+    mentions = theirs.withColumn("stored", F.lit(True))
     for rows, flag in (
-        (db.read(PAYMENTS), "prepaid"),
-        (journal_of(db, "rental_insert"), "asked_before"),
-        (calls.where(is_rental), "asked"),
+        (matching(payments, theirs.select("rental_id").union(asked)), "prepaid"),
+        (matching(near(taken, asked, "rental_id"), asked), "taken"),
+        (asked, "asked"),
     ):
-        mentions = mentions.unionByName(rows.selectExpr("rental_id", f"true AS {flag}"), allowMissingColumns=True)
-    ids = mentions.dropna(subset=["rental_id"]).groupBy("rental_id")
-    ids = ids.agg(*(F.max(name).alias(name) for name in mentions.columns[1:])).fillna(False)
-    open_ids = ids.where("(stored AND NOT prepaid) OR (asked AND NOT stored AND NOT asked_before)")
+        mentions = mentions.unionByName(rows.withColumn(flag, F.lit(True)), allowMissingColumns=True)
+    ids = mentions.groupBy("rental_id").agg(*(F.max(name).alias(name) for name in mentions.drop("rental_id").columns))
+    open_ids = ids.fillna(False).where("(stored AND NOT prepaid) OR (asked AND NOT taken)")
 
     # Of several calls for one id, only the first can succeed.
     first_calls = calls.groupBy("rental_id").agg(

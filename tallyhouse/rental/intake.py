@@ -11,26 +11,28 @@ from tallyhouse import messages
 from tallyhouse.functions.text import fill
 from tallyhouse.operators.changes import accumulate
 from tallyhouse.operators.history import running_total
-from tallyhouse.operators.sizes import measured
+from tallyhouse.operators.sizes import measured, near
 from tallyhouse.rental import facts, guard
 from tallyhouse.rental.tables import NOTIFICATIONS, PAYMENTS, RENTALS, STAFF_COUNTERS
 from tallyhouse.sources.feed import CALL_ORDER, has_outcome, journal_of, moment, new_calls, record
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, short_lived_scratch
 from tallyhouse.sources.tables import Tables
 from tallyhouse.sources.warehouse import Run, Warehouse
 
 
+@short_lived_scratch()
 def take_in_rentals(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> None:
     """Decide new rentals as a batch during which nobody pays, so that no customer gets more than one."""
     run = warehouse.begin()
     calls = new_calls(run, feed, "rental_insert")
     items = guard.open_items(run, calls)
     verdicts = record(run, guard.with_verdicts(calls, items, guard.accepted_without_settlements(items)), strict)
-    run.append(RENTALS, _new_rentals(verdicts))
-    count_for_staff(run, _new_rentals(verdicts))
+    run.append(RENTALS, new_rentals(verdicts))
+    count_for_staff(run, new_rentals(verdicts))
     run.publish()
 
 
+@short_lived_scratch()
 def replay_rentals(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> None:
     """Decide new rentals while payments arrive in between and lift customers' blocks.
 
@@ -40,12 +42,13 @@ def replay_rentals(warehouse: Warehouse, feed: DataFrame, strict: bool = False)
     calls = new_calls(run, feed, "rental_insert", "payment_insert")
     items = guard.open_items(run, calls)
     verdicts = record(run, guard.with_verdicts(calls, items, guard.accepted_in_turn(items)), strict)
-    run.append(RENTALS, _new_rentals(verdicts))
-    run.append(PAYMENTS, _new_payments(verdicts))
-    count_for_staff(run, _new_rentals(verdicts))
+    run.append(RENTALS, new_rentals(verdicts))
+    run.append(PAYMENTS, new_payments(verdicts))
+    count_for_staff(run, new_rentals(verdicts))
     run.publish()
 
 
+@short_lived_scratch()
 def delete_rentals(warehouse: Warehouse, feed: DataFrame) -> None:
     """Remove stored rentals, paid or not. Only the first call that names one does anything."""
     run = warehouse.begin()
@@ -59,9 +62,16 @@ def delete_rentals(warehouse: Warehouse, feed: DataFrame) -> None:
     run.publish()
 
 
+@short_lived_scratch()
 def replay_calls(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> None:
     """Apply new rentals, payments and deletes together. Deleting an unpaid rental lifts its block too."""
     run = warehouse.begin()
+    apply_calls(run, feed, strict)
+    run.publish()
+
+
+def apply_calls(run: Run, feed: DataFrame, strict: bool = False) -> DataFrame:
+    """``replay_calls`` as part of a larger run. Returns the calls with their outcomes."""
     calls = new_calls(run, feed, "rental_insert", "payment_insert", "rental_delete")
     items = guard.open_items(run, calls)
     deletes = materialize(guard.first_deletes(items, calls))
@@ -71,11 +81,11 @@ def replay_calls(warehouse: Warehouse, feed: DataFrame, strict: bool = False) ->
     verdicts = record(run, guard.with_verdicts(calls, items, accepted.union(effective)), strict)
 
     deleted = verdicts.where(has_outcome("deleted"))
-    run.merge(RENTALS, _new_rentals(verdicts).join(deleted, "rental_id", "left_anti"), deleted)
-    run.append(PAYMENTS, _new_payments(verdicts))
+    run.merge(RENTALS, new_rentals(verdicts).join(deleted, "rental_id", "left_anti"), deleted)
+    run.append(PAYMENTS, new_payments(verdicts))
     run.append(NOTIFICATIONS, _notifications(verdicts))
-    count_for_staff(run, _new_rentals(verdicts))
-    run.publish()
+    count_for_staff(run, new_rentals(verdicts))
+    return verdicts
 
 
 def count_for_staff(run: Run, rentals: DataFrame) -> None:
@@ -92,21 +102,24 @@ def with_staff_count(db: Tables) -> DataFrame:
     return numbered.unionByName(calls.where(~counts), allowMissingColumns=True)
 
 
-def _effective_deletes(deletes: DataFrame, rentals: DataFrame) -> DataFrame:
-    return measured(deletes, for_join_with=rentals).join(rentals, "rental_id").select("removed.change_id")
-
-
-def _new_rentals(verdicts: DataFrame) -> DataFrame:
+def new_rentals(verdicts: DataFrame) -> DataFrame:
+    """The rentals that the accepted calls create."""
     rented_at = F.col("changed_at").alias("rented_at")
     accepted = verdicts.where(has_outcome("accepted"))
     return accepted.select("rental_id", "customer_id", "inventory_id", "staff_id", rented_at)
 
 
-def _new_payments(verdicts: DataFrame) -> DataFrame:
+def new_payments(verdicts: DataFrame) -> DataFrame:
+    """The payments that the calls book."""
     paid_at = F.col("changed_at").alias("paid_at")
     return verdicts.where(has_outcome("booked")).select("rental_id", "customer_id", "amount", paid_at)
 
 
+def _effective_deletes(deletes: DataFrame, rentals: DataFrame) -> DataFrame:
+    deletes = measured(deletes, for_join_with=rentals)
+    return deletes.join(near(rentals, deletes, "rental_id"), "rental_id").select("removed.change_id")
+
+
 def _notifications(verdicts: DataFrame) -> DataFrame:
     message = fill(messages.RENTAL_DELETED, "rental_id").alias("message")
     return verdicts.where(has_outcome("deleted")).select("rental_id", message, F.col("changed_at").alias("notified_at"))

@@ -8,6 +8,7 @@ from tallyhouse.operators.changes import with_default
 from tallyhouse.operators.constraints import check_parents
 from tallyhouse.operators.grouping import count_each
 from tallyhouse.rental import tables
+from tallyhouse.sources.scratch import short_lived_scratch
 from tallyhouse.sources.tables import Folder, Tables
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -22,6 +23,7 @@ INPUTS = tuple(table for stage in STAGES for table in stage)
 OUTPUTS = (tables.RENTER_AUDIT, tables.RATE_HISTORY, tables.NOTIFICATIONS, tables.MONTHLY_REPORTS, tables.FILM_ALERTS)
 
 
+@short_lived_scratch()
 def load_tables(warehouse: Warehouse, source: Folder) -> None:
     """Load the six tables, quarantining each row whose parent was not loaded, and create the jobs' tables.
 

@@ -1,8 +1,8 @@
 """The rental chain's periodic jobs. A retry with the same run time does nothing; a later run works again."""
 
-from datetime import date, datetime
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import messages
@@ -15,11 +15,13 @@ from tallyhouse.operators.skew import lookup
 from tallyhouse.rental import customers, facts, films
 from tallyhouse.rental.tables import CATEGORIES, FILM_ALERTS, MONTHLY_REPORTS, PAYMENTS, RENTALS, RENTER_AUDIT, RENTERS
 from tallyhouse.rental.updates import renter_image
+from tallyhouse.sources.scratch import short_lived_scratch
 from tallyhouse.sources.warehouse import Warehouse
 
-_MEASURES = ("n_rentals", "n_lines", "cents")
+REPORT_MEASURES = ("n_rentals", "n_lines", "cents")
 
 
+@short_lived_scratch()
 def report_last_month(warehouse: Warehouse, run_at: datetime) -> None:
     """Monthly: store the number of the previous month's rentals and what they have been paid, whenever."""
     run = warehouse.begin("report_last_month", run_at)
@@ -30,8 +32,8 @@ def report_last_month(warehouse: Warehouse, run_at: datetime) -> None:
     rentals = run.read(RENTALS).where(during("rented_at", month, 1)).select("rental_id")
     rentals = measured(rentals, for_join_with=payments)
     payments = lookup(near(payments, rentals, "rental_id"), rentals, "rental_id", "left_semi")
-    totals = facts.with_payments(rentals, payments).agg(*facts.sums(*_MEASURES))
-    run.merge(MONTHLY_REPORTS, _report_rows(totals.withColumn("month", F.lit(month)), run_at))
+    totals = facts.with_payments(rentals, payments).agg(*facts.sums(*REPORT_MEASURES))
+    run.merge(MONTHLY_REPORTS, report_rows(totals.withColumn("month", F.lit(month)), instant(run_at)))
     run.publish()
 
 
@@ -42,27 +44,21 @@ def backfill_monthly_reports(warehouse: Warehouse, run_at: datetime) -> None:
     totals = (
         facts.with_payments(rentals, run.read(PAYMENTS))
         .groupBy(F.trunc("rented_at", "month").alias("month"))
-        .agg(*facts.sums(*_MEASURES))
+        .agg(*facts.sums(*REPORT_MEASURES))
     )
     months = fill_calendar(totals, "month", last=add_months(month_start(run_at), -1), step="1 month")
-    run.merge(MONTHLY_REPORTS, _report_rows(months, run_at))
+    run.merge(MONTHLY_REPORTS, report_rows(months, instant(run_at)))
     run.publish()
 
 
+@short_lived_scratch()
 def refresh_balances(warehouse: Warehouse, run_at: datetime) -> None:
     """Monthly: set every customer's ``balance_due``. That updates each of them, so each is audited."""
     run = warehouse.begin("refresh_balances", run_at)
     if run.done:
         return
     run.replace(RENTERS, customers.with_balance_due(run))
-    audit = run.read(RENTERS).select(
-        "customer_id",
-        instant(run_at).alias("logged_at"),
-        F.lit(messages.RENTER_UPDATED).alias("action"),
-        renter_image().alias("old_data"),
-        renter_image().alias("new_data"),
-    )
-    run.append(RENTER_AUDIT, audit)
+    run.append(RENTER_AUDIT, balance_audit(run.read(RENTERS), instant(run_at)))
     run.publish()
 
 
@@ -71,9 +67,7 @@ def alert_idle_films(warehouse: Warehouse, run_at: datetime, months: int = 12) -
     run = warehouse.begin("alert_idle_films", run_at)
     if run.done:
         return
-    message = fill(messages.FILM_IDLE, "title").alias("message")
-    idle = films.idle_films(run, run_at.date(), months)
-    run.append(FILM_ALERTS, idle.select("film_id", message, instant(run_at).alias("alerted_at")))
+    run.append(FILM_ALERTS, alert_rows(films.idle_films(run, run_at.date(), months), instant(run_at)))
     run.publish()
 
 
@@ -95,12 +89,29 @@ def refresh_category_counts(warehouse: Warehouse, run_at: datetime) -> None:
     run.publish()
 
 
-def _report_rows(months: DataFrame, run_at: date) -> DataFrame:
+def balance_audit(renters: DataFrame, run_at: Column) -> DataFrame:
+    """The audit entries of a refresh of the balances, which leaves the contact data as it is."""
+    return renters.select(
+        "customer_id",
+        run_at.alias("logged_at"),
+        F.lit(messages.RENTER_UPDATED).alias("action"),
+        renter_image().alias("old_data"),
+        renter_image().alias("new_data"),
+    )
+
+
+def alert_rows(idle_films: DataFrame, run_at: Column) -> DataFrame:
+    """The alert for each of the films."""
+    return idle_films.select("film_id", fill(messages.FILM_IDLE, "title").alias("message"), run_at.alias("alerted_at"))
+
+
+def report_rows(months: DataFrame, run_at: Column) -> DataFrame:
+    """The rows of the monthly report, from each ``month`` with its ``REPORT_MEASURES``."""
     return months.select(
         F.year("month").alias("report_year"),
         F.month("month").alias("report_month"),
         F.zeroifnull("n_rentals").alias("n_rentals"),
         F.zeroifnull("n_lines").alias("n_lines"),
         total_or_zero("cents").alias("revenue"),
-        instant(run_at).alias("generated_at"),
+        run_at.alias("generated_at"),
     )

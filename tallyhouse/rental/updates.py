@@ -7,12 +7,13 @@ from tallyhouse import messages
 from tallyhouse.functions.text import fill
 from tallyhouse.operators.changes import overwrite
 from tallyhouse.operators.history import previous_value
+from tallyhouse.operators.sizes import near
 from tallyhouse.operators.skew import lookup
 from tallyhouse.rental.tables import FILMS, INVENTORY, RATE_HISTORY, RENTER_AUDIT, RENTERS
 from tallyhouse.sources.feed import CALL_ORDER, calls_of, has_outcome, new_calls, record
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, short_lived_scratch
 from tallyhouse.sources.tables import Tables
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Run, Warehouse
 
 CONTACT = ("first_name", "last_name", "email")
 _RATE = "decimal(4,2)"
@@ -23,16 +24,27 @@ def renter_image() -> Column:
     return fill(messages.RENTER_IMAGE, *CONTACT)
 
 
+@short_lived_scratch()
 def update_renters(warehouse: Warehouse, feed: DataFrame) -> None:
     """Overwrite customers' names and emails, and audit every call on a known customer, changed or not."""
     run = warehouse.begin()
-    renters = run.read(RENTERS)
-    stored = renters.select("customer_id", _boxed(renter_image()).alias("stored"))
-    calls = lookup(new_calls(run, feed, "renter_update"), stored, "customer_id", "left")
-    updates = record(run, _decide_updates(calls, error=F.lit(None).cast("string"))).where(has_outcome("updated"))
+    updates = record_renter_updates(run, feed)
+    run.merge(RENTERS, overwrite(run.read(RENTERS), updates, "customer_id", CALL_ORDER, CONTACT))
+    run.append(RENTER_AUDIT, audit_entries(updates))
+    run.publish()
+
+
+def record_renter_updates(run: Run, feed: DataFrame) -> DataFrame:
+    """Journal the new updates of customers, and return those that reach one."""
+    calls = new_calls(run, feed, "renter_update")
+    stored = near(run.read(RENTERS), calls, "customer_id").select("customer_id", _boxed(renter_image()).alias("stored"))
+    decided = _decide_updates(lookup(calls, stored, "customer_id", "left"), error=F.lit(None).cast("string"))
+    return record(run, decided).where(has_outcome("updated"))
 
-    run.merge(RENTERS, overwrite(renters, updates, "customer_id", CALL_ORDER, CONTACT))
-    audit = _before_and_after(updates, "customer_id", renter_image()).select(
+
+def audit_entries(updates: DataFrame) -> DataFrame:
+    """The audit trail of the result of ``record_renter_updates``."""
+    return _before_and_after(updates, "customer_id", renter_image()).select(
         "change_id",
         "customer_id",
         F.col("changed_at").alias("logged_at"),
@@ -40,26 +52,31 @@ def update_renters(warehouse: Warehouse, feed: DataFrame) -> None:
         F.col("before").alias("old_data"),
         F.col("after").alias("new_data"),
     )
-    run.append(RENTER_AUDIT, audit)
-    run.publish()
 
 
+@short_lived_scratch()
 def update_film_rates(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> None:
     """Set films' rental rates, and record each change from one rate to another in the rate history.
 
     A change to or from null takes effect but is not recorded. An amount that does not fit a rate is rejected.
     """
     run = warehouse.begin()
-    films = run.read(FILMS)
-    stored = films.select("film_id", _boxed(F.col("rental_rate")).alias("stored"))
-    calls = lookup(new_calls(run, feed, "film_update"), stored, "film_id", "left")
+    apply_film_rates(run, feed, strict)
+    run.publish()
+
+
+def apply_film_rates(run: Run, feed: DataFrame, strict: bool = False) -> DataFrame:
+    """``update_film_rates`` as part of a larger run. Returns the applied calls with their ``rental_rate``."""
+    calls = new_calls(run, feed, "film_update")
+    films = near(run.read(FILMS), calls, "film_id")
+    calls = lookup(calls, films.select("film_id", _boxed(F.col("rental_rate")).alias("stored")), "film_id", "left")
     verdicts = record(run, _decide_updates(calls, error=F.when(~_fits_rate(), messages.RATE_TOO_LARGE)), strict)
     updates = verdicts.where(has_outcome("updated")).withColumn("rental_rate", F.col("amount").try_cast(_RATE))
 
     run.merge(FILMS, overwrite(films, updates, "film_id", CALL_ORDER, ["rental_rate"]))
     changes = _before_and_after(updates, "film_id", F.col("rental_rate")).where(F.col("before") != F.col("after"))
     run.append(RATE_HISTORY, changes.withColumnsRenamed({"before": "old_rate", "after": "new_rate"}))
-    run.publish()
+    return updates
 
 
 def rate_in_force(db: Tables, feed: DataFrame) -> DataFrame:

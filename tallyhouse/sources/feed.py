@@ -9,6 +9,7 @@ was applied belongs to the next batch.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizes import near
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table, Tables
 from tallyhouse.sources.warehouse import Run, open_tables
@@ -19,8 +20,8 @@ _CALL = """change_id bigint, changed_at timestamp_ntz, change_type string, budge
 _PERSONAL_DATA = "first_name string, last_name string, email string"
 
 CHANGE_FEED = Table("change_feed", f"{_CALL}, {_PERSONAL_DATA}", is_input=True)
-CALL_JOURNAL = Table("call_journal", f"{_CALL}, outcome string, error string", key=("change_id",))
-CALL_QUARANTINE = Table("call_quarantine", f"{CHANGE_FEED.ddl}, error string", key=("change_id",))
+CALL_JOURNAL = Table("call_journal", f"{_CALL}, outcome string, error string", key=("change_id",), append_only=True)
+CALL_QUARANTINE = Table("call_quarantine", f"{CHANGE_FEED.ddl}, error string", key=("change_id",), append_only=True)
 
 CALL_ORDER = ("changed_at", "change_id")
 
@@ -77,8 +78,12 @@ def journal_of(db: Tables, *types: str) -> DataFrame:
 
 
 def new_calls(db: Tables, feed: DataFrame, *types: str) -> DataFrame:
-    """Each call of the given types that has not been decided yet."""
-    return calls_of(feed, *types).join(journal_of(db, *types).select("change_id"), "change_id", "left_anti")
+    """Each call of the given types that has not been decided yet.
+
+    They are written out, so that every later step is planned for the size of the batch and not of the journal.
+    """
+    decided = near(journal_of(db, *types).select("change_id"), feed.where(is_type(*types)), "change_id")
+    return materialize(calls_of(feed, *types).join(decided, "change_id", "left_anti"))
 
 
 def record(run: Run, verdicts: DataFrame, strict: bool = False) -> DataFrame:

@@ -3,26 +3,24 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.constraints import check_columns, check_key, check_parents
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import short_lived_scratch
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 
+@short_lived_scratch()
 def load_rows(warehouse: Warehouse, table: Table, rows: DataFrame, delivery: str) -> None:
     """Append the sound rows to ``table``, and all others, with the rule they break, to its quarantine.
 
-    The table is created unless it exists, and rows without its serial column get fresh ids. ``delivery`` names
-    the rows: a second load under the same name does nothing. Raises ``SchemaMismatch`` if the rows lack another
-    declared column or hold it in another type.
+    The table is created unless it exists, and sound rows without its serial column get fresh ids. ``delivery``
+    names the rows: a second load under the same name does nothing. Raises ``SchemaMismatch``, before anything is
+    written, if the rows lack another declared column or hold it in another type.
     """
     run = warehouse.begin(f"load_{table.name}", delivery)
     if run.done:
         return
-    stored = run.snapshot(table)
-    if table.serial and table.serial not in rows.columns:
-        rows = materialize(stored.with_fresh_ids(rows))
-    checked = check_columns(table.verify(rows), table)
-    checked = check_parents(checked, table, run)
-    checked = check_key(checked, table, stored.rows())
+    checked = check_parents(check_columns(table.verify(rows, needs_serial=False), table), table, run)
+    if set(table.key) <= set(rows.columns):
+        checked = check_key(checked, table, run.read(table, or_empty=True))
     run.append_split(checked, "violation", table, table.quarantine)
     run.publish()

@@ -1,161 +1,189 @@
-"""A table as a list of Parquet folders. A change writes one new folder and returns a new list.
+"""A table of a warehouse as plain Parquet. Every write goes to a new numbered folder, and changes no other.
 
-Only added or changed rows are written, so the cost of a change follows the size of the batch and not that of
-the table. No existing file is ever overwritten or removed.
+A table whose rows get updated is partitioned by ranges of its key, and a change writes anew just the partitions
+that it touches. A table that only grows gets one more folder for each batch. Either way, reading a table is an
+ordinary scan of its current folders, and what has to be remembered about it does not grow with the batches.
 """
 
-import re
-from dataclasses import dataclass, field, fields, replace
+from dataclasses import dataclass, field, replace
 from functools import reduce
-from uuid import uuid4
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.changes import DELETED, PATCH, apply_patches, as_patch
+from tallyhouse.operators.sizes import has_small_inputs
 from tallyhouse.sources import files
-from tallyhouse.sources.tables import SchemaMismatch, no_rows
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import SchemaMismatch, Table, no_rows
 
-# A table is rewritten in one piece instead of getting more patches than this.
-MAX_PATCHES = 16
-
-_FOLDER_NAME = re.compile("rows-[0-9a-f]{32}")
+# Session setting: the width of a key range, for the tables that are written for the first time.
+IDS_PER_PARTITION = "spark.tallyhouse.idsPerPartition"
+_DEFAULT_IDS_PER_PARTITION = str(2**20)
+_DAYS_PER_PARTITION = 128
+# Ranges are dealt out over this many partitions in turn, so that scattered ids cannot make more.
+_MAX_PARTITIONS = 4096
+_PARTITION = "key_range"
 
 
 @dataclass(frozen=True)
-class Snapshot:
-    """One state of a table.
-
-    Columns that written rows lack are null. The rows may add columns and widen decimals, but change no type.
+class Entry:
+    """What a warehouse's pointer says about one table.
 
     Attributes:
-        folders: Where the rows lie: below ``root``, or at an absolute path for a table that is read in place.
-        patches: Folders of changed rows and removed keys to lay over those, oldest first.
-        last_id: The highest id that the ``serial`` column ever held, or None if it has not been looked up.
+        partitions: For each partition, the number of the folder that holds it.
+        appends: The first and last number of each unbroken series of appended folders. A stopped run breaks one.
+        source: The table that this one started from, if any, and whether it is still read ``in_place``.
+        last_id: The highest id that the serial column ever held, or None if it has not been looked up.
     """
 
-    spark: SparkSession = field(compare=False)
-    root: str = field(compare=False)
-    name: str
-    key: list[str]
-    serial: str | None
     schema: dict
-    folders: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
+    partitions: dict[str, int] = field(default_factory=dict)
+    appends: list[list[int]] = field(default_factory=list)
+    source: str | None = None
+    in_place: bool = False
+    last_folder: int = 0
     last_id: int | None = None
+    ids_per_partition: int | None = None
 
-    def description(self) -> dict:
-        """Everything but the session and the root, ready for JSON."""
-        return {part.name: getattr(self, part.name) for part in fields(self) if part.compare}
+
+@dataclass(frozen=True)
+class Snapshot:
+    """One state of a table. A change returns the next state, or this one if there was nothing to write.
+
+    Columns that written rows lack are null. The rows may add columns and widen decimals, but change no type.
+    """
+
+    spark: SparkSession
+    root: str
+    table: Table
+    entry: Entry
 
     def paths(self) -> list[str]:
-        """The absolute paths that make up the table."""
-        return [self._path(folder) for folder in self.folders + self.patches]
+        """The written folders that hold the table's rows."""
+        appended = [("0", number) for first, last in self.entry.appends for number in range(first, last + 1)]
+        held = [*self.entry.partitions.items(), *appended]
+        return [f"{self._folder(number)}/{_PARTITION}={partition}" for partition, number in held]
 
     def rows(self) -> DataFrame:
         """The table's rows."""
-        rows = self._scan(self.folders)
-        if not self.patches:
-            return rows
-        schema = StructType.fromJson(self.schema).add(DELETED, "boolean").add(PATCH, "integer")
-        return apply_patches(rows, self._scan(self.patches, schema), self.key, len(self.patches))
-
-    def with_fresh_ids(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the serial column, if the table has one that they lack. Write them only once."""
-        if not self.serial or self.serial in rows.columns:
-            return rows
-        # The ids have gaps, which spares a sort. A retried task replaces its whole file, so they stay unique.
-        return rows.withColumn(self.serial, F.monotonically_increasing_id() + self.counted().last_id + 1)
+        schema = StructType.fromJson(self.entry.schema)
+        groups = [[self.entry.source] * self.entry.in_place, self.paths()]
+        scans = [self.spark.read.schema(schema).parquet(*paths) for paths in groups if paths]
+        return reduce(DataFrame.unionByName, scans) if scans else no_rows(self.spark, schema)
 
-    def counted(self) -> "Snapshot":
-        """The same table with ``last_id`` known."""
-        return self if self.last_id is not None else replace(self, last_id=self._highest_id(self.folders))
+    def created(self) -> "Snapshot":
+        """The table without rows. It needs no folder, since its entry has the columns."""
+        return replace(self, entry=Entry(self.entry.schema))
 
     def replaced(self, rows: DataFrame) -> "Snapshot":
         """The table with just ``rows``."""
-        return replace(self.counted(), folders=[], patches=[]).appended(rows)
+        table, rows = self._fitted(rows)
+        return table._with(partitions={}, appends=[], in_place=False)._written(rows)
 
     def appended(self, rows: DataFrame) -> "Snapshot":
         """The table with ``rows`` added. Their keys must be new to it."""
-        if self.patches:
-            return self.merged(rows, None)  # An earlier patch may have removed one of the keys.
-        table, rows = self.counted()._fitted(rows)
-        return table._with_folder(self._write(rows))
+        if self._is_partitioned:
+            return self.merged(rows, None)
+        table, rows = self._fitted(rows)
+        longer = table._written(rows)
+        return self if longer is table else longer
 
     def merged(self, upserts: DataFrame | None, deletes: DataFrame | None) -> "Snapshot":
-        """The table with ``upserts`` inserted or overwritten and the keys of ``deletes`` removed."""
-        rows = self._scan([]) if upserts is None else upserts
-        if not self.folders:
-            return self.appended(rows)
-        table, rows = self.counted()._fitted(rows)
-        patch = self._write(as_patch(rows, deletes, self.key, len(self.patches)))
-        if table._scan([patch]).isEmpty():
-            return table
-        table = replace(table, patches=[*self.patches, patch], last_id=table._highest_id([patch]))
-        return table.replaced(table.rows()) if len(table.patches) > MAX_PATCHES else table
+        """The table with ``upserts`` inserted or overwritten and the keys of ``deletes`` removed.
+
+        The first change of a source table copies it into partitions.
+        """
+        if not self._is_partitioned:
+            raise ValueError(f"{self.table.name} can only be appended to")
+        key = list(self.table.key)
+        table, upserts = self._fitted(self.rows().limit(0) if upserts is None else upserts)
+        if not (self.entry.in_place or self.entry.partitions):
+            filled = table._written(upserts)
+            return self if filled is table else filled
+
+        changes = upserts.withColumn("_stays", F.lit(True))
+        if deletes is not None:
+            changes = changes.unionByName(deletes.select(key), allowMissingColumns=True)
+        changes = materialize(changes)
+        (touched,) = changes.agg(F.collect_set(table._partition(changes).cast("string"))).first()
+        if not touched:
+            return self
+        spared = {name: number for name, number in self.entry.partitions.items() if name not in touched}
+        affected = table._with(partitions=dict(self.entry.partitions.items() - spared.items())).rows()
+        rows = changes.where("_stays").drop("_stays").unionByName(affected.join(changes, key, "left_anti"))
+        return table._with(partitions=spared, in_place=False)._written(rows)
 
     def without(self, condition: Column) -> "Snapshot":
-        """The table without the rows that meet ``condition``. Only the folders that hold some are rewritten."""
-        stays = ~F.coalesce(condition, F.lit(False))
-        if self.patches:
-            return self.replaced(self.rows().where(stays))
-        origin = F.regexp_extract(F.input_file_name(), _FOLDER_NAME.pattern, 0)
-        # At most one name for each of the table's folders.
-        hit_names = {name for (name,) in self.rows().where(condition).select(origin).distinct().collect()}
-        if not hit_names:
-            return self
-        hit = [folder for folder in self.folders if folder_name(folder) in hit_names]
-        spared = [folder for folder in self.folders if folder_name(folder) not in hit_names]
-        return replace(self.counted(), folders=spared).appended(self._scan(hit).where(stays))
-
-    def split_with(self, rejects: "Snapshot", rows: DataFrame, reason: str) -> list["Snapshot"]:
-        """This table with the rows whose ``reason`` is null, and ``rejects`` with the rest, written in one pass."""
-        folder = self._write(rows.withColumn("rejected", F.col(reason).isNotNull()), "rejected")
-        tables = []
-        for table, flag, shape in ((self, "false", rows.drop(reason)), (rejects, "true", rows)):
-            part = f"{folder}/rejected={flag}"
-            table, _ = (table.replaced(table.rows()) if table.patches else table.counted())._fitted(shape)
-            tables.append(table._with_folder(part) if files.exists(self.spark, self._path(part)) else table)
-        return tables
-
-    def _path(self, folder: str) -> str:
-        return folder if _is_absolute(folder) else f"{self.root}/{folder}"
-
-    def _scan(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
-        schema = schema or StructType.fromJson(self.schema)
-        # A table that is read in place may be partitioned, and then cannot share a scan with other folders.
-        groups = [[folder] for folder in folders if _is_absolute(folder)]
-        groups.append([self._path(folder) for folder in folders if not _is_absolute(folder)])
-        scans = [self.spark.read.schema(schema).parquet(*paths) for paths in groups if paths]
-        return reduce(DataFrame.unionByName, scans) if scans else no_rows(self.spark, schema)
+        """The table without the rows that meet ``condition``. If there are any, the others are written anew."""
+        rows = self.rows()
+        return self if rows.where(condition).isEmpty() else self.replaced(rows.where(~condition.eqNullSafe(True)))
 
-    def _fitted(self, rows: DataFrame) -> tuple["Snapshot", DataFrame]:
-        """The table and the rows, each with the columns of both."""
-        rows = self._scan([]).unionByName(self.with_fresh_ids(rows), allowMissingColumns=True)
-        for old, new in zip(StructType.fromJson(self.schema), rows.schema):
-            if old.dataType.typeName() != new.dataType.typeName():
-                raise SchemaMismatch(f"{self.name}: cannot write {new.simpleString()} to {old.simpleString()}")
-        return replace(self, schema=rows.schema.jsonValue()), rows
+    @property
+    def _is_partitioned(self) -> bool:
+        return bool(self.table.key) and not self.table.append_only
 
-    def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"{self.name}/rows-{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(self._path(folder))
-        return folder
+    def _with(self, **changes) -> "Snapshot":
+        return replace(self, entry=replace(self.entry, **changes))
 
-    def _with_folder(self, folder: str) -> "Snapshot":
-        return replace(self, folders=[*self.folders, folder], last_id=self._highest_id([folder]))
+    def _folder(self, number: int) -> str:
+        return f"{self.root}/{self.table.name}/rows-{number:06d}"
 
-    def _highest_id(self, folders: list[str]) -> int:
-        found = self._scan(folders).agg(F.max(self.serial)).first()[0] if self.serial and folders else None
-        return max(found or 0, self.last_id or 0)
+    def _partition(self, rows: DataFrame) -> Column:
+        """By the date in the key if it has one, since recent days change most, and else by its first id."""
+        by_type = {rows.schema[name].dataType.typeName(): name for name in reversed(self.table.key)}
+        if self._is_partitioned and "date" in by_type:
+            return F.expr(f"pmod(unix_date({by_type['date']}) div {_DAYS_PER_PARTITION}, {_MAX_PARTITIONS})")
+        if self._is_partitioned and "long" in by_type:
+            return F.expr(f"pmod({by_type['long']} div {self.entry.ids_per_partition}, {_MAX_PARTITIONS})")
+        return F.lit(0)
 
+    def _fitted(self, rows: DataFrame) -> tuple["Snapshot", DataFrame]:
+        """The table and the rows, each with the columns of both. Rows without the serial column get fresh ids."""
+        serial, last_id = self.table.serial, self.entry.last_id
+        if serial and last_id is None:
+            last_id = _highest(self.rows(), serial) if self.entry.in_place else 0
+        if serial and serial not in rows.columns:
+            # The ids have gaps, which spares a sort. A retried task replaces its whole output, so they stay unique.
+            rows = rows.withColumn(serial, F.monotonically_increasing_id() + last_id + 1)
+        schema = StructType.fromJson(self.entry.schema)
+        rows = no_rows(self.spark, schema).unionByName(rows, allowMissingColumns=True)
+        for old, new in zip(schema, rows.schema):
+            if old.dataType.typeName() != new.dataType.typeName():
+                raise SchemaMismatch(f"{self.table.name}: cannot write {new.simpleString()} to {old.simpleString()}")
+        width = self.entry.ids_per_partition or int(self.spark.conf.get(IDS_PER_PARTITION, _DEFAULT_IDS_PER_PARTITION))
+        return self._with(schema=rows.schema.jsonValue(), last_id=last_id, ids_per_partition=width), rows
+
+    def _written(self, rows: DataFrame) -> "Snapshot":
+        """The table with ``rows`` in one more folder. The folders of stopped runs are passed over."""
+        number = next(n for n in count(self.entry.last_folder + 1) if not files.exists(self.spark, self._folder(n)))
+        folder, laid_out = files.NewFolder(self.spark, self._folder(number)), self._laid_out(rows)
+        laid_out.write.partitionBy(_PARTITION).parquet(folder.path, mode="append")
+        partitions = [name.partition("=")[2] for name in files.names_in(self.spark, folder.path) if "=" in name]
+        if not partitions:
+            folder.remove()
+            return self
 
-def folder_name(path: str) -> str:
-    """The unique name of the written folder that ``path`` lies in; empty for a table that is read in place."""
-    found = _FOLDER_NAME.search(path)
-    return found.group() if found else ""
+        table = self._with(last_folder=number)
+        if self.table.serial:
+            written = self.spark.read.schema(rows.schema).parquet(folder.path)
+            table = table._with(last_id=max(self.entry.last_id, _highest(written, self.table.serial)))
+        if self._is_partitioned:
+            return table._with(partitions=self.entry.partitions | dict.fromkeys(partitions, number))
+        series = self.entry.appends
+        if series and series[-1][1] == number - 1:
+            return table._with(appends=[*series[:-1], [series[-1][0], number]])
+        return table._with(appends=[*series, [number, number]])
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Few files for each partition, sorted by key so that a scan for some keys can skip the others."""
+        rows = rows.withColumn(_PARTITION, self._partition(rows))
+        if not self._is_partitioned:
+            return rows
+        gathered = rows if has_small_inputs(rows) else rows.hint("rebalance", _PARTITION)
+        return gathered.sortWithinPartitions(_PARTITION, *self.table.key)
 
 
-def _is_absolute(folder: str) -> bool:
-    return ":/" in folder
+def _highest(rows: DataFrame, name: str) -> int:
+    return max(rows.agg(F.max(name)).first()[0] or 0, 0)

@@ -1,39 +1,49 @@
 """The folder that jobs write to, arranged so that a run takes effect once, and completely or not at all.
 
-A run writes Parquet to new folders only. It then publishes one small JSON file that lists the folders of
-every table and the runs finished so far. Until that file appears, readers see the previous tables, and a
-restarted job finds that its run is still to do.
+A run writes Parquet to new folders only. It then replaces one small pointer file, which names the current
+folders of every table. Until then readers see the previous tables, and a restarted job finds that its run is
+still to do. One job writes at a time.
 """
 
 import json
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.snapshot import Snapshot, folder_name
+from tallyhouse.sources.scratch import materialize, scratch_folder, short_lived_scratch
+from tallyhouse.sources.snapshot import Entry, Snapshot
 from tallyhouse.sources.tables import Folder, MissingTable, Table, Tables
 
 log = logging.getLogger(__name__)
 
+POINTER = "_current.json"
+
 
 class ConcurrentChange(RuntimeError):
-    """Another run changed a table that this run relied on. Nothing was published; run the job again."""
+    """Another run has published since this one began. Nothing was published; run the job again."""
+
+
+class SourceConflict(ValueError):
+    """The source folder holds a table that the warehouse has already taken from another folder and changed."""
 
 
 @dataclass(frozen=True)
-class Version:
-    """One published state of a warehouse. ``runs`` has the last batch number of each finished run."""
+class Pointer:
+    """The published state of a warehouse: its tables, each stream's last batch, and the run that published it."""
 
     number: int = 0
     source_dir: str | None = None
-    tables: dict[str, Snapshot] = field(default_factory=dict)
-    runs: dict[str, int] = field(default_factory=dict)
+    tables: dict[str, Entry] = field(default_factory=dict)
+    streams: dict[str, int] = field(default_factory=dict)
+    last_run: str | None = None
 
 
 class Warehouse:
@@ -41,16 +51,15 @@ class Warehouse:
 
     Args:
         root: The folder to write to. It need not exist.
-        source_dir: A ``Folder`` with the tables to start from. The first run that has one fixes it. Its tables
-            are read in place, not copied, so their files must not be changed or removed until ``compact`` has
-            made a table independent of them.
+        source_dir: The ``Folder`` from which to read the tables that no job has changed; by default that of the
+            last run. A table that jobs only append to stays there, so its files must be kept.
     """
 
     def __init__(self, spark: SparkSession, root: str, source_dir: str | None = None):
         self.spark = spark
         self.root = files.absolute(spark, str(root))
-        self._seen = Version(source_dir=source_dir and files.absolute(spark, str(source_dir)))
-        self._unwritten: dict[str, Snapshot] = {}
+        self._source_dir = source_dir and files.absolute(spark, str(source_dir))
+        self._unchanged: dict[str, Entry] = {}
 
     def read(self, table: Table) -> DataFrame:
         """The table as last published. Later runs do not affect the returned DataFrame."""
@@ -60,158 +69,149 @@ class Warehouse:
         """All tables as last published, for reading several that must agree with each other."""
         return self.begin()
 
-    def begin(self, job: str | None = None, label: date | str = "", batch: int = 0) -> "Run":
+    def folders(self, table: Table) -> list[str]:
+        """The Parquet folders in the warehouse that hold the table's rows, for other tools to read."""
+        return self.snapshot(self.pointer(), table).paths()
+
+    def begin(self, job: str | None = None, label: date | str = "") -> "Run":
         """Start a run on the tables as last published.
 
-        A run with a ``job`` name is remembered with its ``label`` (say, its run time) and, for a stream, its
-        ``batch`` number. If that run has been published before, ``done`` is set on the result.
+        A run with a ``job`` name is remembered with its ``label``, say its run time. If it has been published
+        before, ``done`` is set on the result.
+        """
+        pointer, name = self.pointer(), job and f"{job} {label}".strip()
+        done = bool(name) and (name == pointer.last_run or files.exists(self.spark, self._record(name)))
+        if done:
+            log.info("%s has finished before", name)
+        return Run(self, replace(pointer, last_run=name), done, is_recorded=bool(name))
+
+    def begin_batch(self, stream: str, number: int) -> "Run":
+        """Start the run of a stream's micro-batch. It is ``done`` if the stream has got that far before."""
+        pointer = self.pointer()
+        done = pointer.streams.get(stream, -1) >= number
+        return Run(self, replace(pointer, streams=pointer.streams | {stream: number}, last_run=None), done, True)
+
+    def pointer(self) -> Pointer:
+        """The state as last published, with the source folder that applies now."""
+        path = f"{self.root}/{POINTER}"
+        if not files.exists(self.spark, path):
+            return Pointer(source_dir=self._source_dir)
+        saved = json.loads(files.read_text(self.spark, path))
+        saved["tables"] = {name: Entry(**entry) for name, entry in saved["tables"].items()}
+        if self._source_dir not in (None, self.root):
+            saved["source_dir"] = self._source_dir
+        return Pointer(**saved)
+
+    def advance(self, pointer: Pointer) -> None:
+        """Publish a changed copy of the current pointer.
+
+        The run that the old one names is first recorded in a file of its own, so the pointer never lists them all.
         """
-        run = Run(self, self.latest(), {f"{job} {label}".strip(): batch} if job else {})
-        if run.done:
-            log.info("%s %s has finished before", job, label or batch)
-        return run
-
-    def latest(self) -> Version:
-        """The last published version. Their numbers have no gaps, so a few probes find it without a listing."""
-        version = self._seen
-        number, step = version.number, 1
-        while step:
-            if files.exists(self.spark, self._version_path(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number > version.number:
-            saved = json.loads(files.read_text(self.spark, self._version_path(number)))
-            tables = {table["name"]: Snapshot(self.spark, self.root, **table) for table in saved["tables"]}
-            version = self._seen = Version(number, saved["source_dir"] or version.source_dir, tables, saved["runs"])
-        return version
-
-    def offer(self, version: Version) -> bool:
-        """Publish ``version``, unless another run has taken its number."""
-        tables = [table.description() for table in version.tables.values()]
-        saved = {"source_dir": version.source_dir, "tables": tables, "runs": version.runs}
-        return files.create_text(self.spark, self._version_path(version.number), json.dumps(saved))
-
-    def unwritten(self, table: Table) -> Snapshot:
-        """The table before any run has written to it. Raises ``SchemaMismatch`` if the source's is not as declared."""
-        if table.name not in self._unwritten:
-            source = Folder(self.spark, self._seen.source_dir)
-            in_source = source.path and files.exists(self.spark, source.location(table))
-            schema = source.read_verified(table).schema if in_source else table.schema
-            folders = [source.location(table)] if in_source else []
-            self._unwritten[table.name] = Snapshot(
-                self.spark, self.root, table.name, list(table.key), table.serial, schema.jsonValue(), folders
+        current = self.pointer()
+        if current.number != pointer.number:
+            raise ConcurrentChange(f"another run has written to {self.root} meanwhile")
+        if current.last_run:
+            files.write_text(self.spark, self._record(current.last_run), current.last_run)
+        draft = f"{self.root}/{POINTER}.draft"
+        files.write_text(self.spark, draft, json.dumps(asdict(replace(pointer, number=pointer.number + 1))))
+        files.move(self.spark, draft, f"{self.root}/{POINTER}")
+
+    def snapshot(self, pointer: Pointer, table: Table) -> Snapshot:
+        """The table as of ``pointer``. Raises ``SchemaMismatch`` if that in the source folder is not as declared."""
+        source, entry = Folder(self.spark, pointer.source_dir), pointer.tables.get(table.name)
+        if entry is None:
+            entry = self._unchanged_entry(source, table)
+        elif entry.source not in (None, source.location(table)) and source.holds(table):
+            raise SourceConflict(
+                f"{table.name} in {self.root} was taken from {entry.source} and has changed since, so "
+                f"{source.location(table)} cannot be used; leave it out, or write to a new warehouse"
             )
-        return self._unwritten[table.name]
+        return Snapshot(self.spark, self.root, table, entry)
 
-    def tables(self) -> list[Table]:
-        """The tables that runs have written."""
-        return [Table(table.name, key=tuple(table.key), serial=table.serial) for table in self.latest().tables.values()]
+    def _unchanged_entry(self, source: Folder, table: Table) -> Entry:
+        location = source.location(table)
+        if location not in self._unchanged and source.path and source.holds(table):
+            schema = source.read_verified(table).schema.jsonValue()
+            self._unchanged[location] = Entry(schema, source=location, in_place=True)
+        return self._unchanged.get(location) or Entry(table.schema.jsonValue())
 
-    def folders(self, table: Table) -> list[str]:
-        """The paths that make up a written table."""
-        return self.latest().tables[table.name].paths()
-
-    def compact(self, table: Table) -> str:
-        """Rewrite a table as one plain Parquet folder that any tool can read, and return its path."""
-        run = self.begin()
-        run.replace(table, run.read(table))
-        run.publish()
-        return self.folders(table)[0]
-
-    def unused_folders(self) -> list[str]:
-        """Folders of purged, superseded or never published rows; safe to remove while nothing is running."""
-        used = {folder_name(path) for table in self.latest().tables.values() for path in table.paths()}
-        return [path for path in files.matching(self.spark, f"{self.root}/*/rows-*") if folder_name(path) not in used]
-
-    def _version_path(self, number: int) -> str:
-        return f"{self.root}/_versions/{number:010d}.json"
+    def _record(self, run: str) -> str:
+        return f"{self.root}/_runs/{quote(run, safe='')}"
 
 
 class Run:
     """The reads and writes of one job run.
 
-    Reads see the tables as they were when the run began. Writes, at most one for each table, are carried out
-    side by side in ``publish``.
+    Reads see the tables as they were when the run began. Writes are carried out in ``publish``, those of
+    different tables side by side. Only an append may follow another write to the same table.
     """
 
-    def __init__(self, warehouse: Warehouse, version: Version, finishes: dict[str, int]):
-        self.done = any(version.runs.get(name, -1) >= batch for name, batch in finishes.items())
+    def __init__(self, warehouse: Warehouse, pointer: Pointer, done: bool, is_recorded: bool):
+        self.done = done
         self._warehouse = warehouse
-        self._version = version
-        self._finishes = finishes
-        self._used: set[str] = set()
-        self._written: set[str] = set()
-        self._writes: list[Callable[[], list[Snapshot]]] = []
-
-    def snapshot(self, table: Table) -> Snapshot:
-        """The table as it was when the run began."""
-        self._used.add(table.name)
-        return self._version.tables.get(table.name) or self._warehouse.unwritten(table)
-
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows as they were when the run began."""
-        snapshot = self.snapshot(table)
-        if table.is_input and not snapshot.folders and table.name not in self._version.tables:
-            raise MissingTable(f"{table.name} is neither in the warehouse nor in {self._version.source_dir}")
+        self._pointer = pointer
+        self._is_recorded = is_recorded
+        self._writes: dict[Table, list[Callable[[Snapshot], Snapshot]]] = {}
+
+    def read(self, table: Table, or_empty: bool = False) -> DataFrame:
+        """The table's rows as they were when the run began. A missing input is an error, unless ``or_empty``."""
+        snapshot = self._warehouse.snapshot(self._pointer, table)
+        if table.is_input and not (or_empty or snapshot.entry.source or table.name in self._pointer.tables):
+            raise MissingTable(f"{table.name} is neither in the warehouse nor in {self._pointer.source_dir}")
         return snapshot.rows()
 
     def create(self, table: Table) -> None:
         """Create the table, empty, unless it exists."""
-        self._change(table, lambda old: old if old.folders else old.replaced(old.rows()))
+        is_new = table.name not in self._pointer.tables
+        self._first_write(table, lambda old: old.created() if is_new and not old.entry.source else old)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._change(table, lambda old: old.replaced(rows))
+        self._first_write(table, lambda old: old.replaced(rows))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows``, whose keys must be new to the table. If they lack its serial column, they get fresh ids."""
-        self._change(table, lambda old: old.appended(rows))
+        self._writes.setdefault(table, []).append(lambda old: old.appended(rows))
 
     def merge(self, table: Table, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> None:
         """Insert or overwrite the rows of ``upserts`` and remove the keys of ``deletes``; no key may repeat."""
-        self._change(table, lambda old: old.merged(upserts, deletes))
+        self._first_write(table, lambda old: old.merged(upserts, deletes))
 
     def delete_where(self, table: Table, condition: Column) -> None:
         """Remove the rows for which ``condition`` is true. Those for which it is null stay."""
-        self._change(table, lambda old: old.without(condition))
+        self._first_write(table, lambda old: old.without(condition))
 
     def append_split(self, rows: DataFrame, reason: str, accepted: Table, rejected: Table) -> None:
-        """Append the rows whose column ``reason`` is null to one table and the others to another."""
-        good, bad = self._claim(accepted), self._claim(rejected)
-        self._writes.append(lambda: good.split_with(bad, rows, reason))
+        """Append the rows whose ``reason`` is null to one table, created if need be, and the others to another."""
+        rows = materialize(rows)
+        self.create(accepted)
+        self.append(accepted, rows.where(F.col(reason).isNull()).drop(reason))
+        self.append(rejected, rows.where(F.col(reason).isNotNull()))
 
+    @short_lived_scratch()
     def publish(self) -> None:
-        """Carry out the writes and make them all visible at once. Runs on other tables may publish meanwhile."""
-        written = side_by_side(self._warehouse.spark, self._writes)
-        changed = {table.name: table for tables in written for table in tables}
-        while True:
-            latest = self._warehouse.latest()
-            moved = [name for name in self._used if latest.tables.get(name) != self._version.tables.get(name)]
-            moved += [name for name in self._finishes if latest.runs.get(name) != self._version.runs.get(name)]
-            if moved:
-                raise ConcurrentChange(f"changed by another run: {', '.join(moved)}")
-            version = replace(latest, tables=latest.tables | changed, runs=latest.runs | self._finishes)
-            if version == latest:
-                return
-            if self._warehouse.offer(replace(version, number=latest.number + 1)):
-                log.info("published %s as version %d", ", ".join(changed), latest.number + 1)
-                return
-
-    def _claim(self, table: Table) -> Snapshot:
-        if table.name in self._written:
+        """Carry out the writes and make them all visible at once. If there is nothing to record, nothing is written."""
+        entries = side_by_side(self._warehouse.spark, [partial(self._write, table) for table in self._writes])
+        changed = {table.name: entry for table, entry in zip(self._writes, entries) if entry}
+        if changed or self._is_recorded:
+            self._warehouse.advance(replace(self._pointer, tables=self._pointer.tables | changed))
+            log.info("published %s", ", ".join(changed) or "a run without changes")
+
+    def _first_write(self, table: Table, write: Callable[[Snapshot], Snapshot]) -> None:
+        if table in self._writes:
             raise ValueError(f"{table.name} is written twice in one run")
-        self._written.add(table.name)
-        return self.snapshot(table)
+        self._writes[table] = [write]
 
-    def _change(self, table: Table, change: Callable[[Snapshot], Snapshot]) -> None:
-        old = self._claim(table)
-        self._writes.append(lambda: [change(old)])
+    def _write(self, table: Table) -> Entry | None:
+        old = new = self._warehouse.snapshot(self._pointer, table)
+        for write in self._writes[table]:
+            new = write(new)
+        return None if new is old else new.entry
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The tables in ``data_dir``, be it a plain ``Folder`` or a warehouse, of which one version is read."""
-    if files.exists(spark, f"{data_dir}/_versions"):
+    """The tables in ``data_dir``, be it a plain ``Folder`` or a warehouse, of which one state is read."""
+    if files.exists(spark, f"{data_dir}/{POINTER}"):
         return Warehouse(spark, data_dir).current()
     return Folder(spark, str(data_dir))
 

@@ -1,5 +1,7 @@
 """Streaming jobs of the budget office."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,8 +11,8 @@ from tallyhouse.budget import rules
 from tallyhouse.budget.tables import BUDGET_LOG, BUDGETS, EXPENSES
 from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators.grouping import ids_in
-from tallyhouse.operators.sizes import near
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.sizes import input_bytes, near
+from tallyhouse.operators.skew import lookup, reached
 from tallyhouse.sources.feed import is_type
 from tallyhouse.sources.tables import Table, Tables
 from tallyhouse.sources.warehouse import Run, Warehouse
@@ -25,37 +27,31 @@ ACCEPTED_CALLS = Table(
     """change_id bigint, changed_at timestamp_ntz, change_type string, budget_id bigint, income_id bigint,
     amount decimal(10,2), budget_name string, budget_date date""",
     key=("change_id",),
+    append_only=True,
 )
-REJECTED_CALLS = Table("rejected_calls", f"{ACCEPTED_CALLS.ddl}, error string", key=("change_id",))
+REJECTED_CALLS = Table("rejected_calls", f"{ACCEPTED_CALLS.ddl}, error string", key=("change_id",), append_only=True)
+BUDGETS_WITH_EXPENSES = Table("budgets_with_expenses", "budget_id bigint", key=("budget_id",))
 
 
 def remaining_amounts(db: Tables) -> DataFrame:
     """What is left of every budget after the expenses streamed so far, and how many those were."""
-    untouched = F.col("n_expenses").isNull()
-    return (
-        db.read(BUDGETS)
-        .join(db.read(BUDGET_REMAINDERS), "budget_id", "left")
-        .select(
-            "budget_id",
-            F.when(untouched, F.col("amount")).otherwise(F.col("remaining")).alias("remaining"),
-            F.zeroifnull("n_expenses").alias("n_expenses"),
-        )
-    )
+    return _remaining(db.read(BUDGETS), db.read(BUDGET_REMAINDERS))
 
 
 def keep_budget_remainders(warehouse: Warehouse, expenses: DataFrame, every: str | None = None) -> StreamingQuery:
     """Subtract each arriving expense from what is left of its budget, and log it."""
 
     def subtract(run: Run, batch: DataFrame) -> None:
-        before = remaining_amounts(run).withColumnRenamed("n_expenses", "n_before")
+        budgets = reached(run.read(BUDGETS).select("budget_id", "amount"), batch, "budget_id")
+        remainders = reached(run.read(BUDGET_REMAINDERS), batch, "budget_id")
+        before = _remaining(budgets, remainders).withColumnRenamed("n_expenses", "n_before")
         after = before.join(rules.charges(batch), "budget_id").select(
             "budget_id",
             (F.col("remaining") - F.col("charge")).cast(TOTAL).alias("remaining"),
             (F.col("n_before") + F.col("n_expenses")).alias("n_expenses"),
         )
         run.merge(BUDGET_REMAINDERS, after)
-        known = run.read(BUDGETS).select("budget_id")
-        posted = lookup(batch.select("budget_id", "spent_at"), known, "budget_id", "left_semi")
+        posted = lookup(batch.select("budget_id", "spent_at"), budgets.select("budget_id"), "budget_id", "left_semi")
         run.append(BUDGET_LOG, rules.log_entries(posted, "spent_at"))
 
     return follow(warehouse, "keep_budget_remainders", expenses, subtract, every)
@@ -72,10 +68,10 @@ def screen_calls(warehouse: Warehouse, feed: DataFrame, every: str | None = None
     def route(run: Run, batch: DataFrame) -> None:
         seen = near(screened_calls(run), batch, "change_id").select("change_id")
         calls = batch.distinct().join(seen, "change_id", "left_anti")
-        targets = ids_in(batch.where(is_type("budget_delete")), "budget_id")
+        deletes = batch.where(is_type("budget_delete"))
         protected = (
-            targets.join(run.read(BUDGETS), "budget_id", "left_semi")
-            .join(ids_in(run.read(EXPENSES), "budget_id"), "budget_id", "left_semi")
+            reached(run.read(BUDGETS_WITH_EXPENSES), deletes, "budget_id")
+            .join(reached(run.read(BUDGETS).select("budget_id"), deletes, "budget_id"), "budget_id", "left_semi")
             .withColumn("has_expenses", F.lit(True))
         )
         error = (
@@ -86,5 +82,24 @@ def screen_calls(warehouse: Warehouse, feed: DataFrame, every: str | None = None
         decided = lookup(calls, protected, "budget_id", "left", like=batch).select(*calls.columns, error.alias("error"))
         run.append_split(decided, "error", ACCEPTED_CALLS, REJECTED_CALLS)
 
-    guarded = feed.where(is_type("budget_insert", "budget_delete", "income_update"))
-    return follow(warehouse, "screen_calls", guarded.select(ACCEPTED_CALLS.schema.names), route, every)
+    guarded = feed.where(is_type("budget_insert", "budget_delete", "income_update")).select(ACCEPTED_CALLS.schema.names)
+    return follow(warehouse, "screen_calls", guarded, route, every, prepare=_list_budgets_with_expenses)
+
+
+def _list_budgets_with_expenses(warehouse: Warehouse) -> None:
+    """Scan the expenses, unless their files are as they were the last time."""
+    expenses = warehouse.read(EXPENSES)
+    state = f"{input_bytes(expenses)} {sorted(expenses.inputFiles())}"
+    run = warehouse.begin("list_budgets_with_expenses", sha256(state.encode()).hexdigest())
+    if not run.done:
+        run.replace(BUDGETS_WITH_EXPENSES, ids_in(expenses, "budget_id"))
+        run.publish()
+
+
+def _remaining(budgets: DataFrame, remainders: DataFrame) -> DataFrame:
+    untouched = F.col("n_expenses").isNull()
+    return budgets.join(remainders, "budget_id", "left").select(
+        "budget_id",
+        F.when(untouched, F.col("amount")).otherwise(F.col("remaining")).alias("remaining"),
+        F.zeroifnull("n_expenses").alias("n_expenses"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.money import from_cents
 from tallyhouse.operators.changes import accumulate, with_default
 from tallyhouse.operators.sizes import near
+from tallyhouse.operators.skew import reached
 from tallyhouse.rental import facts
 from tallyhouse.rental.intake import count_for_staff
 from tallyhouse.rental.tables import RENTALS, RENTERS
@@ -25,8 +26,10 @@ STORE_DAY_REVENUE = Table(
 UNPAID_RENTALS = Table(
     "unpaid_rentals", "rental_id bigint, customer_id bigint, rented_at timestamp_ntz", key=("rental_id",)
 )
-# The rental ids of payments that found no unpaid rental, which may yet arrive.
+# The ids of the rentals that have been paid but have not arrived yet.
 UNMATCHED_PAYMENTS = Table("unmatched_payments", "rental_id bigint", key=("rental_id",))
+# One bit for each rental that has arrived, in words of 64 consecutive ids.
+RENTALS_SEEN = Table("rentals_seen", "word bigint, bits bigint", key=("word",))
 
 
 def keep_staff_counters(warehouse: Warehouse, rentals: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -38,9 +41,10 @@ def keep_store_day_revenue(warehouse: Warehouse, payments: DataFrame, every: str
     """Add each arriving payment to the revenue of its store on the day it was made, however long ago."""
 
     def add(run: Run, batch: DataFrame) -> None:
-        rentals = near(run.read(RENTALS), batch, "rental_id")
+        rentals = reached(run.read(RENTALS).select("rental_id", "inventory_id"), batch, "rental_id")
+        copies = reached(facts.owned_copies(run).drop("film_id"), rentals, "inventory_id")
         additions = (
-            facts.payments_with_copy(batch, rentals, facts.owned_copies(run).drop("film_id"), "paid_date")
+            facts.payments_with_copy(batch, rentals, copies, "paid_date")
             .groupBy(*STORE_DAY_REVENUE.key)
             .agg(*facts.sums("n_payments"), from_cents(F.sum("cents")).alias("revenue"))
         )
@@ -57,27 +61,33 @@ def keep_unpaid_rentals(
 ) -> StreamingQuery:
     """Keep the table of rentals that no payment has named, whichever of the two arrives first.
 
-    A rental and its first payment cancel each other out, so only the open items are remembered. A join of the
-    two streams would have to hold every row of both for ever.
+    A rental and its first payment cancel each other out, so only the open items are remembered, and one bit by
+    which to tell a further payment from an early one. A join of the two streams would hold every row for ever.
     """
 
     def match(run: Run, batch: DataFrame) -> None:
         arrivals = batch.groupBy("rental_id").agg(
             *(F.max(name).alias(name) for name in ("is_rented", "is_paid", "customer_id", "rented_at"))
         )
+        arrivals = materialize(arrivals.withColumn("word", F.shiftright("rental_id", 6)))
+        seen, bit = reached(run.read(RENTALS_SEEN), arrivals, "word"), F.expr("shiftleft(1L, int(rental_id & 63))")
+        known = arrivals.join(seen, "word", "left").withColumn("was_seen", F.col("bits").bitwiseAND(bit) != 0)
         for table, flag in ((UNPAID_RENTALS, "was_unpaid"), (UNMATCHED_PAYMENTS, "was_paid")):
-            arrivals = arrivals.join(run.read(table).select("rental_id", F.lit(True).alias(flag)), "rental_id", "left")
+            stored = reached(run.read(table).select("rental_id"), arrivals, "rental_id")
+            known = known.join(stored.withColumn(flag, F.lit(True)), "rental_id", "left")
         step = (
             F.when(F.expr("was_unpaid AND is_paid"), "settled")
             .when(F.expr("was_paid AND is_rented"), "matched")
-            .when(F.expr("is_rented AND NOT is_paid"), "unpaid")
-            .when(F.expr("NOT is_rented AND NOT was_paid"), "unmatched")
+            .when(F.expr("NOT was_seen AND is_rented AND NOT is_paid"), "unpaid")
+            .when(F.expr("NOT was_seen AND NOT is_rented AND NOT was_paid"), "unmatched")
         )
-        changes = materialize(arrivals.fillna(False).withColumn("step", step).where("step IS NOT NULL"))
+        changes = materialize(known.fillna(False).withColumn("step", step).where("step IS NOT NULL"))
         unpaid = changes.where("step = 'unpaid'").select(UNPAID_RENTALS.schema.names)
         unmatched = changes.where("step = 'unmatched'").select("rental_id")
         run.merge(UNPAID_RENTALS, unpaid, deletes=changes.where("step = 'settled'"))
         run.merge(UNMATCHED_PAYMENTS, unmatched, deletes=changes.where("step = 'matched'"))
+        marks = arrivals.where("is_rented").groupBy("word").agg(F.bit_or(bit).alias("new")).join(seen, "word", "left")
+        run.merge(RENTALS_SEEN, marks.selectExpr("word", "new | zeroifnull(bits) AS bits"))
 
     rented = rentals.select("rental_id", "customer_id", "rented_at", F.lit(True).alias("is_rented"))
     paid = payments.where(F.col("rental_id").isNotNull()).select("rental_id", F.lit(True).alias("is_paid"))
@@ -94,7 +104,7 @@ def keep_renters_current(warehouse: Warehouse, feed: DataFrame, every: str | Non
     """Merge arriving updates into the renters table. A late or repeated call never overwrites a newer one."""
 
     def merge(run: Run, batch: DataFrame) -> None:
-        renters = renters_with_last_call(run)
+        renters = near(renters_with_last_call(run), batch, "customer_id")
         latest = batch.groupBy("customer_id").agg(F.max(F.struct(*CALL_ORDER, *CONTACT)).alias("call"))
         stored = F.struct(*(F.col(f"last_{name}").alias(name) for name in CALL_ORDER))
         newer = renters.join(latest, "customer_id").where(F.col("call").dropFields(*CONTACT) > stored)

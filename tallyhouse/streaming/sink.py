@@ -1,19 +1,25 @@
 """Feeding a stream into a warehouse, each micro-batch exactly once."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.scratch import short_lived_scratch
-from tallyhouse.sources.warehouse import ConcurrentChange, Run, Warehouse
+from tallyhouse.sources.warehouse import Run, Warehouse
 
-# How often a batch is tried if other jobs keep changing the tables that it uses.
-ATTEMPTS = 5
+# A warehouse has one writer at a time, so the streams of an application that share one take turns.
+_turns: dict[str, Lock] = {}
 
 
 def follow(
-    warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[Run, DataFrame], None], every: str | None
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    apply: Callable[[Run, DataFrame], None],
+    every: str | None,
+    prepare: Callable[[Warehouse], None] | None = None,
 ) -> StreamingQuery:
     """Start a query that calls ``apply`` for each micro-batch and publishes what it writes.
 
@@ -24,20 +30,18 @@ def follow(
     Args:
         every: The pause between batches, such as ``"1 minute"``. Without it, the query works through what has
             arrived and stops.
+        prepare: A job to run before each batch.
     """
-
-    def publish(batch: DataFrame, number: int, attempts: int = ATTEMPTS) -> None:
-        run = warehouse.begin(name, batch=number)
-        if run.done:
-            return
-        try:
-            with short_lived_scratch():
+    turn = _turns.setdefault(warehouse.root, Lock())
+
+    def publish(batch: DataFrame, number: int) -> None:
+        with turn, short_lived_scratch():
+            if prepare:
+                prepare(warehouse)
+            run = warehouse.begin_batch(name, number)
+            if not run.done:
                 apply(run, batch)
                 run.publish()
-        except ConcurrentChange:
-            if attempts == 1:
-                raise
-            publish(batch, number, attempts - 1)
 
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

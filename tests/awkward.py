@@ -8,7 +8,7 @@ are made up for the tests.
 import random
 from datetime import date, datetime, timedelta
 
-from tallyhouse.budget.tables import BUDGETS, EXPENSES
+from tallyhouse.budget.tables import BUDGETS, EXPENSES, OUTSIDE_BUDGETS, OUTSIDE_EXPENSES
 from tallyhouse.rental.tables import FILM_CATEGORIES, FILMS, INVENTORY, PAYMENTS, RENTALS, RENTERS
 from tallyhouse.shop.queries import LINES, PARTS, SUPPLIERS
 from tallyhouse.sources.feed import ARGUMENTS, CHANGE_FEED
@@ -61,7 +61,7 @@ class Dice(random.Random):
 def make_tables(seed):
     dice = Dice(seed)
     tables = _rental_chain(dice) | _budget_office(dice) | _university(dice) | _shop(dice)
-    return tables | {CHANGE_FEED: _feed(dice, tables)}
+    return tables | {CHANGE_FEED: _feed(dice, tables)} | _outside_extract(dice, tables)
 
 
 def _rental_chain(dice):
@@ -116,6 +116,15 @@ def _budget_office(dice):
     }
 
 
+def _outside_extract(dice, tables):
+    other = _budget_office(dice)
+    budgets = {budget["budget_id"]: budget for budget in other[BUDGETS] + tables[BUDGETS][::2]}
+    return {
+        OUTSIDE_BUDGETS: [*budgets.values(), *dice.sample(list(budgets.values()), 10)],
+        OUTSIDE_EXPENSES: tables[EXPENSES][10:] + tables[EXPENSES][20:30] + other[EXPENSES][:20],
+    }
+
+
 def _university(dice):
     persons, subjects = dice.ids(90), dice.ids(50)
     return {

@@ -5,6 +5,7 @@ import pytest
 
 from tallyhouse.session import start_session
 from tests import awkward
+from tests.event_log import UNSCALABLE, logged_work
 from tests.support import AS_IF_LARGE, settings, write_tables
 
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
@@ -43,8 +44,18 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def scalable_plans(spark):
+    """Checks every plan that the test runs, those that write included."""
+    with logged_work(spark) as work:
+        yield
+    assert "WriteFiles" in work.steps and not work.steps & UNSCALABLE
+
+
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the data sets sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

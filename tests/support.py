@@ -4,6 +4,7 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -15,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.crosscheck import expected_sql
 from tallyhouse.operators.skew import MIN_HOT_ROWS
+from tallyhouse.sources import files
 from tallyhouse.sources.tables import Frames, Table
-from tallyhouse.sources.warehouse import Warehouse
 
 # Plans as for large tables: nothing is broadcast, no shuffle shrinks to one task, and hot keys are split.
 AS_IF_LARGE = {
@@ -113,17 +114,21 @@ def settings(spark, values):
 
 @contextmanager
 def stopped(at_publish=1, after=False):
-    """Expect the block to fail as if the job were killed just before, or just after, it publishes a version."""
-    offer, offers = Warehouse.offer, []
+    """Expect the block to fail as if the job were killed just before, or just after, it publishes something."""
+    move, numbers = files.move, count(1)
 
-    def failing(warehouse, version):
-        offers.append(version)
-        if len(offers) < at_publish:
-            return offer(warehouse, version)
+    def failing(*arguments):
+        if next(numbers) < at_publish:
+            return move(*arguments)
         if after:
-            offer(warehouse, version)
+            move(*arguments)
         raise InterruptedError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(Warehouse, "offer", failing)
+        patch.setattr(files, "move", failing)
         yield
+
+
+def files_in(folder):
+    """Everything below a folder, each file with the time of its last change."""
+    return {path: path.is_file() and path.stat().st_mtime_ns for path in Path(folder).rglob("*")}

@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.cli import entry_points
 from tallyhouse.crosscheck import expected_sql
+from tests.event_log import UNSCALABLE
 from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of
 
 CASES = [
@@ -38,5 +39,4 @@ def outcomes(request, spark, data_root, awkward_dir):
 def test_result_equals_sql(outcomes, case):
     result, plan, data_dir = outcomes[case].result()
     assert_matches_sql(entry_points()[case[0]], result, data_dir)
-    for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert step not in plan
+    assert not any(step in plan for step in UNSCALABLE)

@@ -5,12 +5,13 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.budget import calls as jobs
+from tallyhouse.budget import queries
 from tallyhouse.budget.incomes import apply_income_calls
 from tallyhouse.budget.tables import BUDGET_LOG, BUDGETS, EXPENSES, INCOMES
 from tallyhouse.sources.feed import CALL_QUARANTINE, CHANGE_FEED, RejectedCall
 from tallyhouse.sources.warehouse import Warehouse
 from tests.one_by_one import BudgetOffice, in_order, overlapping_batches
-from tests.support import bag, calls, frame, money, stopped, write_tables
+from tests.support import bag, calls, files_in, frame, money, stopped, write_tables
 
 TYPES = {
     jobs.insert_budgets: ["budget_insert"],
@@ -77,3 +78,18 @@ def test_incomes_carry_over_from_batch_to_batch(spark, tmp_path):
     assert bag(warehouse.read(CALL_QUARANTINE), "change_id", "error") == bag(
         [(5, "El monto del ingreso no puede ser negativo")]
     )
+
+
+def test_a_new_budget_gets_no_id_that_a_stray_call_names(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {BUDGETS: [{"budget_id": 2**62}], EXPENSES: []})
+    stray = [("expense_insert", {"budget_id": 2**62 + ahead}) for ahead in (1, 3, 4)]
+    warehouse = Warehouse(spark, tmp_path / "out", data_dir)
+    jobs.insert_budgets(warehouse, frame(spark, CHANGE_FEED, calls(*[("budget_insert", {})] * 2, *stray)))
+    assert sorted(key - 2**62 for (key,) in bag(warehouse.read(BUDGETS), "budget_id")) == [0, 5, 6]
+
+
+def test_a_rerun_with_nothing_to_do_writes_nothing(spark, tmp_path, awkward_dir):
+    queries.expense_posting(spark, awkward_dir, str(tmp_path))
+    before = files_in(tmp_path)
+    queries.expense_posting(spark, awkward_dir, str(tmp_path))
+    assert files_in(tmp_path) == before

@@ -4,11 +4,10 @@ from tallyhouse import messages
 from tallyhouse.budget import periodic, queries, tables
 from tallyhouse.budget.calls import post_expenses, replay_calls
 from tallyhouse.budget.sync import sync_budgets
-from tallyhouse.budget.tables import BUDGET_LOG, BUDGETS, DAILY_SUMMARIES, EXPENSES
+from tallyhouse.budget.tables import BUDGET_LOG, BUDGETS, DAILY_SUMMARIES, EXPENSES, OUTSIDE_BUDGETS, OUTSIDE_EXPENSES
 from tallyhouse.sources.feed import CHANGE_FEED
-from tallyhouse.sources.tables import Folder
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import bag, calls, frame, money, stopped, write_tables
+from tests.support import bag, calls, frame, frames, money, stopped, write_tables
 
 
 def office(spark, folder, source):
@@ -71,12 +70,13 @@ def test_sync_applies_the_differences_that_pass_the_guards(spark, tmp_path):
     ours = {BUDGETS: [budget(key) for key in range(1, 8)], EXPENSES: [lunch, (1, money("3"), None)]}
     extract = [budget(1), budget(2, None), budget(6, "x" * 101), budget(7, "a"), budget(7, "b")]
     extract += [budget(8), budget(9, amount="-1"), budget(None)]
+    theirs = {OUTSIDE_BUDGETS: [row[:-1] for row in extract * 2], OUTSIDE_EXPENSES: [lunch, lunch, lunch, taxi]}
     data_dir = write_tables(tmp_path / "ours", ours)
-    outside_dir = write_tables(tmp_path / "theirs", {BUDGETS: extract, EXPENSES: [lunch, lunch, lunch, taxi]})
+    outside_dir = write_tables(tmp_path / "theirs", theirs)
 
     def sync(day):
-        actions = queries.budget_sync(spark, data_dir, outside_dir, str(tmp_path / "out"), datetime(2025, 4, day))
-        return bag(actions.drop("synced_at"))
+        out_dir, run_at = str(tmp_path / "out"), datetime(2025, 4, day)
+        return bag(queries.external_budget_sync(spark, data_dir, out_dir, outside_dir, run_at))
 
     refused = [
         (4, "delete", 1, messages.BUDGET_HAS_EXPENSES),
@@ -105,5 +105,6 @@ def test_jobs_build_on_each_other_once_amounts_have_outgrown_their_type(spark, t
     periodic.close_old_budgets(warehouse, datetime(2025, 4, 1))
     assert bag(warehouse.read(BUDGETS), "amount", "budget_status") == bag([(-100000001, "CERRADO"), (3, None)])
 
-    sync_budgets(warehouse, Folder(spark, str(tmp_path)), datetime(2025, 4, 2))
-    assert bag(warehouse.read(BUDGETS)) == bag(source[BUDGETS])
+    extract = [budget[:-1] for budget in source[BUDGETS]]
+    sync_budgets(warehouse, frames(spark, {OUTSIDE_BUDGETS: extract, OUTSIDE_EXPENSES: []}), datetime(2025, 4, 2))
+    assert bag(warehouse.read(BUDGETS)) == bag([(*budget, "CERRADO") for budget in extract])

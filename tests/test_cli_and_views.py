@@ -3,7 +3,7 @@ from datetime import date
 
 import pytest
 
-from tallyhouse import cli, housekeeping, views
+from tallyhouse import cli, views
 from tallyhouse.budget import reports
 from tallyhouse.budget.tables import BUDGETS
 from tallyhouse.fleet.cars import CARS
@@ -15,7 +15,7 @@ from tallyhouse.world.queries import COUNTRIES, REQUESTS
 from tests.support import bag, calls, money, write_tables
 
 
-def test_a_job_then_a_report_on_its_warehouse_then_compaction(spark, tmp_path):
+def test_a_job_then_a_report_on_its_warehouse(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", {BUDGETS: [(1, "Obras", money("1200"), date(2020, 1, 1), None)]})
     out_dir, listing = str(tmp_path / "out"), tmp_path / "listing"
     assert cli.main(["close_old_budgets", data_dir, "--out-dir", out_dir, "--run-at", "2021-06-01T05:00"], spark) == 0
@@ -23,11 +23,6 @@ def test_a_job_then_a_report_on_its_warehouse_then_compaction(spark, tmp_path):
     rows = [row for path in listing.glob("*.csv") for row in csv.DictReader(path.read_text().splitlines())]
     assert bag(rows, "budget_status", "amount_text") == bag([("CERRADO", "$1,200.00")])
 
-    assert bag(housekeeping.warehouse_tables(spark, out_dir)) == bag([("budget_log", 1, 1), ("budgets", 2, 1)])
-    ((name, path),) = bag(housekeeping.compact_tables(spark, out_dir))
-    assert (name, spark.read.parquet(path).first().budget_status) == ("budgets", "CERRADO")
-    assert housekeeping.unused_folders(spark, out_dir).count() == 1
-
 
 @pytest.mark.parametrize(
     ("command", "shown"),
@@ -93,3 +88,19 @@ def test_rental_functions_in_sql_agree_with_the_reports(spark, awkward_dir):
     assert bag(flags) == bag(customers.vip_renters(db), "customer_id", "is_vip")
     incomes = spark.sql("SELECT DISTINCT category_id, category_income(category_id) FROM film_categories")
     assert bag(incomes) == bag(films.category_income(db), "category_id", "revenue")
+
+
+def test_country_functions_in_sql(spark, tmp_path):
+    # The countries are made up for the test.
+    countries = [(1, "Bordúria", 9, "Norte"), (2, "Syldavia", 60_000_000, "NORTE"), (3, "Nuevo Rico", None, "Sur")]
+    views.register_world_sql(spark, Folder(spark, write_tables(tmp_path, {COUNTRIES: countries})))
+    assert bag(spark.sql("SELECT * FROM country_details('BORDURIA')")) == bag(countries[:1])
+    sizes = spark.sql("SELECT country_size(name) FROM VALUES ('bordúria'), ('Syldavia'), ('Nuevo Rico'), ('X') t(name)")
+    assert [size for (size,) in sizes.collect()] == [
+        "bordúria tiene menos de 50 millones de habitantes",
+        "Syldavia tiene más de 50 millones de habitantes",
+        "Nuevo Rico tiene más de 50 millones de habitantes",
+        "el pais X no fue encontrado en la bd",
+    ]
+    largest = spark.sql("SELECT most_populous_country('nórte'), most_populous_country('Este')")
+    assert bag(largest) == bag([("Syldavia", "no se encontro pais en ese continente")])

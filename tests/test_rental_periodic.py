@@ -80,7 +80,8 @@ def test_a_stopped_load_resumes_and_loses_no_row(spark, tmp_path, awkward_dir, a
     assert set(bag(warehouse.read(RENTALS.quarantine), "violation")) == {("unknown_customer",), ("unknown_inventory",)}
     assert set(bag(warehouse.read(RENTERS), "balance_due")) == {(0,)}
     for table in load.OUTPUTS:
-        assert spark.read.parquet(*warehouse.folders(table)).schema == table.schema
+        assert warehouse.pointer().tables[table.name].schema == table.schema.jsonValue()
+        assert warehouse.read(table).isEmpty()
 
 
 def test_a_load_with_a_wrong_schema_writes_nothing(spark, tmp_path):

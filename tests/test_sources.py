@@ -1,17 +1,19 @@
+import json
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.sources import snapshot
 from tallyhouse.sources.loading import load_rows
 from tallyhouse.sources.scratch import materialize, scratch_folder, short_lived_scratch
+from tallyhouse.sources.snapshot import IDS_PER_PARTITION
 from tallyhouse.sources.tables import Catalog, Folder, SchemaMismatch, Table
-from tallyhouse.sources.warehouse import ConcurrentChange, Warehouse, open_tables
-from tests.support import bag, frame, stopped, write_tables
+from tallyhouse.sources.warehouse import POINTER, ConcurrentChange, Warehouse, open_tables
+from tests.support import bag, files_in, frame, settings, stopped, write_tables
 
 ITEMS = Table("items", "id bigint, label string", key=("id",))
 NOTES = Table("notes", "note_id bigint, n bigint", serial="note_id")
+LOG = Table("log", "n bigint")
 TAGS = Table(
     "tags",
     "tag_id bigint, item_id bigint, text string",
@@ -55,7 +57,6 @@ def test_a_stopped_run_changes_nothing_and_can_be_repeated(spark, warehouse):
         job()
     assert bag(warehouse.read(ITEMS)) == bag([(1, "a"), (2, "b"), (3, None)])
     assert warehouse.read(NOTES).isEmpty()
-    assert len(warehouse.unused_folders()) == 2
 
     job()
     job()
@@ -64,18 +65,53 @@ def test_a_stopped_run_changes_nothing_and_can_be_repeated(spark, warehouse):
     assert bag(reopened.read(NOTES), "n") == bag([(7,)])
 
 
-def test_the_last_change_of_a_key_wins_before_and_after_compaction(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(snapshot, "MAX_PATCHES", 3)
-    change(warehouse, "merge", ITEMS, frame(spark, ITEMS, [(1, None), (4, "d")]), frame(spark, "id bigint", [(2,)]))
+def test_the_last_change_of_a_key_wins_and_the_table_stays_plain_parquet(spark, warehouse):
+    with settings(spark, {IDS_PER_PARTITION: "2"}):
+        upserts = frame(spark, ITEMS, [(1, None), (4, "d"), (-(2**63), "low")])
+        change(warehouse, "merge", ITEMS, upserts, frame(spark, "id bigint", [(2,)]))
     change(warehouse, "append", ITEMS, frame(spark, ITEMS, [(2, "back")]))
     change(warehouse, "merge", ITEMS, None, frame(spark, "id bigint", [(4,), (99,)]))
-    change(warehouse, "merge", ITEMS, frame(spark, ITEMS, []))
-    assert len(warehouse.folders(ITEMS)) == 4
-    assert bag(warehouse.read(ITEMS)) == bag([(1, None), (2, "back"), (3, None)])
+    expected = bag([(-(2**63), "low"), (1, None), (2, "back"), (3, None)])
+    assert bag(warehouse.read(ITEMS)) == bag(spark.read.parquet(*warehouse.folders(ITEMS))) == expected
+
+
+def test_forty_small_batches_spare_other_partitions_and_leave_the_pointer_small(spark, warehouse):
+    def shape_of_pointer():
+        return json.loads(Path(warehouse.root.removeprefix("file:"), POINTER).read_text(), parse_int=lambda _: 0)
+
+    def batch(number):
+        run = warehouse.begin("batch", number)
+        if not run.done:
+            run.merge(ITEMS, frame(spark, ITEMS, [(300 + number, "new")]))
+            run.append(LOG, notes(spark, number))
+            run.publish()
+        return shape_of_pointer() | {"last_run": None}
 
-    change(warehouse, "merge", ITEMS, frame(spark, ITEMS, [(3, "c")]))
-    (folder,) = warehouse.folders(ITEMS)
-    assert bag(spark.read.parquet(folder)) == bag([(1, None), (2, "back"), (3, "c")])
+    with settings(spark, {IDS_PER_PARTITION: "100"}):
+        change(warehouse, "replace", ITEMS, spark.range(400))
+    before = set(warehouse.folders(ITEMS))
+    shapes = [batch(number) for number in [*range(40), 0, 39]]
+    assert shapes[0] == shapes[-1]
+    assert len(before) == 4 and len(before & set(warehouse.folders(ITEMS))) == 3
+    assert bag(warehouse.read(ITEMS), "label") == {("new",): 40, (None,): 360}
+    assert bag(warehouse.read(LOG)) == bag(zip(range(40)))
+
+
+def test_the_rows_of_a_stopped_append_never_appear(spark, warehouse):
+    change(warehouse, "append", LOG, notes(spark, 1))
+    with stopped():
+        change(warehouse, "append", LOG, notes(spark, 2))
+    change(warehouse, "append", LOG, notes(spark, 3))
+    assert bag(warehouse.read(LOG)) == bag([(1,), (3,)])
+
+
+def test_empty_changes_write_nothing(spark, warehouse, tmp_path):
+    change(warehouse, "append", NOTES, notes(spark, 1))
+    before = files_in(tmp_path)
+    change(warehouse, "append", NOTES, notes(spark))
+    change(warehouse, "merge", ITEMS, frame(spark, ITEMS, []))
+    change(warehouse, "delete_where", NOTES, F.col("n") > 1)
+    assert files_in(tmp_path) == before
 
 
 def test_a_table_takes_on_added_columns_and_keeps_them(spark, warehouse):
@@ -98,38 +134,33 @@ def test_rows_can_be_added_to_a_partitioned_source(spark, tmp_path):
     assert Folder(spark, str(tmp_path)).read(ITEMS).count() == 2
 
 
-def test_a_purge_spares_untouched_folders_and_frees_no_id(spark, warehouse):
+def test_a_purge_frees_no_id(spark, warehouse):
     change(warehouse, "append", NOTES, notes(spark, 1, 2))
     change(warehouse, "append", NOTES, notes(spark, None, 30, 40))
-    untouched, touched = warehouse.folders(NOTES)
     used = [note_id for (note_id,) in bag(warehouse.read(NOTES), "note_id")]
     assert len(used) == 5
 
     change(warehouse, "delete_where", NOTES, F.col("n") > 10)
     change(warehouse, "append", NOTES, notes(spark, 5))
-    assert warehouse.folders(NOTES)[0] == untouched
-    assert warehouse.unused_folders() == [touched]
     assert bag(warehouse.read(NOTES), "n") == bag([(1,), (2,), (None,), (5,)])
     assert warehouse.read(NOTES).where("n = 5").first().note_id > max(used)
 
 
-def test_runs_conflict_only_over_tables_that_both_use(spark, warehouse):
-    first, unrelated, dependent = warehouse.begin(), warehouse.begin(), warehouse.begin()
+def test_a_second_writer_is_refused(spark, warehouse):
+    first, second = warehouse.begin(), warehouse.begin()
     first.append(ITEMS, frame(spark, ITEMS, [(4, "d")]))
-    unrelated.append(NOTES, notes(spark, 1))
-    dependent.append(TAGS, dependent.read(ITEMS).selectExpr("id AS item_id"))
+    second.append(NOTES, notes(spark, 1))
     first.publish()
-    unrelated.publish()
-    with pytest.raises(ConcurrentChange, match="items"):
-        dependent.publish()
-    assert [warehouse.read(table).count() for table in (ITEMS, NOTES, TAGS)] == [4, 1, 0]
+    with pytest.raises(ConcurrentChange):
+        second.publish()
+    assert [warehouse.read(table).count() for table in (ITEMS, NOTES)] == [4, 0]
 
 
-def test_a_run_writes_a_table_once(spark, warehouse):
+def test_a_run_changes_a_tables_rows_once(spark, warehouse):
     run = warehouse.begin()
-    run.append(NOTES, notes(spark, 1))
+    run.merge(ITEMS, frame(spark, ITEMS, [(1, "x")]))
     with pytest.raises(ValueError, match="twice"):
-        run.append(NOTES, notes(spark, 2))
+        run.merge(ITEMS, frame(spark, ITEMS, [(1, "y")]))
 
 
 def test_a_load_quarantines_each_row_under_the_first_rule_it_breaks(spark, warehouse):

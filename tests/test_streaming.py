@@ -2,19 +2,19 @@
 
 import os
 import random
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.budget.tables import BUDGET_LOG, EXPENSES
-from tallyhouse.rental.intake import count_for_staff
+from tallyhouse.budget.tables import BUDGET_LOG, BUDGETS, EXPENSES
 from tallyhouse.rental.tables import PAYMENTS, RENTALS, RENTERS, STAFF_COUNTERS
 from tallyhouse.sources.feed import CHANGE_FEED
 from tallyhouse.sources.tables import Folder
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming import queries, rental
-from tallyhouse.streaming.sink import follow
-from tests.support import assert_matches_sql, bag, frame, stopped, write_tables
+from tallyhouse.streaming import budget, queries, rental
+from tests.support import assert_matches_sql, bag, calls, stopped, to_arrow, write_tables
 
 STREAMED = {
     queries.stream_staff_rental_counts: [RENTALS],
@@ -27,7 +27,7 @@ STREAMED = {
 
 
 @pytest.mark.parametrize("entry_point", STREAMED)
-def test_shuffled_batches_and_two_failures(spark, tmp_path, awkward_rows, awkward_dir, entry_point):
+def test_shuffled_batches_and_two_failures(spark, tmp_path, awkward_rows, awkward_dir, entry_point, scalable_plans):
     dice = random.Random(7)
     shuffled = {table: dice.sample(awkward_rows[table], len(awkward_rows[table])) for table in STREAMED[entry_point]}
     stored = {table: rows for table, rows in awkward_rows.items() if table not in shuffled}
@@ -49,6 +49,44 @@ def test_shuffled_batches_and_two_failures(spark, tmp_path, awkward_rows, awkwar
     assert_matches_sql(entry_point, run(), awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("entry_point", "column"),
+    [(entry_point, "delivered_on") for entry_point in STREAMED]
+    + [(entry_point, "change_type") for entry_point, tables in STREAMED.items() if tables == [CHANGE_FEED]],
+)
+def test_partitioned_input(spark, tmp_path, awkward_rows, awkward_dir, entry_point, column):
+    streamed = STREAMED[entry_point]
+    data_dir = write_tables(tmp_path, {table: rows for table, rows in awkward_rows.items() if table not in streamed})
+    for table in streamed:
+        days = [date(2025, 4, 1 + number % 3) for number in range(len(awkward_rows[table]))]
+        rows = to_arrow(table, awkward_rows[table]).append_column("delivered_on", [days])
+        pq.write_to_dataset(rows, tmp_path / f"{table.name}.parquet", partition_cols=[column])
+    assert_matches_sql(entry_point, entry_point(spark, data_dir), awkward_dir)
+
+
+def test_only_payments_of_rentals_not_yet_seen_are_remembered(spark, tmp_path):
+    def deliver(rented, paid):
+        rows = {RENTALS: [{"rental_id": key} for key in rented], PAYMENTS: [{"rental_id": key} for key in paid]}
+        unpaid = queries.stream_unpaid_rentals(spark, write_tables(tmp_path / "in", rows), str(tmp_path / "out"))
+        unmatched = Warehouse(spark, tmp_path / "out").read(rental.UNMATCHED_PAYMENTS)
+        return [sorted(key for (key,) in bag(table, "rental_id").elements()) for table in (unpaid, unmatched)]
+
+    assert deliver([-1, 63, 64], [-1, 63, 5]) == [[64], [5]]
+    assert deliver([5], [-1, 63, 64, 62]) == [[], [62]]
+    assert deliver([6], [5, 64]) == [[6], [62]]
+
+
+def test_the_call_guard_sees_expenses_that_came_after_it_began(spark, tmp_path):
+    def delete_after(expenses, first_id):
+        feed = calls(("budget_delete", {"budget_id": 1}), first_id=first_id)
+        write_tables(data_dir, {EXPENSES: expenses, CHANGE_FEED: feed})
+        return queries.stream_call_guards(spark, data_dir, str(tmp_path / "out")).dropna()
+
+    data_dir = write_tables(tmp_path / "in", {BUDGETS: [{"budget_id": 1}]})
+    assert delete_after([], first_id=1).isEmpty()
+    assert bag(delete_after([{"budget_id": 1}], first_id=2), "change_id") == bag([(2,)])
+
+
 def test_each_streamed_expense_of_a_known_budget_is_logged(spark, tmp_path, awkward_dir):
     remaining = bag(queries.stream_budget_remaining(spark, awkward_dir, str(tmp_path)), "budget_id", "n_expenses")
     logged = bag(Warehouse(spark, tmp_path).read(BUDGET_LOG), "budget_id", "action")
@@ -76,16 +114,11 @@ def test_a_running_stream_takes_a_file_however_old(spark, tmp_path):
     assert bag(warehouse.read(STAFF_COUNTERS)) == bag([(4, 2)])
 
 
-def test_a_batch_is_redone_if_another_job_changes_its_table_meanwhile(spark, tmp_path):
-    warehouse = Warehouse(spark, tmp_path / "out")
-
-    def count_and_be_overtaken(run, batch):
-        count_for_staff(run, batch)
-        other = warehouse.begin("other job")
-        if not other.done:
-            count_for_staff(other, frame(spark, "staff_id bigint", [(4,), (4,)]))
-            other.publish()
-
-    rentals = Folder(spark, write_tables(tmp_path, {RENTALS: [{"staff_id": 4}]})).stream(RENTALS)
-    follow(warehouse, "counters", rentals, count_and_be_overtaken, every=None).awaitTermination()
-    assert bag(warehouse.read(STAFF_COUNTERS)) == bag([(4, 3)])
+def test_two_streams_take_turns_on_one_warehouse(spark, tmp_path, awkward_dir):
+    warehouse, source = Warehouse(spark, tmp_path, awkward_dir), Folder(spark, awkward_dir)
+    counting = rental.keep_staff_counters(warehouse, source.stream(RENTALS))
+    subtracting = budget.keep_budget_remainders(warehouse, source.stream(EXPENSES))
+    counting.awaitTermination()
+    subtracting.awaitTermination()
+    assert_matches_sql(queries.stream_staff_rental_counts, warehouse.read(STAFF_COUNTERS), awkward_dir)
+    assert_matches_sql(queries.stream_budget_remaining, budget.remaining_amounts(warehouse), awkward_dir)
