@@ -3,21 +3,46 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.budget import schedule as budget_schedule
+from tallyhouse.budget import tables as budget_tables
 from tallyhouse.defaults import RUN_DATE
+from tallyhouse.functions.dates import add_months
+from tallyhouse.plans import university_pack
 from tallyhouse.plans.budget_day import run_budget_day
 from tallyhouse.plans.feed_run import run_feed
 from tallyhouse.plans.month_start import run_month_start
 from tallyhouse.plans.report_pack import write_report_pack
+from tallyhouse.rental import schedule as rental_schedule
+from tallyhouse.rental import tables as rental_tables
 from tallyhouse.sources.feed import read_feed
-from tallyhouse.sources.warehouse import open_warehouse
+from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.tables import optional_table
+from tallyhouse.sources.warehouse import open_tables, open_warehouse
+from tallyhouse.university.tables import DEGREES, DEPARTMENTS
+
+_YEAR_LATER = add_months(RUN_DATE, 12)
 
 
 def rental_report_pack(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = RUN_DATE
 ) -> DataFrame:
     """Write the twenty rental reports, each to its own folder, and return their numbers of rows."""
-    return write_report_pack(open_warehouse(spark, out_dir, data_dir), as_of)
+    return write_report_pack(spark, open_tables(spark, data_dir), out_dir or scratch_folder(spark), as_of)
+
+
+def university_report_pack(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    degrees_dir: str | None = None,
+    departments_dir: str | None = None,
+) -> DataFrame:
+    """Write the university's eighteen reports, each to its own folder, and return their rows and control totals."""
+    lists = optional_table(spark, degrees_dir, DEGREES), optional_table(spark, departments_dir, DEPARTMENTS)
+    reports = university_pack.standard_reports(open_tables(spark, data_dir), *lists)
+    return university_pack.write_university_pack(spark, reports, out_dir or scratch_folder(spark))
 
 
 def month_start_run(
@@ -37,3 +62,21 @@ def budget_day_run(
 def change_feed_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the whole feed to the budget and rental tables, and count the calls by type and outcome."""
     return run_feed(open_warehouse(spark, out_dir, data_dir), read_feed(spark, data_dir))
+
+
+def budget_schedule_replay(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, first: date = RUN_DATE, last: date = _YEAR_LATER
+) -> DataFrame:
+    """Bring the budget office forward over a period, calls and nightly jobs alike, and return each night's figures."""
+    warehouse = open_warehouse(spark, out_dir, data_dir)
+    budget_schedule.replay_schedule(warehouse, read_feed(spark, data_dir), first, last)
+    return warehouse.read(budget_tables.SCHEDULE_RUNS).where(F.col("run_date").between(first, last))
+
+
+def rental_schedule_replay(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, first: date = RUN_DATE, last: date = _YEAR_LATER
+) -> DataFrame:
+    """Bring the rental chain forward over a period, calls and scheduled jobs alike, and return each run's figures."""
+    warehouse = open_warehouse(spark, out_dir, data_dir)
+    rental_schedule.replay_schedule(warehouse, read_feed(spark, data_dir), first, last)
+    return warehouse.read(rental_tables.SCHEDULE_RUNS).where(F.col("run_at").cast("date").between(first, last))

@@ -1,66 +1,108 @@
-"""The twenty standard reports of the rental chain for one date."""
+"""The twenty standard reports of the rental chain for one date.
+
+Payments meet rentals once, in a pass that adds up every period's figures for each copy and for each customer.
+Thirteen reports start from those figures, and two more from one copy of the last quarter's rentals.
+"""
 
-from collections.abc import Callable
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import add_months
+from tallyhouse.functions.dates import add_months, since
+from tallyhouse.functions.money import to_cents
 from tallyhouse.operators.grouping import count_each
-from tallyhouse.rental import customers, films, stores
-from tallyhouse.session import side_by_side
-from tallyhouse.sources.tables import Table, Tables
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.rental import customers, facts, films, stores
+from tallyhouse.rental.tables import FILMS, INVENTORY, PAYMENTS, RENTALS
+from tallyhouse.session import once
+from tallyhouse.sources.results import Reports, write_reports
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import Frames, Tables
+
 
+def write_report_pack(spark: SparkSession, db: Tables, out_dir: str, as_of: date) -> DataFrame:
+    """Write the missing reports to ``<out_dir>/<as_of>/<report>``, and return every report's number of rows."""
+    stored = write_reports(spark, f"{out_dir}/{as_of}", standard_reports(db, as_of))
+    return count_each({(step, name): stored[name] for step, name in enumerate(stored, start=1)}, "step", "report")
 
-def standard_reports(db: Tables, as_of: date) -> dict[str, Callable[[], DataFrame]]:
-    """The reports in the order of the pack. None is computed until it is called."""
+
+def standard_reports(db: Tables, as_of: date) -> Reports:
+    """The reports in the order of the pack. Neither they nor what they share is computed until it is needed."""
+    figures = once(lambda: materialize(_figures(db, as_of)))
+    copies = once(lambda: materialize(figures().where("is_copy").join(db.read(INVENTORY), "inventory_id")))
     last_month = add_months(as_of, -1)
-    reports = [
-        partial(customers.top_renter, db, as_of),
-        partial(films.top_films, db, as_of),
-        partial(films.category_revenue, db),
-        partial(films.renters_per_language, db, last_month.year, last_month.month),
-        partial(customers.category_completists, db),
-        partial(customers.top_cities, db, as_of),
-        partial(films.least_rented_categories, db, as_of),
-        partial(customers.average_return_days, db),
-        partial(stores.top_staff_in_category, db),
-        partial(customers.frequent_renters, db),
-        partial(films.average_rate_per_language, db),
-        partial(films.longest_rented_films, db, as_of),
-        partial(customers.category_fans, db),
-        partial(customers.days_rented, db, as_of),
-        partial(stores.daily_store_rentals, db, as_of),
-        partial(stores.store_revenue, db, as_of),
-        partial(customers.largest_payment, db, as_of),
-        partial(films.top_revenue_categories, db, as_of),
-        partial(films.rentals_per_language, db, as_of),
-        partial(customers.lapsed_renters, db, as_of),
-    ]
-    return {report.func.__name__: report for report in reports}
-
-
-def report_table(name: str, as_of: date) -> Table:
-    """Where a report of one date is stored: the folder ``<name>_<date>``. Its columns are the report's."""
-    return Table(f"{name}_{as_of}")
-
-
-def write_report_pack(warehouse: Warehouse, as_of: date, at_once: int = 6) -> DataFrame:
-    """Write the reports that are not there yet, ``at_once`` at a time, and return every report's number of rows.
-
-    All of them read the same version of the tables. One that fails does not hold up the others.
-    """
-
-    def write(name: str, report: Callable[[], DataFrame]) -> None:
-        run = warehouse.begin(name, as_of)
-        if not run.done:
-            run.replace(report_table(name, as_of), report())
-            run.publish()
-
-    reports = standard_reports(warehouse.current(), as_of)
-    side_by_side(warehouse.spark, [partial(write, name, report) for name, report in reports.items()], at_once)
-    written = warehouse.current()
-    stored = {(step, name): written.read(report_table(name, as_of)) for step, name in enumerate(reports, start=1)}
-    return count_each(stored, "step", "report")
+
+    @once
+    def quarter() -> Tables:
+        rentals = facts.recent_rentals(db, as_of, 3).select("customer_id", "inventory_id", "rented_at")
+        return Frames(rentals=materialize(rentals), inventory=db.read(INVENTORY), films=db.read(FILMS))
+
+    def per_customer(**names: str) -> DataFrame:
+        return _chosen(figures().where("NOT is_copy"), ["customer_id"], names)
+
+    def per_copy(**names: str) -> DataFrame:
+        return _chosen(copies(), ["film_id", "store_id"], names)
+
+    def per_film(**names: str) -> DataFrame:
+        return per_copy(**names).groupBy("film_id").agg(*facts.sums(*names))
+
+    return {
+        "top_renter": lambda: customers.busiest(per_customer(n_rentals="rentals_6")),
+        "top_films": lambda: films.most_rented(db, per_film(n_rentals="rentals_12")),
+        "category_revenue": lambda: films.revenues(db, per_film(n_rentals="rentals", n_lines="lines", cents="cents")),
+        "renters_per_language": lambda: films.renters_per_language(quarter(), last_month.year, last_month.month),
+        "category_completists": lambda: customers.category_completists(db),
+        "top_cities": lambda: customers.top_cities(db, as_of),
+        "least_rented_categories": lambda: films.least_rented(db, per_film(n_rentals="rentals_12")),
+        "average_return_days": lambda: customers.mean_days(per_customer(n="returns", days="days", n_dated="dated")),
+        "top_staff_in_category": lambda: stores.top_staff_in_category(db),
+        "frequent_renters": lambda: customers.ranked(db, per_customer(n_rentals="rentals")),
+        "average_rate_per_language": lambda: films.average_rate_per_language(db),
+        "longest_rented_films": lambda: films.longest(db, per_film(n_rentals="rentals_12")),
+        "category_fans": lambda: customers.category_fans(db),
+        "days_rented": lambda: per_customer(n="returns_1", total_days="days_1").drop("n"),
+        "daily_store_rentals": lambda: stores.daily_store_rentals(quarter(), as_of),
+        "store_revenue": lambda: stores.revenues(per_copy(n_payments="payments_6", cents="cents_6")),
+        "largest_payment": lambda: customers.best_payer(db, per_customer(n="payments_12", amount="largest").drop("n")),
+        "top_revenue_categories": lambda: films.best_earning(db, per_film(n_payments="payments_3", cents="cents_3")),
+        "rentals_per_language": lambda: films.by_language(db, per_film(n_rentals="rentals_1")),
+        "lapsed_renters": lambda: customers.other_than(db, per_customer(n_rentals="rentals_12")),
+    }
+
+
+def _figures(db: Tables, as_of: date) -> DataFrame:
+    """A row for each copy and for each customer. A figure that ends in a number is of the last so many months."""
+
+    def in_last(months: int, moment: str, value: Column) -> Column:
+        return F.when(since(moment, as_of, months), value)
+
+    takings = {"cents": to_cents("amount")}
+    takings |= {f"cents_{months}": in_last(months, "paid_at", to_cents("amount")) for months in (3, 6)}
+    takings |= {f"payments_{months}": in_last(months, "paid_at", F.lit(1)) for months in (3, 6, 12)}
+    paid = db.read(PAYMENTS).groupBy("rental_id")
+    paid = paid.agg(
+        *(F.sum(value).alias(name) for name, value in takings.items()),
+        F.count("*").alias("n_payments"),
+        F.max(in_last(12, "paid_at", F.col("amount"))).alias("largest"),
+    )
+    days = customers.days_on_loan()
+    groups = db.read(RENTALS).join(paid, "rental_id", "left")
+    return groups.groupingSets([["inventory_id"], ["customer_id"]], "inventory_id", "customer_id").agg(
+        (F.grouping("customer_id") == 1).alias("is_copy"),
+        F.count("*").alias("rentals"),
+        *(F.count_if(since("rented_at", as_of, months)).alias(f"rentals_{months}") for months in (1, 6, 12)),
+        F.sum(F.coalesce("n_payments", F.lit(1))).alias("lines"),
+        *facts.sums(*takings),
+        F.max("largest").alias("largest"),
+        F.count("returned_at").alias("returns"),
+        F.count(days).alias("dated"),
+        F.sum(days).alias("days"),
+        F.count(in_last(1, "rented_at", F.col("returned_at"))).alias("returns_1"),
+        F.sum(in_last(1, "rented_at", days)).alias("days_1"),
+    )
+
+
+def _chosen(figures: DataFrame, keys: list[str], names: dict[str, str]) -> DataFrame:
+    """Some figures under the names that a report takes. The first is a count, and rows without any are left out."""
+    chosen = figures.select(*keys, *(F.col(figure).alias(name) for name, figure in names.items()))
+    return chosen.where(F.col(next(iter(names))) > 0)

@@ -2,43 +2,73 @@ from collections import Counter
 from datetime import date
 
 from tallyhouse.plans import queries
-from tallyhouse.plans.report_pack import report_table
 from tallyhouse.rental import queries as rental
 from tallyhouse.rental.tables import FILM_ALERTS, MONTHLY_REPORTS, RENTER_AUDIT
 from tallyhouse.sources.feed import ARGUMENTS, CHANGE_FEED
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.university import queries as university
+from tallyhouse.university.tables import DEGREES, DEPARTMENTS, ENROLMENTS, PERSONS, SUBJECTS
 from tests.one_by_one import in_order
-from tests.support import assert_matches_sql, bag, stopped
+from tests.support import assert_matches_sql, bag, files_in, stopped, write_tables
 
 
-def test_month_start_continues_at_the_first_unfinished_step(spark, tmp_path, awkward_dir):
+def test_month_start_continues_at_the_first_unfinished_step(spark, tmp_path, awkward_dir, scalable_plans):
     warehouse = Warehouse(spark, tmp_path)
     with stopped(at_publish=3):
         queries.month_start_run(spark, awkward_dir, str(tmp_path))
-    before = warehouse.latest()
-    assert list(before.runs) == ["report_last_month 2025-04-01 00:00:00", "refresh_balances 2025-04-01 01:00:00"]
+    before = warehouse.pointer()
+    assert (before.number, before.last_run) == (2, "refresh_balances 2025-04-01 01:00:00")
 
     assert_matches_sql(queries.month_start_run, queries.month_start_run(spark, awkward_dir, str(tmp_path)), awkward_dir)
-    assert all(warehouse.latest().tables[name] == table for name, table in before.tables.items())
+    assert all(warehouse.pointer().tables[name] == table for name, table in before.tables.items())
     stamps = [(MONTHLY_REPORTS, "generated_at"), (RENTER_AUDIT, "logged_at"), (FILM_ALERTS, "alerted_at")]
     assert [at.hour for table, name in stamps for (at,) in bag(warehouse.read(table), name)] == [0, 1, 2]
 
 
-def test_the_report_pack_writes_only_the_reports_that_are_missing(spark, tmp_path, awkward_dir):
-    warehouse = Warehouse(spark, tmp_path)
-    with stopped(at_publish=18):
-        queries.rental_report_pack(spark, awkward_dir, str(tmp_path))
-    before = warehouse.latest().tables
-    assert 0 < len(before) < 20
-
-    summary = sorted(bag(queries.rental_report_pack(spark, awkward_dir, str(tmp_path))))
-    assert [step for step, _, _ in summary] == list(range(1, 21))
-    assert all(warehouse.latest().tables[name] == table for name, table in before.items())
+def resumed(pack, spark, data_dir, out_dir, folder):
+    """The summary of a pack that was stopped near its end, once it is certain that nothing was written again."""
+    with stopped(at_publish=16):
+        pack(spark, data_dir, str(out_dir))
+    before = files_in(folder)
+    assert len(list(folder.glob("[a-z]*"))) == 15
+    summary = sorted(bag(pack(spark, data_dir, str(out_dir))).elements())
+    assert before.items() <= files_in(folder).items()
+    assert [step for step, *_ in summary] == list(range(1, len(summary) + 1))
+    return summary
+
+
+def test_the_report_pack_writes_only_the_reports_that_are_missing(spark, tmp_path, awkward_dir, scalable_plans):
+    folder = tmp_path / "2025-04-01"
+    summary = resumed(queries.rental_report_pack, spark, awkward_dir, tmp_path, folder)
+    assert len(summary) == 20
     for _, name, n_rows in summary:
-        (folder,) = warehouse.folders(report_table(name, date(2025, 4, 1)))
-        report = spark.read.parquet(folder)
+        report = spark.read.parquet(str(folder / name)).toArrow()
         assert_matches_sql(getattr(rental, name), report, awkward_dir)
-        assert report.count() == n_rows
+        assert len(report) == n_rows
+
+
+def test_the_university_pack_resumes_and_adds_up_its_reports(spark, tmp_path, awkward_dir, scalable_plans):
+    summary = resumed(queries.university_report_pack, spark, awkward_dir, tmp_path, tmp_path)
+    assert len(summary) == 18
+    controls = ("n_subjects", "n_teachers", "n_women", "person_id", "subject_id", "department_id")
+    for _, name, n_rows, total in summary:
+        report = spark.read.parquet(str(tmp_path / name)).toArrow()
+        assert_matches_sql(getattr(university, name), report, awkward_dir)
+        control = next(column for column in controls if column in report.schema.names)
+        assert (len(report), sum(report[control].to_pylist())) == (n_rows, total)
+
+
+def test_the_university_pack_keeps_empty_reports_and_takes_optional_lists(spark, tmp_path):
+    subjects = [{"subject_id": 1, "degree_id": 1, "degree_name": "Física"}]
+    lists = {DEGREES: [(1, "Física"), (2, "Artes")], DEPARTMENTS: [(40, "Álgebra")]}
+    data_dir = write_tables(tmp_path / "in", {PERSONS: [], ENROLMENTS: [], SUBJECTS: subjects} | lists)
+    summary = queries.university_report_pack(spark, data_dir, str(tmp_path), data_dir, data_dir)
+    assert summary.dtypes == [("step", "int"), ("report", "string"), ("n_rows", "bigint"), ("total", "decimal(38,0)")]
+    figures = {name: rest for _, name, *rest in summary.collect()}
+    assert (figures["empty_departments"], figures["departments_never_teaching"]) == ([1, 40], [1, 0])
+    assert figures["student_roster"] == [0, 0]
+    assert "surname1" in spark.read.parquet(str(tmp_path / "student_roster")).columns
+    assert bag(spark.read.parquet(str(tmp_path / "subjects_per_degree"))) == bag([("Física", 1, 1), ("Artes", 0, 2)])
 
 
 def test_the_budget_day_purges_on_mondays(spark, awkward_dir):
@@ -46,7 +76,7 @@ def test_the_budget_day_purges_on_mondays(spark, awkward_dir):
     assert bag(steps, "step", "job") == bag([(1, "daily_summary"), (2, "close_old_budgets"), (3, "log_purge")])
 
 
-def test_the_feed_run_decides_every_change_once_despite_a_stop(spark, tmp_path, awkward_dir, awkward_rows):
+def test_the_feed_run_decides_every_change_once(spark, tmp_path, awkward_dir, awkward_rows, scalable_plans):
     with stopped(after=True):
         queries.change_feed_run(spark, awkward_dir, str(tmp_path))
     decided = Counter()
