@@ -4,12 +4,15 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 return the columns that they were given. ``sf_dir`` holds ``documents.parquet`` and ``labels.parquet``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, mixing, pii, quality, simhash
-from tallyhouse.llm.staging import staged
 from tallyhouse.llm.tables import DOCUMENTS, LABELS, read
+from tallyhouse.sources.results import written_once
+from tallyhouse.sources.scratch import scratch_folder, short_lived_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +50,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``. Each result is written as Parquet and read by the next."""
-    docs = read(spark, sf_dir, DOCUMENTS)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir``. Each result is written as Parquet and read by the next.
+
+    With ``out_dir`` the results stay, each under its stage's name, and a stopped run resumes at the first missing one.
+    """
+    docs, folder = read(spark, sf_dir, DOCUMENTS), out_dir or scratch_folder(spark)
+    for name, stage in STAGES:
+        with short_lived_scratch():
+            docs = written_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
