@@ -15,6 +15,26 @@ from tallyhouse.llm.columns import unpacked
 
 Batches = Iterable[pa.RecordBatch]
 
+_BATCH_BYTES = 2**21
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` in little memory. It lowers the session's limit on the bytes in an Arrow batch.
+
+    A batch is copied several times between the JVM and Python, all outside the heap, so Spark's default of 64 MB
+    costs each task a few hundred.
+    """
+    spark = rows.sparkSession
+    if spark._jconf.arrowMaxBytesPerBatch() > _BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+
+    def in_little_memory(batches):
+        # Arrow's own pool would keep what it has once used for as long as the worker lives.
+        pa.set_memory_pool(pa.system_memory_pool())
+        return function(batches)
+
+    return rows.mapInArrow(in_little_memory, schema)
+
 
 def small_batches(batches: Batches, column: str, size: int = 2**20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``size`` bytes or list elements of ``column``, or one longer value."""
@@ -60,4 +80,4 @@ def with_computed(
             yield pa.record_batch([batch["row"], *map(pa.array, columns, types)], names)
 
     inputs = rows.select(F.struct(*keep).alias("row"), value.alias("value"))
-    return unpacked(inputs.mapInArrow(compute_all, StructType([inputs.schema["row"], *added])), *added.names)
+    return unpacked(map_batches(inputs, compute_all, StructType([inputs.schema["row"], *added])), *added.names)

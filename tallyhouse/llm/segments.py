@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import Batches, enumerate_each, small_batches, whole_groups
+from tallyhouse.llm.batches import Batches, enumerate_each, map_batches, small_batches, whole_groups
 from tallyhouse.llm.columns import text_bytes, variant
 from tallyhouse.llm.staging import staged
 from tallyhouse.operators.skew import lookup
@@ -88,7 +88,7 @@ def find_matches(docs: DataFrame, unit: Unit, window: int, search: Search, capac
     )
     blocks = folded.repartition("anchor").sortWithinPartitions("anchor", "first")
     ddl = f"anchor bigint, digest bigint, offset bigint, length bigint, source struct<{_PLACE_DDL}>"
-    placed = lookup(segments.drop("text"), staged(blocks.mapInArrow(search_blocks, ddl)), ["anchor", "digest"])
+    placed = lookup(segments.drop("text"), staged(map_batches(blocks, search_blocks, ddl)), ["anchor", "digest"])
     return placed.select("doc_id", "variant", (F.col("start") + F.col("offset")).alias("start"), "length", "source")
 
 
@@ -109,7 +109,7 @@ def _shared_segments(docs: DataFrame, unit: Unit, window: int, capacity: int) ->
 
 def _cut_where_shared(texts: DataFrame, unit: Unit, window: int, gram: int) -> DataFrame:
     def cut(batches):
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(small_batches(batches, "text"), "runs", _WINDOWS_AT_ONCE):
             offsets, counts, anchors = batch["runs"].flatten().flatten()
             rows, _ = enumerate_each(batch["runs"].value_lengths().to_numpy())
             units = [unit.split(text) for text in batch["text"].to_pylist()]
@@ -120,13 +120,13 @@ def _cut_where_shared(texts: DataFrame, unit: Unit, window: int, gram: int) -> D
             yield _rows_of(batch, ["doc_id", "variant"], rows, columns)
 
     ddl = f"{_PLACE_DDL}, offset bigint, count bigint, anchor bigint, is_twin boolean, is_witness boolean"
-    runs = texts.mapInArrow(lambda batches: _sightings(batches, unit, window, gram), ddl)
+    runs = map_batches(texts, lambda batches: _sightings(batches, unit, window, gram), ddl)
     meeting = Window.partitionBy(F.when(F.col("is_witness"), F.col("anchor")).otherwise(F.col("doc_id")))
     shared = runs.withColumn("met", F.count("*").over(meeting)).where(F.col("is_twin") | (F.col("met") > 1))
     wanted = staged(shared.groupBy(_PLACE).agg(F.collect_set(F.struct("offset", "count", "anchor")).alias("runs")))
     # In the order of the text, overlapping segments compress to little more than the text itself.
     with_runs = texts.join(wanted, _PLACE).withColumn("runs", F.sort_array("runs"))
-    segments = with_runs.mapInArrow(cut, f"{_PLACE_DDL}, anchor bigint, text binary")
+    segments = map_batches(with_runs, cut, f"{_PLACE_DDL}, anchor bigint, text binary")
     return staged(segments.withColumn("digest", F.xxhash64("text")))
 
 

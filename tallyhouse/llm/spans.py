@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.batches import small_batches
+from tallyhouse.llm.batches import map_batches, small_batches
 from tallyhouse.llm.columns import text_bytes, variant
 from tallyhouse.llm.segments import Unit
 
@@ -31,7 +31,7 @@ def remove_matches(docs: DataFrame, matches: DataFrame, unit: Unit) -> DataFrame
 
     listed = matches.groupBy("doc_id", "variant").agg(F.collect_set(F.struct("start", "length")).alias("matches"))
     texts = docs.select(F.col("doc_id").cast("long"), variant(), text_bytes().alias("text"))
-    return texts.join(listed, ["doc_id", "variant"], "left").mapInArrow(remove, _RESULT)
+    return map_batches(texts.join(listed, ["doc_id", "variant"], "left"), remove, _RESULT)
 
 
 def _without(text: bytes, stretches: np.ndarray, unit: Unit) -> tuple[int, int, list[tuple[int, int]], bytes]:
