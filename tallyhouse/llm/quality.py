@@ -13,6 +13,7 @@ The levels are nested, so testing them in their fixed order needs no correction.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -153,29 +154,35 @@ def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Only a text with two equal window hashes is sorted."""
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
+    """How many words lie in a window that occurs twice. Only the windows whose hash does are compared as text."""
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, REPEAT_WINDOW)
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + step) for step in range(REPEAT_WINDOW)]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(item: Column, index: Column) -> Column:
-            return item["window"].isin(F.get(ordered, index - 1)["window"], F.get(ordered, index + 1)["window"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
-
-    def covered(repeated: Column) -> Column:
-        gains = F.transform(repeated, lambda at, index: F.least(at - F.get(repeated, index - 1), F.lit(REPEAT_WINDOW)))
+    def covered(starts: Column) -> Column:
+        gains = F.transform(starts, lambda at, index: F.least(at - F.get(starts, index - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    n_hashes = F.size(F.array_distinct(F.transform(starts, lambda at: F.xxhash64(window(at)))))
-    windows = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", window(at)).alias("window"), at.alias("start")))
-    return (
-        F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(n_hashes == F.size(words) - REPEAT_WINDOW + 1, 0)
-        .otherwise(let(let(F.sort_array(windows), repeated_starts), covered))
+    # A hash above a start makes one number, which sorts far faster than a pair. The last windows are cut short,
+    # each to a length of its own, so they equal no other.
+    hashed = F.transform(words, lambda _, at: F.shiftleft(F.hash(*window(at)).cast("long"), 32) + at)
+    suspects = F.transform(_twins(hashed, lambda both: F.shiftright(both, 32)), lambda both: F.pmod(both, 2**32))
+    spelled = F.transform(
+        suspects.cast("array<int>"), lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("start"))
     )
+    return let(F.sort_array(_twins(spelled, lambda both: both["text"])["start"]), covered)
+
+
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key``, which must lead their order, another item has too."""
+
+    def with_twin(ordered: Column) -> Column:
+        def has_twin(item: Column, index: Column) -> Column:
+            return (key(item) == key(F.get(ordered, index - 1))) | (key(item) == key(F.get(ordered, index + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), with_twin)
 
 
 def _propose(examples: DataFrame) -> DataFrame:
