@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import small_batches
+from tallyhouse.llm.batches import map_batches, small_batches
 from tallyhouse.llm.columns import text_bytes
 from tallyhouse.llm.scoring import Tally, sum_over_texts
 from tallyhouse.llm.staging import staged
@@ -58,11 +58,11 @@ def train(docs: DataFrame, order: int = 4) -> ContextTrie:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
 
     def count(batches):
-        for batch in small_batches(batches, "text", _COUNTED_AT_ONCE):
-            for _, grams in _grams(batch["text"], order, 2 * _COUNTED_AT_ONCE):
+        for batch in small_batches(batches, "text"):
+            for _, grams in _grams(batch["text"], order, _COUNTED_AT_ONCE):
                 yield pa.record_batch(list(np.unique(grams, return_counts=True)), ["gram", "n"])
 
-    counts = docs.select(text_bytes().alias("text")).mapInArrow(count, "gram bigint, n bigint")
+    counts = map_batches(docs.select(text_bytes().alias("text")), count, "gram bigint, n bigint")
     longest = counts.groupBy("gram").agg(F.sum("n").alias("n"))
     seen = _at_every_order(longest, order).groupBy("order", _shortened("order").alias("gram"))
     of_context = Window.partitionBy("context")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.batches import small_batches
+from tallyhouse.llm.batches import map_batches, small_batches
 from tallyhouse.llm.columns import document, text_bytes
 from tallyhouse.llm.staging import staged
 from tallyhouse.operators.skew import lookup
@@ -59,7 +59,7 @@ def sum_over_texts(
                 yield pa.record_batch([documents, part["item"], part["count_all"], pa.nulls(len(part))], schema=schema)
 
     texts = docs.withColumn("doc_id", F.col("doc_id").cast("long")).select(document(), text_bytes().alias("text"))
-    parts = staged(texts.mapInArrow(settle, ddl))
+    parts = staged(map_batches(texts, settle, ddl))
     settled, rare = parts.where(F.col("item").isNull()), parts.where(F.col("item").isNotNull()).drop("log_p")
     looked_up = lookup(rare, model(rare), "item", "left").withColumn("log_p", F.col("n") * F.col("log_p"))
     # Every row of ``docs`` left one settled part, so repeated rows can be divided out.

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import small_batches
+from tallyhouse.llm.batches import map_batches, small_batches
 from tallyhouse.llm.columns import text_bytes
 from tallyhouse.llm.scoring import Tally, sum_over_texts
 from tallyhouse.llm.staging import staged
@@ -21,7 +21,7 @@ from tallyhouse.llm.staging import staged
 # No word is empty.
 END_TOKEN = b""
 # The most tokens that are broadcast, and the most bytes in one of them.
-CACHED_TOKENS = 2**19
+CACHED_TOKENS = 2**18
 _LONGEST_CACHED = 32
 
 
@@ -32,7 +32,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
         for batch in small_batches(batches, "text", 2**22):
             yield pa.record_batch(pc.value_counts(_tokens(batch["text"])[1]).flatten(), ["item", "n"])
 
-    counts = docs.select(text_bytes().alias("text")).mapInArrow(count, "item binary, n bigint")
+    counts = map_batches(docs.select(text_bytes().alias("text")), count, "item binary, n bigint")
     return staged(counts.groupBy("item").agg(F.sum("n").alias("n")))
 
 
