@@ -28,7 +28,7 @@ UNPAID_RENTALS = Table(
 )
 # The ids of the rentals that have been paid but have not arrived yet.
 UNMATCHED_PAYMENTS = Table("unmatched_payments", "rental_id bigint", key=("rental_id",))
-# One bit for each rental that has arrived, in words of 64 consecutive ids.
+# One bit for each rental that has arrived, in words of 64 consecutive ids that are known by the first.
 RENTALS_SEEN = Table("rentals_seen", "word bigint, bits bigint", key=("word",))
 
 
@@ -69,7 +69,7 @@ def keep_unpaid_rentals(
         arrivals = batch.groupBy("rental_id").agg(
             *(F.max(name).alias(name) for name in ("is_rented", "is_paid", "customer_id", "rented_at"))
         )
-        arrivals = materialize(arrivals.withColumn("word", F.shiftright("rental_id", 6)))
+        arrivals = materialize(arrivals.withColumn("word", F.expr("rental_id & ~63")))
         seen, bit = reached(run.read(RENTALS_SEEN), arrivals, "word"), F.expr("shiftleft(1L, int(rental_id & 63))")
         known = arrivals.join(seen, "word", "left").withColumn("was_seen", F.col("bits").bitwiseAND(bit) != 0)
         for table, flag in ((UNPAID_RENTALS, "was_unpaid"), (UNMATCHED_PAYMENTS, "was_paid")):

@@ -80,7 +80,7 @@ def test_ten_rental_calls_shuffle_only_their_customers_rows(spark, tmp_path):
 
 def test_the_report_pack_reads_its_tables_only_a_few_times(spark, data_root):
     data_dir = data_root / "sf0.01"
-    (n_facts,) = duck(data_dir).sql("SELECT (SELECT count(*) FROM rentals) + count(*) FROM payments").fetchone()
+    ((n_facts,),) = duck(data_dir).sql("SELECT (SELECT count(*) FROM rentals) + count(*) FROM payments").fetchall()
     with logged_work(spark) as work:
         rental_report_pack(spark, str(data_dir))
     assert work.rows_read < 5.5 * n_facts
