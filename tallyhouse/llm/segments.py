@@ -9,7 +9,8 @@ their anchor, and the text under such a run of windows is a *segment*. Every win
 3. A common line gives one anchor a great many different segments. Those are cut into single windows, each with
    its own hash as its anchor, so no anchor is left with more than ``capacity`` different segments.
 
-Hashes only choose where a segment goes. What matches there is decided by a search of the segments' own text.
+Anchors only choose where a segment goes. What matches there is decided by a search of the segments' own text,
+and finds its way back to a segment's copies by 128 bits: its anchor and a digest.
 """
 
 from collections.abc import Callable, Iterator, Sequence

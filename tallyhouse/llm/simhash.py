@@ -68,7 +68,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def near_pairs(fingerprints: DataFrame, max_distance: int = 2, capacity: int = CAPACITY) -> DataFrame:
-    """Each pair (``a``, ``b``) of the distinct values of ``fingerprint`` that are near, once for every shared shard."""
+    """Each near pair (``a``, ``b``), once for every shard that it shares. No ``fingerprint`` may be given twice."""
     if not 0 <= max_distance < 64 or capacity < 2**max_distance:
         raise ValueError("max_distance must be from 0 to 63, and capacity at least 2 to its power")
 

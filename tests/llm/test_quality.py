@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import quality, queries
-from tallyhouse.llm.tables import LABELS, read
+from tallyhouse.llm.tables import DOCUMENTS, LABELS, read
 from tests.llm.corpus import TEXTS, prose, utf8, with_clashing_columns
 from tests.support import bag, frame, plan_of
 
@@ -97,7 +97,7 @@ def test_filtering_keeps_columns_and_repeated_rows_and_needs_no_labels(spark):
 def test_verdicts_agree_with_labels_that_calibration_never_saw(spark, data_root, tmp_path):
     labels = read(spark, str(data_root / "sf0.1"), LABELS)
     labels.where("doc_id % 4 > 0").write.parquet(str(tmp_path / "labels.parquet"))
-    (tmp_path / "documents.parquet").symlink_to(data_root / "sf0.1" / "documents.parquet")
+    read(spark, str(data_root / "sf0.1"), DOCUMENTS).repartition(8).write.parquet(str(tmp_path / "documents.parquet"))
     verdicts = queries.quality_verdicts(spark, str(tmp_path))
     outcomes = bag(verdicts.join(labels.where("doc_id % 4 = 0"), "doc_id").where("NOT base_failed"), "quality", "kept")
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
