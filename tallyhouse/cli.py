@@ -25,7 +25,7 @@ from tallyhouse.world import queries as world
 
 MODULES = (rental, budget, university, shop, fleet, world, streaming, plans)
 
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int}
+_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, float: float}
 _HELP = {
     "data_dir": "folder with the input tables",
     "out_dir": "warehouse to write to; without it, a trial run",

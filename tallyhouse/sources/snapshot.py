@@ -68,10 +68,9 @@ class Snapshot:
 
     def rows(self) -> DataFrame:
         """The table's rows."""
-        schema = StructType.fromJson(self.entry.schema)
-        groups = [[self.entry.source] * self.entry.in_place, self.paths()]
-        scans = [self.spark.read.schema(schema).parquet(*paths) for paths in groups if paths]
-        return reduce(DataFrame.unionByName, scans) if scans else no_rows(self.spark, schema)
+        groups = [[self.entry.source] if self.entry.in_place else [], self.paths()]
+        scans = [self.spark.read.schema(self._schema).parquet(*paths) for paths in groups if paths]
+        return reduce(DataFrame.unionByName, scans) if scans else no_rows(self.spark, self._schema)
 
     def created(self) -> "Snapshot":
         """The table without rows. It needs no folder, since its entry has the columns."""
@@ -84,11 +83,7 @@ class Snapshot:
 
     def appended(self, rows: DataFrame) -> "Snapshot":
         """The table with ``rows`` added. Their keys must be new to it."""
-        if self._is_partitioned:
-            return self.merged(rows, None)
-        table, rows = self._fitted(rows)
-        longer = table._written(rows)
-        return self if longer is table else longer
+        return self.merged(rows, None) if self._is_partitioned else self._extended(rows)
 
     def merged(self, upserts: DataFrame | None, deletes: DataFrame | None) -> "Snapshot":
         """The table with ``upserts`` inserted or overwritten and the keys of ``deletes`` removed.
@@ -97,12 +92,11 @@ class Snapshot:
         """
         if not self._is_partitioned:
             raise ValueError(f"{self.table.name} can only be appended to")
-        key = list(self.table.key)
-        table, upserts = self._fitted(self.rows().limit(0) if upserts is None else upserts)
+        upserts = no_rows(self.spark, self._schema) if upserts is None else upserts
         if not (self.entry.in_place or self.entry.partitions):
-            filled = table._written(upserts)
-            return self if filled is table else filled
+            return self._extended(upserts)
 
+        (table, upserts), key = self._fitted(upserts), list(self.table.key)
         changes = upserts.withColumn("_stays", F.lit(True))
         if deletes is not None:
             changes = changes.unionByName(deletes.select(key), allowMissingColumns=True)
@@ -120,6 +114,10 @@ class Snapshot:
         rows = self.rows()
         return self if rows.where(condition).isEmpty() else self.replaced(rows.where(~condition.eqNullSafe(True)))
 
+    @property
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self.entry.schema)
+
     @property
     def _is_partitioned(self) -> bool:
         return bool(self.table.key) and not self.table.append_only
@@ -147,14 +145,19 @@ class Snapshot:
         if serial and serial not in rows.columns:
             # The ids have gaps, which spares a sort. A retried task replaces its whole output, so they stay unique.
             rows = rows.withColumn(serial, F.monotonically_increasing_id() + last_id + 1)
-        schema = StructType.fromJson(self.entry.schema)
-        rows = no_rows(self.spark, schema).unionByName(rows, allowMissingColumns=True)
-        for old, new in zip(schema, rows.schema):
+        rows = no_rows(self.spark, self._schema).unionByName(rows, allowMissingColumns=True)
+        for old, new in zip(self._schema, rows.schema):
             if old.dataType.typeName() != new.dataType.typeName():
                 raise SchemaMismatch(f"{self.table.name}: cannot write {new.simpleString()} to {old.simpleString()}")
         width = self.entry.ids_per_partition or int(self.spark.conf.get(IDS_PER_PARTITION, _DEFAULT_IDS_PER_PARTITION))
         return self._with(schema=rows.schema.jsonValue(), last_id=last_id, ids_per_partition=width), rows
 
+    def _extended(self, rows: DataFrame) -> "Snapshot":
+        """The table with ``rows`` beside all that it has. Even if there are none, it takes on their columns."""
+        table, rows = self._fitted(rows)
+        longer = table._written(rows)
+        return self if longer is table and rows.columns == self._schema.names else longer
+
     def _written(self, rows: DataFrame) -> "Snapshot":
         """The table with ``rows`` in one more folder. The folders of stopped runs are passed over."""
         number = next(n for n in count(self.entry.last_folder + 1) if not files.exists(self.spark, self._folder(n)))

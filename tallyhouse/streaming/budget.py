@@ -1,7 +1,5 @@
 """Streaming jobs of the budget office."""
 
-from hashlib import sha256
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -87,10 +85,9 @@ def screen_calls(warehouse: Warehouse, feed: DataFrame, every: str | None = None
 
 
 def _list_budgets_with_expenses(warehouse: Warehouse) -> None:
-    """Scan the expenses, unless their files are as they were the last time."""
+    """Scan the expenses, unless they are as large as they were the last time: none ever goes away."""
     expenses = warehouse.read(EXPENSES)
-    state = f"{input_bytes(expenses)} {sorted(expenses.inputFiles())}"
-    run = warehouse.begin("list_budgets_with_expenses", sha256(state.encode()).hexdigest())
+    run = warehouse.begin("list_budgets_with_expenses", f"{input_bytes(expenses)} bytes")
     if not run.done:
         run.replace(BUDGETS_WITH_EXPENSES, ids_in(expenses, "budget_id"))
         run.publish()

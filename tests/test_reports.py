@@ -11,14 +11,14 @@ from tallyhouse.fleet import cars
 from tallyhouse.rental import customers, films
 from tallyhouse.rental import queries as rental
 from tallyhouse.rental.layout import save_bucketed
-from tallyhouse.rental.tables import FILM_CATEGORIES, INVENTORY, PAYMENTS, RENTALS, RENTERS
+from tallyhouse.rental.tables import FILM_CATEGORIES, INVENTORY, PAYMENTS, RENTALS, RENTERS, STAFF
 from tallyhouse.shop import catalogue
 from tallyhouse.sources.tables import Folder
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.university import students
 from tallyhouse.university.tables import ENROLMENTS, PERSONS, SUBJECTS
 from tallyhouse.world import countries
-from tests.support import assert_matches_sql, bag, frame, frames, money, plan_of, settings
+from tests.support import assert_matches_sql, bag, frame, frames, money, plan_of, settings, write_tables
 
 
 def test_vip_thresholds_are_inclusive(spark):
@@ -184,3 +184,13 @@ def test_bucketed_rentals_and_payments_are_joined_without_a_shuffle(spark, awkwa
     assert "Exchange hashpartitioning(rental_id" in plan_of(films.category_revenue(plain))
     assert "Exchange hashpartitioning(rental_id" not in plan_of(revenue)
     assert_matches_sql(rental.category_revenue, revenue, awkward_dir)
+
+
+def test_the_staff_ranking_shows_names_if_there_is_a_list(spark, tmp_path, awkward_dir):
+    plain = bag(rental.top_staff_in_category(spark, awkward_dir))
+    best = min(plain, key=lambda row: row[-1])[0]
+    # The employee is made up for the test.
+    staff_dir = write_tables(tmp_path, {STAFF: [(best, "Ana", "Ruiz")] * 2})
+    named = rental.top_staff_in_category(spark, awkward_dir, staff_dir=staff_dir)
+    assert bag(named.drop("first_name", "last_name")) == plain
+    assert bag(named.dropna(), "first_name", "last_name", "place") == bag([("Ana", "Ruiz", 1)])
