@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import Batches, enumerate_each, small_batches
+from tallyhouse.llm.batches import Batches, enumerate_each, map_batches, small_batches
 from tallyhouse.operators.ranking import number_rows, top_per_group
 from tallyhouse.operators.sizes import task_count
 from tallyhouse.sources.scratch import materialize
@@ -82,13 +82,13 @@ def top_inner_products(
 
     tasks = task_count(queries)
     unbounded = queries.withColumn("floor", F.lit(_NO_FLOOR)).repartition(tasks, "vec_id")
-    hits = materialize(unbounded.mapInArrow(search_longest, _HITS))
+    hits = materialize(map_batches(unbounded, search_longest, _HITS))
     n_bands = -(-ranked.count() // band_size)
     if n_bands > 1:
         visits = _visits(queries, hits, banded, n_bands, k).withColumn("is_query", F.lit(True))
         residents = banded.select("band", "vec_id", "vector", F.lit(False).alias("is_query"))
         together = visits.unionByName(residents, allowMissingColumns=True).repartitionById(tasks, "band")
-        hits = hits.union(together.sortWithinPartitions("band", "is_query").mapInArrow(search_others, _HITS))
+        hits = hits.union(map_batches(together.sortWithinPartitions("band", "is_query"), search_others, _HITS))
     best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
@@ -168,7 +168,7 @@ def _singular_axes(candidates: DataFrame, width: int) -> Axes:
             gram += vectors.T @ vectors
         yield pa.record_batch([np.arange(gram.size), gram.ravel()], ["cell", "value"])
 
-    parts = candidates.select("vector").mapInArrow(partial_gram, "cell bigint, value double")
+    parts = map_batches(candidates.select("vector"), partial_gram, "cell bigint, value double")
     cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     gram = np.zeros(width * width)
     gram[cells["cell"].to_numpy()] = cells["value"].to_numpy()

@@ -121,7 +121,8 @@ def _cut_where_shared(texts: DataFrame, unit: Unit, window: int, gram: int) -> D
             yield _rows_of(batch, ["doc_id", "variant"], rows, columns)
 
     ddl = f"{_PLACE_DDL}, offset bigint, count bigint, anchor bigint, is_twin boolean, is_witness boolean"
-    runs = map_batches(texts, lambda batches: _sightings(batches, unit, window, gram), ddl)
+    # Where a run is sent depends on the rows before it, so a retried task must see them in the same order.
+    runs = map_batches(texts.sortWithinPartitions(_PLACE), lambda batches: _sightings(batches, unit, window, gram), ddl)
     meeting = Window.partitionBy(F.when(F.col("is_witness"), F.col("anchor")).otherwise(F.col("doc_id")))
     shared = runs.withColumn("met", F.count("*").over(meeting)).where(F.col("is_twin") | (F.col("met") > 1))
     wanted = staged(shared.groupBy(_PLACE).agg(F.collect_set(F.struct("offset", "count", "anchor")).alias("runs")))

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import whole_groups, with_computed
+from tallyhouse.llm.batches import map_batches, whole_groups, with_computed
 from tallyhouse.llm.columns import document, packed, text_bytes, unpacked
 from tallyhouse.llm.components import connected_components
 from tallyhouse.operators.skew import lookup
@@ -78,7 +78,7 @@ def near_pairs(fingerprints: DataFrame, max_distance: int = 2, capacity: int = C
                 yield pa.record_batch(list(pairs), ["a", "b"])
 
     shards = _shards(fingerprints.select("fingerprint"), max_distance + 1, capacity)
-    return shards.repartition("shard").sortWithinPartitions("shard").mapInArrow(search, "a bigint, b bigint")
+    return map_batches(shards.repartition("shard").sortWithinPartitions("shard"), search, "a bigint, b bigint")
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
