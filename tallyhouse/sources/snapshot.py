@@ -5,6 +5,7 @@ that it touches. A table that only grows gets one more folder for each batch. Ei
 ordinary scan of its current folders, and what has to be remembered about it does not grow with the batches.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from itertools import count
@@ -62,8 +63,7 @@ class Snapshot:
 
     def paths(self) -> list[str]:
         """The written folders that hold the table's rows."""
-        appended = [("0", number) for first, last in self.entry.appends for number in range(first, last + 1)]
-        held = [*self.entry.partitions.items(), *appended]
+        held = [*self.entry.partitions.items(), *(("0", number) for number in _numbers(self.entry.appends))]
         return [f"{self._folder(number)}/{_PARTITION}={partition}" for partition, number in held]
 
     def rows(self) -> DataFrame:
@@ -110,9 +110,19 @@ class Snapshot:
         return table._with(partitions=spared, in_place=False)._written(rows)
 
     def without(self, condition: Column) -> "Snapshot":
-        """The table without the rows that meet ``condition``. If there are any, the others are written anew."""
-        rows = self.rows()
-        return self if rows.where(condition).isEmpty() else self.replaced(rows.where(~condition.eqNullSafe(True)))
+        """The table without the rows that meet ``condition``. Only the folders that hold some are written anew."""
+        doomed = self.rows().where(condition)
+        if self._is_partitioned:
+            return self.merged(None, doomed)
+        # A row of the source has no folder number.
+        origin = F.regexp_extract(F.input_file_name(), rf"/rows-(\d+)/{_PARTITION}=", 1).try_cast("int")
+        hit = {number for (number,) in doomed.select(origin).distinct().collect()}
+        if not hit:
+            return self
+        affected = self._with(appends=_series(hit - {None}), in_place=None in hit).rows()
+        spared = _series(set(_numbers(self.entry.appends)) - hit)
+        table, rows = self._fitted(affected.where(~condition.eqNullSafe(True)))
+        return table._with(appends=spared, in_place=self.entry.in_place and None not in hit)._written(rows)
 
     @property
     def _schema(self) -> StructType:
@@ -174,10 +184,7 @@ class Snapshot:
             table = table._with(last_id=max(self.entry.last_id, _highest(written, self.table.serial)))
         if self._is_partitioned:
             return table._with(partitions=self.entry.partitions | dict.fromkeys(partitions, number))
-        series = self.entry.appends
-        if series and series[-1][1] == number - 1:
-            return table._with(appends=[*series[:-1], [series[-1][0], number]])
-        return table._with(appends=[*series, [number, number]])
+        return table._with(appends=_series([*_numbers(self.entry.appends), number]))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Few files for each partition, sorted by key so that a scan for some keys can skip the others."""
@@ -188,5 +195,20 @@ class Snapshot:
         return gathered.sortWithinPartitions(_PARTITION, *self.table.key)
 
 
+def _series(numbers: Iterable[int]) -> list[list[int]]:
+    """The first and the last of each unbroken series among ``numbers``."""
+    series = []
+    for number in sorted(numbers):
+        if series and series[-1][1] == number - 1:
+            series[-1][1] = number
+        else:
+            series.append([number, number])
+    return series
+
+
+def _numbers(series: list[list[int]]) -> list[int]:
+    return [number for first, last in series for number in range(first, last + 1)]
+
+
 def _highest(rows: DataFrame, name: str) -> int:
     return max(rows.agg(F.max(name)).first()[0] or 0, 0)

@@ -134,14 +134,16 @@ def test_rows_can_be_added_to_a_partitioned_source(spark, tmp_path):
     assert Folder(spark, str(tmp_path)).read(ITEMS).count() == 2
 
 
-def test_a_purge_frees_no_id(spark, warehouse):
+def test_a_purge_spares_untouched_folders_and_frees_no_id(spark, warehouse):
     change(warehouse, "append", NOTES, notes(spark, 1, 2))
     change(warehouse, "append", NOTES, notes(spark, None, 30, 40))
+    untouched, touched = warehouse.folders(NOTES)
     used = [note_id for (note_id,) in bag(warehouse.read(NOTES), "note_id")]
     assert len(used) == 5
 
     change(warehouse, "delete_where", NOTES, F.col("n") > 10)
     change(warehouse, "append", NOTES, notes(spark, 5))
+    assert {untouched, touched} & set(warehouse.folders(NOTES)) == {untouched}
     assert bag(warehouse.read(NOTES), "n") == bag([(1,), (2,), (None,), (5,)])
     assert warehouse.read(NOTES).where("n = 5").first().note_id > max(used)
 
