@@ -106,7 +106,7 @@ def reached(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: dict[int, int]) -> DataFrame:
-    key = fingerprint(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    key = fingerprint(*(F.col(name).try_cast(rows.schema[name].dataType.simpleString()) for name in keys))
     parts = F.lit(1)
     for n in set(hot.values()):
         parts = F.when(key.isin([value for value in hot if hot[value] == n]), n).otherwise(parts)
