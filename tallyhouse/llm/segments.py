@@ -32,7 +32,9 @@ CAPACITY = 1024
 
 _PLACE = ["doc_id", "variant", "start"]
 _PLACE_DDL = "doc_id bigint, variant int, start bigint"
+_SEGMENT_DDL = f"{_PLACE_DDL}, anchor bigint, text binary"
 _SEGMENTS_PER_BLOCK = 512
+_SEGMENTS_CUT_AT_ONCE = 2**14
 _WINDOWS_AT_ONCE = 2**15
 
 
@@ -109,17 +111,7 @@ def _shared_segments(docs: DataFrame, unit: Unit, window: int, capacity: int) ->
 
 
 def _cut_where_shared(texts: DataFrame, unit: Unit, window: int, gram: int) -> DataFrame:
-    def cut(batches):
-        for batch in small_batches(small_batches(batches, "text"), "runs", _WINDOWS_AT_ONCE):
-            offsets, counts, anchors = batch["runs"].flatten().flatten()
-            rows, _ = enumerate_each(batch["runs"].value_lengths().to_numpy())
-            units = [unit.split(text) for text in batch["text"].to_pylist()]
-            lows = offsets.to_numpy()
-            limits = zip(rows.tolist(), lows.tolist(), (lows + counts.to_numpy() + window - 1).tolist())
-            pieces = pa.array([unit.join(units[row][low:high]) for row, low, high in limits], pa.binary())
-            columns = {"start": batch["start"].to_numpy()[rows] + lows, "anchor": anchors, "text": pieces}
-            yield _rows_of(batch, ["doc_id", "variant"], rows, columns)
-
+    """The segments of ``texts`` that may hold a repeat, under anchors drawn from grams of the given length."""
     ddl = f"{_PLACE_DDL}, offset bigint, count bigint, anchor bigint, is_twin boolean, is_witness boolean"
     # Where a run is sent depends on the rows before it, so a retried task must see them in the same order.
     runs = map_batches(texts.sortWithinPartitions(_PLACE), lambda batches: _sightings(batches, unit, window, gram), ddl)
@@ -128,7 +120,7 @@ def _cut_where_shared(texts: DataFrame, unit: Unit, window: int, gram: int) -> D
     wanted = staged(shared.groupBy(_PLACE).agg(F.collect_set(F.struct("offset", "count", "anchor")).alias("runs")))
     # In the order of the text, overlapping segments compress to little more than the text itself.
     with_runs = texts.join(wanted, _PLACE).withColumn("runs", F.sort_array("runs"))
-    segments = map_batches(with_runs, cut, f"{_PLACE_DDL}, anchor bigint, text binary")
+    segments = map_batches(with_runs, lambda batches: _cut(batches, unit, window), _SEGMENT_DDL)
     return staged(segments.withColumn("digest", F.xxhash64("text")))
 
 
@@ -151,6 +143,20 @@ def _sightings(batches: Batches, unit: Unit, window: int, gram: int) -> Iterator
         yield _rows_of(batch, _PLACE, rows, columns | flags)
 
 
+def _cut(batches: Batches, unit: Unit, window: int) -> Iterator[pa.RecordBatch]:
+    """The segment under each of a text's ``runs``."""
+    for batch in small_batches(batches, "text"):
+        units = [unit.split(text) for text in batch["text"].to_pylist()]
+        owners, _ = enumerate_each(batch["runs"].value_lengths().to_numpy())
+        runs = np.stack([owners, *(part.to_numpy() for part in batch["runs"].flatten().flatten())])
+        for first in range(0, len(owners), _SEGMENTS_CUT_AT_ONCE):
+            rows, offsets, counts, anchors = runs[:, first : first + _SEGMENTS_CUT_AT_ONCE]
+            limits = zip(rows.tolist(), offsets.tolist(), (offsets + counts + window - 1).tolist())
+            pieces = pa.array([unit.join(units[row][low:high]) for row, low, high in limits], pa.binary())
+            columns = {"start": batch["start"].to_numpy()[rows] + offsets, "anchor": anchors, "text": pieces}
+            yield _rows_of(batch, ["doc_id", "variant"], rows, columns)
+
+
 def _runs(texts: list[np.ndarray], window: int, gram: int) -> tuple[np.ndarray, ...]:
     """The text, first window, number of windows and anchor of each run, which depend on that text alone.
 
