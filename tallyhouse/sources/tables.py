@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources import files
 
+CHECKED_FILES = 16
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it in another type."""
@@ -100,12 +102,14 @@ class Folder:
     def read(self, table: Table) -> DataFrame:
         """The declared columns of ``table``.
 
-        Spark would read a missing column as null. Here it raises ``SchemaMismatch``, judging by the first and the
-        last of the table's files.
+        Spark would read a missing column as null. Here it raises ``SchemaMismatch``, judging by the footers of up
+        to ``CHECKED_FILES`` evenly spaced files.
         """
         rows = self.spark.read.schema(table.ddl).parquet(self._existing(table))
         paths = rows._jdf.inputFiles()
-        for path in {paths[0], paths[len(paths) - 1]} if len(paths) else ():
+        last = len(paths) - 1
+        spaced = {last * step // (CHECKED_FILES - 1) for step in range(CHECKED_FILES)} if last >= 0 else ()
+        for path in {paths[index] for index in spaced}:
             stored = files.parquet_columns(self.spark, path) + re.findall("/([^/=]+)=", path)
             if missing := sorted(set(table.schema.names) - set(map(str.lower, stored))):
                 raise SchemaMismatch(f"{table.name}: {path} lacks {', '.join(missing)}")

@@ -39,8 +39,9 @@ def test_a_missing_column_stops_a_job_before_it_writes(spark, tmp_path, awkward_
     assert not (tmp_path / "out").exists()
 
 
-def test_a_missing_column_stops_a_report(spark, tmp_path):
-    data_dir = write_tables(tmp_path, {BUDGETS: [], with_column_renamed(EXPENSES, "amount"): []})
+def test_a_column_that_one_file_lacks_stops_a_report(spark, tmp_path):
+    for table in (BUDGETS, EXPENSES, EXPENSES, with_column_renamed(EXPENSES, "amount"), EXPENSES):
+        data_dir = write_tables(tmp_path, {table: []})
     with pytest.raises(SchemaMismatch, match="lacks amount"):
         budget.budget_balances(spark, data_dir)
 
