@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space. Python's ``bytes.split()`` finds the same words.
 WORD = r"[^\x20\x09-\x0D]+"
+DOCUMENT = "struct<doc_id bigint, variant int>"
 
 
 def whole_text() -> Column:
@@ -27,7 +28,8 @@ def variant() -> Column:
 
 def document() -> Column:
     """``doc_id`` and ``variant`` as one join key, under which a null id matches like any other."""
-    return F.struct("doc_id", variant()).alias("document")
+    # This is the type that it has when read from Parquet. A cast within a join would cost another shuffle after it.
+    return F.struct("doc_id", variant()).cast(DOCUMENT).alias("document")
 
 
 def lower_ascii(text: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.batches import map_batches, small_batches
-from tallyhouse.llm.columns import document, text_bytes
+from tallyhouse.llm.columns import DOCUMENT, document, text_bytes
 from tallyhouse.llm.staging import staged
 from tallyhouse.operators.skew import lookup
 
@@ -41,7 +41,7 @@ def sum_over_texts(
         start_task: Called once in each task. It returns the function that tallies a batch of binary texts.
         model: Given the rare items, returns a table with the ``log_p`` of each ``item`` among them that has one.
     """
-    ddl = f"document struct<doc_id bigint, variant int>, item {item_type}, n bigint, log_p double"
+    ddl = f"document {DOCUMENT}, item {item_type}, n bigint, log_p double"
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def settle(batches):
@@ -58,7 +58,7 @@ def sum_over_texts(
                 documents = batch["document"].take(part["row"])
                 yield pa.record_batch([documents, part["item"], part["count_all"], pa.nulls(len(part))], schema=schema)
 
-    texts = docs.withColumn("doc_id", F.col("doc_id").cast("long")).select(document(), text_bytes().alias("text"))
+    texts = docs.select(document(), text_bytes().alias("text"))
     parts = staged(map_batches(texts, settle, ddl))
     settled, rare = parts.where(F.col("item").isNull()), parts.where(F.col("item").isNotNull()).drop("log_p")
     looked_up = lookup(rare, model(rare), "item", "left").withColumn("log_p", F.col("n") * F.col("log_p"))

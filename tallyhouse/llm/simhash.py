@@ -9,7 +9,6 @@ One table for the whole corpus would be searched in quadratic time, so it is sha
 A shard with more than ``capacity`` fingerprints is divided in the same way by its remaining bits.
 """
 
-from functools import partial
 from itertools import islice, repeat
 
 import numpy as np
@@ -55,15 +54,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Fingerprints are linked if they differ in at most ``max_distance`` bits, so all texts without words are one
     group. A null ``doc_id`` is linked like any other, and names a group only if the group has no other id.
     """
-    grouped = _with_leaders(docs, shingle_words, max_distance)
+    prints = _fingerprints(docs, shingle_words)
+    grouped = lookup(prints, _leaders(prints, max_distance), "fingerprint")
     return grouped.select("document.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One row of ``docs`` for each of the ``near_duplicate_groups``: that with the smallest ``doc_id``, once."""
-    grouped = _with_leaders(docs, shingle_words, max_distance)
-    leaders = grouped.where(F.col("document") == F.col("leader")).select("document")
-    kept = packed(docs, document=document()).join(leaders, "document", "left_semi")
+    leaders = _leaders(_fingerprints(docs, shingle_words), max_distance).select(F.col("leader").alias("document"))
+    kept = packed(docs, document=document()).join(leaders.distinct(), "document", "left_semi")
     return unpacked(kept.dropDuplicates(["document"]))
 
 
@@ -81,21 +80,26 @@ def near_pairs(fingerprints: DataFrame, max_distance: int = 2, capacity: int = C
     return map_batches(shards.repartition("shard").sortWithinPartitions("shard"), search, "a bigint, b bigint")
 
 
-def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Every row's ``document`` and ``fingerprint``, and the first document of its group as ``leader``."""
+def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Every row's ``document`` and ``fingerprint``."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    of_text = partial(fingerprint, shingle_words=shingle_words)
-    prints = with_computed(docs, text_bytes(), lambda text: (of_text(text),), "fingerprint bigint", keep=[document()])
-    prints = materialize(prints)
+
+    def of_text(text):
+        return (fingerprint(text, shingle_words),)
+
+    return materialize(with_computed(docs, text_bytes(), of_text, "fingerprint bigint", keep=[document()]))
+
+
+def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint``, with the first document of its group as ``leader``."""
     seniority = F.struct(F.col("document.doc_id").isNull().alias("lacks_id"), "document")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(seniority).alias("first")))
     labels = connected_components(near_pairs(distinct, max_distance)).toDF("fingerprint", "label")
     labelled = distinct.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
     labelled = materialize(labelled)
     leaders = labelled.groupBy("label").agg(F.min("first")["document"].alias("leader"))
-    led = materialize(lookup(labelled, leaders, "label").select("fingerprint", "leader"))
-    return lookup(prints, led, "fingerprint")
+    return materialize(lookup(labelled, leaders, "label").select("fingerprint", "leader"))
 
 
 def _shards(fingerprints: DataFrame, n_sets: int, capacity: int) -> DataFrame:
