@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space. Python's ``bytes.split()`` finds the same words.
 WORD = r"[^\x20\x09-\x0D]+"
-DOCUMENT = "struct<doc_id bigint, variant int>"
+DOCUMENT = "struct<doc_id bigint, variant bigint>"
 
 
 def whole_text() -> Column:
@@ -22,8 +22,8 @@ def text_bytes() -> Column:
 
 
 def variant() -> Column:
-    """A number that tells different texts with one ``doc_id`` apart. Rows that agree in both are one document."""
-    return F.hash(whole_text()).alias("variant")
+    """64 bits that tell different texts with one ``doc_id`` apart. Rows that agree in both are one document."""
+    return F.xxhash64(whole_text()).alias("variant")
 
 
 def document() -> Column:

@@ -31,7 +31,7 @@ from tallyhouse.operators.skew import lookup
 CAPACITY = 1024
 
 _PLACE = ["doc_id", "variant", "start"]
-_PLACE_DDL = "doc_id bigint, variant int, start bigint"
+_PLACE_DDL = "doc_id bigint, variant bigint, start bigint"
 _SEGMENT_DDL = f"{_PLACE_DDL}, anchor bigint, text binary"
 _SEGMENTS_PER_BLOCK = 512
 _SEGMENTS_CUT_AT_ONCE = 2**14
@@ -115,7 +115,7 @@ def _cut_where_shared(texts: DataFrame, unit: Unit, window: int, gram: int) -> D
     ddl = f"{_PLACE_DDL}, offset bigint, count bigint, anchor bigint, is_twin boolean, is_witness boolean"
     # Where a run is sent depends on the rows before it, so a retried task must see them in the same order.
     runs = map_batches(texts.sortWithinPartitions(_PLACE), lambda batches: _sightings(batches, unit, window, gram), ddl)
-    meeting = Window.partitionBy(F.when(F.col("is_witness"), F.col("anchor")).otherwise(F.col("doc_id")))
+    meeting = Window.partitionBy(F.when(F.col("is_witness"), F.col("anchor")).otherwise(F.expr("doc_id ^ variant")))
     shared = runs.withColumn("met", F.count("*").over(meeting)).where(F.col("is_twin") | (F.col("met") > 1))
     wanted = staged(shared.groupBy(_PLACE).agg(F.collect_set(F.struct("offset", "count", "anchor")).alias("runs")))
     # In the order of the text, overlapping segments compress to little more than the text itself.
