@@ -95,6 +95,13 @@ def _token_ids(text: bytes, encoding: tiktoken.Encoding) -> np.ndarray:
     def ids_of(chunk: str) -> list[int]:
         if len(chunk) <= _LONGEST_SPLIT_BY_TIKTOKEN:
             return encoding.encode_ordinary(chunk)
-        return [rank for piece in regex.findall(SPLIT_PATTERN, chunk) for rank in encoding._encode_single_piece(piece)]
+        whole = _without_splitting(encoding)
+        return [rank for piece in regex.findall(SPLIT_PATTERN, chunk) for rank in whole.encode_ordinary(piece)]
 
     return np.concatenate([np.array(ids_of(chunk), np.int32) for chunk in safe_chunks(text.decode(errors="replace"))])
+
+
+def _without_splitting(encoding: tiktoken.Encoding) -> tiktoken.Encoding:
+    """The same vocabulary with a pattern that takes any text as one piece, and needs no stack to do so."""
+    ranks = {token: encoding.encode_single_token(token) for token in encoding.token_byte_values()}
+    return tiktoken.Encoding(encoding.name, pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})

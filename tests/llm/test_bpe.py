@@ -35,6 +35,12 @@ def test_the_entry_point_equals_encoding_each_text_whole(spark, corpus_dir, text
     assert bag(queries.token_round_trip(spark, corpus_dir)) == bag(expected)
 
 
+def test_a_long_stretch_without_a_safe_boundary_gets_the_same_tokens(spark, encoding):
+    text = "слово7ещё'll" * 25_000 + "я" * 5000
+    assert list(bpe.safe_chunks(text)) == [text]
+    assert bpe.encode(frame(spark, TEXTS, [(1, text)]), encoding).first().token_ids == encoding.encode_ordinary(text)
+
+
 def test_decoding_restores_the_bytes_and_keeps_other_columns(spark, encoding):
     rows = [(1, "a <|endoftext|> 🎬"), (1, "a <|endoftext|> 🎬"), (None, None), (2, "x" + "\n" * 1_200_000 + "y")]
     docs = with_clashing_columns(spark, rows)
