@@ -4,12 +4,14 @@ Two fixed base rules drop what is too short or too repetitive. Each other rule r
 of it, such as that of symbols, is above a cutoff. The cutoffs are chosen for each stratum from labelled
 documents, in the manner of Learn then Test (Angelopoulos et al., 2021):
 
-1. A third of the labels proposes, for each rule, the cutoff that best parts bad documents from good ones.
+1. A third of the labels proposes, for each rule, the cutoff that best parts bad documents from good ones. A stratum
+   that has seen no such junk borrows the cutoff of all strata together, unless one of its good documents breaks it.
 2. A ladder of ever stricter levels leads from "reject nothing" to those proposals.
 3. On the held-out labels, an exact binomial test asks of each level whether all its rules together reject more
    than the allowed share of good documents. The strictest level for which that is refuted is used.
 
-The levels are nested, so testing them in their fixed order needs no correction. Bonferroni's covers the strata.
+The levels are nested, so testing them in their fixed order needs no correction. Bonferroni's covers the strata,
+leaving out those with too few held-out labels to pass any test (after Tarone, 1990).
 """
 
 import math
@@ -112,7 +114,9 @@ def calibrate(
         .where(F.col("n_rejected") < max_false_rejection * F.col("n_good"))
         .withColumn("p_value", binomial_cdf(F.col("n_rejected"), F.col("n_good"), max_false_rejection))
     )
-    certified = tests.where(F.col("p_value") <= (1 - confidence) / max(proposals.count(), 1))
+    lowest_p_value = F.pow(F.lit(1 - max_false_rejection), "count")
+    n_testable = holdout.groupBy("stratum").count().where(lowest_p_value <= 1 - confidence).count()
+    certified = tests.where(F.col("p_value") <= (1 - confidence) / max(n_testable, 1))
     strictest = F.max_by(F.struct("cutoffs", "n_good", "n_rejected", "p_value"), "level").alias("chosen")
     return materialize(certified.groupBy("stratum").agg(strictest).select("stratum", "chosen.*"))
 
@@ -186,19 +190,31 @@ def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
 
 
 def _propose(examples: DataFrame) -> DataFrame:
-    """For each stratum, a column for each rule: the cutoff of greatest gain, midway in its gap, or 1 if none gains."""
+    """For each stratum, a column for each rule: its own best cutoff, or else a borrowed one, or else 1."""
     shares = F.posexplode(F.array(*(F.col("shares")[rule] for rule in RULES))).alias("rule", "share")
-    histogram = (
+    gain = F.sum(F.when(F.col("good"), -_COST_OF_GOOD).otherwise(1)).alias("gain")
+    histogram = materialize(
         examples.select("stratum", "good", shares)
         .groupBy("stratum", "rule", F.ceil(F.col("share") * _SHARE_STEPS).alias("step"))
-        .agg(F.sum(F.when(F.col("good"), -_COST_OF_GOOD).otherwise(1)).alias("gain"))
+        .agg(gain, F.bool_or("good").alias("has_good"))
     )
-    downwards = Window.partitionBy("stratum", "rule").orderBy(F.desc("step"))
+    # One row for each rule at most.
+    pooled = F.broadcast(_best_cutoffs(histogram.groupBy("rule", "step").agg(F.sum("gain").alias("gain")), "rule"))
+    highest_good = histogram.where("has_good").groupBy("stratum", "rule").agg(F.max("step").alias("step"))
+    borrowed = highest_good.join(pooled, "rule").where(F.col("step") / _SHARE_STEPS <= F.col("cutoff")).drop("step")
+    own = _best_cutoffs(histogram, "stratum", "rule")
+    options = own.withColumn("is_own", F.lit(True)).unionByName(borrowed.withColumn("is_own", F.lit(False)))
+    best = (F.max_by("cutoff", F.when(F.col("rule") == index, F.col("is_own"))) for index in range(len(RULES)))
+    return options.groupBy("stratum").agg(*(F.coalesce(one, F.lit(1.0)).alias(rule) for rule, one in zip(RULES, best)))
+
+
+def _best_cutoffs(histogram: DataFrame, *group: str) -> DataFrame:
+    """Each group's ``cutoff`` of greatest gain, midway in its gap. A group in which none gains has no row."""
+    downwards = Window.partitionBy(*group).orderBy(F.desc("step"))
     cutoff = (F.col("step") - 1 + F.lead("step", default=0).over(downwards)) / (2 * _SHARE_STEPS)
     options = histogram.withColumns({"gain": F.sum("gain").over(downwards), "cutoff": cutoff})
     useful = options.where((F.col("gain") > 0) & (F.col("step") > 0))
-    best = (F.max(F.when(F.col("rule") == index, F.struct("gain", "cutoff")))["cutoff"] for index in range(len(RULES)))
-    return useful.groupBy("stratum").agg(*(F.coalesce(one, F.lit(1.0)).alias(rule) for rule, one in zip(RULES, best)))
+    return useful.groupBy(*group).agg(F.max(F.struct("gain", "cutoff"))["cutoff"].alias("cutoff"))
 
 
 def _stratum(name: str) -> Column:

@@ -71,6 +71,22 @@ def test_each_stratum_gets_the_cutoffs_that_its_labels_support(spark, as_if_larg
     }
 
 
+def test_a_stratum_without_bad_labels_borrows_a_cutoff_that_suits_it(spark):
+    strata = [("prose", 0, 1)] * 300 + [("prose", 200, 0)] * 3000 + [("verse", 10, 1)] * 300 + [("verse", 200, None)]
+    strata += [("code", 600, 1)] * 300 + [("code", 200, None)]
+    measured, labels = measured_with_symbols(spark, [(key, *row) for key, row in enumerate(strata)])
+    rejected = quality.judge(measured, quality.calibrate(measured, labels)).where("NOT kept")
+    assert set(bag(rejected, "lang", "n_symbols")) == {("prose", 200), ("verse", 200)}
+
+
+def test_strata_too_small_for_any_test_cost_the_others_nothing(spark):
+    strata = [("prose", 0, 1)] * 120 + [("prose", 200, 0)] * 20
+    strata += [(f"rare{number}", *row) for number in range(50) for row in [(0, 1), (200, 0)] * 8]
+    measured, labels = measured_with_symbols(spark, [(key, *row) for key, row in enumerate(strata)])
+    (certified,) = quality.calibrate(measured, labels).collect()
+    assert certified.stratum.value == "prose" and 0.05 / 51 < certified.p_value <= 0.05
+
+
 def test_the_bound_holds_where_the_proposal_would_break_it(spark):
     # Good documents are uniform up to 500 symbols. The many bad ones make it pay to reject a fifth of them.
     dice = random.Random(1)
