@@ -3,7 +3,7 @@
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import during, since
@@ -159,54 +159,52 @@ def with_balance_due(db: Tables) -> DataFrame:
     """The renters table with ``balance_due`` set to the list price of each customer's unpaid rentals."""
     # The few unpaid rentals are the outcome of a large join, which the lookup's sampling must not repeat.
     unpaid = materialize(facts.unpaid_rentals(db).select("customer_id", "inventory_id"))
-    priced = facts.with_copy(unpaid, _priced_copies(db), "customer_id")
+    priced = facts.with_copy(unpaid, facts.copies_of(db, _rates(db)), "customer_id")
     owed = priced.groupBy("customer_id").agg(*facts.sums("rate_cents"))
     renters = db.read(RENTERS).join(owed, "customer_id", "left")
     return renters.withColumn("balance_due", total_or_zero("rate_cents")).drop("rate_cents")
 
 
 def renter_profile(db: Tables) -> DataFrame:
-    """Each customer's activity, revenue, balance due, VIP flag and favourite category in one table."""
-    measures = ("n_rentals", "n_payments", "cents")
-    # Only unpaid rentals need their copy. The paid ones shrink to one row for each customer before it is joined.
-    unpaid_copy = F.when(F.col("n_payments").isNull(), F.col("inventory_id")).alias("inventory_id")
-    groups = materialize(
-        facts.with_payments(db.read(RENTALS), db.read(PAYMENTS))
-        .groupBy("customer_id", unpaid_copy)
-        .agg(*facts.sums(*measures), F.max("rented_at").alias("rented_at"))
+    """Each customer's activity, revenue, balance due, VIP flag and favourite category, from one pass over rentals."""
+    rentals = db.read(RENTALS).select("rental_id", "customer_id", "inventory_id", "rented_at")
+    paid = facts.with_payments(rentals, db.read(PAYMENTS))
+    listed = lookup(paid, facts.copies_of(db, _listings(db)).drop("film_id"), "inventory_id", "left", like=rentals)
+    listed = listed.withColumn("cents_due", F.when(F.col("n_payments").isNull(), F.col("rate_cents")))
+
+    measures = ("n_rentals", "n_payments", "cents", "cents_due")
+    counts_once = F.col("category_id").eqNullSafe(F.col("first_category_id"))
+    per_category = listed.groupBy("customer_id", "category_id").agg(
+        *(F.sum(F.when(counts_once, F.col(measure))).alias(measure) for measure in measures),
+        F.max("rented_at").alias("rented_at"),
+        F.count("*").alias("n_listed"),
     )
-    priced = facts.with_copy(groups, _priced_copies(db), "customer_id", "rented_at", *measures, how="left")
-    activity = priced.groupBy("customer_id").agg(
+    preference = F.when(F.col("category_id").isNotNull(), F.struct(-F.col("n_listed"), "category_id"))
+    activity = per_category.groupBy("customer_id").agg(
         *facts.sums(*measures),
         F.max("rented_at").alias("last_rented_at"),
-        F.sum(F.col("n_rentals") * F.col("rate_cents")).alias("cents_due"),
+        F.min_by("category_id", preference).alias("top_category_id"),
     )
     revenue = total_or_zero("cents")
-    return (
-        _for_each(db, activity)
-        .join(_favourite_categories(db), "customer_id", "left")
-        .select(
-            "customer_id",
-            F.zeroifnull("n_rentals").alias("n_rentals"),
-            "last_rented_at",
-            revenue.alias("revenue"),
-            total_or_zero("cents_due").alias("balance_due"),
-            _is_vip(F.zeroifnull("n_payments"), revenue, VIP_PAYMENTS, VIP_REVENUE).alias("is_vip"),
-            "top_category_id",
-        )
+    return _for_each(db, activity).select(
+        "customer_id",
+        F.zeroifnull("n_rentals").alias("n_rentals"),
+        "last_rented_at",
+        revenue.alias("revenue"),
+        total_or_zero("cents_due").alias("balance_due"),
+        _is_vip(F.zeroifnull("n_payments"), revenue, VIP_PAYMENTS, VIP_REVENUE).alias("is_vip"),
+        "top_category_id",
     )
 
 
-def _favourite_categories(db: Tables) -> DataFrame:
-    listed = db.read(FILM_CATEGORIES).select("film_id", "category_id")
-    rented = facts.with_copy(db.read(RENTALS), facts.copies_of(db, listed).drop("film_id"), "customer_id")
-    counts = facts.count_rentals(rented, "customer_id", "category_id")
-    favourite = F.min_by("category_id", F.struct(-F.col("n_rentals"), "category_id"))
-    return counts.groupBy("customer_id").agg(favourite.alias("top_category_id"))
+def _listings(db: Tables) -> DataFrame:
+    """Each film with its rate, once for each of its categories or once with none, and with the first of them."""
+    first = F.min("category_id").over(Window.partitionBy("film_id")).alias("first_category_id")
+    return _rates(db).join(db.read(FILM_CATEGORIES).select("film_id", "category_id", first), "film_id", "full")
 
 
-def _priced_copies(db: Tables) -> DataFrame:
-    return facts.copies_of(db, db.read(FILMS).select("film_id", to_cents("rental_rate").alias("rate_cents")))
+def _rates(db: Tables) -> DataFrame:
+    return db.read(FILMS).select("film_id", to_cents("rental_rate").alias("rate_cents"))
 
 
 def _is_vip(count: Column, revenue: Column, min_count: int, min_revenue: Decimal) -> Column:
