@@ -6,12 +6,15 @@ plus the product of the remaining lengths bounds a score from above (Cauchy-Schw
 bound reaches the k-th best are multiplied out, in integers.
 
 The sorted candidates are cut into *bands* of bounded size. Every query first searches the band of the longest,
-which is broadcast, and is then sent only to the bands that can still beat its k-th best. A task holds one band
-and streams the queries past it.
+which is broadcast. The other bands follow in ever wider *waves*. Before each, a query's *floor* rises to its k-th
+best score so far, and it is sent only to the bands that are long enough to reach that. The unit of work is a
+*tile*: one band and a bounded share of the queries. A wave shuffles a small multiple of the input at most, and its
+files are released before the next, so neither a task nor the disk has to hold all queries for all bands.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -20,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Batches, enumerate_each, map_batches, small_batches
+from tallyhouse.llm.staging import staged
 from tallyhouse.operators.ranking import number_rows, top_per_group
 from tallyhouse.operators.sizes import task_count
 from tallyhouse.sources.scratch import materialize
@@ -34,7 +38,12 @@ _SLACK = 1e-9
 _NO_FLOOR = -(2**63)
 _QUERIES_AT_ONCE = 512
 _WIDEST_STEP = 1024
-_MILESTONES = 256
+# A wave has at most this many bands, this many for each band before it, and this many visits for each input row.
+_WIDEST_WAVE = 1024
+_WAVE_GROWTH = 8
+_VISITS_PER_ROW = 2
+# A tile has about this many queries for each candidate at most.
+_TILE_SHAPE = 4
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -72,25 +81,22 @@ def top_inner_products(
         for batch in batches:
             yield from band.search(batch, k)
 
-    def search_others(batches):
-        for (_, is_query), parts in groupby(_uniform_parts(batches), lambda part: part[0]):
-            rows = (batch for _, batch in parts)
-            if is_query:
-                yield from (hits for batch in rows for hits in band.search(batch, k))
-            else:
-                band = Band(pa.Table.from_batches(rows), axes)
-
-    tasks = task_count(queries)
-    unbounded = queries.withColumn("floor", F.lit(_NO_FLOOR)).repartition(tasks, "vec_id")
+    unbounded = queries.withColumn("floor", F.lit(_NO_FLOOR)).repartition(task_count(queries), "vec_id")
     hits = materialize(map_batches(unbounded, search_longest, _HITS))
-    n_bands = -(-ranked.count() // band_size)
-    if n_bands > 1:
-        visits = _visits(queries, hits, banded, n_bands, k).withColumn("is_query", F.lit(True))
-        residents = banded.select("band", "vec_id", "vector", F.lit(False).alias("is_query"))
-        together = visits.unionByName(residents, allowMissingColumns=True).repartitionById(tasks, "band")
-        hits = hits.union(map_batches(together.sortWithinPartitions("band", "is_query"), search_others, _HITS))
-    best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    n_candidates = ranked.count()
+    most_visits, done = _VISITS_PER_ROW * (queries.count() + n_candidates), 1
+    while done * band_size < n_candidates:
+        ahead = banded.where(F.col("place") > done * band_size).withColumn("band", F.col("band") - done)
+        heads = ahead.where(F.col("band") < min(_WAVE_GROWTH * done, _WIDEST_WAVE)).groupBy("band").max("length")
+        lengths = [length * (1 + _SLACK) for _, length in sorted(heads.collect())]
+        floors = materialize(_open_floors(queries, hits, k, lengths[0]))
+        if not (n_open := floors.count()):
+            break
+        lengths, n_shares = lengths[: most_visits // n_open], -(-n_open // (_TILE_SHAPE * band_size))
+        tiles = _tiles(queries.join(floors, "vec_id"), ahead, lengths, n_shares)
+        found = map_batches(tiles, partial(_search_tiles, axes=axes, k=k), _HITS)
+        hits, done = hits.union(staged(_best_hits(found, k).drop("place"))), done + len(lengths)
+    return _best_hits(hits, k).select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
 @dataclass(frozen=True)
@@ -176,28 +182,50 @@ def _singular_axes(candidates: DataFrame, width: int) -> Axes:
     return Axes(rotation, int(np.searchsorted(np.cumsum(energies), LEADING_ENERGY * energies.sum())) + 1)
 
 
-def _visits(queries: DataFrame, hits: DataFrame, banded: DataFrame, n_bands: int, k: int) -> DataFrame:
-    """Each query with its ``floor``, once for every further ``band`` that may be long enough to reach it.
+def _best_hits(hits: DataFrame, k: int) -> DataFrame:
+    return top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
+
+
+def _open_floors(queries: DataFrame, hits: DataFrame, k: int, longest: float) -> DataFrame:
+    """The ``vec_id`` and ``floor`` of each query that a candidate of length ``longest`` may still serve."""
+    kth = _best_hits(hits, k).where(F.col("place") == k).select(F.col("query_id").alias("vec_id"), "score")
+    floored = queries.join(kth, "vec_id", "left").withColumn("floor", F.coalesce("score", F.lit(_NO_FLOOR)))
+    return floored.where(F.col("length") * longest >= F.col("floor")).select("vec_id", "floor")
+
+
+def _tiles(queries: DataFrame, bands: DataFrame, lengths: list[float], n_shares: int) -> DataFrame:
+    """One wave, tile by tile: the candidates of a band, and then those queries of a share whose floor it may reach.
 
-    That is judged at a bounded number of evenly spaced bands, each of which speaks for those up to the next.
+    ``lengths`` has the greatest length in each band of the wave, and ``bands`` numbers them from 0.
     """
-    stride = -(-n_bands // _MILESTONES)
-    spaced = banded.where((F.col("band") > 0) & ((F.col("band") - 1) % stride == 0))
-    milestones = [length * (1 + _SLACK) for _, length in spaced.groupBy("band").max("length").collect()]
-    floors = hits.groupBy(F.col("query_id").alias("vec_id")).agg(F.when(F.count("*") == k, F.min("score")).alias("kth"))
-    floored = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("kth", F.lit(_NO_FLOOR)))
-    passed = F.size(F.filter(F.lit(milestones), lambda length: length * F.col("length") >= F.col("floor")))
-    bands = F.when(passed > 0, F.sequence(F.lit(1), F.least(passed * stride, F.lit(n_bands - 1))))
-    return floored.select(F.explode(bands).alias("band"), "vec_id", "vector", "floor")
+    n_visits = F.size(F.filter(F.lit(lengths), lambda length: length * F.col("length") >= F.col("floor")))
+    share = F.pmod(F.xxhash64("vec_id"), F.lit(n_shares)).alias("share")
+    visits = queries.select("*", share, F.explode(F.sequence(F.lit(0), n_visits - 1)).alias("band"))
+    shares = F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1)))
+    residents = bands.where(F.col("band") < len(lengths)).withColumn("share", shares)
+    tile, is_query = F.col("band") * n_shares + F.col("share"), F.col("floor").isNotNull()
+    rows = visits.unionByName(residents, allowMissingColumns=True)
+    rows = rows.select(tile.alias("tile"), is_query.alias("is_query"), "vec_id", "vector", "floor")
+    tasks = task_count(rows)
+    return rows.repartitionById(tasks, (F.col("tile") % tasks).cast("int")).sortWithinPartitions("tile", "is_query")
+
+
+def _search_tiles(batches: Batches, axes: Axes, k: int) -> Iterator[pa.RecordBatch]:
+    for (_, is_query), parts in groupby(_uniform_parts(batches), lambda part: part[0]):
+        rows = (batch for _, batch in parts)
+        if not is_query:
+            band = Band(pa.Table.from_batches(rows), axes)
+        else:
+            yield from (hits for batch in rows for hits in band.search(batch, k))
 
 
 def _uniform_parts(batches: Batches) -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
-    """The batches cut wherever ``band`` or ``is_query`` changes, each part after its values of the two."""
+    """The batches cut wherever ``tile`` or ``is_query`` changes, each part after its values of the two."""
     for batch in filter(len, batches):
-        bands, is_query = batch["band"].to_numpy(), batch["is_query"].to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero(np.diff(2 * bands + is_query)) + 1
+        tiles, is_query = batch["tile"].to_numpy(), batch["is_query"].to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(2 * tiles + is_query)) + 1
         for low, high in pairwise([0, *cuts, len(batch)]):
-            yield (bands[low], is_query[low]), batch.slice(low, high - low)
+            yield (tiles[low], is_query[low]), batch.slice(low, high - low)
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:

@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.llm import inner_products, queries
 from tallyhouse.llm.tables import EMBEDDINGS
 from tests.llm.corpus import with_clashing_columns
-from tests.support import bag, write_tables
+from tests.support import bag, frame, write_tables
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 
@@ -46,6 +46,40 @@ def test_bands_ties_and_scores_beyond_floating_point_stay_exact(spark, as_if_lar
     assert bag(inner_products.top_inner_products(*tables, k, band_components)) == bag(brute_force(asked, candidates, k))
 
 
+@pytest.fixture
+def waves(monkeypatch):
+    """For each wave that a search runs, the number of rows by ``tile`` and ``is_query``."""
+    seen, tiles = [], inner_products._tiles
+
+    def recorded(*given):
+        rows = tiles(*given)
+        seen.append(bag(rows, "tile", "is_query"))
+        return rows
+
+    monkeypatch.setattr(inner_products, "_tiles", recorded)
+    return seen
+
+
+def test_tiles_and_waves_stay_bounded_when_length_prunes_nothing(spark, waves):
+    dice = random.Random(0)
+    vectors = {key: dice.choices([-1, 1], k=24) for key in range(200)}
+    table = frame(spark, VECTORS, vectors.items())
+    result = inner_products.top_inner_products(table, table, 3, band_components=24 * 20)
+    assert bag(result) == bag(brute_force(vectors, vectors, 3))
+    assert len(waves) == 3
+    assert all(wave.total() <= 6 * len(vectors) and max(wave.values()) < len(vectors) / 2 for wave in waves)
+
+
+def test_a_floor_found_in_one_wave_spares_the_later_ones(spark, waves):
+    # The longest candidates are at right angles to the query, so the first band leaves its floor at 0.
+    candidates = {key: [0, 2000 - key] if key < 5 else [1000 - key, 0] for key in range(500)}
+    asked = {-1: [1, 0]}
+    tables = (frame(spark, VECTORS, rows.items()) for rows in (asked, candidates))
+    result = inner_products.top_inner_products(*tables, 2, band_components=2 * 5)
+    assert bag(result) == bag(brute_force(asked, candidates, 2))
+    assert len(waves) == 1
+
+
 def test_the_bounds_spare_nearly_all_multiplications(monkeypatch):
     vectors = (np.random.default_rng(0).normal(size=(20_000, 16)) * np.geomspace(100, 1, 16)).astype(np.int64)
     rows = pa.table({"vec_id": range(20_000), "vector": vectors.tolist(), "floor": [-(2**63)] * 20_000})
