@@ -7,10 +7,13 @@ the other side is an aggregate on the same key.
 
 import logging
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StructType, TimestampNTZType, TimestampType
 
 from tallyhouse.operators.sizes import has_small_inputs, input_bytes, measured, near, task_count, will_be_broadcast
 from tallyhouse.sources.scratch import materialize
@@ -62,6 +65,17 @@ def hot_keys(rows: DataFrame, *keys: str) -> dict[int, int]:
     return hot
 
 
+def salt(rows: DataFrame, parts: Column | int) -> Column:
+    """A number below ``parts`` that deals out the rows, and gives each the same number in a retried task.
+
+    A random number, or a row's position, would not: after a lost executor some rows would be joined twice and
+    others never. So the salt is the number of the row's partition, which also parts equal rows, shifted by a hash of
+    its ids and times if those are sure to come out the same. Texts, arrays, maps and fractions are never touched.
+    """
+    marks = list(_ids_and_times(rows.schema)) if _is_repeatable(rows) else []
+    return F.pmod(F.hash(F.lit(0), *marks).cast("bigint") + F.spark_partition_id(), parts).cast("int")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -110,7 +124,25 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, h
     parts = F.lit(1)
     for n in set(hot.values()):
         parts = F.when(key.isin([value for value in hot if hot[value] == n]), n).otherwise(parts)
-    # The partition id tells equal rows apart, and unlike a random number it is the same in a retried task.
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), parts))
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+    taken = {name.lower() for name in (*rows.columns, *table.columns)}
+    name = next(name for n in count() if (name := _SALT + "_" * n) not in taken)
+    salted = rows.withColumn(name, salt(rows, parts))
+    copies = table.withColumn(name, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(copies, [*keys, name], how).drop(name)
+
+
+def _is_repeatable(rows: DataFrame) -> bool:
+    """Whether a retried task is sure to compute the same values. Aggregates and windows may break ties otherwise."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    steps = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    return plan.deterministic() and not any(map(plan.containsPattern, (steps.AGGREGATE(), steps.WINDOW())))
+
+
+def _ids_and_times(schema: StructType, parent: str = "") -> Iterator[str]:
+    names = Counter(field.name.lower() for field in schema)
+    for field in (field for field in schema if names[field.name.lower()] == 1):
+        path = f"{parent}`{field.name.replace('`', '``')}`"
+        if isinstance(field.dataType, StructType):
+            yield from _ids_and_times(field.dataType, f"{path}.")
+        elif isinstance(field.dataType, (IntegralType, DateType, TimestampType, TimestampNTZType)):
+            yield path

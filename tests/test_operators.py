@@ -11,7 +11,7 @@ from tallyhouse.operators.grouping import count_each, not_in
 from tallyhouse.operators.history import previous_value, running_total
 from tallyhouse.operators.ranking import number_rows, top_per_group
 from tallyhouse.operators.sizes import near
-from tallyhouse.operators.skew import hot_keys, lookup
+from tallyhouse.operators.skew import hot_keys, lookup, salt
 from tallyhouse.operators.turns import one_at_a_time
 from tallyhouse.sources.scratch import materialize
 from tests.support import bag, frame, plan_of, settings
@@ -57,6 +57,47 @@ def test_lookup_equals_a_join_and_spreads_hot_keys(spark, skewed, many_tasks, ho
     assert "Broadcast" not in plan_of(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_spreads_hot_keys_whatever_else_the_rows_hold(spark, skewed, many_tasks, how):
+    extras = {
+        "tags": F.create_map(F.lit("at"), "at"),
+        "nested.`part": F.struct("at", F.array(F.create_map("at", "value")).alias("maps")),
+        "loose": F.parse_json(F.col("at").cast("string")),
+        "_SALT": F.lit("mine"),
+    }
+    rows = materialize(skewed.withColumns(extras).drop("at", "value").coalesce(1))
+    table = spark.range(100).select(F.col("id").alias("key"), F.create_map("id", "id").alias("labels"))
+    joined, plain = lookup(rows, table, "key", how), rows.join(table, "key", how)
+    assert bag(joined.select(F.to_json(F.struct("*")))) == bag(plain.select(F.to_json(F.struct("*"))))
+    assert largest_task_share(joined) < 0.25 < largest_task_share(plain)
+
+
+@pytest.mark.parametrize(
+    "unsteady",
+    [
+        lambda attempt: F.lit(0.1 * attempt),
+        lambda attempt: F.lit(f"text {attempt}"),
+        lambda attempt: (F.rand(attempt) * 1000).cast("bigint"),
+        lambda attempt: F.monotonically_increasing_id(),
+    ],
+)
+def test_a_retry_that_sees_other_order_and_other_unsteady_values_deals_the_same_salts(skewed, unsteady):
+    def salts(attempt):
+        rows = skewed.sortWithinPartitions(F.col("at") * attempt).withColumn("unsteady", unsteady(attempt))
+        return bag(rows.select("at", salt(rows, 16).alias("salt")))
+
+    assert salts(1) == salts(-1)
+
+
+def test_values_picked_among_ties_do_not_enter_the_salt(skewed, many_tasks):
+    def salts(pick):
+        rows = skewed.groupBy("key").agg(pick("at").alias("any"))
+        return bag(rows.select("key", salt(rows, 16).alias("salt")))
+
+    assert salts(F.min) == salts(F.max)
+    assert len({value for _, value in salts(F.min)}) == 16
+
+
 def test_lookup_leaves_a_small_table_to_spark(spark, skewed):
     plan = plan_of(lookup(skewed, materialize(spark.range(5).toDF("key")), "key"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
