@@ -44,6 +44,23 @@ def during(name: str, start: date, months: int) -> Column:
     return (F.col(name) >= instant(start)) & (F.col(name) < instant(add_months(start, months)))
 
 
+def between(name: str, start: date | None, end: date | None) -> Column:
+    """Whether a timestamp lies from ``start`` up to, but not including, ``end``. None leaves an end open."""
+    inside = F.col(name) >= instant(start) if start else F.col(name).isNotNull()
+    return inside & (F.col(name) < instant(end)) if end else inside
+
+
+def touches(name: str, start: date | None, end: date | None) -> Column:
+    """Whether the month that begins on a date has any part of the period of ``between``."""
+    inside = F.col(name) >= month_start(start) if start else F.col(name).isNotNull()
+    return inside & (F.col(name) <= (instant(end) - F.expr("interval 1 microsecond")).cast("date")) if end else inside
+
+
+def month_of(moment: Column | str) -> Column:
+    """The first day of the month of a timestamp, which no time zone affects."""
+    return F.trunc(column(moment).cast("date"), "month")
+
+
 def first_run_after(moment: Column | str, hour: int = 0) -> Column:
     """The first day on which a job that runs at ``hour`` sees what happened at ``moment``."""
     return F.date_add((column(moment) - F.expr(f"interval {hour} hours")).cast("date"), 1)

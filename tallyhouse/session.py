@@ -27,6 +27,14 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A copy of the session, whose settings, views and functions can change without other threads seeing it."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in (settings or {}).items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 6) -> list[T]:
     """Submit independent Spark actions together, so that one's small stages leave no executor idle.
 

@@ -1,8 +1,13 @@
 """Small files and folders on whichever file system Spark is set up for."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# What a file is known by. The time is in microseconds since 1970.
+LISTING = "file_path string, file_size bigint, modified bigint"
 
 
 def _java(spark: SparkSession, name: str):
@@ -38,6 +43,38 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """A row of ``LISTING`` for each data file at or below the ``paths``. None of the files is opened."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    modified = F.unix_micros("modificationTime").alias("modified")
+    return found.select("_metadata.file_path", "_metadata.file_size", modified)
+
+
+def behind(rows: DataFrame) -> DataFrame:
+    """A ``listing`` of the files that ``rows`` is read from."""
+    leaves, paths = rows._jdf.queryExecution().analyzed().collectLeaves(), []
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            paths += leaf.relation().location().rootPaths().mkString("\n").split("\n")
+    return listing(rows.sparkSession, paths)
+
+
+def version(listed: DataFrame) -> str:
+    """A short text that changes whenever a file of a ``listing`` is added, removed or written again."""
+    n_files, digest = listed.agg(F.count("*"), F.bit_xor(F.xxhash64(*listed.columns))).first()
+    return f"{n_files} files, {(digest or 0) % 2**64:016x}"
+
+
+def is_among(uris: Sequence[str]) -> Column:
+    """Whether a scan's row is in one of the files of a ``listing``. The scan then opens no other."""
+    return F.expr(f"_metadata.file_path IN ({', '.join(map(in_quotes, uris))})") if uris else F.lit(False)
+
+
+def in_quotes(path: str) -> str:
+    """``path`` as a string in SQL."""
+    return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def parquet_columns(spark: SparkSession, uri: str) -> list[str]:
     """The column names in the footer of one Parquet file. Unlike Spark's schema inference, this starts no job."""
     location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(uri))

@@ -1,6 +1,7 @@
 """Results that are written once, each to a plain Parquet folder, by jobs that resume after a stop."""
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import short_lived_scratch
+from tallyhouse.sources.tables import Table, Tables
+from tallyhouse.sources.warehouse import SourceConflict
 
 Reports = Mapping[str, Callable[[], DataFrame]]
 
 
+def claim(spark: SparkSession, folder: str, inputs: Mapping[str, DataFrame | None], **parameters: object) -> None:
+    """Reserve ``folder`` for the results of these inputs and parameters, before anything there is taken as done.
+
+    Raises ``SourceConflict`` if the folder was begun with others, or if a file of an input has changed since.
+    """
+    given = {name: rows for name, rows in inputs.items() if rows is not None}
+    versions = side_by_side(spark, [partial(files.version, files.behind(rows)) for rows in given.values()])
+    wanted = dict(zip(given, versions)) | {name: repr(value) for name, value in parameters.items()}
+    path = f"{folder}/_inputs.json"
+    if not (recorded := files.exists(spark, path) and files.read_text(spark, path)):
+        files.write_text(spark, path, json.dumps(wanted))
+    elif changed := sorted({name for name, _ in wanted.items() ^ json.loads(recorded).items()}):
+        raise SourceConflict(f"{folder} holds results for other {', '.join(changed)}; write to a new folder")
+
+
+def read_each(db: Tables, tables: Iterable[Table]) -> dict[str, DataFrame]:
+    """The rows of each table under its name."""
+    return {table.name: db.read(table) for table in tables}
+
+
 def written_once(spark: SparkSession, path: str, result: Callable[[], DataFrame]) -> DataFrame:
     """The rows stored at ``path``, for which ``result`` is computed only if they are not there yet.
 

@@ -5,7 +5,7 @@ that it touches. A table that only grows gets one more folder for each batch. Ei
 ordinary scan of its current folders, and what has to be remembered about it does not grow with the batches.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from itertools import count
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.dates import month_of
 from tallyhouse.operators.sizes import has_small_inputs
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import materialize
@@ -66,10 +67,20 @@ class Snapshot:
         held = [*self.entry.partitions.items(), *(("0", number) for number in _numbers(self.entry.appends))]
         return [f"{self._folder(number)}/{_PARTITION}={partition}" for partition, number in held]
 
-    def rows(self) -> DataFrame:
-        """The table's rows."""
-        groups = [[self.entry.source] if self.entry.in_place else [], self.paths()]
-        scans = [self.spark.read.schema(self._schema).parquet(*paths) for paths in groups if paths]
+    def files(self) -> DataFrame:
+        """A listing of all files that hold the table's rows."""
+        return files.listing(self.spark, [self.entry.source] * self.entry.in_place + self.paths())
+
+    def rows(self, among: Sequence[str] | None = None) -> DataFrame:
+        """The table's rows, or those in some of its ``files``. The files of its source must have all columns."""
+        reader = self.spark.read.schema(self._schema)
+        # Spark finds the months below one folder at a time.
+        groups = [[path] for path in self.paths()] if self._months else [self.paths()]
+        scans = [reader.parquet(*paths) for paths in groups if paths]
+        if self.entry.in_place:
+            scans.insert(0, self.table.verify_files(reader.parquet(self.entry.source), among))
+        if among is not None:
+            scans = [scan.where(files.is_among(among)) for scan in scans]
         return reduce(DataFrame.unionByName, scans) if scans else no_rows(self.spark, self._schema)
 
     def created(self) -> "Snapshot":
@@ -132,6 +143,11 @@ class Snapshot:
     def _is_partitioned(self) -> bool:
         return bool(self.table.key) and not self.table.append_only
 
+    @property
+    def _months(self) -> list[str]:
+        """A table that declares its month as a column is stored by it."""
+        return [self.table.month] if self.table.month in self.table.schema.names else []
+
     def _with(self, **changes) -> "Snapshot":
         return replace(self, entry=replace(self.entry, **changes))
 
@@ -149,19 +165,30 @@ class Snapshot:
 
     def _fitted(self, rows: DataFrame) -> tuple["Snapshot", DataFrame]:
         """The table and the rows, each with the columns of both. Rows without the serial column get fresh ids."""
-        serial, last_id = self.table.serial, self.entry.last_id
-        if serial and last_id is None:
-            last_id = _highest(self.rows(), serial) if self.entry.in_place else 0
+        serial = self.table.serial
+        last_id = serial and self._last_id()
         if serial and serial not in rows.columns:
             # The ids have gaps, which spares a sort. A retried task replaces its whole output, so they stay unique.
             rows = rows.withColumn(serial, F.monotonically_increasing_id() + last_id + 1)
         rows = no_rows(self.spark, self._schema).unionByName(rows, allowMissingColumns=True)
+        for month in self.table.month_of(rows):
+            rows = rows.withColumn(month, month_of(self.table.dated_by))
         for old, new in zip(self._schema, rows.schema):
             if old.dataType.typeName() != new.dataType.typeName():
                 raise SchemaMismatch(f"{self.table.name}: cannot write {new.simpleString()} to {old.simpleString()}")
         width = self.entry.ids_per_partition or int(self.spark.conf.get(IDS_PER_PARTITION, _DEFAULT_IDS_PER_PARTITION))
         return self._with(schema=rows.schema.jsonValue(), last_id=last_id, ids_per_partition=width), rows
 
+    def _last_id(self) -> int:
+        """The highest id so far. A source may have gained higher ones, for which its statistics narrow the search."""
+        serial, known = self.table.serial, self.entry.last_id or 0
+        if not self.entry.in_place:
+            return known
+        rows = self.rows()
+        if not known and not has_small_inputs(rows):
+            known = _highest(self.rows(among=self.files().agg(F.max_by("file_path", "modified")).first()), serial)
+        return max(known, _highest(rows.where(F.col(serial) > known), serial))
+
     def _extended(self, rows: DataFrame) -> "Snapshot":
         """The table with ``rows`` beside all that it has. Even if there are none, it takes on their columns."""
         table, rows = self._fitted(rows)
@@ -172,7 +199,7 @@ class Snapshot:
         """The table with ``rows`` in one more folder. The folders of stopped runs are passed over."""
         number = next(n for n in count(self.entry.last_folder + 1) if not files.exists(self.spark, self._folder(n)))
         folder, laid_out = files.NewFolder(self.spark, self._folder(number)), self._laid_out(rows)
-        laid_out.write.partitionBy(_PARTITION).parquet(folder.path, mode="append")
+        laid_out.write.partitionBy(_PARTITION, *self._months).parquet(folder.path, mode="append")
         partitions = [name.partition("=")[2] for name in files.names_in(self.spark, folder.path) if "=" in name]
         if not partitions:
             folder.remove()
@@ -189,6 +216,8 @@ class Snapshot:
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Few files for each partition, sorted by key so that a scan for some keys can skip the others."""
         rows = rows.withColumn(_PARTITION, self._partition(rows))
+        if self._months:
+            return rows.hint("rebalance", *self._months).sortWithinPartitions(*self._months, *self.table.key)
         if not self._is_partitioned:
             return rows
         gathered = rows if has_small_inputs(rows) else rows.hint("rebalance", _PARTITION)

@@ -1,18 +1,23 @@
 """Table declarations, and the read-only places that hold tables."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.dates import between, touches
 from tallyhouse.sources import files
+from tallyhouse.sources.buckets import read_bucketed
+from tallyhouse.sources.footers import incomplete_file
 
-CHECKED_FILES = 16
+# The column by which the first row of each streamed file tells where it comes from.
+ORIGIN = "_origin"
 
 
 class SchemaMismatch(ValueError):
@@ -36,6 +41,9 @@ class Table:
         parents: For each foreign key column, the table whose key it names.
         is_input: The table has to be supplied or loaded. Any other table of a warehouse starts empty.
         append_only: Rows are never updated or deleted by key. That goes without saying if there is no key.
+        dated_by: The timestamp that puts a row in a period.
+        month: The date column, declared or not, by which the table may be stored in folders. It must hold the first
+            day of the month of ``dated_by``.
     """
 
     name: str
@@ -47,6 +55,8 @@ class Table:
     parents: Mapping[str, "Table"] = field(default_factory=dict)
     is_input: bool = False
     append_only: bool = False
+    dated_by: str | None = None
+    month: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -70,6 +80,27 @@ class Table:
             raise SchemaMismatch(f"{self.name}: {'; '.join(faults)}")
         return rows
 
+    def verify_files(
+        self, scan: DataFrame, among: Sequence[str] | None = None, partitions: Column | None = None
+    ) -> DataFrame:
+        """Return a Parquet ``scan`` if no file lacks a declared column. See ``incomplete_file`` for the options."""
+        if fault := incomplete_file(scan, self.schema.names, among, partitions):
+            raise SchemaMismatch(f"{self.name}: {fault[0]} lacks {', '.join(fault[1])}")
+        return scan
+
+    def month_of(self, rows: DataFrame) -> list[str]:
+        """The name of the ``month`` column, if the rows have it."""
+        return [self.month] if (self.month, "date") in rows.dtypes else []
+
+    def period(self, rows: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The dated ``rows`` from ``start`` up to, but not including, ``end``. None leaves an end open.
+
+        Spark cannot tell from a filter on the timestamp which folders to skip. So if the rows are stored by month,
+        they get the matching filter on the month as well, and no file of another month is opened.
+        """
+        rows = rows.where(between(self.dated_by, start, end))
+        return rows.where(touches(self.month, start, end)) if self.month_of(rows) else rows
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame, in a form that the optimizer drops from joins and unions."""
@@ -99,25 +130,25 @@ class Folder:
         """Whether ``table`` is there."""
         return files.exists(self.spark, self.location(table))
 
-    def read(self, table: Table) -> DataFrame:
-        """The declared columns of ``table``.
+    def read(self, table: Table, months: Column | None = None) -> DataFrame:
+        """The declared columns of ``table``, and its month if it is stored by month; then only the given ``months``.
 
-        Spark would read a missing column as null. Here it raises ``SchemaMismatch``, judging by the footers of up
-        to ``CHECKED_FILES`` evenly spaced files.
+        Spark would read a column that some file lacks as null. Here that raises ``SchemaMismatch``.
         """
-        rows = self.spark.read.schema(table.ddl).parquet(self._existing(table))
-        paths = rows._jdf.inputFiles()
-        last = len(paths) - 1
-        spaced = {last * step // (CHECKED_FILES - 1) for step in range(CHECKED_FILES)} if last >= 0 else ()
-        for path in {paths[index] for index in spaced}:
-            stored = files.parquet_columns(self.spark, path) + re.findall("/([^/=]+)=", path)
-            if missing := sorted(set(table.schema.names) - set(map(str.lower, stored))):
-                raise SchemaMismatch(f"{table.name}: {path} lacks {', '.join(missing)}")
-        return rows if rows.columns == table.schema.names else rows.select(table.schema.names)
+        scan = self.spark.read.schema(table.ddl).parquet(self._existing(table))
+        month = [name for name in table.month_of(scan) if name not in table.schema.names]
+        months = months if month else None
+        # Bucketed files were written by the library, and Spark refuses any other among them.
+        rows = read_bucketed(scan, self.location(table)) or table.verify_files(scan, partitions=months)
+        rows = rows if months is None else rows.where(months)
+        return rows if rows.columns == table.schema.names else rows.select(*table.schema.names, *month)
 
     def read_stored(self, table: Table) -> DataFrame:
-        """``table`` with the columns that it was stored with, whatever is declared."""
-        return self.spark.read.parquet(self._existing(table))
+        """``table`` with the columns that it was stored with. A declared one must be in all files or in none."""
+        rows = self.spark.read.parquet(self._existing(table))
+        if not set(table.schema.names) <= set(map(str.lower, rows.columns)):
+            rows = self.spark.read.parquet(self.location(table), mergeSchema=True)
+        return table.verify_files(rows)
 
     def read_verified(self, table: Table) -> DataFrame:
         """All stored columns of ``table``. Raises ``SchemaMismatch`` if they contradict the declaration."""
@@ -128,7 +159,10 @@ class Folder:
         return table.verify(rows.withColumns(declared) if declared else rows)
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of ``table`` as a stream, which picks up the files that are added to its directory."""
+        """The rows of ``table`` as a stream, which picks up the files that are added to its directory.
+
+        The files that are there are checked at once. For later ones, ``verify_batch`` needs the column ``ORIGIN``.
+        """
         reader = self.spark.readStream.schema(self.read(table).schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -137,7 +171,9 @@ class Folder:
         # Partitions are only recognised below a plain path, and a single file is only accepted as a glob.
         location = self.location(table)
         path = location if files.is_folder(self.spark, location) else f"{self.path}/{{{table.name}.parquet}}"
-        return reader.parquet(path).select(table.schema.names)
+        source = F.lit([location, table.name, table.ddl]).alias("source")
+        origin = F.when(F.col("_metadata.row_index") == 0, F.struct(source, "_metadata.file_path"))
+        return reader.parquet(path).select(*table.schema.names, origin.alias(ORIGIN))
 
     def _existing(self, table: Table) -> str:
         if not self.holds(table):
@@ -145,6 +181,21 @@ class Folder:
         return self.location(table)
 
 
+def read_period(db: Tables, table: Table, start: date | None = None, end: date | None = None) -> DataFrame:
+    """A ``period`` of a table. If a folder stores it by month, not even the footers of other months are read."""
+    rows = db.read(table, touches(table.month, start, end)) if isinstance(db, Folder) else db.read(table)
+    return table.period(rows, start, end)
+
+
+def verify_batch(batch: DataFrame) -> DataFrame:
+    """A micro-batch without ``ORIGIN``. Raises ``SchemaMismatch`` if a file that it names lacks a declared column."""
+    if ORIGIN in batch.columns:
+        origins = batch.select(f"{ORIGIN}.*").dropna().groupBy("source").agg(F.collect_list("file_path"))
+        for (location, name, ddl), uris in origins.collect():
+            Table(name, ddl).verify_files(batch.sparkSession.read.schema(ddl).parquet(location), uris)
+    return batch.drop(ORIGIN)
+
+
 def optional_table(spark: SparkSession, folder: str | None, table: Table) -> DataFrame | None:
     """``table`` from ``folder``, if one is given."""
     return Folder(spark, str(folder)).read(table) if folder else None
@@ -158,9 +209,10 @@ class Catalog:
     namespace: str
 
     def read(self, table: Table) -> DataFrame:
-        """The declared columns of ``table``, cast to their declared types."""
+        """The declared columns of ``table``, cast to their declared types, and its month if it has that column."""
         rows = self.spark.table(f"{self.namespace}.{table.name}")
-        return rows.select([F.col(column.name).cast(column.dataType) for column in table.schema])
+        month = [name for name in table.month_of(rows) if name not in table.schema.names]
+        return rows.select(*(F.col(column.name).cast(column.dataType) for column in table.schema), *month)
 
 
 class Frames:

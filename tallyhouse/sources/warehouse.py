@@ -37,13 +37,17 @@ class SourceConflict(ValueError):
 
 @dataclass(frozen=True)
 class Pointer:
-    """The published state of a warehouse: its tables, each stream's last batch, and the run that published it."""
+    """The published state of a warehouse: its tables, each stream's last batch, and the run that published it.
+
+    ``in_step`` has, for each table, the derived tables that reflect it, with the version of its source files.
+    """
 
     number: int = 0
     source_dir: str | None = None
     tables: dict[str, Entry] = field(default_factory=dict)
     streams: dict[str, int] = field(default_factory=dict)
     last_run: str | None = None
+    in_step: dict[str, dict[str, str]] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -148,17 +152,37 @@ class Run:
 
     def __init__(self, warehouse: Warehouse, pointer: Pointer, done: bool, is_recorded: bool):
         self.done = done
+        self.spark = warehouse.spark
         self._warehouse = warehouse
         self._pointer = pointer
         self._is_recorded = is_recorded
         self._writes: dict[Table, list[Callable[[Snapshot], Snapshot]]] = {}
+        self._in_step: dict[str, dict[str, str]] = {}
+        self._scans: dict[Table, DataFrame] = {}
 
-    def read(self, table: Table, or_empty: bool = False) -> DataFrame:
-        """The table's rows as they were when the run began. A missing input is an error, unless ``or_empty``."""
+    def snapshot(self, table: Table, or_empty: bool = False) -> Snapshot:
+        """The table as it was when the run began. A missing input is an error, unless ``or_empty``."""
         snapshot = self._warehouse.snapshot(self._pointer, table)
         if table.is_input and not (or_empty or snapshot.entry.source or table.name in self._pointer.tables):
             raise MissingTable(f"{table.name} is neither in the warehouse nor in {self._pointer.source_dir}")
-        return snapshot.rows()
+        return snapshot
+
+    def read(self, table: Table, or_empty: bool = False) -> DataFrame:
+        """The rows of the table's ``snapshot``. Its files are listed and checked once for each run."""
+        snapshot = self.snapshot(table, or_empty)
+        if table not in self._scans:
+            self._scans[table] = snapshot.rows()
+        return self._scans[table]
+
+    def keep_in_step(self, derived: str, table: Table) -> bool:
+        """Record that this run brings ``derived`` in step with ``table``, and return whether it is so already."""
+        entry, noted = self.snapshot(table).entry, self._in_step.setdefault(table.name, {})
+        before = self._pointer.in_step.get(table.name, {}).get(derived)
+        if not entry.in_place:
+            noted[derived] = ""
+            return before is not None
+        noted[derived] = next(iter(noted.values()), None) or files.version(files.listing(self.spark, [entry.source]))
+        return before == noted[derived]
 
     def create(self, table: Table) -> None:
         """Create the table, empty, unless it exists."""
@@ -193,8 +217,10 @@ class Run:
         """Carry out the writes and make them all visible at once. If there is nothing to record, nothing is written."""
         entries = side_by_side(self._warehouse.spark, [partial(self._write, table) for table in self._writes])
         changed = {table.name: entry for table, entry in zip(self._writes, entries) if entry}
+        in_step = {name: derived for name, derived in self._pointer.in_step.items() if name not in changed}
+        in_step |= {name: in_step.get(name, {}) | derived for name, derived in self._in_step.items()}
         if changed or self._is_recorded:
-            self._warehouse.advance(replace(self._pointer, tables=self._pointer.tables | changed))
+            self._warehouse.advance(replace(self._pointer, tables=self._pointer.tables | changed, in_step=in_step))
             log.info("published %s", ", ".join(changed) or "a run without changes")
 
     def _first_write(self, table: Table, write: Callable[[Snapshot], Snapshot]) -> None:

@@ -9,10 +9,12 @@ from tallyhouse.budget import rules
 from tallyhouse.budget.tables import BUDGET_LOG, BUDGETS, EXPENSES
 from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators.grouping import ids_in
-from tallyhouse.operators.sizes import input_bytes, near
+from tallyhouse.operators.sizes import near
 from tallyhouse.operators.skew import lookup, reached
 from tallyhouse.sources.feed import is_type
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table, Tables
+from tallyhouse.sources.tracking import Tracker
 from tallyhouse.sources.warehouse import Run, Warehouse
 from tallyhouse.streaming.sink import follow
 
@@ -52,7 +54,7 @@ def keep_budget_remainders(warehouse: Warehouse, expenses: DataFrame, every: str
         posted = lookup(batch.select("budget_id", "spent_at"), budgets.select("budget_id"), "budget_id", "left_semi")
         run.append(BUDGET_LOG, rules.log_entries(posted, "spent_at"))
 
-    return follow(warehouse, "keep_budget_remainders", expenses, subtract, every)
+    return follow(warehouse, "keep_budget_remainders", expenses, EXPENSES.schema.names, subtract, every)
 
 
 def screened_calls(db: Tables) -> DataFrame:
@@ -61,14 +63,18 @@ def screened_calls(db: Tables) -> DataFrame:
 
 
 def screen_calls(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Route each arriving call that has a guard to the accepted or the rejected table, once. None is applied."""
+    """Route each arriving call that has a guard to the accepted or the rejected table, once. None is applied.
+
+    A delete is judged against the expenses as they are when its batch begins, of which only the new files are read.
+    """
 
     def route(run: Run, batch: DataFrame) -> None:
+        batch = batch.where(is_type("budget_insert", "budget_delete", "income_update"))
         seen = near(screened_calls(run), batch, "change_id").select("change_id")
         calls = batch.distinct().join(seen, "change_id", "left_anti")
         deletes = batch.where(is_type("budget_delete"))
         protected = (
-            reached(run.read(BUDGETS_WITH_EXPENSES), deletes, "budget_id")
+            reached(_budgets_with_expenses(run), deletes, "budget_id")
             .join(reached(run.read(BUDGETS).select("budget_id"), deletes, "budget_id"), "budget_id", "left_semi")
             .withColumn("has_expenses", F.lit(True))
         )
@@ -80,17 +86,23 @@ def screen_calls(warehouse: Warehouse, feed: DataFrame, every: str | None = None
         decided = lookup(calls, protected, "budget_id", "left", like=batch).select(*calls.columns, error.alias("error"))
         run.append_split(decided, "error", ACCEPTED_CALLS, REJECTED_CALLS)
 
-    guarded = feed.where(is_type("budget_insert", "budget_delete", "income_update")).select(ACCEPTED_CALLS.schema.names)
-    return follow(warehouse, "screen_calls", guarded, route, every, prepare=_list_budgets_with_expenses)
-
-
-def _list_budgets_with_expenses(warehouse: Warehouse) -> None:
-    """Scan the expenses, unless they are as large as they were the last time: none ever goes away."""
-    expenses = warehouse.read(EXPENSES)
-    run = warehouse.begin("list_budgets_with_expenses", f"{input_bytes(expenses)} bytes")
-    if not run.done:
-        run.replace(BUDGETS_WITH_EXPENSES, ids_in(expenses, "budget_id"))
-        run.publish()
+    return follow(warehouse, "screen_calls", feed, ACCEPTED_CALLS.schema.names, route, every)
+
+
+def _budgets_with_expenses(run: Run) -> DataFrame:
+    """Bring the stored list up to date, and return it. It is made anew if a file of expenses has changed or gone."""
+    added = Tracker(run, BUDGETS_WITH_EXPENSES.name).added_rows(EXPENSES)
+    if added is None:
+        listed = materialize(ids_in(run.read(EXPENSES), "budget_id"))
+        run.replace(BUDGETS_WITH_EXPENSES, listed)
+        return listed
+    listed = run.read(BUDGETS_WITH_EXPENSES)
+    if added.isEmpty():
+        return listed
+    charged = materialize(ids_in(added, "budget_id"))
+    first_charged = materialize(charged.join(reached(listed, charged, "budget_id"), "budget_id", "left_anti"))
+    run.append(BUDGETS_WITH_EXPENSES, first_charged)
+    return listed.union(first_charged)
 
 
 def _remaining(budgets: DataFrame, remainders: DataFrame) -> DataFrame:

@@ -34,13 +34,14 @@ RENTALS_SEEN = Table("rentals_seen", "word bigint, bits bigint", key=("word",))
 
 def keep_staff_counters(warehouse: Warehouse, rentals: DataFrame, every: str | None = None) -> StreamingQuery:
     """Add each arriving rental to the counter of its employee."""
-    return follow(warehouse, "keep_staff_counters", rentals.select("staff_id"), count_for_staff, every)
+    return follow(warehouse, "keep_staff_counters", rentals, ["staff_id"], count_for_staff, every)
 
 
 def keep_store_day_revenue(warehouse: Warehouse, payments: DataFrame, every: str | None = None) -> StreamingQuery:
     """Add each arriving payment to the revenue of its store on the day it was made, however long ago."""
 
     def add(run: Run, batch: DataFrame) -> None:
+        batch = batch.where(F.col("paid_at").isNotNull()).withColumn("paid_date", F.col("paid_at").cast("date"))
         rentals = reached(run.read(RENTALS).select("rental_id", "inventory_id"), batch, "rental_id")
         copies = reached(facts.owned_copies(run).drop("film_id"), rentals, "inventory_id")
         additions = (
@@ -51,9 +52,7 @@ def keep_store_day_revenue(warehouse: Warehouse, payments: DataFrame, every: str
         totals = near(run.read(STORE_DAY_REVENUE), batch, "paid_date")
         run.merge(STORE_DAY_REVENUE, accumulate(totals, additions, STORE_DAY_REVENUE.key))
 
-    day = F.col("paid_at").cast("date").alias("paid_date")
-    dated = payments.where(F.col("paid_at").isNotNull()).select("rental_id", "amount", day)
-    return follow(warehouse, "keep_store_day_revenue", dated, add, every)
+    return follow(warehouse, "keep_store_day_revenue", payments, ["rental_id", "amount", "paid_at"], add, every)
 
 
 def keep_unpaid_rentals(
@@ -64,11 +63,11 @@ def keep_unpaid_rentals(
     A rental and its first payment cancel each other out, so only the open items are remembered, and one bit by
     which to tell a further payment from an early one. A join of the two streams would hold every row for ever.
     """
+    details = "is_rented", "is_paid", "customer_id", "rented_at"
 
     def match(run: Run, batch: DataFrame) -> None:
-        arrivals = batch.groupBy("rental_id").agg(
-            *(F.max(name).alias(name) for name in ("is_rented", "is_paid", "customer_id", "rented_at"))
-        )
+        named = batch.where(F.col("rental_id").isNotNull())
+        arrivals = named.groupBy("rental_id").agg(*(F.max(name).alias(name) for name in details))
         arrivals = materialize(arrivals.withColumn("word", F.expr("rental_id & ~63")))
         seen, bit = reached(run.read(RENTALS_SEEN), arrivals, "word"), F.expr("shiftleft(1L, int(rental_id & 63))")
         known = arrivals.join(seen, "word", "left").withColumn("was_seen", F.col("bits").bitwiseAND(bit) != 0)
@@ -89,9 +88,9 @@ def keep_unpaid_rentals(
         marks = arrivals.where("is_rented").groupBy("word").agg(F.bit_or(bit).alias("new")).join(seen, "word", "left")
         run.merge(RENTALS_SEEN, marks.selectExpr("word", "new | zeroifnull(bits) AS bits"))
 
-    rented = rentals.select("rental_id", "customer_id", "rented_at", F.lit(True).alias("is_rented"))
-    paid = payments.where(F.col("rental_id").isNotNull()).select("rental_id", F.lit(True).alias("is_paid"))
-    return follow(warehouse, "keep_unpaid_rentals", rented.unionByName(paid, allowMissingColumns=True), match, every)
+    paid = payments.drop("customer_id").withColumn("is_paid", F.lit(True))
+    both = rentals.withColumn("is_rented", F.lit(True)).unionByName(paid, allowMissingColumns=True)
+    return follow(warehouse, "keep_unpaid_rentals", both, ["rental_id", *details], match, every)
 
 
 def renters_with_last_call(db: Tables) -> DataFrame:
@@ -104,6 +103,7 @@ def keep_renters_current(warehouse: Warehouse, feed: DataFrame, every: str | Non
     """Merge arriving updates into the renters table. A late or repeated call never overwrites a newer one."""
 
     def merge(run: Run, batch: DataFrame) -> None:
+        batch = batch.where(is_type("renter_update"))
         renters = near(renters_with_last_call(run), batch, "customer_id")
         latest = batch.groupBy("customer_id").agg(F.max(F.struct(*CALL_ORDER, *CONTACT)).alias("call"))
         stored = F.struct(*(F.col(f"last_{name}").alias(name) for name in CALL_ORDER))
@@ -112,5 +112,5 @@ def keep_renters_current(warehouse: Warehouse, feed: DataFrame, every: str | Non
         values |= {f"last_{name}": F.col("call")[name] for name in CALL_ORDER}
         run.merge(RENTERS, newer.withColumns(values).select(renters.columns))
 
-    updates = feed.where(is_type("renter_update")).select("customer_id", *CALL_ORDER, *CONTACT)
-    return follow(warehouse, "keep_renters_current", updates, merge, every)
+    columns = "change_type", "customer_id", *CALL_ORDER, *CONTACT
+    return follow(warehouse, "keep_renters_current", feed, columns, merge, every)

@@ -1,12 +1,13 @@
 """Feeding a stream into a warehouse, each micro-batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.scratch import short_lived_scratch
+from tallyhouse.sources.tables import ORIGIN, verify_batch
 from tallyhouse.sources.warehouse import Run, Warehouse
 
 # A warehouse has one writer at a time, so the streams of an application that share one take turns.
@@ -17,31 +18,31 @@ def follow(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
+    columns: Sequence[str],
     apply: Callable[[Run, DataFrame], None],
     every: str | None,
-    prepare: Callable[[Warehouse], None] | None = None,
 ) -> StreamingQuery:
-    """Start a query that calls ``apply`` for each micro-batch and publishes what it writes.
+    """Start a query that calls ``apply`` for the ``columns`` of each micro-batch and publishes what it writes.
 
     After a failure Spark delivers the last batch again under the same number. The warehouse records that number
     together with the batch's writes, so a batch that was published is skipped. The query's checkpoint lies in
     the warehouse, so that the two cannot drift apart.
 
     Args:
+        stream: All arriving rows. A filter belongs in ``apply``: here it could hide a file that lacks a column,
+            which is meant to stop the query before its batch is applied.
         every: The pause between batches, such as ``"1 minute"``. Without it, the query works through what has
             arrived and stops.
-        prepare: A job to run before each batch.
     """
     turn = _turns.setdefault(warehouse.root, Lock())
 
     def publish(batch: DataFrame, number: int) -> None:
         with turn, short_lived_scratch():
-            if prepare:
-                prepare(warehouse)
             run = warehouse.begin_batch(name, number)
             if not run.done:
-                apply(run, batch)
+                apply(run, verify_batch(batch))
                 run.publish()
 
-    writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+    needed = stream.select([name for name in stream.columns if name in (*columns, ORIGIN)])
+    writer = needed.writeStream.foreachBatch(publish).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

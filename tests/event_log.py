@@ -1,6 +1,7 @@
 """What Spark did during a block of a test, from its event log."""
 
 import json
+import re
 import tempfile
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -11,11 +12,12 @@ UNSCALABLE = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
 @dataclass
 class Work:
-    """The rows that tasks read from files and wrote to shuffles, and the kinds of step in the plans that ran."""
+    """The rows that tasks read from files and wrote to shuffles, and the steps and shuffle keys of the plans."""
 
     rows_read: int = 0
     rows_shuffled: int = 0
     steps: set[str] = field(default_factory=set)
+    shuffle_keys: set[str] = field(default_factory=set)
 
 
 @contextmanager
@@ -42,11 +44,13 @@ def logged_work(spark):
                 if metrics := event.get("Task Metrics"):
                     work.rows_read += metrics["Input Metrics"]["Records Read"]
                     work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
-                if "sparkPlanInfo" in event:
-                    work.steps.update(_steps(event["sparkPlanInfo"]))
+                for step in _steps(event["sparkPlanInfo"]) if "sparkPlanInfo" in event else ():
+                    work.steps.add(step["nodeName"])
+                    if step["nodeName"] == "Exchange":
+                        work.shuffle_keys.update(re.findall(r"(\w+)#\d", step["simpleString"]))
 
 
 def _steps(node):
-    yield node["nodeName"]
+    yield node
     for child in node["children"]:
         yield from _steps(child)

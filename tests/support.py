@@ -75,7 +75,11 @@ def bag(rows, *columns):
         rows = (rows.select(*columns) if columns else rows).toArrow()
     if isinstance(rows, pa.Table):
         rows = rows.to_pylist()
-    return Counter(tuple(row[name] for name in columns or row) if isinstance(row, dict) else row for row in rows)
+    return Counter(_frozen([row[name] for name in columns or row]) if isinstance(row, dict) else row for row in rows)
+
+
+def _frozen(value):
+    return tuple(map(_frozen, value)) if isinstance(value, list) else value
 
 
 def duck(data_dir):
@@ -86,10 +90,11 @@ def duck(data_dir):
     return connection
 
 
-def assert_matches_sql(entry_point, result, data_dir):
+def assert_matches_sql(entry_point, result, data_dir, types=True):
     actual = result if isinstance(result, pa.Table) else result.toArrow()
     expected = duck(data_dir).sql(expected_sql(entry_point)).to_arrow_table()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types or not types
     assert bag(actual) == bag(expected)
 
 
@@ -132,3 +137,11 @@ def stopped(at_publish=1, after=False):
 def files_in(folder):
     """Everything below a folder, each file with the time of its last change."""
     return {path: path.is_file() and path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
+
+
+def ruin(paths):
+    """Overwrite Parquet files with made-up bytes, so that opening any of them fails."""
+    paths = list(paths)
+    assert paths
+    for path in paths:
+        path.write_bytes(b"?" * path.stat().st_size)

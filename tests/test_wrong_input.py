@@ -2,19 +2,23 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallyhouse.budget import queries as budget
 from tallyhouse.budget.tables import BUDGETS, EXPENSES
 from tallyhouse.fleet.cars import CARS
 from tallyhouse.fleet.queries import car_load
 from tallyhouse.sources.feed import CHANGE_FEED
-from tallyhouse.sources.tables import SchemaMismatch, Table
-from tallyhouse.sources.warehouse import SourceConflict
+from tallyhouse.sources.tables import Folder, SchemaMismatch, Table
+from tallyhouse.sources.warehouse import SourceConflict, Warehouse
+from tallyhouse.streaming.budget import screen_calls, screened_calls
 from tallyhouse.streaming.queries import stream_budget_remaining
 from tallyhouse.university.queries import enrolment_load
 from tallyhouse.university.tables import ENROLMENTS
-from tests.support import bag, calls, money, write_tables
+from tests.event_log import logged_work
+from tests.support import bag, calls, money, settings, to_arrow, write_tables
 
 
 def with_column_renamed(table, name):
@@ -46,6 +50,91 @@ def test_a_column_that_one_file_lacks_stops_a_report(spark, tmp_path):
         budget.budget_balances(spark, data_dir)
 
 
+def write_expenses(folder, n_files, bad=None, column="amount"):
+    """Budgets, a feed and one expense in each file. The file numbered ``bad`` lacks the column."""
+    directory, expense = folder / "expenses.parquet", to_arrow(EXPENSES, [{"budget_id": 1, "amount": money("1")}])
+    directory.mkdir(parents=True)
+    for number in range(n_files):
+        pq.write_table(expense.drop_columns(column) if number == bad else expense, directory / f"{number:04d}.parquet")
+    return write_tables(folder, {BUDGETS: [{"budget_id": 1}], CHANGE_FEED: calls(("budget_delete", {"budget_id": 1}))})
+
+
+@pytest.mark.parametrize(
+    ("job", "bad", "column"),
+    [
+        (budget.budget_balances, 517, "amount"),
+        (budget.budget_balances, 0, "budget_id"),
+        (budget.budget_delete_guarded, 998, "spent_at"),
+        (budget.daily_budget_summary, 0, "amount"),
+        (stream_budget_remaining, 3, "amount"),
+    ],
+)
+def test_one_bad_file_among_a_thousand_stops_everything_unread(spark, tmp_path, job, bad, column):
+    data_dir = write_expenses(tmp_path / "it's here", 1000, bad, column)
+    out_dir = [] if job is budget.budget_balances else [str(tmp_path / "out")]
+    with logged_work(spark) as work, pytest.raises(SchemaMismatch, match=f"{bad:04d}.parquet lacks {column}"):
+        job(spark, data_dir, *out_dir)
+    assert work.rows_read == 0 or job is budget.budget_delete_guarded
+    assert not (tmp_path / "out").exists()
+
+
+def test_the_check_of_many_files_reads_no_row_and_ignores_the_readers_settings(spark, tmp_path):
+    lenient = {"spark.sql.files.ignoreCorruptFiles": "true", "spark.sql.parquet.enableVectorizedReader": "false"}
+    with settings(spark, lenient):
+        with logged_work(spark) as work:
+            expenses = Folder(spark, write_expenses(tmp_path / "sound", 40)).read(EXPENSES)
+        with pytest.raises(SchemaMismatch):
+            Folder(spark, write_expenses(tmp_path / "unsound", 40, bad=7)).read(EXPENSES)
+        assert {name: spark.conf.get(name) for name in lenient} == lenient
+    assert work.steps and work.rows_read == 0
+    assert expenses.count() == 40
+
+
+def test_a_bad_file_that_joins_a_table_after_its_first_append_is_noticed(spark, tmp_path):
+    feed = calls(("expense_insert", {"budget_id": 1, "amount": money("2")}), first_id=2)
+    data_dir = write_tables(write_expenses(tmp_path / "in", 2), {CHANGE_FEED: feed})
+    budget.expense_posting(spark, data_dir, str(tmp_path / "out"))
+    write_tables(data_dir, {with_column_renamed(EXPENSES, "amount"): [{}]})
+    with pytest.raises(SchemaMismatch, match="lacks amount"):
+        budget.budget_balances(spark, str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize("n_files", [1, 30])
+def test_a_bad_file_stops_a_running_stream_until_it_is_mended(spark, tmp_path, n_files):
+    def start(every):
+        return screen_calls(warehouse, Folder(spark, data_dir).stream(CHANGE_FEED), every)
+
+    def deliver(folder, change_id, without=()):
+        folder.mkdir(parents=True, exist_ok=True)
+        call = to_arrow(CHANGE_FEED, calls(("budget_insert", {}), first_id=change_id))
+        pq.write_table(call.drop_columns(list(without)), folder / f"{change_id}.parquet")
+
+    data_dir, feed = write_tables(tmp_path / "in", {BUDGETS: [], EXPENSES: []}), tmp_path / "in" / "change_feed.parquet"
+    warehouse = Warehouse(spark, tmp_path / "out", data_dir)
+    deliver(feed / "delivery=1", 100)
+    for change_id in range(n_files):
+        deliver(tmp_path / "next", change_id, without=["change_type"] * (change_id == 0))
+    query = start("200 milliseconds")
+    try:
+        query.processAllAvailable()
+        (tmp_path / "next").rename(feed / "delivery=2")
+        with pytest.raises(StreamingQueryException, match="0.parquet lacks change_type"):
+            query.awaitTermination(60)
+    finally:
+        query.stop()
+    assert screened_calls(warehouse).count() == 1
+
+    deliver(feed / "delivery=2", 0)
+    start(None).awaitTermination()
+    assert screened_calls(warehouse).count() == 1 + n_files
+
+
+def test_cars_with_ids_in_only_some_files_are_refused(spark, tmp_path):
+    write_tables(tmp_path, {Table("cars", "make string, model string, km bigint"): [("Seat", "", 1)]})
+    with pytest.raises(SchemaMismatch, match="lacks car_id"):
+        car_load(spark, write_tables(tmp_path, {CARS: [(40, "Volvo", "V40", 7)]}))
+
+
 def test_a_fresh_export_is_used(spark, tmp_path):
     for day in (1, 2):
         export = {BUDGETS: [{"budget_id": key} for key in range(10 * day)], EXPENSES: []}
