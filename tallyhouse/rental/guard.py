@@ -10,58 +10,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import messages
-from tallyhouse.operators.grouping import ids_in
-from tallyhouse.operators.sizes import measured, near
-from tallyhouse.operators.skew import lookup, matching
+from tallyhouse.operators.grouping import ids_in, stacked
+from tallyhouse.operators.skew import lookup
 from tallyhouse.operators.turns import one_at_a_time
-from tallyhouse.rental.tables import PAYMENTS, RENTALS
-from tallyhouse.sources.feed import has_outcome, is_type, journal_of, moment
+from tallyhouse.rental.debts import Debts
+from tallyhouse.sources.feed import has_outcome, is_type, moment
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Tables
 
 
 class OpenItems(NamedTuple):
-    """What the guard has to weigh. Both parts have ``rental_id``, ``customer_id`` and ``settled``.
+    """What the guard has to weigh. The first two parts have ``rental_id``, ``customer_id`` and ``settled``.
 
     A sound call also has the moment at which it was ``made``, and is ``prepaid`` if a stored payment names it.
+    Only the debts that a call names are listed. ``other_debts`` has the number of each customer's others, which
+    outlast the batch.
     """
 
     sound: DataFrame
     debts: DataFrame
+    other_debts: DataFrame
 
 
-def open_items(db: Tables, calls: DataFrame) -> OpenItems:
-    """The sound calls, and the debts of the customers who call.
-
-    The stored tables are scanned, but only the rows of those customers and of the ids asked for are shuffled.
-    """
-    is_rental = is_type("rental_insert")
-    asked, rentals = ids_in(calls.where(is_rental), "rental_id"), db.read(RENTALS).select("rental_id", "customer_id")
-    payments = db.read(PAYMENTS).select("rental_id")
-    theirs = measured(matching(rentals, ids_in(calls.where(is_rental), "customer_id")), for_join_with=payments)
-    taken = rentals.select("rental_id").union(journal_of(db, "rental_insert").select("rental_id"))
-    taken = taken.union(journal_of(db, "rental_delete").where(has_outcome("deleted")).select("rental_id"))
-
-    mentions = theirs.withColumn("stored", F.lit(True))
-    for rows, flag in (
-        (matching(payments, theirs.select("rental_id").union(asked)), "prepaid"),
-        (matching(near(taken, asked, "rental_id"), asked), "taken"),
-        (asked, "asked"),
-    ):
-        mentions = mentions.unionByName(rows.withColumn(flag, F.lit(True)), allowMissingColumns=True)
-    ids = mentions.groupBy("rental_id").agg(*(F.max(name).alias(name) for name in mentions.drop("rental_id").columns))
-    open_ids = ids.fillna(False).where("(stored AND NOT prepaid) OR (asked AND NOT taken)")
-
-    # Of several calls for one id, only the first can succeed.
-    first_calls = calls.groupBy("rental_id").agg(
-        F.min(F.when(is_rental, F.struct(moment().alias("made"), "customer_id"))).alias("call"),
-        F.min(F.when(is_type("payment_insert"), moment())).alias("settled"),
-    )
-    items = materialize(open_ids.join(first_calls, "rental_id", "left"))
-    return OpenItems(
-        sound=items.where("NOT stored").select("rental_id", "call.*", "prepaid", "settled"),
-        debts=items.where("stored").select("rental_id", "customer_id", "settled"),
-    )
+def open_items(known: Debts) -> OpenItems:
+    """The sound calls of a batch, and the debts of the customers who call."""
+    sound = known.ids.where("call IS NOT NULL AND NOT taken").select("rental_id", "call.*", "prepaid", "settled")
+    debts = known.ids.where("stored AND NOT prepaid").select("rental_id", "customer_id", "settled")
+    return OpenItems(sound, debts, known.unnamed())
 
 
 def first_deletes(items: OpenItems, calls: DataFrame) -> DataFrame:
@@ -74,20 +48,21 @@ def first_deletes(items: OpenItems, calls: DataFrame) -> DataFrame:
 def settled_by_deletes(items: OpenItems, deletes: DataFrame) -> OpenItems:
     """The items with ``first_deletes`` taken into account: nothing is owed for a rental that is gone."""
     settled = F.least("settled", "removed")
-    return OpenItems(*(part.join(deletes, "rental_id", "left").withColumn("settled", settled) for part in items))
+    sound, debts = (part.join(deletes, "rental_id", "left").withColumn("settled", settled) for part in items[:2])
+    return items._replace(sound=sound, debts=debts)
 
 
 def accepted_without_settlements(items: OpenItems) -> DataFrame:
     """The ``change_id`` of the calls accepted if nothing gets settled: the first of each customer without debts."""
     named = items.sound.where("customer_id IS NOT NULL")
     firsts = named.groupBy("customer_id").agg(F.min("made").alias("made"))
-    clear = firsts.join(ids_in(items.debts, "customer_id"), "customer_id", "left_anti")
+    clear = firsts.join(ids_in(_all_debts(items), "customer_id"), "customer_id", "left_anti")
     return _anonymous(items).union(clear.select("made.change_id"))
 
 
 def accepted_in_turn(items: OpenItems) -> DataFrame:
     """The ``change_id`` of the sound calls that come when their customer has nothing left to settle."""
-    blocks = items.debts.groupBy("customer_id").agg(
+    blocks = _all_debts(items).groupBy("customer_id").agg(
         F.bool_or(F.col("settled").isNull()).alias("never_clear"), F.max("settled").alias("clear")
     )
     named = lookup(items.sound.where("customer_id IS NOT NULL"), blocks, "customer_id", "left")
@@ -114,6 +89,11 @@ def with_verdicts(calls: DataFrame, items: OpenItems, successes: DataFrame) -> D
     return marked.select(*calls.columns, outcome.alias("outcome")).withColumn("error", error)
 
 
+def _all_debts(items: OpenItems) -> DataFrame:
+    """The listed debts, and one that is never settled for each customer who has others."""
+    return stacked(items.debts.select("customer_id", "settled"), items.other_debts.select("customer_id"))
+
+
 def _anonymous(items: OpenItems) -> DataFrame:
     """The sound calls without a customer, which are all accepted because nobody can owe for them."""
     return items.sound.where("customer_id IS NULL").select("made.change_id")

@@ -1,7 +1,8 @@
 """The jobs that add and remove rentals.
 
 An accepted rental is counted for its employee, and a refused one is quarantined. A removed rental leaves a
-notification; its payments and its employee's counter stay as they are.
+notification; its payments and its employee's counter stay as they are. The jobs that guard also keep the
+customers' debts, so that the next batch need not read all rentals and payments; see ``debts``.
 """
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse import messages
 from tallyhouse.functions.text import fill
-from tallyhouse.operators.changes import accumulate
+from tallyhouse.operators.changes import accumulate, with_default
 from tallyhouse.operators.history import running_total
-from tallyhouse.operators.sizes import measured, near
+from tallyhouse.operators.skew import reached
 from tallyhouse.rental import facts, guard
-from tallyhouse.rental.tables import NOTIFICATIONS, PAYMENTS, RENTALS, STAFF_COUNTERS
+from tallyhouse.rental.debts import Debts
+from tallyhouse.rental.tables import NOTIFICATIONS, PAYMENTS, RENTAL_MARKS, RENTALS, STAFF_COUNTERS
 from tallyhouse.sources.feed import CALL_ORDER, has_outcome, journal_of, moment, new_calls, record
 from tallyhouse.sources.scratch import materialize, short_lived_scratch
 from tallyhouse.sources.tables import Tables
@@ -25,8 +27,10 @@ def take_in_rentals(warehouse: Warehouse, feed: DataFrame, strict: bool = False)
     """Decide new rentals as a batch during which nobody pays, so that no customer gets more than one."""
     run = warehouse.begin()
     calls = new_calls(run, feed, "rental_insert")
-    items = guard.open_items(run, calls)
+    debts = Debts(run, calls)
+    items = guard.open_items(debts)
     verdicts = record(run, guard.with_verdicts(calls, items, guard.accepted_without_settlements(items)), strict)
+    debts.settle(verdicts)
     run.append(RENTALS, new_rentals(verdicts))
     count_for_staff(run, new_rentals(verdicts))
     run.publish()
@@ -40,8 +44,10 @@ def replay_rentals(warehouse: Warehouse, feed: DataFrame, strict: bool = False)
     """
     run = warehouse.begin()
     calls = new_calls(run, feed, "rental_insert", "payment_insert")
-    items = guard.open_items(run, calls)
+    debts = Debts(run, calls)
+    items = guard.open_items(debts)
     verdicts = record(run, guard.with_verdicts(calls, items, guard.accepted_in_turn(items)), strict)
+    debts.settle(verdicts)
     run.append(RENTALS, new_rentals(verdicts))
     run.append(PAYMENTS, new_payments(verdicts))
     count_for_staff(run, new_rentals(verdicts))
@@ -54,9 +60,12 @@ def delete_rentals(warehouse: Warehouse, feed: DataFrame) -> None:
     run = warehouse.begin()
     calls = new_calls(run, feed, "rental_delete")
     firsts = calls.groupBy("rental_id").agg(F.min(moment()).alias("removed"))
-    effective = _effective_deletes(firsts, run.read(RENTALS)).withColumn("outcome", F.lit("deleted"))
+    stored = reached(run.read(RENTALS).select("rental_id"), calls, "rental_id")
+    effective = firsts.join(stored, "rental_id").select("removed.change_id", F.lit("deleted").alias("outcome"))
     verdicts = calls.join(effective, "change_id", "left").fillna("not_found", "outcome")
     verdicts = record(run, verdicts.withColumn("error", F.lit(None).cast("string")))
+    if not run.read(RENTAL_MARKS).isEmpty():
+        Debts(run, with_default(calls, "customer_id", F.lit(None).cast("bigint"))).settle(verdicts)
     run.merge(RENTALS, deletes=verdicts.where(has_outcome("deleted")))
     run.append(NOTIFICATIONS, _notifications(verdicts))
     run.publish()
@@ -73,12 +82,15 @@ def replay_calls(warehouse: Warehouse, feed: DataFrame, strict: bool = False) ->
 def apply_calls(run: Run, feed: DataFrame, strict: bool = False) -> DataFrame:
     """``replay_calls`` as part of a larger run. Returns the calls with their outcomes."""
     calls = new_calls(run, feed, "rental_insert", "payment_insert", "rental_delete")
-    items = guard.open_items(run, calls)
+    debts = Debts(run, calls)
+    items = guard.open_items(debts)
     deletes = materialize(guard.first_deletes(items, calls))
     accepted = materialize(guard.accepted_in_turn(guard.settled_by_deletes(items, deletes)))
     created = items.sound.select("rental_id", "made.change_id").join(accepted, "change_id", "left_semi")
-    effective = _effective_deletes(deletes, run.read(RENTALS).select("rental_id").union(created.select("rental_id")))
+    existing = debts.ids.where("stored").select("rental_id").union(created.select("rental_id"))
+    effective = deletes.join(existing, "rental_id").select("removed.change_id")
     verdicts = record(run, guard.with_verdicts(calls, items, accepted.union(effective)), strict)
+    debts.settle(verdicts)
 
     deleted = verdicts.where(has_outcome("deleted"))
     run.merge(RENTALS, new_rentals(verdicts).join(deleted, "rental_id", "left_anti"), deleted)
@@ -115,11 +127,6 @@ def new_payments(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(has_outcome("booked")).select("rental_id", "customer_id", "amount", paid_at)
 
 
-def _effective_deletes(deletes: DataFrame, rentals: DataFrame) -> DataFrame:
-    deletes = measured(deletes, for_join_with=rentals)
-    return deletes.join(near(rentals, deletes, "rental_id"), "rental_id").select("removed.change_id")
-
-
 def _notifications(verdicts: DataFrame) -> DataFrame:
     message = fill(messages.RENTAL_DELETED, "rental_id").alias("message")
     return verdicts.where(has_outcome("deleted")).select("rental_id", message, F.col("changed_at").alias("notified_at"))

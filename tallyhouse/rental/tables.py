@@ -37,6 +37,8 @@ RENTALS = Table(
     key=("rental_id",),
     parents={"customer_id": RENTERS, "inventory_id": INVENTORY},
     is_input=True,
+    dated_by="rented_at",
+    month="rented_month",
 )
 PAYMENTS = Table(
     "payments",
@@ -46,6 +48,8 @@ PAYMENTS = Table(
     parents={"rental_id": RENTALS, "customer_id": RENTERS},
     is_input=True,
     append_only=True,
+    dated_by="paid_at",
+    month="paid_month",
 )
 # Optional: rentals know their employee by id only.
 STAFF = Table("staff", "staff_id bigint, first_name string, last_name string", key=("staff_id",))
@@ -83,3 +87,21 @@ FILM_ALERTS = Table(
 CATEGORIES = Table("categories", "category_id bigint, category_name string, n_rentals bigint", key=("category_id",))
 STAFF_COUNTERS = Table("staff_counters", "staff_id bigint, n_rentals bigint", key=("staff_id",))
 SCHEDULE_RUNS = Table("rental_schedule_runs", "job string, run_at timestamp_ntz, n_rows bigint, total decimal(20,2)")
+RENTAL_MARKS = Table("rental_marks", "rental_id bigint, customer_id bigint, mark string", key=("rental_id",))
+CUSTOMER_DEBTS = Table("customer_debts", "customer_id bigint, n_unpaid bigint", key=("customer_id",))
+RENTAL_TAKINGS = Table("rental_takings", "rental_id bigint, n_payments bigint, cents bigint", key=("rental_id",))
+TOTALS_HISTORY = Table(
+    "rental_totals_history",
+    """change_date date, month_start date, category_id bigint, n_rentals bigint, n_lines bigint,
+    revenue decimal(20,2), rentals_change bigint, lines_change bigint, revenue_change decimal(20,2)""",
+)
+LEDGER = Table(
+    "rental_ledger",
+    """rental_id bigint, month_start date, customer_id bigint, staff_id bigint, rented_at timestamp_ntz,
+    returned_at timestamp_ntz, film_id bigint, store_id bigint, language_id bigint, rental_rate decimal(4,2),
+    category_ids array<bigint>, n_payments bigint, revenue decimal(20,2)""",
+    key=("rental_id",),
+    append_only=True,
+    dated_by="rented_at",
+    month="month_start",
+)

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+DESK_CALLS = ("rental_insert", "payment_insert", "rental_delete")
+
 
 def in_order(feed, *types):
     once = {call["change_id"]: call for call in feed if call["change_type"] in types}
@@ -20,7 +22,10 @@ class RentalDesk:
         self.rentals = {rental["rental_id"]: rental for rental in rentals}
         self.unpaid = {key: rental["customer_id"] for key, rental in self.rentals.items() if key not in self.paid}
         self.used_ids = set(self.rentals) | {None}
-        self.counters, self.outcomes, self.notifications = Counter(), {}, []
+        self.counters, self.outcomes, self.notifications, self.owed_before = Counter(), {}, [], {}
+
+    def debts(self):
+        return Counter(customer for customer in self.unpaid.values() if customer is not None)
 
     def apply(self, calls):
         for call in calls:
@@ -41,6 +46,7 @@ class RentalDesk:
 
     def rental_insert(self, call):
         key, customer = call["rental_id"], call["customer_id"]
+        self.owed_before[call["change_id"]] = self.debts()[customer]
         if key in self.used_ids:
             return "bad_key"
         self.used_ids.add(key)

@@ -10,11 +10,9 @@ from tallyhouse.rental import intake, queries, tables, updates
 from tallyhouse.rental.tables import FILMS, PAYMENTS, RENTALS, RENTERS, STAFF_COUNTERS
 from tallyhouse.sources.feed import CALL_QUARANTINE, CHANGE_FEED, RejectedCall, journal_of
 from tallyhouse.sources.warehouse import Warehouse
-from tests.one_by_one import RentalDesk, in_order, overlapping_batches
+from tests.one_by_one import DESK_CALLS, RentalDesk, in_order, overlapping_batches
 from tests.support import assert_matches_sql, bag, calls, frame, stopped, write_tables
 
-DESK_CALLS = ("rental_insert", "payment_insert", "rental_delete")
-
 
 @pytest.fixture
 def run_twice(spark, tmp_path, awkward_dir, awkward_rows):
@@ -53,6 +51,7 @@ def test_rentals_are_decided_appended_and_counted_once(run_twice, awkward_rows,
 
     assert bag(journal_of(warehouse, *types), "change_id", "outcome") == bag(desk.outcomes.items())
     assert bag(warehouse.read(RENTALS)) == bag(desk.rentals.values(), *RENTALS.schema.names)
+    assert bag(warehouse.read(tables.CUSTOMER_DEBTS)) == bag(desk.debts().items())
     assert bag(warehouse.read(STAFF_COUNTERS)) == bag(desk.counters.items())
     assert bag(warehouse.read(tables.NOTIFICATIONS), "rental_id", "notified_at") == bag(desk.notifications)
     refused = [(key,) for key, outcome in desk.outcomes.items() if outcome in ("owes", "bad_key")]
