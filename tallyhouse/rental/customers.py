@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import during, since
+from tallyhouse.functions.dates import since
 from tallyhouse.functions.money import exact_ratio, to_cents, total_or_zero
 from tallyhouse.operators.grouping import ids_in, not_in
 from tallyhouse.operators.ranking import number_rows, top
@@ -14,7 +14,7 @@ from tallyhouse.operators.skew import lookup
 from tallyhouse.rental import facts
 from tallyhouse.rental.tables import FILM_CATEGORIES, FILMS, INVENTORY, PAYMENTS, RENTALS, RENTERS
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import Tables
+from tallyhouse.sources.tables import Tables, read_period
 
 VIP_PAYMENTS = 40
 VIP_REVENUE = Decimal("500.00")
@@ -131,7 +131,7 @@ def renter_year_revenue(db: Tables, year: int, customers: DataFrame | None = Non
 
     ``customers`` asks for particular values of ``customer_id``, known or not, instead of all customers.
     """
-    payments = db.read(PAYMENTS).where(during("paid_at", date(year, 1, 1), 12))
+    payments = read_period(db, PAYMENTS, date(year, 1, 1), date(year + 1, 1, 1))
     paid = payments.groupBy("customer_id").agg(F.sum(to_cents("amount")).alias("cents"))
     return _for_each(db, paid, customers).select("customer_id", total_or_zero("cents").alias("revenue"))
 

@@ -11,13 +11,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import since
+from tallyhouse.functions.dates import add_months
 from tallyhouse.functions.money import to_cents
 from tallyhouse.functions.text import spells
 from tallyhouse.operators.grouping import ids_in, names_by_id
 from tallyhouse.operators.skew import lookup
 from tallyhouse.rental.tables import FILM_CATEGORIES, FILMS, INVENTORY, PAYMENTS, RENTALS
-from tallyhouse.sources.tables import Tables
+from tallyhouse.sources.tables import Tables, read_period
 
 
 def sums(*measures: str) -> list[Column]:
@@ -27,12 +27,17 @@ def sums(*measures: str) -> list[Column]:
 
 def recent_rentals(db: Tables, as_of: date, months: int) -> DataFrame:
     """The rentals that began in the last ``months`` before ``as_of``, or later."""
-    return db.read(RENTALS).where(since("rented_at", as_of, months))
+    return read_period(db, RENTALS, add_months(as_of, -months))
 
 
 def recent_payments(db: Tables, as_of: date, months: int) -> DataFrame:
     """The payments made in the last ``months`` before ``as_of``, or later."""
-    return db.read(PAYMENTS).where(since("paid_at", as_of, months))
+    return read_period(db, PAYMENTS, add_months(as_of, -months))
+
+
+def rentals_of_month(db: Tables, month: date) -> DataFrame:
+    """The rentals that began in the month whose first day is ``month``."""
+    return read_period(db, RENTALS, month, add_months(month, 1))
 
 
 def count_rentals(rentals: DataFrame, *by: Column | str) -> DataFrame:
@@ -53,7 +58,12 @@ def with_payments(rentals: DataFrame, payments: DataFrame) -> DataFrame:
 
     ``n_rentals`` is 1. ``n_lines`` is the rental's lines on a statement: one for each payment, or one if unpaid.
     """
-    rentals = rentals.join(paid_per_rental(payments), "rental_id", "left")
+    return with_takings(rentals, paid_per_rental(payments))
+
+
+def with_takings(rentals: DataFrame, takings: DataFrame) -> DataFrame:
+    """``with_payments`` from the result of ``paid_per_rental``."""
+    rentals = rentals.join(takings, "rental_id", "left")
     return rentals.withColumns({"n_rentals": F.lit(1), "n_lines": F.coalesce("n_payments", F.lit(1))})
 
 

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import during
 from tallyhouse.functions.money import exact_ratio, from_cents, total_or_zero
 from tallyhouse.operators.ranking import top
 from tallyhouse.rental import facts
@@ -90,7 +89,7 @@ def least_rented(db: Tables, per_film: DataFrame, k: int = 5, include_unrented:
 
 def renters_per_language(db: Tables, year: int, month: int) -> DataFrame:
     """The number of distinct customers who rented films of each language in one calendar month."""
-    rentals = db.read(RENTALS).where(during("rented_at", date(year, month, 1), 1))
+    rentals = facts.rentals_of_month(db, date(year, month, 1))
     counts = (
         facts.with_language(db, rentals, "customer_id")
         .groupBy("language_id")

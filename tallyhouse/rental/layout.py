@@ -1,10 +1,59 @@
-"""A copy of the rental tables that is laid out for reporting."""
+"""A copy of the rental tables that is laid out for reporting.
 
-from pyspark.sql import SparkSession
+Two things make up most of the cost of a report: scanning years of rows for the few months that it is about, and
+shuffling rentals and payments to join them. The copy pays for both once. It stores each of the two tables by month
+and, within a month, in matching buckets of ``rental_id``. A bucket is read by one task, which adds its payments up
+before the join, so a rental with very many of them costs that task time but no memory.
+"""
 
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import month_of
+from tallyhouse.operators.grouping import stacked
+from tallyhouse.operators.sizes import input_bytes, task_count
 from tallyhouse.rental.load import INPUTS
 from tallyhouse.rental.tables import PAYMENTS, RENTALS
-from tallyhouse.sources.tables import Catalog, Tables
+from tallyhouse.session import side_by_side
+from tallyhouse.sources.buckets import write_bucketed
+from tallyhouse.sources.results import claim, read_each, written_once
+from tallyhouse.sources.tables import Catalog, Folder, Table, Tables
+
+_BYTES_PER_BUCKET = 2**26
+
+
+def write_reporting_copy(spark: SparkSession, db: Tables, out_dir: str, buckets: int | None = None) -> Folder:
+    """Write the tables that ``out_dir`` still lacks, and return it: a data folder that every report can be given.
+
+    There is a bucket for every 64 MB unless ``buckets`` says otherwise, but no more than shuffle partitions. Raises
+    ``SourceConflict`` if the folder holds a copy of other tables, or of an earlier state of these.
+    """
+    copy, inputs = Folder(spark, str(out_dir)), read_each(db, INPUTS)
+    size = input_bytes(inputs[RENTALS.name]) + input_bytes(inputs[PAYMENTS.name])
+    buckets = buckets or max(min(size // _BYTES_PER_BUCKET, task_count(inputs[RENTALS.name])), 2)
+    claim(spark, copy.path, inputs, buckets=buckets)
+
+    def write(table: Table) -> None:
+        rows = inputs[table.name].select(table.schema.names)
+        if table in (RENTALS, PAYMENTS):
+            by_month = rows.withColumn(table.month, month_of(table.dated_by))
+            write_bucketed(by_month, copy.location(table), "rental_id", buckets, [table.month])
+        else:
+            written_once(spark, copy.location(table), lambda: rows)
+
+    side_by_side(spark, [partial(write, table) for table in INPUTS if not copy.holds(table)])
+    return copy
+
+
+def rows_per_month(copy: Tables) -> DataFrame:
+    """How many rows the copy holds in each month's folder of rentals and of payments. Null is that of the undated."""
+    folders = (
+        copy.read(table).select(F.lit(table.name).alias("table_name"), F.col(table.month).alias("month_start"))
+        for table in (RENTALS, PAYMENTS)
+    )
+    return stacked(*folders).groupBy("table_name", "month_start").agg(F.count("*").alias("n_rows"))
 
 
 def save_bucketed(spark: SparkSession, db: Tables, namespace: str, buckets: int) -> Catalog:

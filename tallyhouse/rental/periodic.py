@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import messages
-from tallyhouse.functions.dates import add_months, during, instant, month_start, since
+from tallyhouse.functions.dates import add_months, instant, month_start, since
 from tallyhouse.functions.money import total_or_zero
 from tallyhouse.functions.text import fill
 from tallyhouse.operators.calendar import fill_calendar
@@ -29,7 +29,7 @@ def report_last_month(warehouse: Warehouse, run_at: datetime) -> None:
         return
     month = add_months(month_start(run_at), -1)
     payments = run.read(PAYMENTS).select("rental_id", "amount")
-    rentals = run.read(RENTALS).where(during("rented_at", month, 1)).select("rental_id")
+    rentals = facts.rentals_of_month(run, month).select("rental_id")
     rentals = measured(rentals, for_join_with=payments)
     payments = lookup(near(payments, rentals, "rental_id"), rentals, "rental_id", "left_semi")
     totals = facts.with_payments(rentals, payments).agg(*facts.sums(*REPORT_MEASURES))
