@@ -52,6 +52,13 @@ def on_days(spans: DataFrame, days: Sequence[date]) -> DataFrame:
     return spans.withColumn("day", F.explode(F.filter(F.lit(list(days)).cast("array<date>"), counts)))
 
 
+def signed_ends(spans: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
+    """By how much the sums of ``measures`` change, for each group and each ``day`` on which a span begins or ends."""
+    ends = F.stack(F.lit(2), "since", F.lit(1), "until", F.lit(-1)).alias("day", "sign")
+    changes = spans.where("NOT (since >= until) <=> true").select(ends, *by, *measures).where("day IS NOT NULL")
+    return changes.groupBy("day", *by).agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in measures))
+
+
 def daily_totals(spans: DataFrame, first: date, last: date, *measures: str) -> DataFrame:
     """For each ``day`` of the period, the sums of ``measures`` over the spans that count; null before any has a value.
 
