@@ -12,7 +12,7 @@ from tallyhouse.rental.updates import CONTACT
 from tallyhouse.sources.feed import CHANGE_FEED
 from tallyhouse.sources.tables import Folder
 from tallyhouse.sources.warehouse import open_warehouse
-from tallyhouse.streaming import budget, rental
+from tallyhouse.streaming import budget, guard, rental
 
 # Bounds the work that one failure can undo when there is a long backlog.
 FILES_PER_BATCH = 10_000
@@ -48,6 +48,17 @@ def stream_unpaid_rentals(
     return warehouse.read(rental.UNPAID_RENTALS)
 
 
+def stream_rental_guard(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Each streamed call for a rental with its outcome, which a late call may have corrected."""
+    warehouse = open_warehouse(spark, out_dir, data_dir)
+    feed = Folder(spark, data_dir).stream(CHANGE_FEED, files_per_batch)
+    guard.guard_rentals(warehouse, feed).awaitTermination()
+    decided = guard.decided_calls(warehouse.current())
+    return decided.select("change_id", "rental_id", "customer_id", "n_unpaid", "outcome")
+
+
 def stream_renter_updates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

@@ -3,17 +3,20 @@
 import os
 import random
 from datetime import date
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.budget.queries import expense_posting
 from tallyhouse.budget.tables import BUDGET_LOG, BUDGETS, EXPENSES
 from tallyhouse.rental.tables import PAYMENTS, RENTALS, RENTERS, STAFF_COUNTERS
 from tallyhouse.sources.feed import CHANGE_FEED
 from tallyhouse.sources.tables import Folder
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import budget, queries, rental
+from tests.event_log import logged_work
 from tests.support import assert_matches_sql, bag, calls, stopped, to_arrow, write_tables
 
 STREAMED = {
@@ -23,6 +26,7 @@ STREAMED = {
     queries.stream_renter_updates: [CHANGE_FEED],
     queries.stream_budget_remaining: [EXPENSES],
     queries.stream_call_guards: [CHANGE_FEED],
+    queries.stream_rental_guard: [CHANGE_FEED],
 }
 
 
@@ -87,6 +91,49 @@ def test_the_call_guard_sees_expenses_that_came_after_it_began(spark, tmp_path):
     assert bag(delete_after([{"budget_id": 1}], first_id=2), "change_id") == bag([(2,)])
 
 
+@pytest.fixture
+def protected_budgets(spark, tmp_path):
+    """Ask the running guard to delete budgets 1 to 4, and return those that it refuses."""
+    data_dir = write_tables(tmp_path / "in", {BUDGETS: [{"budget_id": key} for key in range(5)]})
+    first_ids = count(0, 4)
+
+    def ask():
+        feed = calls(*(("budget_delete", {"budget_id": key}) for key in (1, 2, 3, 4)), first_id=next(first_ids))
+        queries.stream_call_guards(spark, write_tables(data_dir, {CHANGE_FEED: feed}), str(tmp_path / "out"))
+        refused = bag(Warehouse(spark, tmp_path / "out").read(budget.REJECTED_CALLS), "change_id", "budget_id")
+        return {key for change_id, key in refused if change_id >= feed[0]["change_id"]}
+
+    return ask
+
+
+def test_the_call_guard_notices_replaced_and_removed_expenses(tmp_path, protected_budgets):
+    for key in (1, 3):
+        write_tables(tmp_path / "in", {EXPENSES: [{"budget_id": key}]})
+    assert protected_budgets() == {1, 3}
+
+    first, second = sorted((tmp_path / "in" / "expenses.parquet").iterdir())
+    size = first.stat().st_size
+    pq.write_table(to_arrow(EXPENSES, [{"budget_id": 2}]), first)
+    assert first.stat().st_size == size
+    assert protected_budgets() == {2, 3}
+
+    second.unlink()
+    assert protected_budgets() == {2}
+
+
+def test_the_call_guard_reads_only_new_expenses_from_the_source_or_another_job(spark, tmp_path, protected_budgets):
+    data_dir = write_tables(tmp_path / "in", {EXPENSES: [{"budget_id": 1}] * 5000})
+    assert protected_budgets() == {1}
+
+    posted = calls(("expense_insert", {"budget_id": 3}), first_id=1000)
+    write_tables(data_dir, {EXPENSES: [{"budget_id": 1}, {"budget_id": 2}], CHANGE_FEED: posted})
+    expense_posting(spark, data_dir, str(tmp_path / "out"))
+    with logged_work(spark) as work:
+        assert protected_budgets() == protected_budgets() == {1, 2, 3}
+    assert work.rows_read < 1000
+    assert Warehouse(spark, tmp_path / "out").read(budget.BUDGETS_WITH_EXPENSES).count() == 3
+
+
 def test_each_streamed_expense_of_a_known_budget_is_logged(spark, tmp_path, awkward_dir):
     remaining = bag(queries.stream_budget_remaining(spark, awkward_dir, str(tmp_path)), "budget_id", "n_expenses")
     logged = bag(Warehouse(spark, tmp_path).read(BUDGET_LOG), "budget_id", "action")
