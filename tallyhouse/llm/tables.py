@@ -3,15 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.tables import Folder, Table
+from tallyhouse.sources.tables import Folder, SchemaMismatch, Table
 
 DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
 LABELS = Table("labels", "doc_id bigint, quality int")
 PAGES = Table("pages", "page_id bigint, url string")
 EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<double>")
+LABELLED_EMBEDDINGS = Table("embeddings", f"{EMBEDDINGS.ddl}, label string")
 
 
 def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """The declared columns of ``table``. Corpora come from many tools, so narrower stored types are widened."""
-    stored = spark.read.parquet(Folder(spark, data_dir).location(table))
+    """The declared columns of ``table``. Raises ``SchemaMismatch`` if any file lacks one.
+
+    Corpora come from many tools, so narrower stored types are widened.
+    """
+    stored = Folder(spark, data_dir).read_stored(table)
+    if missing := sorted(set(table.schema.names) - set(map(str.lower, stored.columns))):
+        raise SchemaMismatch(f"{table.name} lacks {', '.join(missing)}")
     return stored.select([F.col(column.name).cast(column.dataType) for column in table.schema])

@@ -2,8 +2,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import simhash, suffix_array, unigram
+from tallyhouse.llm.queries import token_round_trip
+from tallyhouse.llm.tables import DOCUMENTS
+from tallyhouse.sources.tables import SchemaMismatch, Table
 from tests.llm.corpus import TEXTS
-from tests.support import bag, frame
+from tests.support import bag, frame, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -25,3 +28,12 @@ def test_a_text_loses_nothing_for_another_with_its_id(spark, look_alikes):
     copied, original = look_alikes
     result = suffix_array.remove_repeats(frame(spark, TEXTS, [(1, copied), (2, copied), (2, original)]), 32)
     assert bag(result, "doc_id", "kept") == bag([(1, copied.encode()), (2, b""), (2, original.encode())])
+
+
+@pytest.mark.parametrize(("n_files", "bad"), [(1, 0), (2, 0), (2, 1), (40, 23)])
+def test_a_file_without_texts_is_refused_and_not_read_as_empty_documents(spark, tmp_path, n_files, bad):
+    renamed = Table(DOCUMENTS.name, DOCUMENTS.ddl.replace("text ", "body "))
+    for number in range(n_files):
+        write_tables(tmp_path, {renamed if number == bad else DOCUMENTS: [{"doc_id": number}]})
+    with pytest.raises(SchemaMismatch, match="lacks text"):
+        token_round_trip(spark, str(tmp_path))
