@@ -1,7 +1,8 @@
 """Working through a task's Arrow batches in pieces of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,19 @@ def whole_groups(batches: Batches, key: str, size: int) -> Iterator[pa.RecordBat
         yield rest
 
 
+def runs(batches: Batches, *keys: str) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Each run of rows with equal, never-null ``keys``: their values, and its batches one after another."""
+
+    def uniform_parts():
+        for batch in filter(len, batches):
+            changes = (pc.indices_nonzero(pc.not_equal(batch[key][1:], batch[key][:-1])).to_pylist() for key in keys)
+            cuts = sorted({place + 1 for places in changes for place in places})
+            for low, high in pairwise([0, *cuts, len(batch)]):
+                yield tuple(batch[key][low].as_py() for key in keys), batch.slice(low, high - low)
+
+    return ((values, map(itemgetter(1), parts)) for values, parts in groupby(uniform_parts(), itemgetter(0)))
+
+
 def enumerate_each(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All pairs ``(i, j)`` with ``j`` in ``range(counts[i])``, in order, as two arrays."""
     owners = np.repeat(np.arange(len(counts)), counts)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import (
     bpe,
+    collocations,
     inner_products,
     lempel_ziv,
+    merkle,
     mixing,
     pii,
     ppm,
@@ -19,10 +21,11 @@ from tallyhouse.llm import (
     suffix_array,
     unigram,
     urls,
+    vector_dedup,
 )
 from tallyhouse.llm.columns import document
 from tallyhouse.llm.staging import staged
-from tallyhouse.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES, read
+from tallyhouse.llm.tables import DOCUMENTS, EMBEDDINGS, LABELLED_EMBEDDINGS, LABELS, PAGES, read
 from tallyhouse.sources.scratch import materialize
 
 # Decisions on whole sites and their sections, which go before the general blocklist.
@@ -128,5 +131,22 @@ def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 3,
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str, threshold: float = 0.93) -> DataFrame:
+    """Each vector's number of near duplicates under its label, and the smallest id in its group of them."""
+    vectors = read(spark, data_dir, LABELLED_EMBEDDINGS)
+    return vector_dedup.near_duplicate_vectors(vectors, vector_dedup.Search(threshold))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str, k: int = 2000, min_count: int = 30) -> DataFrame:
+    """Each language's strongest phrases of two to four words, with the counts behind their scores."""
+    return collocations.mine_collocations(read(spark, data_dir, DOCUMENTS), k, min_count)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str, arity: int = 3) -> DataFrame:
+    """Each document's hash and the proof that leads from it to the root hash of the whole corpus."""
+    manifest = merkle.build_manifest(read(spark, data_dir, DOCUMENTS), arity=arity)
+    return manifest.entries.withColumn("root", F.lit(manifest.root).cast("string"))
+
+
 def _digest(value: Column | str) -> Column:
     return F.sha2(value, 256)
