@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import views
 from tallyhouse.budget import calls, incomes, periodic, reports, sync, tables
 from tallyhouse.defaults import RUN_DATE
 from tallyhouse.functions.dates import at_hour, instant
@@ -32,6 +33,13 @@ def budget_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.budget_lookup(db, calls_of(db.read(CHANGE_FEED), "budget_get").select("change_id", "budget_id"))
 
 
+def budget_lookup_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same answers from one SQL statement, which calls the routine ``budget_details`` for every request."""
+    session = views.sql_session(spark, data_dir, "budget")
+    calls_of(read_feed(session, data_dir), "budget_get").createOrReplaceTempView("requests")
+    return session.sql("SELECT change_id, details.* FROM requests, LATERAL budget_details(requests.budget_id) details")
+
+
 def budget_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each overspent budget first went below zero, and where it ended."""
     return reports.budget_overruns(open_tables(spark, data_dir))

@@ -2,11 +2,13 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from types import ModuleType
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +27,7 @@ from tallyhouse.world import queries as world
 
 MODULES = (rental, budget, university, shop, fleet, world, streaming, plans)
 
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, float: float}
+_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, float: float, dict: json.loads}
 _HELP = {
     "data_dir": "folder with the input tables",
     "out_dir": "warehouse to write to; without it, a trial run",
@@ -85,8 +87,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(parameter.name, help=explanation)
     elif parameter.annotation is bool:
         command.add_argument(option, action="store_true", help=explanation)
-    elif parameter.default is None:
-        command.add_argument(option, help=explanation)
     else:
-        parse = _PARSERS.get(parameter.annotation, str)
-        command.add_argument(option, type=parse, default=parameter.default, help="default: %(default)s")
+        kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+        explanation = explanation if parameter.default is None else "default: %(default)s"
+        command.add_argument(option, type=_PARSERS.get(kind, str), default=parameter.default, help=explanation)

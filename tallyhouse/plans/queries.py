@@ -5,22 +5,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import views
 from tallyhouse.budget import schedule as budget_schedule
 from tallyhouse.budget import tables as budget_tables
 from tallyhouse.defaults import RUN_DATE
 from tallyhouse.functions.dates import add_months
-from tallyhouse.plans import university_pack
+from tallyhouse.plans import reviews, university_pack
 from tallyhouse.plans.budget_day import run_budget_day
 from tallyhouse.plans.feed_run import run_feed
 from tallyhouse.plans.month_start import run_month_start
 from tallyhouse.plans.report_pack import write_report_pack
+from tallyhouse.rental import layout, load
 from tallyhouse.rental import schedule as rental_schedule
 from tallyhouse.rental import tables as rental_tables
 from tallyhouse.sources.feed import read_feed
+from tallyhouse.sources.results import claim, read_each
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.tables import optional_table
+from tallyhouse.sources.tables import Folder, optional_table
 from tallyhouse.sources.warehouse import open_tables, open_warehouse
-from tallyhouse.university.tables import DEGREES, DEPARTMENTS
+from tallyhouse.university.tables import DEGREES, DEPARTMENTS, ENROLMENTS, PERSONS, SUBJECTS
 
 _YEAR_LATER = add_months(RUN_DATE, 12)
 
@@ -29,7 +32,10 @@ def rental_report_pack(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = RUN_DATE
 ) -> DataFrame:
     """Write the twenty rental reports, each to its own folder, and return their numbers of rows."""
-    return write_report_pack(spark, open_tables(spark, data_dir), out_dir or scratch_folder(spark), as_of)
+    db = open_tables(spark, data_dir)
+    if out_dir:
+        claim(spark, f"{out_dir}/{as_of}", read_each(db, load.INPUTS))
+    return write_report_pack(spark, db, out_dir or scratch_folder(spark), as_of)
 
 
 def university_report_pack(
@@ -40,11 +46,40 @@ def university_report_pack(
     departments_dir: str | None = None,
 ) -> DataFrame:
     """Write the university's eighteen reports, each to its own folder, and return their rows and control totals."""
-    lists = optional_table(spark, degrees_dir, DEGREES), optional_table(spark, departments_dir, DEPARTMENTS)
-    reports = university_pack.standard_reports(open_tables(spark, data_dir), *lists)
+    db, degrees = open_tables(spark, data_dir), optional_table(spark, degrees_dir, DEGREES)
+    lists = {"degrees": degrees, "departments": optional_table(spark, departments_dir, DEPARTMENTS)}
+    if out_dir:
+        claim(spark, out_dir, read_each(db, (PERSONS, SUBJECTS, ENROLMENTS)) | lists)
+    reports = university_pack.standard_reports(db, **lists)
     return university_pack.write_university_pack(spark, reports, out_dir or scratch_folder(spark))
 
 
+def reporting_copy(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Copy the rental tables into a data folder that is laid out for reports, and count the rows of each month."""
+    return layout.rows_per_month(_reporting_copy(spark, data_dir, out_dir, buckets))
+
+
+def revenue_review(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = RUN_DATE, buckets: int | None = None
+) -> DataFrame:
+    """Revenue by category and store, VIP flags and balances due, from the reporting copy in ``out_dir``."""
+    return reviews.revenue_review(spark, _reporting_copy(spark, data_dir, out_dir, buckets), as_of)
+
+
+def period_review(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = RUN_DATE, buckets: int | None = None
+) -> DataFrame:
+    """The nine reports on recent months, from the reporting copy in ``out_dir``."""
+    return reviews.period_review(spark, _reporting_copy(spark, data_dir, out_dir, buckets), as_of)
+
+
+def run_sql(spark: SparkSession, data_dir: str, domain: str, statement: str) -> DataFrame:
+    """Run a statement on the tables and functions of one domain: budget, rental or world."""
+    return views.sql_session(spark, data_dir, domain).sql(statement)
+
+
 def month_start_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -80,3 +115,7 @@ def rental_schedule_replay(
     warehouse = open_warehouse(spark, out_dir, data_dir)
     rental_schedule.replay_schedule(warehouse, read_feed(spark, data_dir), first, last)
     return warehouse.read(rental_tables.SCHEDULE_RUNS).where(F.col("run_at").cast("date").between(first, last))
+
+
+def _reporting_copy(spark: SparkSession, data_dir: str, out_dir: str | None, buckets: int | None) -> Folder:
+    return layout.write_reporting_copy(spark, open_tables(spark, data_dir), out_dir or scratch_folder(spark), buckets)

@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import views
 from tallyhouse.defaults import RUN_DATE
 from tallyhouse.functions.dates import add_months, at_hour, instant, month_start
 from tallyhouse.rental import (
@@ -17,13 +18,15 @@ from tallyhouse.rental import (
     films,
     intake,
     lapse,
+    ledger,
     load,
     periodic,
     stores,
     tables,
+    totals,
     updates,
 )
-from tallyhouse.sources.feed import CHANGE_FEED, journal_of, read_feed
+from tallyhouse.sources.feed import CHANGE_FEED, calls_of, journal_of, read_feed
 from tallyhouse.sources.tables import Folder, optional_table
 from tallyhouse.sources.warehouse import open_tables, open_warehouse
 
@@ -93,6 +96,15 @@ def renter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.renter_profile(open_tables(spark, data_dir))
 
 
+def renter_standing_in_sql(spark: SparkSession, data_dir: str, year: int = RUN_DATE.year - 1) -> DataFrame:
+    """For each customer who asks for a rental, a year's payments and the VIP flag, from the SQL routines."""
+    session = views.sql_session(spark, data_dir, "rental")
+    calls_of(read_feed(session, data_dir), "rental_insert").createOrReplaceTempView("requests")
+    statement = """SELECT *, customer_revenue(customer_id, :year) AS revenue, is_vip(customer_id) AS is_vip
+        FROM (SELECT customer_id, count(*) AS n_requests FROM requests GROUP BY customer_id)"""
+    return session.sql(statement, {"year": year})
+
+
 def top_films(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """The five most rented films of the last year."""
     return films.top_films(open_tables(spark, data_dir), as_of)
@@ -230,6 +242,44 @@ def rental_call_replay(
     return decided.select("change_id", "change_type", "rental_id", "outcome")
 
 
+def rental_open_debts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply new rentals, payments and deletes, and return the blocked customers with their unpaid rentals."""
+    warehouse = open_warehouse(spark, out_dir, data_dir)
+    intake.replay_calls(warehouse, read_feed(spark, data_dir))
+    return warehouse.read(tables.CUSTOMER_DEBTS)
+
+
+def rental_totals_upkeep(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, last: date | None = None
+) -> DataFrame:
+    """Apply the rental calls through a day, keep the monthly and category totals current, and return their history."""
+    warehouse = open_warehouse(spark, out_dir, data_dir)
+    totals.keep_totals(warehouse, read_feed(spark, data_dir), last)
+    return warehouse.read(tables.TOTALS_HISTORY).select("change_date", *totals.GROUP, "n_rentals", "n_lines", "revenue")
+
+
+def rental_ledger(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Store all rentals by month with their film, store, categories and takings; return all, or those of a period."""
+    warehouse = open_warehouse(spark, out_dir, data_dir)
+    ledger.build_ledger(warehouse)
+    return ledger.read_ledger(warehouse, start, end)
+
+
+def ledger_period_summary(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: date = add_months(RUN_DATE, -3),
+    end: date = RUN_DATE,
+) -> DataFrame:
+    """A period's rentals and revenue by month, store, language and category, from its months of the ledger alone."""
+    warehouse = open_warehouse(spark, out_dir, data_dir)
+    ledger.build_ledger(warehouse)
+    return ledger.period_summary(warehouse, start, end)
+
+
 def rental_delete_notify(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete rentals and return the notifications."""
     warehouse = open_warehouse(spark, out_dir, data_dir)

@@ -1,7 +1,8 @@
 """The tables and per-id figures for people who write SQL.
 
 A function that takes an id is a subquery on a view of all ids. Spark turns it into one aggregation and a join,
-so calling it for every row of a table costs no more than the report behind it.
+so calling it for every row of a table costs no more than the report behind it. A function that returns rows is
+called for a table of requests by a lateral join, which becomes an ordinary join on the id as well.
 """
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,9 @@ from tallyhouse.budget import reports
 from tallyhouse.budget.tables import BUDGETS, EXPENSES
 from tallyhouse.functions.text import fold, fold_in_sql
 from tallyhouse.rental import customers, films, load
+from tallyhouse.session import side_session
 from tallyhouse.sources.tables import Tables
+from tallyhouse.sources.warehouse import open_tables
 from tallyhouse.world.queries import COUNTRIES
 
 _BUDGET_FUNCTIONS = (
@@ -35,6 +38,16 @@ _RENTAL_FUNCTIONS = (
 )
 
 
+def sql_session(spark: SparkSession, data_dir: str, domain: str) -> SparkSession:
+    """A copy of the session with the views and functions of one domain. The caller's own names are left alone."""
+    domains = {"budget": register_budget_sql, "rental": register_rental_sql, "world": register_world_sql}
+    if domain not in domains:
+        raise ValueError(f"the domain must be one of {', '.join(domains)}")
+    session = side_session(spark)
+    domains[domain](session, open_tables(session, data_dir))
+    return session
+
+
 def register_budget_sql(spark: SparkSession, db: Tables) -> None:
     """Give the session views of the budget office's tables, and its functions."""
     for table in (BUDGETS, EXPENSES):

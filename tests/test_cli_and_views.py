@@ -4,15 +4,17 @@ from datetime import date
 import pytest
 
 from tallyhouse import cli, views
+from tallyhouse.budget import queries as budget
 from tallyhouse.budget import reports
 from tallyhouse.budget.tables import BUDGETS
 from tallyhouse.fleet.cars import CARS
 from tallyhouse.rental import customers, films
+from tallyhouse.rental.queries import renter_standing_in_sql
 from tallyhouse.shop.queries import MAKERS, PRODUCTS
 from tallyhouse.sources.feed import CHANGE_FEED
 from tallyhouse.sources.tables import Folder
 from tallyhouse.world.queries import COUNTRIES, REQUESTS
-from tests.support import bag, calls, money, write_tables
+from tests.support import bag, calls, money, plan_of, write_tables
 
 
 def test_a_job_then_a_report_on_its_warehouse(spark, tmp_path):
@@ -90,6 +92,29 @@ def test_rental_functions_in_sql_agree_with_the_reports(spark, awkward_dir):
     assert bag(incomes) == bag(films.category_income(db), "category_id", "revenue")
 
 
+def test_a_routine_called_for_every_request_is_one_join_on_the_id(spark, awkward_dir, as_if_large):
+    answers = budget.budget_lookup_in_sql(spark, awkward_dir)
+    assert answers.dtypes == budget.budget_lookup(spark, awkward_dir).dtypes
+    assert plan_of(answers).count("Join") == plan_of(answers).count("SortMergeJoin [budget_id") == 1
+    assert bag(answers) == bag(budget.budget_lookup(spark, awkward_dir))
+    standing = plan_of(renter_standing_in_sql(spark, awkward_dir))
+    assert standing.count("Join") == standing.count("SortMergeJoin")
+
+
+def test_statements_leave_the_callers_views_alone(spark, awkward_dir, capsys):
+    session = spark.newSession()
+    session.range(3).createTempView("budgets")
+    statement = "SELECT format_currency(count(*)) FROM budgets"
+    assert cli.main(["run_sql", awkward_dir, "budget", statement], session) == 0
+    assert "$60.00" in capsys.readouterr().out
+    assert session.table("budgets").count() == 3 and not session.catalog.functionExists("format_currency")
+
+
+def test_an_option_without_a_default_is_parsed_by_its_type():
+    arguments = cli.build_parser().parse_args(["rental_totals_upkeep", "anywhere", "--last", "2025-06-30"])
+    assert (arguments.last, arguments.out_dir) == (date(2025, 6, 30), None)
+
+
 def test_country_functions_in_sql(spark, tmp_path):
     # The countries are made up for the test.
     countries = [(1, "Bordúria", 9, "Norte"), (2, "Syldavia", 60_000_000, "NORTE"), (3, "Nuevo Rico", None, "Sur")]

@@ -8,7 +8,8 @@ import pytest
 from tallyhouse.budget.tables import BUDGETS, EXPENSES
 from tallyhouse.plans.queries import rental_report_pack
 from tallyhouse.rental import intake
-from tallyhouse.rental.tables import INVENTORY, PAYMENTS, RENTALS, RENTERS
+from tallyhouse.rental import queries as rental
+from tallyhouse.rental.tables import FILM_CATEGORIES, INVENTORY, PAYMENTS, RENTALS, RENTERS
 from tallyhouse.sources.feed import CHANGE_FEED, read_feed
 from tallyhouse.sources.snapshot import IDS_PER_PARTITION
 from tallyhouse.sources.warehouse import Warehouse
@@ -78,6 +79,42 @@ def test_ten_rental_calls_shuffle_only_their_customers_rows(spark, tmp_path):
     assert not any("Arrow" in step or "Python" in step for step in work.steps)
 
 
+@pytest.mark.parametrize(
+    "entry_point",
+    [
+        rental.rental_intake,
+        rental.rental_guard_replay,
+        rental.rental_call_replay,
+        rental.rental_totals_upkeep,
+        queries.stream_rental_guard,
+    ],
+)
+def test_ten_rental_calls_read_no_more_when_rentals_and_payments_grow_tenfold(spark, tmp_path, entry_point):
+    walk_in = -1
+
+    def work_for(n_files):
+        data_dir, out_dir = write_files(tmp_path / f"in{n_files}", n_files, [INVENTORY]), tmp_path / f"out{n_files}"
+        for number in range(n_files):
+            rows = rows_with_ids(range(number * ROWS_PER_FILE, (number + 1) * ROWS_PER_FILE))[RENTALS]
+            # The walk-in account has a third of the rentals, and has paid for only half of them.
+            rentals = [row | {"customer_id": row["rental_id"] if row["rental_id"] % 3 else walk_in} for row in rows]
+            rentals = [row | {"rented_at": row["paid_at"]} for row in rentals]
+            write_tables(data_dir, {RENTALS: rentals, PAYMENTS: [row for row in rows if row["rental_id"] % 6]})
+        customers = 1, walk_in, 2, 4, 4, 5, 7
+        requests = [("rental_insert", {"rental_id": 10**6 + n, "customer_id": key}) for n, key in enumerate(customers)]
+        requests += [(kind, {"rental_id": key}) for kind in ("payment_insert", "rental_delete") for key in (6, 7)]
+        first, *others = calls(*((kind, arguments | {"inventory_id": 3}) for kind, arguments in requests))
+        entry_point(spark, write_tables(data_dir, {CHANGE_FEED: [first], FILM_CATEGORIES: []}), str(out_dir))
+        with logged_work(spark) as work:
+            entry_point(spark, write_tables(data_dir, {CHANGE_FEED: others}), str(out_dir))
+        return work
+
+    with settings(spark, SCALED_DOWN):
+        small, large = work_for(2), work_for(20)
+    assert 0 < large.rows_read <= 1.25 * small.rows_read
+    assert large.rows_shuffled <= 1.25 * small.rows_shuffled + ROWS_PER_FILE
+
+
 def test_the_report_pack_reads_its_tables_only_a_few_times(spark, data_root):
     data_dir = data_root / "sf0.01"
     ((n_facts,),) = duck(data_dir).sql("SELECT (SELECT count(*) FROM rentals) + count(*) FROM payments").fetchall()

@@ -1,11 +1,13 @@
 from collections import Counter
 from datetime import date
 
+import pytest
+
 from tallyhouse.plans import queries
 from tallyhouse.rental import queries as rental
-from tallyhouse.rental.tables import FILM_ALERTS, MONTHLY_REPORTS, RENTER_AUDIT
+from tallyhouse.rental.tables import FILM_ALERTS, MONTHLY_REPORTS, PAYMENTS, RENTER_AUDIT
 from tallyhouse.sources.feed import ARGUMENTS, CHANGE_FEED
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import SourceConflict, Warehouse
 from tallyhouse.university import queries as university
 from tallyhouse.university.tables import DEGREES, DEPARTMENTS, ENROLMENTS, PERSONS, SUBJECTS
 from tests.one_by_one import in_order
@@ -58,6 +60,26 @@ def test_the_university_pack_resumes_and_adds_up_its_reports(spark, tmp_path, aw
         assert (len(report), sum(report[control].to_pylist())) == (n_rows, total)
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (queries.rental_report_pack, PAYMENTS),
+        (queries.university_report_pack, ENROLMENTS),
+        (queries.reporting_copy, PAYMENTS),
+    ],
+)
+def test_results_are_not_resumed_on_other_input(spark, tmp_path, awkward_dir, awkward_rows, job, table):
+    data_dir = write_tables(tmp_path / "in", {other: rows[:1] for other, rows in awkward_rows.items()})
+    with stopped(at_publish=2):
+        job(spark, data_dir, str(tmp_path / "out"))
+    before = files_in(tmp_path / "out")
+    with pytest.raises(SourceConflict):
+        job(spark, awkward_dir, str(tmp_path / "out"))
+    with pytest.raises(SourceConflict, match=f"other {table.name};"):
+        job(spark, write_tables(data_dir, {table: awkward_rows[table][1:]}), str(tmp_path / "out"))
+    assert files_in(tmp_path / "out") == before
+
+
 def test_the_university_pack_keeps_empty_reports_and_takes_optional_lists(spark, tmp_path):
     subjects = [{"subject_id": 1, "degree_id": 1, "degree_name": "Física"}]
     lists = {DEGREES: [(1, "Física"), (2, "Artes")], DEPARTMENTS: [(40, "Álgebra")]}
@@ -69,6 +91,8 @@ def test_the_university_pack_keeps_empty_reports_and_takes_optional_lists(spark,
     assert figures["student_roster"] == [0, 0]
     assert "surname1" in spark.read.parquet(str(tmp_path / "student_roster")).columns
     assert bag(spark.read.parquet(str(tmp_path / "subjects_per_degree"))) == bag([("Física", 1, 1), ("Artes", 0, 2)])
+    with pytest.raises(SourceConflict, match="other departments;"):
+        queries.university_report_pack(spark, data_dir, str(tmp_path), degrees_dir=data_dir)
 
 
 def test_the_budget_day_purges_on_mondays(spark, awkward_dir):
