@@ -6,7 +6,6 @@ import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,9 @@ from tallyhouse.llm.columns import text_bytes
 
 # Splits a text into the pieces that are merged separately: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same matches. The engine inside tiktoken keeps a place to return to for each repetition before a lookahead,
+# and gives up at a million, so this form goes through white space in strides.
+_SHALLOW_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{4096})*\s{1,4096}(?!\S)")
 
 # Places that no match of the pattern crosses or looks across: where white space begins and, for text that has
 # none, where punctuation follows a Latin letter, a digit, a kana or a common Chinese character.
@@ -25,8 +27,6 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 CHUNK_CHARS = 2**14
 # The vocabulary is broadcast. The largest public ones take a tenth of this.
 MAX_RANK_FILE_BYTES = 2**26
-# The regex engine inside tiktoken runs out of stack on a single match of about a million characters.
-_LONGEST_SPLIT_BY_TIKTOKEN = 2**18
 
 
 def load_encoding(rank_file: str | None = None) -> tiktoken.Encoding:
@@ -42,7 +42,7 @@ def load_encoding(rank_file: str | None = None) -> tiktoken.Encoding:
         ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, map(bytes.split, lines))}
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError(f"{rank_file} is not a byte-level vocabulary: some bytes have no rank")
-    return tiktoken.Encoding(str(rank_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(str(rank_file), pat_str=_SHALLOW_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def encode(docs: DataFrame, encoding: tiktoken.Encoding, keep: Sequence[str] = ("*",)) -> DataFrame:
@@ -92,16 +92,5 @@ def safe_chunks(text: str, size: int = CHUNK_CHARS) -> Iterator[str]:
 
 
 def _token_ids(text: bytes, encoding: tiktoken.Encoding) -> np.ndarray:
-    def ids_of(chunk: str) -> list[int]:
-        if len(chunk) <= _LONGEST_SPLIT_BY_TIKTOKEN:
-            return encoding.encode_ordinary(chunk)
-        whole = _without_splitting(encoding)
-        return [rank for piece in regex.findall(SPLIT_PATTERN, chunk) for rank in whole.encode_ordinary(piece)]
-
-    return np.concatenate([np.array(ids_of(chunk), np.int32) for chunk in safe_chunks(text.decode(errors="replace"))])
-
-
-def _without_splitting(encoding: tiktoken.Encoding) -> tiktoken.Encoding:
-    """The same vocabulary with a pattern that takes any text as one piece, and needs no stack to do so."""
-    ranks = {token: encoding.encode_single_token(token) for token in encoding.token_byte_values()}
-    return tiktoken.Encoding(encoding.name, pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+    chunks = safe_chunks(text.decode(errors="replace"))
+    return np.concatenate([np.array(encoding.encode_ordinary(chunk), np.int32) for chunk in chunks])

@@ -1,11 +1,12 @@
 import pytest
 import regex
+import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, queries
-from tests.llm.corpus import TEXTS, digest, utf8, with_clashing_columns
+from tests.llm.corpus import TEXTS, digest, utf8, with_clashing_columns, write_documents
 from tests.support import bag, frame
 
 
@@ -26,19 +27,34 @@ def test_long_texts_are_cut(text):
     assert max(map(len, bpe.safe_chunks(text))) < bpe.CHUNK_CHARS + 20
 
 
-def test_the_entry_point_equals_encoding_each_text_whole(spark, corpus_dir, texts, encoding):
+def test_the_entry_point_equals_encoding_each_text_whole(spark, corpus_dir, texts, plain):
     expected = [
         (doc_id, len(ids), digest(" ".join(map(str, ids))), digest(utf8(text)))
         for doc_id, text in texts
-        for ids in [encoding.encode_ordinary(text or "")]
+        for ids in [plain.encode_ordinary(text or "")]
     ]
     assert bag(queries.token_round_trip(spark, corpus_dir)) == bag(expected)
 
 
-def test_a_long_stretch_without_a_safe_boundary_gets_the_same_tokens(spark, encoding):
-    text = "слово7ещё'll" * 25_000 + "я" * 5000
+@pytest.fixture(scope="module")
+def plain(encoding):
+    """The vocabulary with the split pattern exactly as it is published."""
+    ranks = {token: encoding.encode_single_token(token) for token in encoding.token_byte_values()}
+    return tiktoken.Encoding("plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+# Versions of Unicode disagree on whether U+0558 is a letter.
+@pytest.mark.parametrize("text", ["слово7ещё'll" * 25_000 + "я" * 5000, "я\u0558'" * 90_000 + "s"], ids=len)
+def test_a_long_stretch_without_a_safe_boundary_gets_the_same_tokens(spark, tmp_path, plain, text):
     assert list(bpe.safe_chunks(text)) == [text]
-    assert bpe.encode(frame(spark, TEXTS, [(1, text)]), encoding).first().token_ids == encoding.encode_ordinary(text)
+    result = queries.token_round_trip(spark, write_documents(tmp_path, [(1, text)]))
+    assert result.first().ids_sha256 == digest(" ".join(map(str, plain.encode_ordinary(text))))
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 4095, 4096, 4097, 4098, 8192, 8193, 20_001])
+def test_white_space_of_any_length_is_split_as_by_the_published_pattern(encoding, plain, n):
+    for text in ("x" + (unit * n)[:n] + end for unit in ("\n", " \u00a0\n\n") for end in ("", "y", "'s")):
+        assert encoding.encode_ordinary(text) == plain.encode_ordinary(text)
 
 
 def test_decoding_restores_the_bytes_and_keeps_other_columns(spark, encoding):
