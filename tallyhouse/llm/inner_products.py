@@ -5,52 +5,55 @@ k-th best score. Before that, vectors are rotated to the candidates' singular ax
 plus the product of the remaining lengths bounds a score from above (Cauchy-Schwarz), and only the pairs whose
 bound reaches the k-th best are multiplied out, in integers.
 
-The sorted candidates are cut into *bands* of bounded size. Every query first searches the band of the longest,
-which is broadcast. The other bands follow in ever wider *waves*. Before each, a query's *floor* rises to its k-th
-best score so far, and it is sent only to the bands that are long enough to reach that. The unit of work is a
-*tile*: one band and a bounded share of the queries. A wave shuffles a small multiple of the input at most, and its
-files are released before the next, so neither a task nor the disk has to hold all queries for all bands.
+The sorted candidates are stored in *bands* of bounded size, and searched in *waves* that each have eight times as many
+bands as all before. A task keeps one *block* of the queries in memory, each with its *floor*, its k-th best score so
+far, and reads the wave's bands past it from their files. So a wave shuffles each unfinished query once and no candidate
+at all, and a billion vectors take seven waves.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.llm.batches import Batches, enumerate_each, map_batches, small_batches
 from tallyhouse.llm.staging import staged
 from tallyhouse.operators.ranking import number_rows, top_per_group
 from tallyhouse.operators.sizes import task_count
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import no_rows
 
-# The most components in one band, which makes it 8 MB.
-BAND_COMPONENTS = 2**20
+# The components in a band or a block of vectors of the usual size, which makes it 4 MB.
+BAND_COMPONENTS = 2**19
 # The leading axes are the fewest that hold this share of the candidates' squared lengths.
 LEADING_ENERGY = 0.9
+# At most this many components are rotated. The others only add to the remaining length.
+MAX_ROTATED = 512
 
 # Bounds are floating-point numbers. They get this share of the product of the lengths, far above their error.
 _SLACK = 1e-9
-_NO_FLOOR = -(2**63)
-_QUERIES_AT_ONCE = 512
+# A score that would reach this size stays at it, and is an error if it is among the best.
+_OUT_OF_RANGE = 2**63 - 1
+_NO_FLOOR = -_OUT_OF_RANGE
+_QUERIES_AT_ONCE = 256
 _WIDEST_STEP = 1024
-# A wave has at most this many bands, this many for each band before it, and this many visits for each input row.
-_WIDEST_WAVE = 1024
 _WAVE_GROWTH = 8
-_VISITS_PER_ROW = 2
-# A tile has about this many queries for each candidate at most.
-_TILE_SHAPE = 4
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 
 
 def quantize(embedding: Column, scale: float) -> Column:
-    """``floor(scale * x)`` of each component; null if the vector is, or has a null, non-finite or enormous one."""
-    scaled = F.transform(embedding, lambda component: component.cast("double") * scale)
-    return F.when(F.forall(scaled, lambda value: F.abs(value) < 2.0**62), F.transform(scaled, lambda x: F.floor(x)))
+    """``floor(scale * x)`` of each component, as a double; null if the vector is, or has a null or non-finite one."""
+
+    def whole(component: Column) -> Column:
+        scaled, largest = component.cast("double") * scale, F.lit(float(np.finfo(float).max))
+        already_whole = F.greatest(F.least(scaled, largest), -largest)
+        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled)).otherwise(already_whole)
+
+    return F.when(_is_finite(embedding), F.transform(embedding, whole))
 
 
 def top_inner_products(
@@ -58,177 +61,188 @@ def top_inner_products(
 ) -> DataFrame:
     """For each query its ``k`` best candidates, or all if fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both tables have a bigint ``vec_id`` and a ``vector`` of integers. A query never finds its own id, and ties go
-    to the smaller id. A shorter vector is padded with zeros. Of the rows that share an id, the greatest vector
-    counts. A row takes no part if its id, its vector or a component is null, or if its product with itself
-    would not fit in 63 bits.
+    Both tables have a bigint ``vec_id`` and a ``vector`` of whole numbers of any size. A query never finds its own
+    id, and ties go to the smaller id. Of the rows that share an id, the greatest vector counts. A row takes no part
+    if its id or its vector is null, or a component is null or not finite. A shorter vector counts as padded with
+    zeros, but is not: a very long one costs only its own size. Reading the result fails if one of its scores does
+    not fit in a bigint.
     """
     if k < 1:
         raise ValueError("k must be positive")
     queries = materialize(_usable(queries))
     # Equal vectors tie, so only their first k ids, and one more in place of a query's own, can be in a result.
     candidates = materialize(top_per_group(_usable(candidates), ["vector"], ["vec_id"], k + 1).drop("place"))
-    width = queries.unionByName(candidates).agg(F.max(F.size("vector"))).first()[0] or 1
-    band_size = max(band_components // width, 1)
+    n_candidates, width = candidates.agg(F.count("*"), F.percentile_approx(F.size("vector"), 0.5)).first()
+    axes = _singular_axes(candidates, width or 1)
+    band_size = max(band_components // axes.width, 1)
     ranked = number_rows(candidates, [F.desc("length"), "vec_id"])
-    banded = ranked.withColumn("band", F.expr(f"int((place - 1) div {band_size})"))
+    bands = ranked.groupBy(F.expr(f"(place - 1) div {band_size} AS band")).agg(
+        F.max("length").alias("longest"), F.collect_list(F.struct("vec_id", "vector")).alias("candidates")
+    )
+    bands = staged(bands, maxRecordsPerFile=max(BAND_COMPONENTS // band_components, 1))
 
-    context, axes = queries.sparkSession.sparkContext, _singular_axes(candidates, width)
-    longest = context.broadcast(banded.where(F.col("band") == 0).select("vec_id", "vector").toArrow())
-
-    def search_longest(batches):
-        band = Band(longest.value, axes)
-        for batch in batches:
-            yield from band.search(batch, k)
-
-    unbounded = queries.withColumn("floor", F.lit(_NO_FLOOR)).repartition(task_count(queries), "vec_id")
-    hits = materialize(map_batches(unbounded, search_longest, _HITS))
-    n_candidates = ranked.count()
-    most_visits, done = _VISITS_PER_ROW * (queries.count() + n_candidates), 1
+    hits, done = _best_hits(no_rows(queries.sparkSession, StructType.fromDDL(_HITS)), k), 0
     while done * band_size < n_candidates:
-        ahead = banded.where(F.col("place") > done * band_size).withColumn("band", F.col("band") - done)
-        heads = ahead.where(F.col("band") < min(_WAVE_GROWTH * done, _WIDEST_WAVE)).groupBy("band").max("length")
-        lengths = [length * (1 + _SLACK) for _, length in sorted(heads.collect())]
-        floors = materialize(_open_floors(queries, hits, k, lengths[0]))
-        if not (n_open := floors.count()):
+        wave = bands.where(F.col("band").between(done, max((1 + _WAVE_GROWTH) * done - 1, 0)))
+        n_bands, longest = wave.agg(F.count("*"), F.max("longest")).first()
+        unfinished = materialize(_unfinished(queries, hits, k, longest))
+        if not (n_queries := unfinished.count()):
             break
-        lengths, n_shares = lengths[: most_visits // n_open], -(-n_open // (_TILE_SHAPE * band_size))
-        tiles = _tiles(queries.join(floors, "vec_id"), ahead, lengths, n_shares)
-        found = map_batches(tiles, partial(_search_tiles, axes=axes, k=k), _HITS)
-        hits, done = hits.union(staged(_best_hits(found, k).drop("place"))), done + len(lengths)
-    return _best_hits(hits, k).select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+        n_blocks = max(-(-n_queries // band_size), min(-(-n_queries // _QUERIES_AT_ONCE), task_count(queries)))
+        found = map_batches(_tiles(wave, unfinished, n_blocks), partial(_search_tiles, axes=axes, k=k), _HITS)
+        hits, done = staged(_best_hits(hits.drop("place").union(found), k)), done + n_bands
+
+    too_large = F.format_string("the product of vectors %d and %d does not fit in a bigint", "query_id", "vec_id")
+    score = F.when(F.abs("score") < _OUT_OF_RANGE, F.col("score")).otherwise(F.raise_error(too_large))
+    return hits.select("query_id", F.col("place").alias("rank"), "vec_id", score.alias("score"))
 
 
 @dataclass(frozen=True)
 class Axes:
-    """An orthogonal ``rotation`` whose first ``n_leading`` columns carry most of the candidates' length."""
+    """The usual ``width`` of a vector, and a ``rotation`` after which ``n_leading`` components carry most length."""
 
+    width: int
     rotation: np.ndarray
     n_leading: int
 
-    def summaries(self, vectors: np.ndarray) -> np.ndarray:
-        """Leading coordinates and the length of the rest. The product of two summaries bounds that of the vectors."""
-        rotated = vectors @ self.rotation
-        return np.column_stack([rotated[:, : self.n_leading], np.linalg.norm(rotated[:, self.n_leading :], axis=1)])
 
+class Vectors:
+    """Vectors in memory, longest first.
 
-class Band:
-    """Candidates in memory, longest first."""
+    A *summary* has the leading coordinates and the length of the rest. The product of two bounds that of the vectors.
+    A length that overflows makes the bounds infinite or undefined, and those rule nothing out.
+    """
+
+    def __init__(self, rows: pa.StructArray, axes: Axes):
+        matrix, overhang = _matrix(rows.field("vector"), axes.width)
+        floats, n_rotated = matrix.astype(float), len(axes.rotation)
+        lengths = np.hypot(np.linalg.norm(floats, axis=1), overhang)
+        floats[:, :n_rotated] = floats[:, :n_rotated] @ axes.rotation
+        rest = np.hypot(np.linalg.norm(floats[:, axes.n_leading :], axis=1), overhang)
 
-    def __init__(self, rows: pa.Table, axes: Axes):
-        vectors = _matrix(rows["vector"].combine_chunks(), len(axes.rotation))
-        lengths = np.linalg.norm(vectors, axis=1)
         order = np.argsort(-lengths)
-        self._ids, self._vectors, self._lengths = rows["vec_id"].to_numpy()[order], vectors[order], lengths[order]
-        self._axes, self._summaries = axes, axes.summaries(self._vectors)
-
-    def search(self, queries: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
-        """Each query's ``k`` best among the candidates that reach its ``floor``."""
-        for low in range(0, len(queries), _QUERIES_AT_ONCE):
-            part = queries.slice(low, _QUERIES_AT_ONCE)
-            ids, vectors = part["vec_id"].to_numpy(), _matrix(part["vector"], self._vectors.shape[1])
-            query, found, score = self._best(ids, vectors, part["floor"].to_numpy().copy(), k)
-            yield pa.record_batch([ids[query], found, score], ["query_id", "vec_id", "score"])
-
-    def _best(self, ids: np.ndarray, vectors: np.ndarray, floors: np.ndarray, k: int) -> np.ndarray:
-        lengths, summaries = np.linalg.norm(vectors, axis=1), self._axes.summaries(vectors)
-        best, low = np.empty((3, 0), np.int64), 0
-        while low < len(self._ids):
+        self.rows, self.lengths, self._overhangs = rows.take(order), lengths[order], overhang[order] > 0
+        self.ids = self.rows.field("vec_id").to_numpy()
+        self.summaries = np.column_stack([floats[:, : axes.n_leading], rest])[order]
+        self._matrix = matrix.clip(-(2**62), 2**62).astype(np.int64)[order]
+
+    def products(self, own: np.ndarray, others: "Vectors", theirs: np.ndarray) -> np.ndarray:
+        """The exact scores of some pairs. Those that 64 bits or the usual width may not hold use Python's integers."""
+        n_parts = len(own) * self._matrix.shape[1] // BAND_COMPONENTS + 1
+        parts = zip(np.array_split(own, n_parts), np.array_split(theirs, n_parts))
+        scores = np.concatenate([np.einsum("ij,ij->i", self._matrix[a], others._matrix[b]) for a, b in parts])
+        fits = self.lengths[own] * others.lengths[theirs] < 2.0**62
+        for pair in np.flatnonzero(~fits | (self._overhangs[own] & others._overhangs[theirs])):
+            terms = zip(self.rows[own[pair]]["vector"].as_py(), others.rows[theirs[pair]]["vector"].as_py())
+            scores[pair] = max(min(sum(int(x) * int(y) for x, y in terms), _OUT_OF_RANGE), -_OUT_OF_RANGE)
+        return scores
+
+
+class Searches:
+    """A few hundred queries, with their floors and their ``k`` best hits so far."""
+
+    def __init__(self, queries: Vectors, k: int):
+        self._queries, self._k = queries, k
+        self._floors = queries.rows.field("floor").to_numpy().copy()
+        self._best, self._step = np.empty((3, 0), np.int64), min(k + 1, _WIDEST_STEP)
+
+    def visit(self, band: Vectors) -> None:
+        """Go through the candidates of a band for as long as they are long enough for any of the queries."""
+        queries, floors, k, low = self._queries, self._floors, self._k, 0
+        while low < len(band.ids):
             # Steps start small, because nothing can be pruned until a query has k scores.
-            high = low + min(max(low, k + 1), _WIDEST_STEP)
-            reach = lengths * self._lengths[low]
-            needed = floors - _SLACK * reach
-            active = np.flatnonzero(reach >= needed)
+            high, self._step = low + self._step, min(2 * self._step, _WIDEST_STEP) if low else self._step
+            reach = queries.lengths * band.lengths[low]
+            needed = np.where(floors == _NO_FLOOR, -np.inf, floors - _SLACK * reach)
+            active = np.flatnonzero(~(reach < needed))
             if not len(active):
-                break
-            rows, columns = np.nonzero(summaries[active] @ self._summaries[low:high].T >= needed[active, None])
+                return
+            rows, columns = np.nonzero(~(queries.summaries[active] @ band.summaries[low:high].T < needed[active, None]))
             query, candidate = active[rows], low + columns
-            hits = np.stack([query, self._ids[candidate], self._scores(vectors, query, candidate)])
-            best = np.hstack([best, hits[:, (hits[2] >= floors[query]) & (hits[1] != ids[query])]])
+            hits = np.stack([query, band.ids[candidate], queries.products(query, band, candidate)])
+            best = np.hstack([self._best, hits[:, (hits[2] >= floors[query]) & (hits[1] != queries.ids[query])]])
             best = best[:, np.lexsort((best[1], -best[2], best[0]))]
             _, place = enumerate_each(np.bincount(best[0]))
             floors[best[0, place == k - 1]] = best[2, place == k - 1]
-            best, low = best[:, place < k], high
-        return best
+            self._best, low = best[:, place < k], high
+
+    def hits(self) -> pa.RecordBatch:
+        """The best hits that reach the floors with which the queries came."""
+        query, found, score = self._best
+        return pa.record_batch([self._queries.ids[query], found, score], ["query_id", "vec_id", "score"])
+
 
-    def _scores(self, vectors: np.ndarray, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
-        n_parts = len(query) * vectors.shape[1] // BAND_COMPONENTS + 1
-        parts = zip(np.array_split(query, n_parts), np.array_split(candidate, n_parts))
-        return np.concatenate([np.einsum("ij,ij->i", vectors[own], self._vectors[other]) for own, other in parts])
+def _is_finite(vector: Column) -> Column:
+    return F.forall(vector, lambda x: F.abs(x.cast("double")) < float("inf"))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    kind = "array<double>" if dict(vectors.dtypes)["vector"] in ("array<float>", "array<double>") else "array<long>"
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast(kind))
+    sound = rows.where(F.col("vec_id").isNotNull() & _is_finite(F.col("vector")))
     squares = F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    sound = rows.where(F.col("vec_id").isNotNull() & (squares * (1 + _SLACK) < 2.0**63))
     return sound.groupBy("vec_id").agg(F.max("vector").alias("vector")).withColumn("length", F.sqrt(squares))
 
 
 def _singular_axes(candidates: DataFrame, width: int) -> Axes:
     """The right singular vectors of all candidates, from their Gram matrix. Only that matrix is collected."""
+    n_rotated = min(width, MAX_ROTATED)
 
     def partial_gram(batches):
-        gram = np.zeros((width, width))
+        gram = np.zeros((n_rotated, n_rotated))
         for batch in small_batches(batches, "vector"):
-            vectors = _matrix(batch["vector"], width).astype(float)
+            # Any rotation gives true bounds, so an enormous component may be clipped here.
+            vectors = _matrix(batch["vector"], n_rotated)[0].clip(-(2**62), 2**62).astype(float)
             gram += vectors.T @ vectors
         yield pa.record_batch([np.arange(gram.size), gram.ravel()], ["cell", "value"])
 
     parts = map_batches(candidates.select("vector"), partial_gram, "cell bigint, value double")
     cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    gram = np.zeros(width * width)
+    gram = np.zeros(n_rotated * n_rotated)
     gram[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    rotation, energies, _ = np.linalg.svd(gram.reshape(width, width), hermitian=True)
-    return Axes(rotation, int(np.searchsorted(np.cumsum(energies), LEADING_ENERGY * energies.sum())) + 1)
+    energies, rotation = np.linalg.eigh(gram.reshape(n_rotated, n_rotated))
+    n_leading = np.searchsorted(np.cumsum(energies[::-1]), LEADING_ENERGY * energies.sum()) + 1
+    return Axes(width, rotation[:, ::-1].copy(), int(n_leading))
 
 
 def _best_hits(hits: DataFrame, k: int) -> DataFrame:
     return top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
 
 
-def _open_floors(queries: DataFrame, hits: DataFrame, k: int, longest: float) -> DataFrame:
-    """The ``vec_id`` and ``floor`` of each query that a candidate of length ``longest`` may still serve."""
-    kth = _best_hits(hits, k).where(F.col("place") == k).select(F.col("query_id").alias("vec_id"), "score")
+def _unfinished(queries: DataFrame, hits: DataFrame, k: int, longest: float) -> DataFrame:
+    """The queries that a candidate of length ``longest`` may still serve, with their ``floor``."""
+    kth = hits.where(F.col("place") == k).select(F.col("query_id").alias("vec_id"), "score")
     floored = queries.join(kth, "vec_id", "left").withColumn("floor", F.coalesce("score", F.lit(_NO_FLOOR)))
-    return floored.where(F.col("length") * longest >= F.col("floor")).select("vec_id", "floor")
+    return floored.where(F.col("length") * (longest * (1 + _SLACK)) >= F.col("floor")).drop("score", "length")
 
 
-def _tiles(queries: DataFrame, bands: DataFrame, lengths: list[float], n_shares: int) -> DataFrame:
-    """One wave, tile by tile: the candidates of a band, and then those queries of a share whose floor it may reach.
+def _tiles(bands: DataFrame, queries: DataFrame, n_blocks: int) -> DataFrame:
+    """Each band beside each block of the queries. A block has one task, or a few if there are too few blocks."""
+    dealt = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int"))
+    packed = F.collect_list(F.struct(queries.columns)).alias("queries")
+    blocks = dealt.repartitionById(n_blocks, "block").groupBy("block").agg(packed)
+    # This join holds the right side of a task, and streams the left. Nothing is shuffled or broadcast for it.
+    return bands.coalesce(max(task_count(bands) // n_blocks, 1)).crossJoin(blocks.hint("shuffle_replicate_nl"))
 
-    ``lengths`` has the greatest length in each band of the wave, and ``bands`` numbers them from 0.
-    """
-    n_visits = F.size(F.filter(F.lit(lengths), lambda length: length * F.col("length") >= F.col("floor")))
-    share = F.pmod(F.xxhash64("vec_id"), F.lit(n_shares)).alias("share")
-    visits = queries.select("*", share, F.explode(F.sequence(F.lit(0), n_visits - 1)).alias("band"))
-    shares = F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1)))
-    residents = bands.where(F.col("band") < len(lengths)).withColumn("share", shares)
-    tile, is_query = F.col("band") * n_shares + F.col("share"), F.col("floor").isNotNull()
-    rows = visits.unionByName(residents, allowMissingColumns=True)
-    rows = rows.select(tile.alias("tile"), is_query.alias("is_query"), "vec_id", "vector", "floor")
-    tasks = task_count(rows)
-    return rows.repartitionById(tasks, (F.col("tile") % tasks).cast("int")).sortWithinPartitions("tile", "is_query")
-
-
-def _search_tiles(batches: Batches, axes: Axes, k: int) -> Iterator[pa.RecordBatch]:
-    for (_, is_query), parts in groupby(_uniform_parts(batches), lambda part: part[0]):
-        rows = (batch for _, batch in parts)
-        if not is_query:
-            band = Band(pa.Table.from_batches(rows), axes)
-        else:
-            yield from (hits for batch in rows for hits in band.search(batch, k))
-
-
-def _uniform_parts(batches: Batches) -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
-    """The batches cut wherever ``tile`` or ``is_query`` changes, each part after its values of the two."""
-    for batch in filter(len, batches):
-        tiles, is_query = batch["tile"].to_numpy(), batch["is_query"].to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero(np.diff(2 * tiles + is_query)) + 1
-        for low, high in pairwise([0, *cuts, len(batch)]):
-            yield (tiles[low], is_query[low]), batch.slice(low, high - low)
-
-
-def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+
+def _search_tiles(batches: Batches, axes: Axes, k: int) -> Batches:
+    blocks: dict[int, list[Searches]] = {}
+    with np.errstate(over="ignore", invalid="ignore"):
+        for batch in batches:
+            for block, queries, candidates in zip(batch["block"].to_pylist(), batch["queries"], batch["candidates"]):
+                if block not in blocks:
+                    firsts = range(0, len(queries), _QUERIES_AT_ONCE)
+                    parts = (queries.values.slice(first, _QUERIES_AT_ONCE) for first in firsts)
+                    blocks[block] = [Searches(Vectors(part, axes), k) for part in parts]
+                band = Vectors(candidates.values, axes)
+                for searches in blocks[block]:
+                    searches.visit(band)
+    return (searches.hits() for of_block in blocks.values() for searches in of_block)
+
+
+def _matrix(vectors: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``width`` components of each vector, padded with zeros, and the length of what overhangs them."""
+    values, (owners, places) = vectors.flatten().to_numpy(), enumerate_each(vectors.value_lengths().to_numpy())
+    matrix, inside = np.zeros((len(vectors), width), values.dtype), places < width
+    matrix[owners[inside], places[inside]] = values[inside]
+    return matrix, np.sqrt(np.bincount(owners[~inside], values[~inside].astype(float) ** 2, len(vectors)))

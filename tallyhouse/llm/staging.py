@@ -7,7 +7,7 @@ from tallyhouse.sources.scratch import scratch_folder
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, **writer_options: object) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder, release the shuffle files behind them, and read them back.
 
     Spark would keep those files until its next garbage collection. Without them a job needs the disk of its
@@ -17,7 +17,7 @@ def staged(rows: DataFrame) -> DataFrame:
     path, before = f"{scratch_folder(spark)}/rows", spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        rows.write.options(**writer_options).parquet(path, compression="zstd")
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)

@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.llm import inner_products, queries
 from tallyhouse.llm.tables import EMBEDDINGS
+from tests.event_log import logged_work
 from tests.llm.corpus import with_clashing_columns
 from tests.support import bag, frame, write_tables
 
@@ -24,7 +25,7 @@ def test_the_entry_point_equals_brute_force(spark, tmp_path):
     dice = random.Random(0)
     sound = {key: [dice.gauss(0, 0.2) for _ in range(8)] for key in range(-45, 200)}
     sound |= {key: sound[0] for key in range(200, 300)} | {300: [0.0] * 8, 320: [], 340: [1.0], 341: [-0.001] * 9}
-    odd = [(400, None), (420, [1.0, None]), (440, [math.nan]), (460, [math.inf]), (480, [1e300]), (None, [9.0])]
+    odd = [(400, None), (420, [1.0, None]), (440, [math.nan]), (460, [math.inf]), (None, [9.0])]
     data_dir = write_tables(tmp_path, {EMBEDDINGS: [*sound.items(), (20, sound[20]), *odd]})
     vectors = {key: [math.floor(64 * x) for x in vector] for key, vector in sound.items()}
     expected = brute_force({key: vector for key, vector in vectors.items() if key % 20 == 0}, vectors, 20)
@@ -46,28 +47,44 @@ def test_bands_ties_and_scores_beyond_floating_point_stay_exact(spark, as_if_lar
     assert bag(inner_products.top_inner_products(*tables, k, band_components)) == bag(brute_force(asked, candidates, k))
 
 
+def test_no_finite_vector_is_too_large_or_too_long(spark, tmp_path):
+    embeddings = {0: [1.0, 1.0], 1: [5e7, 0.0], 2: [2.0, 0.0], 3: [1e300, -1e300], 4: [0.0, 3.0, 1e30], 5: [1.0, 4.0]}
+    embeddings |= {6: [], 7: [1.0], 20: [1.0, 1.0, 0.0, *[0.5] * 20_000], 21: [0.25] * 30_000, 40: [0.0, 0.0]}
+    vectors = {key: [math.floor(64 * x) for x in vector] for key, vector in embeddings.items()}
+    expected = brute_force({key: vectors[key] for key in (0, 20, 40)}, vectors, 20)
+    data_dir = write_tables(tmp_path, {EMBEDDINGS: embeddings.items()})
+    assert bag(queries.best_inner_products(spark, data_dir)) == bag(expected)
+
+
+def test_only_a_score_that_is_returned_has_to_fit(spark):
+    asked, candidates = frame(spark, VECTORS, [(0, [2**40])]), frame(spark, VECTORS, [(1, [-(2**40)]), (2, [5])])
+    assert bag(inner_products.top_inner_products(asked, candidates, 1)) == bag([(0, 1, 2, 5 * 2**40)])
+    with pytest.raises(Exception, match="vectors 0 and 1 does not fit"):
+        inner_products.top_inner_products(asked, candidates, 2).collect()
+
+
 @pytest.fixture
 def waves(monkeypatch):
-    """For each wave that a search runs, the number of rows by ``tile`` and ``is_query``."""
+    """The number of bands in each wave that a search runs."""
     seen, tiles = [], inner_products._tiles
-
-    def recorded(*given):
-        rows = tiles(*given)
-        seen.append(bag(rows, "tile", "is_query"))
-        return rows
-
-    monkeypatch.setattr(inner_products, "_tiles", recorded)
+    monkeypatch.setattr(inner_products, "_tiles", lambda *given: seen.append(given[0].count()) or tiles(*given))
     return seen
 
 
-def test_tiles_and_waves_stay_bounded_when_length_prunes_nothing(spark, waves):
+def test_the_shuffle_does_not_grow_with_the_bands_when_length_prunes_nothing(spark, waves):
     dice = random.Random(0)
-    vectors = {key: dice.choices([-1, 1], k=24) for key in range(200)}
-    table = frame(spark, VECTORS, vectors.items())
-    result = inner_products.top_inner_products(table, table, 3, band_components=24 * 20)
-    assert bag(result) == bag(brute_force(vectors, vectors, 3))
-    assert len(waves) == 3
-    assert all(wave.total() <= 6 * len(vectors) and max(wave.values()) < len(vectors) / 2 for wave in waves)
+    vectors = {key: dice.choices([-1, 1], k=24) for key in range(400)}
+    asked = {key: vectors[key] for key in range(200)}
+
+    def rows_shuffled(band_size):
+        tables = (frame(spark, VECTORS, rows.items()) for rows in (asked, vectors))
+        with logged_work(spark) as work:
+            result = inner_products.top_inner_products(*tables, 3, band_components=24 * band_size)
+        assert bag(result) == bag(brute_force(asked, vectors, 3))
+        return work.rows_shuffled
+
+    assert rows_shuffled(10) < 1.25 * rows_shuffled(40)
+    assert waves == [1, 8, 31, 1, 8, 1]
 
 
 def test_a_floor_found_in_one_wave_spares_the_later_ones(spark, waves):
@@ -77,17 +94,19 @@ def test_a_floor_found_in_one_wave_spares_the_later_ones(spark, waves):
     tables = (frame(spark, VECTORS, rows.items()) for rows in (asked, candidates))
     result = inner_products.top_inner_products(*tables, 2, band_components=2 * 5)
     assert bag(result) == bag(brute_force(asked, candidates, 2))
-    assert len(waves) == 1
+    assert waves == [1, 8]
 
 
 def test_the_bounds_spare_nearly_all_multiplications(monkeypatch):
     vectors = (np.random.default_rng(0).normal(size=(20_000, 16)) * np.geomspace(100, 1, 16)).astype(np.int64)
-    rows = pa.table({"vec_id": range(20_000), "vector": vectors.tolist(), "floor": [-(2**63)] * 20_000})
-    band, multiplied = inner_products.Band(rows, inner_products.Axes(np.eye(16), 6)), []
-    scores = band._scores
-    monkeypatch.setattr(band, "_scores", lambda *given: multiplied.append(len(given[1])) or scores(*given))
-    (hits,) = band.search(rows.slice(0, 50).to_batches()[0], k=10)
+    rows = pa.record_batch({"vec_id": range(20_000), "vector": vectors.tolist(), "floor": [1 - 2**63] * 20_000})
+    axes, multiplied = inner_products.Axes(16, np.eye(16), 6), []
+    asked, band = (inner_products.Vectors(part.to_struct_array(), axes) for part in (rows[:50], rows))
+    scores = asked.products
+    monkeypatch.setattr(asked, "products", lambda *given: multiplied.append(len(given[0])) or scores(*given))
+    searches = inner_products.Searches(asked, k=10)
+    searches.visit(band)
     products = vectors[:50] @ vectors.T
     np.fill_diagonal(products, products.min())
-    assert hits["score"].to_pylist() == (-np.sort(-products)[:, :10]).ravel().tolist()
+    assert searches.hits()["score"].to_pylist() == (-np.sort(-products)[asked.ids, :10]).ravel().tolist()
     assert sum(multiplied) < 0.01 * products.size
