@@ -12,17 +12,17 @@ never starts within what it has read before, valid or not, so the time is linear
 ``ipv6``    A valid IPv6 address with at least three groups.
 ``login``   The user name and password in a URL.
 ``dial``    The number after ``tel:`` or ``sms:``.
-``handle``  ``@`` and an account name, standing on their own.
-``iban``    An international account number after ``IBAN`` that passes its mod-97 check.
-``account`` At least six digits after a cue such as ``account no.`` or ``passport``.
-``secret``  The value given to a cue such as ``password``, or an access key with a well-known prefix.
+``handle``  ``@`` and an account name, standing on their own, that is no well-known tag of program code.
+``iban``    An international account number that passes its mod-97 check.
+``account`` At least six digits after a cue such as ``account no.`` or ``passport``, but no date or years.
+``secret``  The value given to a cue such as ``password``, unless it is code, or a well-known access key.
 =========== ==================================================================================================
 """
 
 import ipaddress
 import re
-from collections.abc import Callable
-from string import ascii_letters, digits, hexdigits
+from collections.abc import Callable, Collection
+from string import ascii_letters, ascii_uppercase, digits, hexdigits
 
 import ahocorasick
 from pyspark.sql import DataFrame
@@ -37,6 +37,11 @@ ACCOUNT_CUES = ("account", "acct", "customer", "passport", "ssn")
 SECRET_CUES = ("password", "passwd", "secret", "token", "api_key", "apikey", "access_key", "secret_key")
 # The published prefixes of cloud and code-hosting access keys.
 KEY_PREFIXES = ("AKIA", "ASIA", "ghp_")
+# Decorators, annotations and documentation tags, which look like handles.
+CODE_TAGS = frozenset(
+    """abstractmethod author cache classmethod dataclass deprecated example import link media override param property
+    return returns see since staticmethod test throws type version""".split()
+)
 
 _LOCAL_PART = frozenset(ascii_letters + digits + "._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -46,7 +51,10 @@ _DIALLED = re.compile(r"\+?[0-9][ ().0-9-]+[0-9]")
 _HEX_GROUPS = re.compile(r"[0-9A-Fa-f:]*[0-9A-Fa-f](?:\.[0-9]+){0,3}|:+")
 _AUTHORITY = re.compile(r"[^\s/?#]*")
 _HANDLE = re.compile(r"[A-Za-z_][A-Za-z0-9_]{2,29}(?![\w@(-]|\.\w)")
-_IBAN = re.compile(r"[ :]{1,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
+_IBAN = re.compile(r"(?<![^\W_])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+_YEARS_OR_DATE = re.compile(r"(?:1[89]|20)[0-9]{2}-(?:(?:1[89]|20)?[0-9]{2}|[01][0-9]-[0-3][0-9])")
+# A call or a subscript; or, after a space, a name without digits.
+_EXPRESSION = re.compile(r"(?<![\"'])[A-Za-z_][\w.]*[(\[].*|(?<= )[A-Za-z_.]+\)*")
 _ACCOUNT = re.compile(r"(?i: (?:number|no|nr|id))?[ .:#=]{1,4}([A-Z]{0,2}[0-9]+(?:-[0-9]+)*)(?!\w)")
 _ASSIGNED = re.compile(r"""["']? {0,3}(?:= {0,3}|: {0,3}(?=["']|[^\s0-9]{0,64}[0-9]))["']?([^\s"',;&]{6,})""")
 _ACCESS_KEY = re.compile(r"(?<!\w)(?:[A-Z]{4}[A-Z0-9]{16}|[a-z]{3}_[A-Za-z0-9]{36})(?!\w)")
@@ -72,12 +80,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return with_computed(docs, text_bytes(), spans, f"spans {_SPANS}", keep=["doc_id"])
 
 
-def redact(docs: DataFrame) -> DataFrame:
+def redact(docs: DataFrame, kinds: Collection[str] | None = None) -> DataFrame:
     """``docs`` with each find in ``text`` replaced by its kind, such as ``[EMAIL]``. A null text stays null.
 
-    Spans that overlap are replaced together, under the kind of the first.
+    Spans that overlap are replaced together, under the kind of the first. With ``kinds``, only those are looked for.
     """
-    scanner = Scanner()
+    scanner = Scanner(kinds)
 
     def masked(raw):
         if raw is None:
@@ -97,8 +105,11 @@ def redact(docs: DataFrame) -> DataFrame:
 class Scanner:
     """The automaton of all anchors, each with the parsers that start from it."""
 
-    def __init__(self):
-        self._kinds, anchors, self._parsers = zip(*_kinds())
+    def __init__(self, kinds: Collection[str] | None = None):
+        chosen = [entry for entry in _kinds() if kinds is None or entry[0] in kinds]
+        if not chosen or set(kinds or ()) - {kind for kind, *_ in chosen}:
+            raise ValueError(f"not a list of known kinds: {kinds}")
+        self._kinds, anchors, self._parsers = zip(*chosen)
         self._automaton = ahocorasick.Automaton()
         for anchor in {anchor for of_kind in anchors for anchor in of_kind}:
             starting = [index for index, of_kind in enumerate(anchors) if anchor in of_kind]
@@ -133,7 +144,7 @@ def _kinds() -> list[tuple[str, list[str], Callable[[str, int, int, int], Readin
         ("login", ["://"], _login),
         ("dial", spellings("tel:", "sms:"), _dial),
         ("handle", ["@"], _handle),
-        ("iban", spellings("iban"), _iban),
+        ("iban", [letter + digit for letter in ascii_uppercase for digit in digits], _iban),
         ("account", spellings(*ACCOUNT_CUES), _account),
         ("secret", spellings(*SECRET_CUES), _assigned_secret),
         ("secret", list(KEY_PREFIXES), _access_key),
@@ -187,29 +198,31 @@ def _dial(text: str, first: int, after: int, floor: int) -> Reading:
 
 def _handle(text: str, first: int, after: int, floor: int) -> Reading:
     found = _HANDLE.match(text, after)
-    return found and (first, found.end(), first == 0 or text[first - 1] in " \t\n(")
+    stands_alone = first == 0 or text[first - 1] in " \t\n("
+    return found and (first, found.end(), stands_alone and found.group().lower() not in CODE_TAGS)
 
 
 def _iban(text: str, first: int, after: int, floor: int) -> Reading:
     """Capitals or digits that merely follow the number are given back, a group at a time."""
-    found = _IBAN.match(text, after)
-    written = found.group(1) if found else ""
+    found = _IBAN.match(text, first - 1)
+    written = found.group() if found else ""
     while len(number := written.replace(" ", "")) >= 15:
         if int("".join(str(int(sign, 36)) for sign in number[4:] + number[:4])) % 97 == 1:
-            return found.start(1), found.start(1) + len(written), True
+            return found.start(), found.start() + len(written), True
         written = written.rpartition(" ")[0]
     return None
 
 
 def _account(text: str, first: int, after: int, floor: int) -> Reading:
     found = _ACCOUNT.match(text, after)
-    return found and (*found.span(1), _starts_word(text, first) and 6 <= len(_digits_of(found.group(1))) <= 20)
+    is_number = found and 6 <= len(_digits_of(found.group(1))) <= 20 and not _YEARS_OR_DATE.fullmatch(found.group(1))
+    return found and (*found.span(1), is_number and _starts_word(text, first))
 
 
 def _assigned_secret(text: str, first: int, after: int, floor: int) -> Reading:
     """After a colon, which is common in prose, only a value in quotes or with a digit counts."""
     found = _ASSIGNED.match(text, after)
-    return found and (*found.span(1), found.group(1) != "[SECRET]")
+    return found and (*found.span(1), found.group(1) != "[SECRET]" and not _EXPRESSION.fullmatch(text, *found.span(1)))
 
 
 def _access_key(text: str, first: int, after: int, floor: int) -> Reading:

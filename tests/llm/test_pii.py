@@ -52,6 +52,7 @@ def test_base_spans_equal_a_scan_with_regular_expressions(text):
         ("<a href=tel:555-0100>", "dial", "555-0100"),
         ("thanks @some_one!", "handle", "@some_one"),
         ("IBAN: GB82 WEST 1234 5698 7654 32 BIC X", "iban", "GB82 WEST 1234 5698 7654 32"),
+        ("pay into GB82WEST12345698765432.", "iban", "GB82WEST12345698765432"),
         ("Account No. 12-345678, please", "account", "12-345678"),
         ('auth_token = "not-a-real-one"', "secret", "not-a-real-one"),
         ("?password=abcdef12&next=1", "secret", "abcdef12"),
@@ -67,6 +68,8 @@ def test_anchors_expand_to_exact_boundaries(text, kind, found):
     [
         "Version 2.0 of 12:30:45 costs 3 @ 4.50, see https://example.org/a@b or std::face::add",
         "The secret: patience. An account of 1984. IBAN GB83 WEST 1234 5698 7654 32. Hotel:5550100. ASIAN",
+        "@property and @param; token = tokenizer.encode(text), password = settings.password, secret=load(path)",
+        "a customer 2019-2024, account 2024-03-01",
     ],
 )
 def test_ordinary_text_is_left_alone(text):
@@ -105,3 +108,10 @@ def test_redaction_masks_overlaps_once_and_keeps_everything_else(spark):
     expected = with_clashing_columns(spark, enumerate(cases.values()))
     assert pii.redact(docs).columns == docs.columns
     assert bag(pii.redact(docs)) == bag(expected) == bag(pii.redact(expected))
+
+
+def test_only_the_chosen_kinds_are_masked(spark):
+    docs = with_clashing_columns(spark, [(1, f"@some_one at ann@mail.example.org, {CARD}")])
+    assert pii.redact(docs, ["email", "card"]).first().text == "@some_one at [EMAIL], [CARD]"
+    with pytest.raises(ValueError, match="known kinds"):
+        pii.redact(docs, ["email", "e-mail"])
