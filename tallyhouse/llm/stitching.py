@@ -1,72 +1,101 @@
-"""Restoring the full extent of repeats that were found in pieces, cut off at the ends of segments."""
+"""Following the tree of common-prefix intervals beyond the ends of the segments, at which its shards cut it off.
 
-from functools import reduce
+A *group* is all occurrences of the ``length`` bytes at ``source``. Each step fetches the bytes that follow them, as far
+as the group's *reach*, and folds equal continuations into one. Sorted, those are the next stretch of the group's suffix
+array, and the same stack scan finds every interval nested in it. An interval that is still whole at the end of the
+reach is a group of the next step, which looks further. A group with too many continuations for a task looks less far.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import Batches, enumerate_each, map_batches, runs
 from tallyhouse.llm.columns import text_bytes, variant
 from tallyhouse.llm.staging import staged
 from tallyhouse.operators.skew import lookup
 
-_REPEAT = ["source", "length"]
-_FIRST_REACH = 64
+# In place of a preceding byte: there is none, or the suffixes of an interval have different ones.
+DIVERSE = -1
+
+# Takes the prefixes that neighbours share and the bytes before them, and yields the maximal intervals.
+Scan = Callable[[list[int], list[int]], Iterator[tuple[int, int, int]]]
+
+_PLACE = ["doc_id", "variant", "start"]
+_FIRST_REACH = 512
 _GROWTH = 8
+_BYTES_PER_GROUP = 2**24
+_INTERVALS = "branch string, source struct<doc_id bigint, variant bigint, start bigint>, further bigint"
 
 
-def whole_repeats(docs: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Extend each repeat in both directions for as long as all its occurrences agree; equal results are one.
+def whole_repeats(docs: DataFrame, roots: DataFrame, scan: Scan, capacity: int) -> DataFrame:
+    """Every maximal repeat that begins with one of the ``roots``, which are groups of which none begins with another.
 
-    ``pieces`` and the result have ``doc_id``, ``variant`` and ``start`` for every occurrence of the ``length``
-    bytes at ``source``. Each round looks further than the one before, and only at the repeats still growing.
+    ``roots`` and the result have ``source``, ``length`` and, for every occurrence, ``doc_id``, ``variant``, ``start``.
     """
     texts = docs.select("doc_id", variant(), text_bytes().alias("text"))
-    growing, finished, reach = _joined(staged(pieces)), [], _FIRST_REACH
+    growing, finished = roots.withColumn("reach", F.lit(_FIRST_REACH)), []
     while True:
-        text, start, before = F.col("text"), F.col("start"), F.least("start", F.lit(reach))
-        agreed = (
-            lookup(growing, texts, ["doc_id", "variant"])
-            .groupBy(_REPEAT)
-            .agg(
-                _common_bytes(F.reverse(F.hex(F.substring(text, start - before + 1, before)))).alias("left"),
-                _common_bytes(F.hex(F.substring(text, start + F.col("length") + 1, reach))).alias("right"),
-            )
+        rows = staged(_with_continuations(growing, texts))
+        branches = staged(_branches(rows))
+        is_crowded = (F.count("*") > capacity) | (F.sum(F.length("next")) > _BYTES_PER_GROUP)
+        groups = branches.groupBy("group", "reach").agg(
+            F.expr(f"min(left) = {DIVERSE} OR min(left) != max(left) AS is_diverse"),
+            (is_crowded & (F.col("reach") > 1)).alias("is_crowded"),
         )
-        grown = lookup(growing, staged(agreed), _REPEAT).select(
-            F.col("source").withField("start", F.col("source.start") - F.col("left")).alias("source"),
-            (F.col("length") + F.col("left") + F.col("right")).alias("length"),
-            "doc_id",
-            "variant",
-            (start - F.col("left")).alias("start"),
-            (F.greatest("left", "right") == reach).alias("may_grow"),
-        )
-        grown = staged(grown)
-        finished.append(grown.where(~F.col("may_grow")).drop("may_grow"))
-        growing, reach = grown.where("may_grow").drop("may_grow"), reach * _GROWTH
+        # If one byte precedes all occurrences of a group, it precedes those of every longer string too.
+        groups = staged(groups.where("is_diverse").select("group", "is_crowded"))
+        ready = lookup(branches, groups.where("NOT is_crowded"), "group", "left_semi")
+        in_order = ready.repartition("group").sortWithinPartitions("group", "next")
+        intervals = staged(map_batches(in_order, partial(_intervals, scan=scan), _INTERVALS))
+
+        nested = lookup(rows.drop("source", "next"), intervals, "branch")
+        nested = nested.withColumn("length", F.col("length") + F.col("further"))
+        finished.append(nested.where("further < reach").select(roots.columns))
+        further = nested.where("further = reach").selectExpr(*roots.columns, f"reach * {_GROWTH} AS reach")
+        crowded = lookup(rows, groups.where("is_crowded"), "group", "left_semi")
+        growing = staged(further.union(crowded.selectExpr(*roots.columns, f"reach div {_GROWTH}")))
         if growing.isEmpty():
-            return reduce(DataFrame.union, finished).distinct()
-
-
-def _joined(pieces: DataFrame) -> DataFrame:
-    """Make one piece of those that overlap and whose occurrences lie at the same distances from each other."""
-    start, end = F.col("source.start"), F.col("source.start") + F.col("length")
-    layout = F.bit_xor(F.xxhash64("doc_id", "variant", F.col("start") - start)).alias("layout")
-    alike = ["source.doc_id", "source.variant", "layout"]
-    in_order = Window.partitionBy(*alike).orderBy(start, "length")
-    continues = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) >= start
-    chains = (
-        pieces.groupBy(_REPEAT)
-        .agg(layout)
-        .withColumn("is_head", ~continues.eqNullSafe(True))
-        .withColumn("chain", F.count_if("is_head").over(in_order))
-        .withColumn("extent", F.max(end).over(Window.partitionBy(*alike, "chain")) - start)
+            return reduce(DataFrame.union, finished)
+
+
+def _with_continuations(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the byte to the ``left``, the ``next`` bytes, and digests that name the ``group`` and its ``branch``."""
+    group = F.md5(F.concat_ws(" ", "source.doc_id", "source.variant", "source.start", "length"))
+    left = F.expr(f"if(start = 0, {DIVERSE}, int(conv(hex(substring(text, start, 1)), 16, 10)))")
+    added = {"group": group, "left": left, "next": F.expr("substring(text, start + length + 1, reach)")}
+    rows = lookup(occurrences, texts, ["doc_id", "variant"]).withColumns(added).drop("text").distinct()
+    return rows.withColumn("branch", F.sha2(F.concat(F.unhex("group"), "next"), 256).substr(1, 32))
+
+
+def _branches(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("group", "reach", "branch", "next").agg(
+        F.min(F.struct(*_PLACE)).alias("first"),
+        F.least(F.count("*"), F.lit(2)).alias("n_suffixes"),
+        F.expr(f"if(min(left) = max(left), min(left), {DIVERSE}) AS left"),
     )
-    heads = staged(chains.where("is_head").select(*_REPEAT, "extent"))
-    return staged(lookup(pieces, heads, _REPEAT).drop("length").withColumnRenamed("extent", "length"))
 
 
-def _common_bytes(in_hex: Column) -> Column:
-    """Aggregate: how many bytes all values begin with, which is as many as the lowest and the highest share."""
-    lowest, highest = F.min(in_hex), F.max(in_hex)
-    agrees = F.zip_with(F.split(lowest, ""), F.split(highest, ""), lambda one, other: one.eqNullSafe(other))
-    return F.floor(F.coalesce(F.nullifzero(F.array_position(agrees, False)) - 1, F.length(lowest)) / 2)
+def _intervals(batches: Batches, scan: Scan) -> Batches:
+    """A row for each branch of each maximal interval. A branch that recurs enters the scan twice."""
+    for _, parts in runs(batches, "group"):
+        branches = pa.concat_batches(list(parts))
+        branch, copy = enumerate_each(branches["n_suffixes"].to_numpy())
+        suffixes, firsts = branches.take(branch), [tuple(first.values()) for first in branches["first"].to_pylist()]
+        # One is added, so that the group itself is an interval even if its branches part at once.
+        shared = [_common_length(*pair) + 1 for pair in pairwise(suffixes["next"].to_pylist())]
+        for length, low, high in scan([*shared, 0], suffixes["left"].to_pylist()):
+            members = branch[low:high][copy[low:high] == 0]
+            source = branches["first"].take(np.full(len(members), min(members, key=firsts.__getitem__)))
+            columns = [branches["branch"].take(members), source, np.full(len(members), length - 1)]
+            yield pa.record_batch(columns, ["branch", "source", "further"])
+
+
+def _common_length(one: bytes, other: bytes) -> int:
+    size = min(len(one), len(other))
+    return int(np.append(np.frombuffer(one, np.uint8, size) != np.frombuffer(other, np.uint8, size), True).argmax())

@@ -23,10 +23,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import enumerate_each
 from tallyhouse.llm.segments import BYTES, CAPACITY, Block, find_matches
 from tallyhouse.llm.spans import remove_matches
-from tallyhouse.llm.stitching import whole_repeats
-
-# In place of a preceding byte: there is none, or the suffixes of an interval have different ones.
-DIVERSE = -1
+from tallyhouse.llm.stitching import DIVERSE, whole_repeats
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 100, capacity: int = CAPACITY) -> DataFrame:
@@ -34,7 +31,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, capacity: int = CAPAC
 
     Earlier means in a document with a smaller ``doc_id``, or further left in the same one, even if the two
     overlap. Every row of ``docs`` gives one with ``doc_id``, ``n_bytes``, ``n_removed``, the removed ``spans``
-    and the ``kept`` bytes, which may have lost part of a character.
+    and the ``kept`` bytes, which may have lost part of a character. A very long text is searched in segments like
+    any other, but one task cuts it, with a few dozen times its size in memory.
     """
     matches = find_matches(docs, BYTES, min_length, partial(_later_occurrences, min_length=min_length), capacity)
     later = matches.where(F.col("source") < F.struct("doc_id", "variant", "start"))
@@ -42,14 +40,13 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, capacity: int = CAPAC
 
 
 def repeat_groups(docs: DataFrame, min_length: int = 100, capacity: int = CAPACITY) -> DataFrame:
-    """Maximal repeats of at least ``min_length`` bytes, with a row for each occurrence: its ``doc_id`` and ``start``.
+    """All maximal repeats of at least ``min_length`` bytes, with a row for each occurrence: ``doc_id`` and ``start``.
 
-    A repeat is known by its ``length`` and its ``source``, the place of its first occurrence. Together the
-    repeats cover every repeated string. One is left out only if each of its segments also occurs elsewhere, so
-    that it says nothing beyond the repeats that it is made of.
+    A repeat is known by its ``length`` and its ``source``, the place of its first occurrence. Repeats nest, so the
+    result can be far larger than the corpus: a line written n times over has n of them, with n²/2 occurrences.
     """
-    pieces = find_matches(docs, BYTES, min_length, partial(_all_occurrences, min_length=min_length), capacity)
-    return whole_repeats(docs, pieces).select("source", "length", "doc_id", "start")
+    roots = find_matches(docs, BYTES, min_length, partial(_outermost_occurrences, min_length=min_length), capacity)
+    return whole_repeats(docs, roots, maximal_intervals, capacity).select("source", "length", "doc_id", "start")
 
 
 def maximal_intervals(shared: list[int], preceding: list[int]) -> Iterator[tuple[int, int, int]]:
@@ -129,9 +126,11 @@ def _sort_suffixes(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return order, np.append(np.minimum(differs.argmax(axis=1), np.minimum(lengths[1:], lengths[:-1])), 0)
 
 
-def _all_occurrences(block: Block, min_length: int) -> np.ndarray:
+def _outermost_occurrences(block: Block, min_length: int) -> np.ndarray:
+    """All occurrences of the intervals that lie within no other. Parents come last, so each is a suffix's last row."""
     found = _occurrences(block, min_length)
-    return found.as_matches(~found.is_stand_in[found.suffix])
+    suffix, from_end = np.unique(found.suffix[::-1], return_index=True)
+    return found.as_matches(len(found.suffix) - 1 - from_end[~found.is_stand_in[suffix]])
 
 
 def _later_occurrences(block: Block, min_length: int) -> np.ndarray:

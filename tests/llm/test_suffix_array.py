@@ -85,14 +85,18 @@ def test_different_texts_with_one_id_are_separate_documents(spark):
     assert bag(result, "n_removed") == bag([(0,), (len(utf8(shared)),)])
 
 
-def test_groups_are_maximal_repeats_with_all_their_occurrences(spark):
+@pytest.mark.parametrize(("length", "capacity"), [(100, 1024), (30, 12)])
+def test_groups_are_all_maximal_repeats_with_all_their_occurrences(spark, length, capacity):
     dice = random.Random(2)
-    passage, before, after = prose(dice, 150), prose(dice, 40), prose(dice, 40)
-    texts = [prose(dice, 20) + passage + prose(dice, 20) for _ in range(6)]
-    texts += [before + passage + after] * 2 + [after, "ab" * 60, ""]
-    groups = defaultdict(set)
-    for row in suffix_array.repeat_groups(frame(spark, TEXTS, enumerate(texts))).collect():
+    passage, before, after, long = prose(dice, 150), prose(dice, 40), prose(dice, 40), prose(dice, 900)
+    texts = [prose(dice, 20) + passage[: 900 if capacity > 12 else 36] + prose(dice, 20) for _ in range(14)]
+    texts += [before + passage + after] * 2 + [after, "ab" * (length // 2 + 10), ""]
+    # Every part of the long text also occurs in a document that does not have all of it.
+    texts += [long, long, long[:4000], long[2000:], long[1500:2500] + before]
+    groups, docs = defaultdict(set), frame(spark, TEXTS, [*enumerate(texts), (0, texts[0]), (None, long)])
+    rows = suffix_array.repeat_groups(docs, length, capacity).collect()
+    for row in rows:
         groups[row.source.doc_id, row.source.start, row.length].add((row.doc_id, row.start))
-    assert all(min(places) == key[:2] for key, places in groups.items())
-    found = {(length, frozenset(places)) for (_, _, length), places in groups.items()}
-    assert found == maximal_repeats(dict(enumerate(map(utf8, texts))), 100)
+    assert len(set(rows)) == len(rows) and all(min(places) == key[:2] for key, places in groups.items())
+    found = {(size, frozenset(places)) for (_, _, size), places in groups.items()}
+    assert found == maximal_repeats(dict(enumerate(map(utf8, texts))), length)
