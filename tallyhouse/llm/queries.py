@@ -25,7 +25,7 @@ from tallyhouse.llm import (
 )
 from tallyhouse.llm.columns import document
 from tallyhouse.llm.staging import staged
-from tallyhouse.llm.tables import DOCUMENTS, EMBEDDINGS, LABELLED_EMBEDDINGS, LABELS, PAGES, read
+from tallyhouse.llm.tables import DOCUMENTS, EMBEDDINGS, LABELLED_EMBEDDINGS, LABELS, PAGES, URL_RULES, read
 from tallyhouse.sources.scratch import materialize
 
 # Decisions on whole sites and their sections, which go before the general blocklist.
@@ -64,6 +64,13 @@ def repeated_bytes(spark: SparkSession, data_dir: str, min_length: int = 100) ->
     return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, _digest("kept").alias("kept_sha256"))
 
 
+def maximal_repeats(spark: SparkSession, data_dir: str, min_length: int = 100) -> DataFrame:
+    """Every maximal repeat, known by its first occurrence and its length, with its ``starts`` in each document."""
+    groups = suffix_array.repeat_groups(read(spark, data_dir, DOCUMENTS), min_length)
+    first = (F.col("source")[name].alias(f"first_{name}") for name in ("doc_id", "start"))
+    return groups.groupBy(*first, "length", "doc_id").agg(F.sort_array(F.collect_list("start")).alias("starts"))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str, order: int = 4) -> DataFrame:
     """Each document's log10 probability under a byte model and a word baseline, both trained on four fifths."""
     docs = read(spark, data_dir, DOCUMENTS)
@@ -92,9 +99,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed: by the longest site ``rule`` that fits, or else by a ``blocklist_rule``."""
-    rules = urls.rule_table(spark, SITE_RULES + urls.STARTER_BLOCKLIST)
+def url_verdicts(spark: SparkSession, data_dir: str, rules_dir: str | None = None) -> DataFrame:
+    """Whether each page is allowed: by the longest site ``rule`` that fits, or else by a ``blocklist_rule``.
+
+    The blocklist is ``url_rules.parquet`` in ``rules_dir``, of any size, or else a short one to start with.
+    """
+    rules = urls.rule_table(spark, SITE_RULES if rules_dir else SITE_RULES + urls.STARTER_BLOCKLIST)
+    if rules_dir:
+        rules = rules.unionByName(read(spark, rules_dir, URL_RULES).withColumn("priority", F.lit(0)))
     is_site_rule = F.col("priority") == SITE_PRIORITY
     return urls.judge_urls(read(spark, data_dir, PAGES), rules).select(
         "page_id",
@@ -119,10 +131,12 @@ def copied_passages(spark: SparkSession, data_dir: str, min_words: int = 50) ->
     return cleaned.select("doc_id", "n_words", "n_removed", _digest("kept").alias("kept_sha256"))
 
 
-def source_mix(spark: SparkSession, data_dir: str, temperature: float = 2.0, seed: int = 0) -> DataFrame:
-    """One shuffled epoch of documents in which large sources are thinned and small ones repeated."""
+def source_mix(
+    spark: SparkSession, data_dir: str, weights: dict | None = None, temperature: float = 2.0, seed: int = 0
+) -> DataFrame:
+    """One shuffled epoch of documents, with sources at the given ``weights`` or else evened out by ``temperature``."""
     docs = read(spark, data_dir, DOCUMENTS)
-    return mixing.replicate(docs, mixing.repetition_rates(docs, temperature=temperature), seed)
+    return mixing.replicate(docs, mixing.repetition_rates(docs, weights, temperature), seed)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:

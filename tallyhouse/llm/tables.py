@@ -8,6 +8,7 @@ from tallyhouse.sources.tables import Folder, SchemaMismatch, Table
 DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
 LABELS = Table("labels", "doc_id bigint, quality int")
 PAGES = Table("pages", "page_id bigint, url string")
+URL_RULES = Table("url_rules", "verdict string, host string, path string")
 EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<double>")
 LABELLED_EMBEDDINGS = Table("embeddings", f"{EMBEDDINGS.ddl}, label string")
 

@@ -38,12 +38,15 @@ class Rule(NamedTuple):
 
 
 # Words in a host name that mark gambling, adult, drug-selling, advertising and spam sites.
-UNWANTED_HOST_WORDS = "casino poker bets betting adult porn xxx pills viagra ads adserver spam".split()
+UNWANTED_HOST_WORDS = "casino poker bets betting porn xxx viagra adserver spam".split()
+# These also occur in harmless names, such as that of an adult education centre, so they must be a whole label.
+UNWANTED_HOST_LABELS = ["adult", "pills", "ads"]
 # Paths of sign-in forms, shopping carts and administration pages, which hold no prose.
 UNWANTED_PATHS = ["/login^", "/signin^", "/cart^", "/checkout^", "/wp-admin^", "/wp-login^"]
 
 STARTER_BLOCKLIST = (
     *(Rule("block", f"*^{word}^*") for word in UNWANTED_HOST_WORDS),
+    *(Rule("block", f"{label}.*") for label in UNWANTED_HOST_LABELS),
     *(Rule("block", "*", path) for path in UNWANTED_PATHS),
 )
 
@@ -59,7 +62,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """Add the ``host`` and ``path`` of each row's ``url``, and the deciding ``rule``, its ``priority`` and ``verdict``.
 
     The host follows the first ``://``. A URL that is null or has no ``://`` has an empty host and path. Where no
-    rule fits, ``rule`` is null and the verdict is ``default``. Equal addresses are judged once.
+    rule fits, ``rule`` is null and the verdict is ``default``. Equal addresses are judged once. A very long one
+    is judged whole, and each candidate rule takes time in proportion to its length.
 
     Args:
         rules: A table of any size with the fields of ``Rule``. A rule with a null in any of them is ignored.
@@ -75,8 +79,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     # Spark compiles a pattern again whenever it differs from that of the row before.
     candidates = candidates.sortWithinPartitions("pattern")
     precedence = F.struct("priority", F.length("rule"), F.col("verdict") == "block", "rule", "verdict")
-    tested = candidates.select("address", F.when(F.regexp_like("address", "pattern"), precedence).alias("fit"))
-    fits = materialize(tested).dropna().groupBy("address").agg(F.max("fit").alias("fit"))
+    # Unlike a filter, a generator stays above the sort.
+    fit = F.explode(F.when(F.regexp_like("address", "pattern"), F.array(precedence))).alias("fit")
+    fits = materialize(candidates.select("address", fit)).groupBy("address").agg(F.max("fit").alias("fit"))
 
     judged = lookup(rows, materialize(fits), "address", "left")
     verdict = F.coalesce("fit.verdict", F.lit(default)).alias("verdict")
@@ -87,12 +92,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 def index_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
     """Each ``rule`` with its ``pattern``, under that literal ``token`` of its own which is rarest in ``tokens``."""
     host, path = lower_ascii(F.col("host")), F.col("path")
-    parts = F.lit(r"(?s)\A(?:[^/?]*\.)?"), _regex(host, "[^/?]*"), F.lit(r"(?=[/?]|\z)"), _regex(path, ".*")
+    template = r"(?s)\A(?>(?:[^/?]*?\.)??%s(?=[/?]|\z))(?>%s)"
     options = rules.dropna(subset=list(Rule._fields)).select(
         F.concat(host, path).alias("rule"),
         "verdict",
         "priority",
-        F.concat(*parts).alias("pattern"),
+        F.format_string(template, _regex(host, "[^/?]"), _regex(path, ".")).alias("pattern"),
         F.explode(_tokens(F.concat(host, F.lit(" "), path, F.lit("*")), _LITERAL_TOKEN)).alias("token"),
     )
     options = materialize(options)
@@ -107,6 +112,10 @@ def _tokens(text: Column, pattern: str) -> Column:
     return F.array_union(F.regexp_extract_all(text, F.lit(pattern), 0), F.array(F.lit(_ANY)))
 
 
-def _regex(pattern: Column, wildcard: str) -> Column:
+def _regex(pattern: Column, any_character: str) -> Column:
+    """The inside of an atomic group, which each wildcard closes and opens again.
+
+    What follows a wildcard is best matched as early as possible, so no match is ever tried again further on.
+    """
     escaped = F.regexp_replace(pattern, r"[\p{Punct}&&[^*^]]", r"\\$0")
-    return F.replace(F.replace(escaped, F.lit("^"), F.lit(_TOKEN_EDGE)), F.lit("*"), F.lit(wildcard))
+    return F.replace(F.replace(escaped, F.lit("^"), F.lit(_TOKEN_EDGE)), F.lit("*"), F.lit(f")(?>{any_character}*?"))

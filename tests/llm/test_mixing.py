@@ -5,9 +5,10 @@ from statistics import mean, variance
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import mixing
+from tallyhouse.llm import mixing, queries
+from tallyhouse.llm.tables import DOCUMENTS
 from tests.llm.corpus import TEXTS, with_clashing_columns
-from tests.support import AS_IF_LARGE, bag, frame, settings
+from tests.support import AS_IF_LARGE, bag, frame, settings, write_tables
 
 DOCS = f"{TEXTS}, source string"
 RATES = "source string, rate double"
@@ -35,6 +36,20 @@ def test_counts_are_poisson_quantiles_of_each_documents_hash(spark):
     assert (mean(of_null), variance(of_null)) == pytest.approx((2.5, 2.5), rel=0.1)
 
 
+@pytest.mark.parametrize("weights", [None, {"web": 1, None: 2}])
+def test_the_entry_point_equals_brute_force(spark, tmp_path, weights):
+    rows = [(key, "é" * (key % 7), "en", ["web", "web", "web", "books", None][key % 5], 0) for key in range(500)]
+    sizes = Counter()
+    for _, text, _, source, _ in rows:
+        sizes[source] += len(text.encode()) + 1
+    targets = weights or {source: math.sqrt(size) for source, size in sizes.items()}
+    rates = {of: targets.get(of, 0) / sum(targets.values()) * sizes.total() / size for of, size in sizes.items()}
+    draws = frame(spark, DOCUMENTS, rows).select("doc_id", "source", F.xxhash64(F.lit(0), "doc_id", "text")).collect()
+    counts = [(key, poisson_quantile((draw % 2**64 >> 11) / 2**53, rates[of])) for key, of, draw in draws]
+    mixed = queries.source_mix(spark, write_tables(tmp_path, {DOCUMENTS: rows}), weights)
+    assert bag(mixed, "doc_id", "copy") == bag((key, copy) for key, n in counts for copy in range(n))
+
+
 def test_the_mix_reaches_its_target_weights(spark):
     rows = [(key, "x" * 9, "web") for key in range(9000)] + [(key, "y" * 99, "books") for key in range(300)]
     docs = frame(spark, DOCS, rows + [(0, "z", "unnamed")])
