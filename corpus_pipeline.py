@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last
 return the columns that they were given. ``sf_dir`` holds ``documents.parquet`` and ``labels.parquet``.
+
+In every stage an empty table gives an empty one, and a very long text is processed whole, by one task that needs up
+to a few dozen times its size in memory.
 """
 
 from functools import partial
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe, mixing, pii, quality, simhash
 from tallyhouse.llm.tables import DOCUMENTS, LABELS, read
-from tallyhouse.sources.results import written_once
+from tallyhouse.sources.results import claim, written_once
 from tallyhouse.sources.scratch import scratch_folder, short_lived_scratch
 
 
@@ -54,8 +57,12 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply all stages to the documents in ``sf_dir``. Each result is written as Parquet and read by the next.
 
     With ``out_dir`` the results stay, each under its stage's name, and a stopped run resumes at the first missing one.
+    Raises ``SourceConflict`` if the results there come from other input files or other stages.
     """
     docs, folder = read(spark, sf_dir, DOCUMENTS), out_dir or scratch_folder(spark)
+    if out_dir:
+        inputs = {"documents": docs, "labels": read(spark, sf_dir, LABELS)}
+        claim(spark, out_dir, inputs, stages=[name for name, _ in STAGES], vocabulary=bpe.load_encoding().name)
     for name, stage in STAGES:
         with short_lived_scratch():
             docs = written_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))

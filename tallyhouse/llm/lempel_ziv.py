@@ -36,7 +36,8 @@ def remove_copied_passages(docs: DataFrame, min_words: int = 50, capacity: int =
     """Remove each word that lies in a run of ``min_words`` which a document with a smaller ``doc_id`` also has.
 
     Every row of ``docs`` gives one with ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` of word
-    positions, and the ``kept`` words joined by single spaces.
+    positions, and the ``kept`` words joined by single spaces. A very long text is parsed in segments like any other,
+    but one task splits it into words, with a few dozen times its size in memory.
     """
     result = remove_matches(docs, long_factors(docs, min_words, capacity), WORDS)
     return result.withColumnRenamed("n_units", "n_words").withColumn("kept", F.col("kept").cast("string"))

@@ -52,7 +52,8 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0, annotate: bool =
 
     A source without a rate is left out. The draw depends on ``seed``, ``doc_id`` and the text, either of which
     may be null; repeated rows each get the same count. With ``annotate``, rows gain their ``rate``, their ``copy``
-    number from 0, and the ``shuffle_key`` by which the result is sorted.
+    number from 0, and the ``shuffle_key`` by which the result is sorted. A very long text is never cut: it is shuffled
+    whole, once for each copy.
     """
     rows = packed(docs, origin=_origin(), draw=F.xxhash64(F.lit(seed), "doc_id", whole_text()))
     uniform = F.shiftrightunsigned("draw", 11) / 2.0**53

@@ -88,6 +88,7 @@ def score(docs: DataFrame, trie: ContextTrie, cache_slots: int = CACHE_SLOTS) ->
 
     The end symbol counts as a byte, so an empty text has a score too. Each slot of a broadcast table holds the
     most frequent gram that falls in it. All other grams walk the trie in a join, so its size changes no result.
+    A very long text is scored whole, a bounded number of grams at a time.
     """
     order = trie.order
     slots = trie.edges.where(F.col("order") == order).groupBy(F.col("gram") % cache_slots)

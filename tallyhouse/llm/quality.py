@@ -49,7 +49,8 @@ def measure(docs: DataFrame) -> DataFrame:
 
     The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_capitals``, ``n_digits``, ``n_lines`` (those
     with a word), ``n_dup_lines`` (those equal to an earlier one) and ``n_repeat_words`` (the words of any run
-    of five that the text holds more than once).
+    of five that the text holds more than once). A very long text is measured whole: its words are arrays in the
+    memory of one task, and its runs of five are sorted.
     """
     text = F.col("text")
 

@@ -53,6 +53,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits, so all texts without words are one
     group. A null ``doc_id`` is linked like any other, and names a group only if the group has no other id.
+    All shingles of a very long text count; one task holds its words, and only its fingerprint is shuffled.
     """
     prints = _fingerprints(docs, shingle_words)
     grouped = lookup(prints, _leaders(prints, max_distance), "fingerprint")

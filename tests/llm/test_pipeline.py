@@ -2,13 +2,15 @@ import inspect
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyhouse.llm import bpe, queries
 from tallyhouse.llm.staging import staged
-from tallyhouse.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from tallyhouse.llm.tables import DOCUMENTS, LABELLED_EMBEDDINGS, LABELS, PAGES
+from tallyhouse.sources.warehouse import SourceConflict
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
-from tests.support import bag, write_tables
+from tests.support import bag, files_in, stopped, write_tables
 
 ENTRY_POINTS = [
     function
@@ -19,7 +21,8 @@ ENTRY_POINTS = [
 
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys([DOCUMENTS, LABELS, PAGES, EMBEDDINGS], ()))
+    tables = DOCUMENTS, LABELS, PAGES, LABELLED_EMBEDDINGS
+    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(tables, ()))
 
 
 @pytest.mark.parametrize("entry_point", [*ENTRY_POINTS, corpus_pipeline.run])
@@ -27,14 +30,38 @@ def test_empty_tables_give_empty_results(spark, empty_dir, entry_point):
     assert entry_point(spark, empty_dir).collect() == []
 
 
-@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
-def test_a_stage_returns_the_columns_that_it_was_given(spark, empty_dir, stage):
+@pytest.fixture
+def odd_docs(spark, as_if_large):
     texts = [*ODD_TEXTS, prose(random.Random(0), 20_000)] * 2
     rows = [(key % len(ODD_TEXTS) or None, text, None, None, None) for key, text in enumerate(texts)]
-    docs = with_clashing_columns(spark, rows + rows, DOCUMENTS.ddl)
-    result = staged(stage(spark, docs, empty_dir))
-    assert result.dtypes == docs.dtypes
-    assert set() < set(bag(result, "doc_id", "text", "row")) <= set(bag(docs, "doc_id", "text", "row"))
+    return with_clashing_columns(spark, rows + rows, DOCUMENTS.ddl).withColumn("tags", F.create_map("row", "doc_id"))
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
+def test_a_stage_returns_the_columns_that_it_was_given(spark, empty_dir, odd_docs, stage):
+    result = staged(stage(spark, odd_docs, empty_dir))
+    assert result.dtypes == odd_docs.dtypes
+    columns = "doc_id", "text", "row", "tags"
+    assert set() < set(bag(result, *columns)) <= set(bag(odd_docs, *columns))
+
+
+def test_the_last_stage_encodes_every_odd_row(spark, empty_dir, odd_docs):
+    encoding, encoded = bpe.load_encoding(), corpus_pipeline.encode_tokens(spark, odd_docs, empty_dir).collect()
+    decoded = [(row.doc_id, encoding.decode(row.token_ids)) for row in encoded]
+    assert bag(decoded) == bag(odd_docs.select("doc_id", F.ifnull("text", F.lit(""))))
+
+
+def test_a_stopped_run_resumes_but_only_on_the_same_input(spark, tmp_path):
+    dice = random.Random(2)
+    documents = [(key, prose(dice, 60), "en", "web", None) for key in range(30)]
+    data_dir, out_dir = write_tables(tmp_path / "in", {DOCUMENTS: documents[1:], LABELS: []}), tmp_path / "out"
+    with stopped(at_publish=3):
+        corpus_pipeline.run(spark, data_dir, str(out_dir))
+    before = files_in(out_dir / "simhash_near_dedup")
+    assert not corpus_pipeline.run(spark, data_dir, str(out_dir)).isEmpty()
+    assert before and before == files_in(out_dir / "simhash_near_dedup")
+    with pytest.raises(SourceConflict, match="other documents"):
+        corpus_pipeline.run(spark, write_tables(data_dir, {DOCUMENTS: documents[:1]}), str(out_dir))
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
