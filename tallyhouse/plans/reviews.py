@@ -31,7 +31,6 @@ def period_review(spark: SparkSession, db: Tables, as_of: date) -> DataFrame:
 
     Those that go by the date of a payment skip payments. They still need every rental, since any may be paid late.
     """
-    db = Frames(**read_each(db, INPUTS))
     reports = {
         "top_renter": lambda: customers.top_renter(db, as_of),
         "top_films": lambda: films.top_films(db, as_of),

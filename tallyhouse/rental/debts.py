@@ -9,14 +9,16 @@ Both tables are derived from all rentals and payments once. After that the guard
 derived again only if something else has changed the rentals or has rewritten payments.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.changes import accumulate
 from tallyhouse.operators.grouping import ids_in, stacked
 from tallyhouse.operators.skew import reached
 from tallyhouse.rental.tables import CUSTOMER_DEBTS, PAYMENTS, RENTAL_MARKS, RENTALS
-from tallyhouse.sources.feed import has_outcome, is_type, journal_of, moment
+from tallyhouse.session import side_by_side
+from tallyhouse.sources.feed import has_outcome, is_type, journal_of, moment, new_calls
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Tables
 from tallyhouse.sources.tracking import Derived, Tracker
@@ -24,26 +26,19 @@ from tallyhouse.sources.warehouse import Run
 
 
 class Debts:
-    """What is known about the ids and customers of one batch of ``calls``.
+    """A run's batch of new calls of some types, with what is known about their ids and customers.
 
     Attributes:
+        calls: The result of ``new_calls``.
         ids: A row for each ``rental_id`` that the batch names. Before the batch it was ``stored`` as a rental,
             ``taken`` and ``prepaid``, or not; an unpaid rental has its ``customer_id``. See also ``first_calls``.
     """
 
-    def __init__(self, run: Run, calls: DataFrame):
-        tracker = Tracker(run, CUSTOMER_DEBTS.name)
-        others_payments = tracker.added_rows(PAYMENTS)
-        if tracker.is_current(RENTALS) and others_payments is not None:
-            self._marks, self._counts = Derived(run, RENTAL_MARKS), Derived(run, CUSTOMER_DEBTS)
-            mentions = stacked(calls, others_payments.selectExpr("rental_id", "true AS prepaid"))
-        else:
-            marks = materialize(derive_marks(run, _ids_used_by_calls(run)))
-            self._marks = Derived(run, RENTAL_MARKS, marks)
-            self._counts = Derived(run, CUSTOMER_DEBTS, count_debts(marks, _debtor("mark")))
-            mentions = calls.withColumn("prepaid", F.lit(False))
-
-        named = first_calls(mentions, F.max("prepaid").alias("prepaid"))
+    def __init__(self, run: Run, feed: DataFrame, *types: str):
+        steps = partial(new_calls, run, feed, *types), partial(_remembered, run)
+        self.calls, (self._marks, self._counts, others_payments) = side_by_side(run.spark, steps)
+        paid = others_payments.selectExpr("rental_id", "customer_id", "true AS prepaid")
+        named = first_calls(stacked(self.calls, paid), F.max("prepaid").alias("prepaid"))
         stored = reached(run.read(RENTALS).select("rental_id"), named, "rental_id").withColumn("stored", F.lit(True))
         known = named.join(reached(self._marks.rows, named, "rental_id"), "rental_id", "left")
         known = known.join(stored, "rental_id", "left").fillna(False)
@@ -117,14 +112,22 @@ def debts_besides(counts: DataFrame, customers: DataFrame, listed: DataFrame) ->
 def move_debts(counts: Derived, rentals: DataFrame, before: Column, after: Column) -> None:
     """Update the customers' ``counts`` for rentals whose debtor, or null, was ``before`` and is now ``after``."""
     moves = rentals.select(F.stack(F.lit(2), before, F.lit(-1), after, F.lit(1)).alias("customer_id", "n"))
-    moves = moves.dropna().groupBy("customer_id").agg(F.sum("n").alias("n_unpaid")).where("n_unpaid != 0")
-    moved = accumulate(reached(counts.rows, moves, "customer_id"), moves, ["customer_id"])
-    counts.update(moved, stays=F.col("n_unpaid") > 0)
+    counts.add(moves.dropna().groupBy("customer_id").agg(F.sum("n").alias("n_unpaid")).where("n_unpaid != 0"))
 
 
-def _debtor(mark: str) -> Column:
-    return F.when(F.col(mark) == "unpaid", F.col("customer_id"))
+def _remembered(run: Run) -> tuple[Derived, Derived, DataFrame]:
+    """The marks, the counts, and the payments that others have added since those were written."""
+    tracker = Tracker(run, CUSTOMER_DEBTS.name)
+    checks = partial(tracker.is_current, RENTALS), partial(tracker.added_rows, PAYMENTS)
+    is_current, others_payments = side_by_side(run.spark, checks)
+    if is_current and others_payments is not None:
+        return Derived(run, RENTAL_MARKS), Derived(run, CUSTOMER_DEBTS), others_payments
 
+    used_by_calls = journal_of(run, "rental_insert", "rental_delete").where(~has_outcome("not_found"))
+    marks = materialize(derive_marks(run, used_by_calls))
+    counts = count_debts(marks, _debtor("mark"))
+    return Derived(run, RENTAL_MARKS, marks), Derived(run, CUSTOMER_DEBTS, counts), run.read(PAYMENTS).limit(0)
 
-def _ids_used_by_calls(db: Tables) -> DataFrame:
-    return journal_of(db, "rental_insert", "rental_delete").where(~has_outcome("not_found"))
+
+def _debtor(mark: str) -> Column:
+    return F.when(F.col(mark) == "unpaid", F.col("customer_id"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import messages
 from tallyhouse.functions.text import fill
-from tallyhouse.operators.changes import accumulate, with_default
+from tallyhouse.operators.changes import accumulate
 from tallyhouse.operators.history import running_total
 from tallyhouse.operators.skew import reached
 from tallyhouse.rental import facts, guard
@@ -26,9 +26,8 @@ from tallyhouse.sources.warehouse import Run, Warehouse
 def take_in_rentals(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> None:
     """Decide new rentals as a batch during which nobody pays, so that no customer gets more than one."""
     run = warehouse.begin()
-    calls = new_calls(run, feed, "rental_insert")
-    debts = Debts(run, calls)
-    items = guard.open_items(debts)
+    debts = Debts(run, feed, "rental_insert")
+    calls, items = debts.calls, guard.open_items(debts)
     verdicts = record(run, guard.with_verdicts(calls, items, guard.accepted_without_settlements(items)), strict)
     debts.settle(verdicts)
     run.append(RENTALS, new_rentals(verdicts))
@@ -43,9 +42,8 @@ def replay_rentals(warehouse: Warehouse, feed: DataFrame, strict: bool = False)
     The payments are stored too, so that the next batch starts from the right debts.
     """
     run = warehouse.begin()
-    calls = new_calls(run, feed, "rental_insert", "payment_insert")
-    debts = Debts(run, calls)
-    items = guard.open_items(debts)
+    debts = Debts(run, feed, "rental_insert", "payment_insert")
+    calls, items = debts.calls, guard.open_items(debts)
     verdicts = record(run, guard.with_verdicts(calls, items, guard.accepted_in_turn(items)), strict)
     debts.settle(verdicts)
     run.append(RENTALS, new_rentals(verdicts))
@@ -58,14 +56,16 @@ def replay_rentals(warehouse: Warehouse, feed: DataFrame, strict: bool = False)
 def delete_rentals(warehouse: Warehouse, feed: DataFrame) -> None:
     """Remove stored rentals, paid or not. Only the first call that names one does anything."""
     run = warehouse.begin()
-    calls = new_calls(run, feed, "rental_delete")
+    # Deletes alone need no debts, but where the guard keeps some they must not go stale.
+    debts = None if run.read(RENTAL_MARKS).isEmpty() else Debts(run, feed, "rental_delete")
+    calls = debts.calls if debts else new_calls(run, feed, "rental_delete")
     firsts = calls.groupBy("rental_id").agg(F.min(moment()).alias("removed"))
     stored = reached(run.read(RENTALS).select("rental_id"), calls, "rental_id")
     effective = firsts.join(stored, "rental_id").select("removed.change_id", F.lit("deleted").alias("outcome"))
     verdicts = calls.join(effective, "change_id", "left").fillna("not_found", "outcome")
     verdicts = record(run, verdicts.withColumn("error", F.lit(None).cast("string")))
-    if not run.read(RENTAL_MARKS).isEmpty():
-        Debts(run, with_default(calls, "customer_id", F.lit(None).cast("bigint"))).settle(verdicts)
+    if debts:
+        debts.settle(verdicts)
     run.merge(RENTALS, deletes=verdicts.where(has_outcome("deleted")))
     run.append(NOTIFICATIONS, _notifications(verdicts))
     run.publish()
@@ -81,9 +81,8 @@ def replay_calls(warehouse: Warehouse, feed: DataFrame, strict: bool = False) ->
 
 def apply_calls(run: Run, feed: DataFrame, strict: bool = False) -> DataFrame:
     """``replay_calls`` as part of a larger run. Returns the calls with their outcomes."""
-    calls = new_calls(run, feed, "rental_insert", "payment_insert", "rental_delete")
-    debts = Debts(run, calls)
-    items = guard.open_items(debts)
+    debts = Debts(run, feed, "rental_insert", "payment_insert", "rental_delete")
+    calls, items = debts.calls, guard.open_items(debts)
     deletes = materialize(guard.first_deletes(items, calls))
     accepted = materialize(guard.accepted_in_turn(guard.settled_by_deletes(items, deletes)))
     created = items.sound.select("rental_id", "made.change_id").join(accepted, "change_id", "left_semi")

@@ -11,6 +11,7 @@ export, has changed the tables.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,11 +19,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import hour_of, month_of
 from tallyhouse.functions.money import from_cents, to_cents
 from tallyhouse.operators.calendar import signed_ends
-from tallyhouse.operators.changes import accumulate
 from tallyhouse.operators.grouping import stacked
 from tallyhouse.operators.skew import lookup, reached
 from tallyhouse.rental import facts, films, intake, tables
 from tallyhouse.rental.periodic import REPORT_MEASURES, report_rows
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.feed import has_outcome
 from tallyhouse.sources.scratch import materialize, short_lived_scratch
 from tallyhouse.sources.tracking import Derived, Tracker
@@ -92,9 +93,8 @@ def _carry_over(run: Run, verdicts: DataFrame, first_day: date | None, is_curren
     calls = calls.withColumn("day", F.greatest(F.col("changed_at").cast("date"), open_day))
 
     takings, categories, months = _stored_figures(run) if is_current else _recount(run)
-    paid_before = reached(takings.rows, calls, "rental_id")
-    takings.update(accumulate(paid_before, facts.paid_per_rental(intake.new_payments(calls)), ["rental_id"]))
-    changes = materialize(signed_changes(run, calls, paid_before))
+    takings.add(facts.paid_per_rental(intake.new_payments(calls)))
+    changes = materialize(signed_changes(run, calls, reached(takings.rows, calls, "rental_id")))
 
     is_open = F.col("change_date").eqNullSafe(open_day)
     reopens = not is_current or (last_day is not None and first_day <= last_day)
@@ -123,9 +123,10 @@ def _stored_figures(run: Run) -> tuple[Derived, Derived, DataFrame]:
 
 def _recount(run: Run) -> tuple[Derived, Derived, DataFrame]:
     """The same from all rentals and payments. A month that is in the report stays there, if only with zeros."""
-    takings = materialize(facts.paid_per_rental(run.read(tables.PAYMENTS)))
-    categories = materialize(films.rentals_per_category(run, run.read(tables.RENTALS)))
-    dated = facts.with_takings(tables.RENTALS.period(run.read(tables.RENTALS)), takings)
+    rentals, paid = run.read(tables.RENTALS), facts.paid_per_rental(run.read(tables.PAYMENTS))
+    counts = (partial(materialize, rows) for rows in (paid, films.rentals_per_category(run, rentals)))
+    takings, categories = side_by_side(run.spark, counts)
+    dated = facts.with_takings(tables.RENTALS.period(rentals), takings)
     months = dated.groupBy(month_of("rented_at").alias("month_start")).agg(*facts.sums(*REPORT_MEASURES))
     months = materialize(stacked(months, _stored_figures(run)[2].select("month_start")))
     return Derived(run, tables.RENTAL_TAKINGS, takings), Derived(run, tables.CATEGORIES, categories), months

@@ -33,14 +33,14 @@ def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int, partition
     files.move(spark, draft, path)
 
 
-def read_bucketed(scan: DataFrame, path: str) -> DataFrame | None:
-    """The rows of a ``scan`` of ``path``, read in a way that tells Spark about their buckets; None without any."""
+def with_buckets(scan: DataFrame, path: str) -> DataFrame:
+    """The rows of a ``scan`` of ``path``, read in a way that tells Spark about the folder's buckets, if it has any."""
     spark = scan.sparkSession
     if not (files.is_folder(spark, path) and files.exists(spark, f"{path}/{_NOTE}")):
-        return None
+        return scan
     note, location = json.loads(files.read_text(spark, f"{path}/{_NOTE}")), files.absolute(spark, path)
     if not {note["key"], *note["partitions"]} <= set(scan.columns):
-        return None
+        return scan
 
     columns = scan.schema.toDDL()
     name = "tallyhouse_" + sha256(f"{note['id']} {location} {columns}".encode()).hexdigest()[:32]

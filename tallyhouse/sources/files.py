@@ -44,9 +44,9 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 
 def listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """A row of ``LISTING`` for each data file at or below the ``paths``. None of the files is opened."""
+    """A row of ``LISTING`` for each data file that is now at or below the ``paths``. None of them is opened."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    modified = F.unix_micros("modificationTime").alias("modified")
+    modified = F.unix_micros("_metadata.file_modification_time").alias("modified")
     return found.select("_metadata.file_path", "_metadata.file_size", modified)
 
 

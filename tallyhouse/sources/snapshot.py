@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.dates import month_of
 from tallyhouse.operators.sizes import has_small_inputs
 from tallyhouse.sources import files
+from tallyhouse.sources.buckets import with_buckets
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import SchemaMismatch, Table, no_rows
 
@@ -78,7 +79,8 @@ class Snapshot:
         groups = [[path] for path in self.paths()] if self._months else [self.paths()]
         scans = [reader.parquet(*paths) for paths in groups if paths]
         if self.entry.in_place:
-            scans.insert(0, self.table.verify_files(reader.parquet(self.entry.source), among))
+            source = self.table.verify_files(reader.parquet(self.entry.source), among)
+            scans.insert(0, with_buckets(source, self.entry.source))
         if among is not None:
             scans = [scan.where(files.is_among(among)) for scan in scans]
         return reduce(DataFrame.unionByName, scans) if scans else no_rows(self.spark, self._schema)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import between, touches
 from tallyhouse.sources import files
-from tallyhouse.sources.buckets import read_bucketed
+from tallyhouse.sources.buckets import with_buckets
 from tallyhouse.sources.footers import incomplete_file
 
 # The column by which the first row of each streamed file tells where it comes from.
@@ -138,8 +138,7 @@ class Folder:
         scan = self.spark.read.schema(table.ddl).parquet(self._existing(table))
         month = [name for name in table.month_of(scan) if name not in table.schema.names]
         months = months if month else None
-        # Bucketed files were written by the library, and Spark refuses any other among them.
-        rows = read_bucketed(scan, self.location(table)) or table.verify_files(scan, partitions=months)
+        rows = with_buckets(table.verify_files(scan, partitions=months), self.location(table))
         rows = rows if months is None else rows.where(months)
         return rows if rows.columns == table.schema.names else rows.select(*table.schema.names, *month)
 

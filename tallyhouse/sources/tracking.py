@@ -11,9 +11,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.changes import accumulate
+from tallyhouse.operators.skew import reached
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Run
 
@@ -47,17 +48,12 @@ class Tracker:
         if self.is_current(table):
             return run.read(table).limit(0)
 
-        present, known = materialize(run.snapshot(table).files()), run.read(read)
+        present, known = run.snapshot(table).files(), run.read(read)
         run.replace(read, present)
-        both = known.selectExpr("*", "1 AS side").union(present.selectExpr("*", "-1"))
-        balances, balance = both.groupBy(known.columns).agg(F.sum("side").alias("balance")), F.col("balance")
-        # These are no more paths than Spark holds to plan a scan of the table.
-        added = F.collect_list(F.when(balance < 0, F.col("file_path")))
-        n_known, n_gone, paths = balances.agg(F.count_if(balance == 0), F.count_if(balance > 0), added).first()
-        if n_gone or not n_known:
+        if not run.snapshot(read).paths() or (added := _added_files(known, present)) is None:
             log.info("deriving %s from all of %s", self._name, table.name)
             return None
-        return run.snapshot(table).rows(among=paths)
+        return run.snapshot(table).rows(among=added)
 
 
 class Derived:
@@ -78,3 +74,21 @@ class Derived:
         else:
             untouched = self.rows.join(changes, list(self._table.key), "left_anti")
             self._run.replace(self._table, upserts.unionByName(untouched))
+
+    def add(self, additions: DataFrame) -> None:
+        """Write a table of totals, keyed by one id, with ``additions``. A key goes when its first total is 0."""
+        (key,), (_, *measures) = self._table.key, self._table.schema.names
+        if self._is_stored:
+            self.update(accumulate(reached(self.rows, additions, key), additions, [key]), F.col(measures[0]) != 0)
+        else:
+            totals = self.rows.unionByName(additions).groupBy(key).agg(*(F.sum(name).alias(name) for name in measures))
+            self._run.replace(self._table, totals.where(F.col(measures[0]) != 0))
+
+
+def _added_files(known: DataFrame, present: DataFrame) -> list[str] | None:
+    """The paths that are new, or None if a known file is gone. Spark holds as many to plan any scan of the table."""
+    both = known.selectExpr("*", "1 AS side").union(present.selectExpr("*", "-1"))
+    balances, balance = both.groupBy(known.columns).agg(F.sum("side").alias("balance")), F.col("balance")
+    new_path = F.when(balance < 0, F.col("file_path"))
+    is_gone, added = balances.agg(F.bool_or(balance > 0), F.collect_list(new_path)).first()
+    return None if is_gone else added

@@ -106,6 +106,7 @@ def call(day, kind, rental_id, customer_id=None):
 
 def test_late_calls_overturn_streamed_decisions(spark, warehouse, data_dir):
     deliveries = [
+        [call(0, "heartbeat", None)],
         [call(20, "rental_insert", 10, 1), call(30, "rental_insert", 11, 1), call(40, "rental_insert", 12, 7)],
         # The payment frees customer 1 for rental 10. The delete comes before any insert of rental 12.
         [call(10, "payment_insert", 1), call(35, "rental_delete", 12), call(50, "rental_insert", 13, 7)],
@@ -113,7 +114,7 @@ def test_late_calls_overturn_streamed_decisions(spark, warehouse, data_dir):
         [call(15, "rental_insert", 10, 8), call(5, "rental_insert", 12, 8), call(45, "rental_insert", 14, 8)],
     ]
     rentals, arrived = pq.read_table(f"{data_dir}/rentals.parquet").to_pylist(), []
-    for delivery, accepted in zip(deliveries, [{40}, {20, 40}, {5, 30, 45, 50}]):
+    for delivery, accepted in zip(deliveries, [set(), {40}, {20, 40}, {5, 30, 45, 50}]):
         arrived += delivery
         result = stream_rental_guard(spark, write_tables(data_dir, {CHANGE_FEED: delivery}), warehouse.root)
         assert {key for (key,) in bag(result.where("outcome = 'accepted'"), "change_id")} == accepted

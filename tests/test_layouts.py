@@ -114,6 +114,14 @@ def test_any_session_finds_the_buckets_and_the_months_of_a_copy(spark, awkward_d
     assert re.search(r"PartitionFilters: \[[^]]*paid_month#\d+ >= 2024-10-01", plan)
 
 
+@pytest.mark.parametrize("job", [queries.refresh_balances_due, queries.rental_ledger])
+def test_jobs_that_start_from_a_copy_use_its_buckets(spark, awkward_dir, copy_dir, as_if_large, job):
+    with logged_work(spark) as work:
+        result = job(spark, str(copy_dir))
+    assert work.shuffle_keys and "rental_id" not in work.shuffle_keys
+    assert_matches_sql(job, result, awkward_dir)
+
+
 def test_a_copy_is_not_continued_with_other_buckets(spark, awkward_dir, copy_dir):
     with pytest.raises(SourceConflict, match="other buckets"):
         plans.reporting_copy(spark, awkward_dir, str(copy_dir), buckets=4)
