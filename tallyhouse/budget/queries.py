@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse import views
 from tallyhouse.budget import calls, incomes, periodic, reports, sync, tables
 from tallyhouse.defaults import RUN_DATE
-from tallyhouse.functions.dates import at_hour, instant
+from tallyhouse.functions.dates import at_hour
 from tallyhouse.functions.money import TOTAL
 from tallyhouse.sources.feed import CHANGE_FEED, calls_of, has_outcome, journal_of, read_feed, with_call_counts
 from tallyhouse.sources.warehouse import open_tables, open_warehouse
@@ -168,7 +168,7 @@ def external_budget_sync(
     outside_dir: str | None = None,
     run_at: datetime = at_hour(RUN_DATE),
 ) -> DataFrame:
-    """Synchronise with the outside extract in ``outside_dir``, or else ``data_dir``, and return the actions taken."""
+    """Synchronise with the outside extract in ``outside_dir``, or else ``data_dir``, and account for each budget."""
     warehouse = open_warehouse(spark, out_dir, data_dir)
     sync.sync_budgets(warehouse, open_tables(spark, outside_dir or data_dir), run_at)
-    return warehouse.read(tables.SYNC_ACTIONS).where(F.col("synced_at") == instant(run_at)).drop("synced_at")
+    return sync.sync_report(warehouse.current(), run_at)

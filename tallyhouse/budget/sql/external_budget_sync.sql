@@ -1,39 +1,38 @@
-WITH versions AS (SELECT DISTINCT budget_id, budget_name, amount, budget_date FROM outside_budgets),
+WITH posted AS (
+    SELECT budget_id, count(*) AS n_posted, if(count(amount) = count(*), sum(amount), NULL) AS charge
+    FROM (
+        SELECT budget_id, amount, spent_at FROM outside_expenses
+        EXCEPT ALL
+        SELECT budget_id, amount, spent_at FROM expenses
+    )
+    GROUP BY budget_id
+),
+ours AS (
+    SELECT budget_id, {budget_name: budget_name, amount: if(n_posted > 0, amount - charge, amount)::DECIMAL(20, 2),
+        budget_date: budget_date} AS stored
+    FROM budgets LEFT JOIN posted USING (budget_id)
+),
 theirs AS (
-    SELECT *, count(*) OVER (PARTITION BY budget_id) AS n_versions
-    FROM versions
-    QUALIFY row_number() OVER (
-        PARTITION BY budget_id ORDER BY budget_name NULLS FIRST, amount NULLS FIRST, budget_date NULLS FIRST
-    ) = 1
+    SELECT DISTINCT budget_id, {budget_name: budget_name, amount: amount::DECIMAL(20, 2),
+        budget_date: budget_date} AS offered
+    FROM outside_budgets
 ),
-missing AS (
-    SELECT budget_id, amount, spent_at FROM outside_expenses
-    EXCEPT ALL
-    SELECT budget_id, amount, spent_at FROM expenses
+decided AS (
+    SELECT
+        *,
+        CASE
+            WHEN stored IS NOT DISTINCT FROM offered THEN 'none'
+            WHEN stored IS NULL THEN 'insert'
+            WHEN offered IS NULL THEN 'delete'
+            ELSE 'update'
+        END AS action,
+        CASE
+            WHEN action IN ('insert', 'update') AND length(offered.budget_name) > 100 THEN 'name too long'
+            WHEN action = 'insert' AND offered.amount < 0 THEN 'El monto no puede ser negativo'
+            WHEN action = 'delete' AND (n_posted > 0 OR budget_id IN (SELECT budget_id FROM expenses))
+            THEN 'No se puede eliminar un presupuesto con gastos asociados'
+        END AS error
+    FROM ours FULL JOIN theirs USING (budget_id) FULL JOIN posted USING (budget_id)
 )
-SELECT budget_id, 'add_expenses' AS action, count(*) AS n_rows, NULL::VARCHAR AS error FROM missing GROUP BY budget_id
-UNION ALL
-SELECT
-    budget_id,
-    'delete',
-    1,
-    CASE
-        WHEN budget_id IN (SELECT budget_id FROM expenses UNION SELECT budget_id FROM outside_expenses)
-        THEN 'No se puede eliminar un presupuesto con gastos asociados'
-    END
-FROM budgets ANTI JOIN theirs USING (budget_id)
-UNION ALL
-SELECT
-    t.budget_id,
-    if(b.budget_id IS NULL, 'insert', 'update'),
-    n_versions,
-    CASE
-        WHEN t.budget_id IS NULL OR n_versions > 1 THEN 'bad key'
-        WHEN length(t.budget_name) > 100 THEN 'name too long'
-        WHEN b.budget_id IS NULL AND t.amount < 0 THEN 'El monto no puede ser negativo'
-    END
-FROM theirs t LEFT JOIN budgets b ON b.budget_id = t.budget_id
-WHERE b.budget_id IS NULL
-    OR b.budget_name IS DISTINCT FROM t.budget_name
-    OR b.amount IS DISTINCT FROM t.amount
-    OR b.budget_date IS DISTINCT FROM t.budget_date
+SELECT budget_id, action, error, unnest(if(error IS NULL, offered, stored)), coalesce(n_posted, 0) AS n_posted
+FROM decided

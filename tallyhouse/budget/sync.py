@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import messages
@@ -15,10 +15,13 @@ from tallyhouse.budget.tables import (
     OUTSIDE_BUDGETS,
     OUTSIDE_EXPENSES,
     SYNC_ACTIONS,
+    SYNC_QUARANTINE,
 )
 from tallyhouse.functions.dates import instant
+from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators.changes import missing_rows
-from tallyhouse.operators.grouping import ids_in
+from tallyhouse.operators.grouping import ids_in, stacked
+from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.scratch import materialize, short_lived_scratch
 from tallyhouse.sources.tables import Tables
 from tallyhouse.sources.warehouse import Warehouse
@@ -28,53 +31,73 @@ _VALUES = ("budget_name", "amount", "budget_date")
 
 @short_lived_scratch()
 def sync_budgets(warehouse: Warehouse, outside: Tables, run_at: datetime) -> None:
-    """Daily: make the budgets those of ``outside``, add the expenses that only it has, and record each action.
+    """Daily: post the expenses that only ``outside`` has, then make the budgets its own, and record each action.
 
-    The office's own guards hold as for any call: a new budget may not be negative, no name may be too long,
-    and a budget with expenses is not deleted. A budget keeps its status, and is left alone if the extract
-    contradicts itself about it. Expenses are never removed, and are not subtracted, because the extract's amounts
-    are taken as they are. Only the differences are written.
+    A posted expense is taken off its budget and logged, so a budget that differs only by those needs no update. The
+    office's own guards hold as for any call: a new budget may not be negative, no name may be too long, and a budget
+    with expenses is not deleted. A refused action is quarantined and stops nothing else. A budget keeps its status,
+    and is not updated if the extract contradicts itself about it. Expenses are never removed, and only the
+    differences are written.
     """
     run = warehouse.begin("sync_budgets", run_at)
     if run.done:
         return
-    expenses = run.read(EXPENSES).select(EXPENSES.schema.names)
-    missing = materialize(missing_rows(outside.read(OUTSIDE_EXPENSES).select(expenses.columns), expenses))
-    budgets = run.read(BUDGETS)
-    differences = materialize(_differences(budgets, outside.read(OUTSIDE_BUDGETS), expenses.union(missing)))
+    expenses, now = run.read(EXPENSES).select(EXPENSES.schema.names), instant(run_at)
+    posted = materialize(missing_rows(outside.read(OUTSIDE_EXPENSES).select(expenses.columns), expenses))
+    budgets = rules.subtract_expenses(run.read(BUDGETS), posted, "left")
+    changes = materialize(_changes(budgets, outside.read(OUTSIDE_BUDGETS), expenses, posted))
 
-    def applied(*actions: str) -> DataFrame:
-        return differences.where(F.col("error").isNull() & F.col("action").isin(*actions)).select(budgets.columns)
+    def applied(*actions: str) -> Column:
+        return F.col("error").isNull() & F.col("action").isin(*actions)
 
-    run.merge(BUDGETS, applied("insert", "update"), deletes=applied("delete"))
-    run.append(DELETED_BUDGETS, applied("delete"))
-    run.append(BUDGET_LOG, rules.log_entries(applied("update"), instant(run_at)))
-    run.append(EXPENSES, missing)
-    added = missing.groupBy("budget_id").agg(F.lit("add_expenses").alias("action"), F.count("*").alias("n_rows"))
-    actions = differences.select("budget_id", "action", "n_rows", "error").unionByName(added, allowMissingColumns=True)
-    run.append(SYNC_ACTIONS, actions.withColumn("synced_at", instant(run_at)))
+    charged = F.expr("was_stored AND n_posted > 0")
+    deleted = changes.where(applied("delete")).select(budgets.columns)
+    run.merge(BUDGETS, changes.where(applied("insert", "update") | charged).select(budgets.columns), deleted)
+    run.append(DELETED_BUDGETS, deleted)
+    run.append(EXPENSES, posted)
+    subtractions = lookup(posted, changes.where(charged).select("budget_id"), "budget_id", "left_semi")
+    run.append(BUDGET_LOG, rules.log_entries(stacked(subtractions, changes.where(applied("update"))), now))
+    stamped = changes.withColumn("synced_at", now)
+    run.append(SYNC_ACTIONS, stamped.select(SYNC_ACTIONS.schema.names))
+    refused = stamped.where(F.col("error").isNotNull())
+    run.append(SYNC_QUARANTINE, refused.select("synced_at", "budget_id", "action", "theirs.*", "error"))
     run.publish()
 
 
-def _differences(budgets: DataFrame, extract: DataFrame, expenses: DataFrame) -> DataFrame:
-    """Each budget that differs, as it should become, with the ``action`` needed and the ``error`` that bars it."""
-    # Posting expenses may have widened the stored amounts, so both sides are compared in the stored types.
+def sync_report(db: Tables, run_at: datetime) -> DataFrame:
+    """Every budget as it is stored, and every other id that a sync met, with what that sync did about it."""
+    actions = db.read(SYNC_ACTIONS).where(F.col("synced_at") == instant(run_at))
+    budgets = db.read(BUDGETS).select("budget_id", *_VALUES).withColumn("amount", F.col("amount").cast(TOTAL))
+    figures = (F.max(name).alias(name) for name in ("action", "error", *_VALUES, "n_posted"))
+    return stacked(budgets, actions).groupBy("budget_id").agg(*figures).fillna({"action": "none", "n_posted": 0})
+
+
+def _changes(budgets: DataFrame, extract: DataFrame, expenses: DataFrame, posted: DataFrame) -> DataFrame:
+    """Each id with an ``action`` or ``n_posted`` expenses: its budget as it becomes, and the ``error``, if any."""
     record = F.struct(*(F.col(name).cast(budgets.schema[name].dataType).alias(name) for name in _VALUES))
-    versions = extract.select("budget_id", record.alias("theirs")).distinct()
-    theirs = versions.groupBy("budget_id").agg(F.min("theirs").alias("theirs"), F.count("*").alias("n_rows"))
-    spent = ids_in(expenses, "budget_id").withColumn("has_expenses", F.lit(True))
-    ours = budgets.withColumn("ours", record).join(spent, "budget_id", "left")
-    action = F.when(F.col("ours").isNull(), "insert").when(F.col("theirs").isNull(), "delete").otherwise("update")
-    values = {name: F.coalesce("theirs", "ours")[name] for name in _VALUES}
+    theirs = extract.groupBy("budget_id").agg(F.min(record).alias("theirs"), F.max(record).alias("rival"))
+    spent = ids_in(expenses.union(posted), "budget_id").withColumn("has_expenses", F.lit(True))
+    both = (
+        budgets.withColumn("ours", record)
+        .join(spent, "budget_id", "left")
+        .join(theirs, "budget_id", "full")
+        .join(posted.groupBy("budget_id").agg(F.count("*").alias("n_posted")), "budget_id", "full")
+        .fillna(0, "n_posted")
+    )
+    action = (
+        F.when(F.expr("ours <=> theirs"), "none")
+        .when(F.col("ours").isNull(), "insert")
+        .when(F.col("theirs").isNull(), "delete")
+        .otherwise("update")
+    )
     error = (
-        F.when(F.col("budget_id").isNull() | (F.col("n_rows") > 1), messages.BAD_KEY)
+        F.when(F.expr("theirs IS NOT NULL AND (budget_id IS NULL OR theirs != rival)"), messages.BAD_KEY)
         .when(F.col("action") == "insert", rules.insert_error())
         .when(F.col("action") == "update", rules.name_error())
-        .when(F.col("has_expenses"), messages.BUDGET_HAS_EXPENSES)
-    )
-    return (
-        ours.join(theirs, "budget_id", "full")
-        .where(~F.col("ours").eqNullSafe(F.col("theirs")))
-        .withColumns({**values, "action": action, "n_rows": F.coalesce("n_rows", F.lit(1))})
-        .select(*budgets.columns, "action", "n_rows", error.alias("error"))
+        .when(F.expr("action = 'delete' AND has_expenses"), messages.BUDGET_HAS_EXPENSES)
     )
+    proposed = both.withColumns({name: F.col("theirs")[name] for name in _VALUES} | {"action": action})
+    decided = proposed.where("action != 'none' OR n_posted > 0").withColumn("error", error)
+    final = F.coalesce(F.when(F.col("error").isNull(), F.col("theirs")), "ours")
+    outcome = {name: final[name] for name in _VALUES} | {"was_stored": F.col("ours").isNotNull()}
+    return decided.withColumns(outcome).drop("ours", "rival", "has_expenses")

@@ -34,7 +34,12 @@ MONTHLY_SUMMARIES = Table(
 )
 SYNC_ACTIONS = Table(
     "budget_sync_actions",
-    "synced_at timestamp_ntz, budget_id bigint, action string, n_rows bigint, error string",
+    "synced_at timestamp_ntz, budget_id bigint, action string, n_posted bigint, error string",
+)
+SYNC_QUARANTINE = Table(
+    "budget_sync_quarantine",
+    """synced_at timestamp_ntz, budget_id bigint, action string, budget_name string, amount decimal(20,2),
+    budget_date date, error string""",
 )
 SCHEDULE_RUNS = Table(
     "budget_schedule_runs",

@@ -63,37 +63,43 @@ def test_the_purge_keeps_undated_entries_and_loses_nothing_in_a_stop(spark, tmp_
 
 
 def test_sync_applies_the_differences_that_pass_the_guards(spark, tmp_path):
-    def budget(key, name="same", amount="1"):
-        return (key, name, money(amount), None, None)
+    def budget(key, name="same", amount="1", status="ABIERTO"):
+        return (key, name, money(amount), None, status)
 
-    lunch, taxi = (4, money("9"), None), (5, None, datetime(2025, 1, 1))
-    ours = {BUDGETS: [budget(key) for key in range(1, 8)], EXPENSES: [lunch, (1, money("3"), None)]}
-    extract = [budget(1), budget(2, None), budget(6, "x" * 101), budget(7, "a"), budget(7, "b")]
+    lunch, taxi, stray = (4, money("9"), None), (5, None, datetime(2025, 1, 1)), (None, money("1"), None)
+    posted = [lunch, lunch, taxi, stray, (1, money("3"), None), (8, money("5"), None)]
+    ours = {BUDGETS: [budget(key) for key in range(1, 8)], EXPENSES: [lunch, (1, money("2"), None)]}
+    extract = [budget(1, amount="-2"), budget(2, None), budget(6, "x" * 101), budget(7, "a"), budget(7, "b")]
     extract += [budget(8), budget(9, amount="-1"), budget(None)]
-    theirs = {OUTSIDE_BUDGETS: [row[:-1] for row in extract * 2], OUTSIDE_EXPENSES: [lunch, lunch, lunch, taxi]}
+    theirs = {OUTSIDE_BUDGETS: [row[:-1] for row in extract * 2], OUTSIDE_EXPENSES: [lunch, *posted]}
     data_dir = write_tables(tmp_path / "ours", ours)
     outside_dir = write_tables(tmp_path / "theirs", theirs)
 
     def sync(day):
         out_dir, run_at = str(tmp_path / "out"), datetime(2025, 4, day)
-        return bag(queries.external_budget_sync(spark, data_dir, out_dir, outside_dir, run_at))
+        result = queries.external_budget_sync(spark, data_dir, out_dir, outside_dir, run_at)
+        return bag(result, "budget_id", "action", "error", "n_posted")
 
     refused = [
-        (4, "delete", 1, messages.BUDGET_HAS_EXPENSES),
-        (5, "delete", 1, messages.BUDGET_HAS_EXPENSES),
-        (6, "update", 1, messages.NAME_TOO_LONG),
-        (7, "update", 2, messages.BAD_KEY),
-        (9, "insert", 1, messages.NEGATIVE_BUDGET),
-        (None, "insert", 1, messages.BAD_KEY),
+        (4, "delete", messages.BUDGET_HAS_EXPENSES, 2),
+        (5, "delete", messages.BUDGET_HAS_EXPENSES, 1),
+        (6, "update", messages.NAME_TOO_LONG, 0),
+        (7, "update", messages.BAD_KEY, 0),
+        (9, "insert", messages.NEGATIVE_BUDGET, 0),
+        (None, "insert", messages.BAD_KEY, 1),
     ]
-    applied = [(2, "update", 1), (3, "delete", 1), (8, "insert", 1), (4, "add_expenses", 2), (5, "add_expenses", 1)]
-    assert sync(1) == sync(1) == bag(refused + [(*action, None) for action in applied])
-    assert sync(2) == bag(refused)
-
+    applied = [(1, "none", None, 1), (2, "update", None, 0), (3, "delete", None, 0), (8, "insert", None, 1)]
+    with stopped():
+        sync(1)
+    assert sync(1) == sync(1) == bag(refused + applied)
     warehouse = Warehouse(spark, tmp_path / "out")
-    assert bag(warehouse.read(BUDGETS)) == bag([budget(2, None)] + [budget(key) for key in (1, 4, 5, 6, 7, 8)])
-    assert bag(warehouse.read(EXPENSES)) == bag(ours[EXPENSES] + [lunch, lunch, taxi])
-    assert bag(warehouse.read(BUDGET_LOG)) == bag([(2, "ACTUALIZADO", datetime(2025, 4, 1))])
+    assert bag(warehouse.read(tables.SYNC_QUARANTINE), "budget_id", "action", "error") == bag(r[:3] for r in refused)
+    assert sync(2) == bag([(*row[:3], 0) for row in refused] + [(key, "none", None, 0) for key in (1, 2, 8)])
+
+    changed = [budget(1, amount="-2"), budget(2, None), budget(4, amount="-17"), budget(5, amount=None)]
+    assert bag(warehouse.read(BUDGETS)) == bag([*changed, budget(6), budget(7), budget(8, status=None)])
+    assert bag(warehouse.read(EXPENSES)) == bag(ours[EXPENSES] + posted)
+    assert bag(warehouse.read(BUDGET_LOG)) == bag((key, "ACTUALIZADO", datetime(2025, 4, 1)) for key in (1, 2, 4, 4, 5))
 
 
 def test_jobs_build_on_each_other_once_amounts_have_outgrown_their_type(spark, tmp_path):
