@@ -8,7 +8,7 @@ from tests import awkward
 from tests.event_log import UNSCALABLE, logged_work
 from tests.support import AS_IF_LARGE, settings, write_tables
 
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -21,9 +21,9 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Europe/Madrid",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
-            # The inputs are tiny, so start-up costs are all that counts.
+            # The inputs are tiny, so planning and start-up costs are all that counts.
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_START_JVM,
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.artifact.isolation.enabled": "false",
