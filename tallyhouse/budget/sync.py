@@ -68,8 +68,9 @@ def sync_report(db: Tables, run_at: datetime) -> DataFrame:
     """Every budget as it is stored, and every other id that a sync met, with what that sync did about it."""
     actions = db.read(SYNC_ACTIONS).where(F.col("synced_at") == instant(run_at))
     budgets = db.read(BUDGETS).select("budget_id", *_VALUES).withColumn("amount", F.col("amount").cast(TOTAL))
-    figures = (F.min(name).alias(name) for name in ("action", "error", *_VALUES, "n_posted"))
-    return stacked(budgets, actions).groupBy("budget_id").agg(*figures).fillna({"action": "none", "n_posted": 0})
+    values = (F.min(name).alias(name) for name in ("action", "error", *_VALUES))
+    report = stacked(budgets, actions).groupBy("budget_id").agg(*values, F.sum("n_posted").alias("n_posted"))
+    return report.fillna({"action": "none", "n_posted": 0})
 
 
 def _changes(budgets: DataFrame, extract: DataFrame, expenses: DataFrame, posted: DataFrame) -> DataFrame:
