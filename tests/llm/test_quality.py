@@ -4,12 +4,13 @@ from fractions import Fraction
 from math import comb
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import quality, queries
 from tallyhouse.llm.tables import DOCUMENTS, LABELS, read
 from tests.llm.corpus import TEXTS, prose, utf8, with_clashing_columns
-from tests.support import bag, frame, plan_of
+from tests.support import bag, frame, plan_of, write_tables
 
 BASE = "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
 
@@ -101,6 +102,36 @@ def test_the_bound_holds_where_the_proposal_would_break_it(spark):
         assert row.p_value <= 0.05 / 3
 
 
+def test_the_entry_point_keeps_what_a_plain_search_for_the_cutoff_keeps(spark, tmp_path):
+    # Each text has 200 characters in words, so a symbol is one step of the rule, and no other rule has anything to see.
+    dice = random.Random(5)
+    rows = [(lang, dice.randrange(100), 1) for lang in ("en", "es") for _ in range(600)]
+    rows += [(lang, dice.randrange(low, 110), 0) for lang, low in (("en", 85), ("es", 97)) for _ in range(1500)]
+
+    def text(n_symbols):
+        return " ".join([*(letter * 4 for letter in "abcdefghijklmnopqrst"), ("#" * n_symbols).ljust(120, "z")])
+
+    def most_symbols(lang):
+        parts = [[], []]
+        for key, (of, *row) in enumerate(rows):
+            signed_hash = (xxhash.xxh64_intdigest(key.to_bytes(8, "little"), 42) + 2**63) % 2**64 - 2**63
+            parts[signed_hash % 3 > 0] += [row] * (of == lang)
+        seen, good = sorted({n for n, _ in parts[0]}), [n for n, is_good in parts[1] if is_good]
+        _, proposal = max(
+            (sum(1 - 6 * is_good for n, is_good in parts[0] if n >= high), Fraction(low + high - 1, 2))
+            for low, high in zip(seen, seen[1:])
+        )
+        ladder = (200 - (200 - proposal) * level / 20 for level in range(1, 21))
+        return min(most for most in ladder if exact_cdf(sum(n > most for n in good), len(good), 0.05) <= 0.05 / 2)
+
+    limits = {lang: most_symbols(lang) for lang in ("en", "es")}
+    documents = [{"doc_id": key, "lang": lang, "text": text(n)} for key, (lang, n, _) in enumerate(rows)]
+    data_dir = write_tables(tmp_path, {DOCUMENTS: documents, LABELS: [(key, row[2]) for key, row in enumerate(rows)]})
+    expected = [(*brute_force(key, text(n)), n <= limits[lang]) for key, (lang, n, _) in enumerate(rows)]
+    assert bag(queries.quality_verdicts(spark, data_dir), *BASE, "kept") == bag(expected)
+    assert 90 < min(limits.values()) < max(limits.values()) < 109
+
+
 def test_filtering_keeps_columns_and_repeated_rows_and_needs_no_labels(spark):
     good = prose(random.Random(3), 50)
     rows = [(1, good, "en"), (1, good, "en"), (None, good, None), (2, None, "en"), (3, "too short", "en")]

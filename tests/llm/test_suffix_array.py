@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyhouse.llm import queries, suffix_array
-from tests.llm.corpus import TEXTS, digest, prose, utf8, with_clashing_columns
+from tests.llm.corpus import TEXTS, digest, prose, utf8, with_clashing_columns, write_documents
 from tests.support import bag, frame
 
 
@@ -100,3 +100,12 @@ def test_groups_are_all_maximal_repeats_with_all_their_occurrences(spark, length
     assert len(set(rows)) == len(rows) and all(min(places) == key[:2] for key, places in groups.items())
     found = {(size, frozenset(places)) for (_, _, size), places in groups.items()}
     assert found == maximal_repeats(dict(enumerate(map(utf8, texts))), length)
+
+
+def test_the_list_of_repeats_has_the_one_whose_parts_all_occur_elsewhere(spark, tmp_path):
+    text = "".join(random.Random(3).choices("abcdefgh", k=900))
+    texts = dict(enumerate([text, text, text[:600], text[300:]]))
+    repeats = maximal_repeats({key: utf8(one) for key, one in texts.items()}, 100)
+    expected = [(*min(places), length, key, (start,)) for length, places in repeats for key, start in places]
+    assert (0, 0, 900, 1, (0,)) in expected
+    assert bag(queries.maximal_repeats(spark, write_documents(tmp_path, list(texts.items())))) == bag(expected)
