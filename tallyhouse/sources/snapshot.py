@@ -19,7 +19,7 @@ from tallyhouse.operators.sizes import has_small_inputs
 from tallyhouse.sources import files
 from tallyhouse.sources.buckets import with_buckets
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import SchemaMismatch, Table, no_rows
+from tallyhouse.sources.tables import SchemaMismatch, Table, is_by_month, no_rows
 
 # Session setting: the width of a key range, for the tables that are written for the first time.
 IDS_PER_PARTITION = "spark.tallyhouse.idsPerPartition"
@@ -72,15 +72,20 @@ class Snapshot:
         """A listing of all files that hold the table's rows."""
         return files.listing(self.spark, [self.entry.source] * self.entry.in_place + self.paths())
 
-    def rows(self, among: Sequence[str] | None = None) -> DataFrame:
-        """The table's rows, or those in some of its ``files``. The files of its source must have all columns."""
+    def rows(self, among: Sequence[str] | None = None, months: Column | None = None) -> DataFrame:
+        """The table's rows, or those in some of its ``files``. The files of its source must have all columns.
+
+        With ``months``, the other folders of a source that is stored by month are left out.
+        """
         reader = self.spark.read.schema(self._schema)
         # Spark finds the months below one folder at a time.
         groups = [[path] for path in self.paths()] if self._months else [self.paths()]
         scans = [reader.parquet(*paths) for paths in groups if paths]
         if self.entry.in_place:
-            source = self.table.verify_files(reader.parquet(self.entry.source), among)
-            scans.insert(0, with_buckets(source, self.entry.source))
+            source = reader.parquet(self.entry.source)
+            months = months if months is not None and is_by_month(self.spark, self.entry.source, self.table) else None
+            source = with_buckets(self.table.verify_files(source, among, months), self.entry.source)
+            scans.insert(0, source if months is None else source.where(months))
         if among is not None:
             scans = [scan.where(files.is_among(among)) for scan in scans]
         return reduce(DataFrame.unionByName, scans) if scans else no_rows(self.spark, self._schema)

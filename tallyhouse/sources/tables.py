@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,6 +108,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
+def is_by_month(spark: SparkSession, location: str, table: Table) -> bool:
+    """Whether ``location`` holds ``table`` in a folder for each month. No file is opened to tell."""
+    names = files.names_in(spark, location) if files.exists(spark, location) else []
+    return any(re.fullmatch(rf"{table.month}=\d{{4}}-\d\d-01", name) for name in names)
+
+
 class Tables(Protocol):
     """Anything that reports can read their tables from."""
 
@@ -115,6 +121,14 @@ class Tables(Protocol):
         """All rows of ``table``."""
 
 
+@runtime_checkable
+class MonthlyTables(Protocol):
+    """Tables whose files are checked before they are read, and which must therefore be told the months in advance."""
+
+    def read_months(self, table: Table, months: Column) -> DataFrame:
+        """At least the rows of the ``months``, a condition on the table's month."""
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder with one Parquet file or directory per table, called ``<table>.parquet``."""
@@ -130,11 +144,15 @@ class Folder:
         """Whether ``table`` is there."""
         return files.exists(self.spark, self.location(table))
 
-    def read(self, table: Table, months: Column | None = None) -> DataFrame:
-        """The declared columns of ``table``, and its month if it is stored by month; then only the given ``months``.
+    def read(self, table: Table) -> DataFrame:
+        """The declared columns of ``table``, and its month if it is stored by month.
 
         Spark would read a column that some file lacks as null. Here that raises ``SchemaMismatch``.
         """
+        return self.read_months(table, None)
+
+    def read_months(self, table: Table, months: Column | None) -> DataFrame:
+        """Like ``read``, but of a table that is stored by month only the given ``months`` are checked and read."""
         scan = self.spark.read.schema(table.ddl).parquet(self._existing(table))
         month = [name for name in table.month_of(scan) if name not in table.schema.names]
         months = months if month else None
@@ -181,8 +199,8 @@ class Folder:
 
 
 def read_period(db: Tables, table: Table, start: date | None = None, end: date | None = None) -> DataFrame:
-    """A ``period`` of a table. If a folder stores it by month, not even the footers of other months are read."""
-    rows = db.read(table, touches(table.month, start, end)) if isinstance(db, Folder) else db.read(table)
+    """A ``period`` of a table. If it is stored by month, not even the footers of other months are read."""
+    rows = db.read_months(table, touches(table.month, start, end)) if isinstance(db, MonthlyTables) else db.read(table)
     return table.period(rows, start, end)
 
 

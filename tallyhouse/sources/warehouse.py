@@ -20,7 +20,7 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from tallyhouse.sources.snapshot import Entry, Snapshot
-from tallyhouse.sources.tables import Folder, MissingTable, Table, Tables
+from tallyhouse.sources.tables import Folder, MissingTable, Table, Tables, is_by_month
 
 log = logging.getLogger(__name__)
 
@@ -174,6 +174,15 @@ class Run:
             self._scans[table] = snapshot.rows()
         return self._scans[table]
 
+    def read_months(self, table: Table, months: Column) -> DataFrame:
+        """At least the rows of the ``months``. Of a source that is stored by month, no other file is opened."""
+        if table.name in self._pointer.tables:
+            return self.snapshot(table).rows(months=months)
+        source = Folder(self.spark, self._pointer.source_dir)
+        if source.path and is_by_month(self.spark, source.location(table), table):
+            return source.read_months(table, months)
+        return self.read(table)
+
     def keep_in_step(self, derived: str, table: Table) -> bool:
         """Record that this run brings ``derived`` in step with ``table``, and return whether it is so already."""
         entry, noted = self.snapshot(table).entry, self._in_step.setdefault(table.name, {})

@@ -11,7 +11,7 @@ from tallyhouse.plans import queries as plans
 from tallyhouse.rental import ledger, queries
 from tallyhouse.rental.tables import PAYMENTS, RENTALS
 from tallyhouse.sources.feed import CHANGE_FEED
-from tallyhouse.sources.tables import SchemaMismatch
+from tallyhouse.sources.tables import Folder, SchemaMismatch, read_period
 from tallyhouse.sources.warehouse import SourceConflict, Warehouse
 from tests.event_log import logged_work
 from tests.support import assert_matches_sql, bag, calls, files_in, plan_of, ruin, stopped, to_arrow, write_tables
@@ -55,11 +55,34 @@ def test_a_report_opens_only_the_folders_of_its_period(spark, by_month, awkward_
     assert_matches_sql(report, report(spark, str(by_month)), awkward_dir)
 
 
-def test_a_bad_file_within_the_period_is_still_found(spark, by_month):
+@pytest.mark.parametrize(
+    ("job", "months"),
+    [(queries.monthly_rental_report, [date(2025, 3, 1)] * 2), (queries.alert_idle_films, [date(2024, 4, 1)])],
+)
+def test_a_job_opens_only_the_folders_of_its_period(spark, tmp_path, by_month, awkward_dir, job, months):
+    ruin(files_outside(by_month / "rentals.parquet", *months))
+    assert_matches_sql(job, job(spark, str(by_month), out_dir=str(tmp_path / "out")), awkward_dir)
+
+
+def test_a_period_of_a_grown_table_has_the_new_rows_and_opens_no_other_month(spark, tmp_path, by_month, awkward_rows):
+    warehouse, start, end = Warehouse(spark, tmp_path / "out", by_month), datetime(2025, 3, 1), datetime(2025, 4, 1)
+    late = [{"payment_id": 10**6, "paid_at": datetime(2025, 3, 31)}, {"payment_id": 10**6 + 1, "paid_at": end}]
+    run = warehouse.begin()
+    run.append(PAYMENTS, Folder(spark, write_tables(tmp_path / "late", {PAYMENTS: late})).read(PAYMENTS))
+    run.publish()
+
+    ruin(files_outside(by_month / "payments.parquet", start.date(), start.date()))
+    inside = [row for row in awkward_rows[PAYMENTS] + late if row["paid_at"] and start <= row["paid_at"] < end]
+    assert len(inside) > 1
+    assert bag(read_period(warehouse.current(), PAYMENTS, start, end), "payment_id") == bag(inside, "payment_id")
+
+
+@pytest.mark.parametrize("query", [queries.top_renter, queries.monthly_rental_report])
+def test_a_bad_file_within_the_period_is_still_found(spark, by_month, query):
     nameless = to_arrow(RENTALS, [{"rental_id": 1}]).drop_columns("customer_id")
     pq.write_table(nameless, by_month / "rentals.parquet" / "rented_month=2025-03-01" / "bad.parquet")
     with pytest.raises(SchemaMismatch, match="lacks customer_id"):
-        queries.top_renter(spark, str(by_month))
+        query(spark, str(by_month))
 
 
 def test_the_monthly_job_reads_the_rentals_of_one_month(spark, by_month, awkward_dir, awkward_rows):
