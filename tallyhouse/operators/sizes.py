@@ -3,8 +3,9 @@
 Nothing here forces a broadcast. That stays Spark's decision, under ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
+from collections.abc import Iterable
 from heapq import nlargest
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,14 +65,20 @@ def near(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     number, literal = (F.unix_date(key).cast("bigint"), "date_from_unix_date({})") if is_date else (F.col(key), "{}L")
     for bits in range(6, 64, 6):
         blocks = batch.groupBy(F.shiftright(number, bits)).agg(F.min(number).alias("low"), F.max(number).alias("high"))
-        blocks = sorted(blocks.dropna().take(_MAX_BLOCKS + 1))
+        blocks = blocks.dropna().select("low", "high").take(_MAX_BLOCKS + 1)
         if len(blocks) <= _MAX_BLOCKS:
             break
-    if not blocks:
-        return table.limit(0)
-    cuts = nlargest(_MAX_RANGES - 1, range(1, len(blocks)), key=lambda at: blocks[at].low - blocks[at - 1].high)
-    ranges = ((blocks[start].low, blocks[end - 1].high) for start, end in pairwise([0, *sorted(cuts), len(blocks)]))
-    return table.where(" OR ".join(f"{key} >= {literal} AND {key} <= {literal}".format(*ends) for ends in ranges))
+    return table.where(covering(key, blocks, literal)) if blocks else table.limit(0)
+
+
+def covering(key: str, spans: Iterable[tuple[int, int]], literal: str = "{}L") -> str:
+    """A condition of a few ranges that holds wherever ``key`` lies in one of the ``spans``, which may overlap."""
+    if not (spans := sorted(spans)):
+        return "false"
+    lows, highs = [low for low, _ in spans], list(accumulate((high for _, high in spans), max))
+    cuts = nlargest(_MAX_RANGES - 1, range(1, len(spans)), key=lambda at: lows[at] - highs[at - 1])
+    ranges = ((lows[start], highs[end - 1]) for start, end in pairwise([0, *sorted(cuts), len(spans)]))
+    return " OR ".join(f"{key} >= {literal} AND {key} <= {literal}".format(*ends) for ends in ranges)
 
 
 def _broadcast_limit(rows: DataFrame) -> int:

@@ -1,31 +1,51 @@
 """The ledger: one row for each rental with its film, store, categories and takings, stored by month.
 
 All joins are done once, when it is built. A report on a period then opens the folders of its months and no others.
+When rentals or payments change, only the rentals in the changed files are joined again, and only the months in which
+a row turns out to differ are written anew. So a late payment costs its month, however many years the ledger holds.
 """
 
+import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.money import to_cents, total_or_zero
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.grouping import ids_in, stacked
+from tallyhouse.operators.sizes import near
+from tallyhouse.operators.skew import lookup, reached
 from tallyhouse.rental import facts
 from tallyhouse.rental.tables import FILM_CATEGORIES, FILMS, INVENTORY, LEDGER, PAYMENTS, RENTALS
-from tallyhouse.sources.scratch import short_lived_scratch
-from tallyhouse.sources.tables import Tables
+from tallyhouse.session import side_by_side
+from tallyhouse.sources.scratch import materialize, short_lived_scratch
+from tallyhouse.sources.tables import Frames, Tables
 from tallyhouse.sources.tracking import Tracker
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Run, Warehouse
+
+log = logging.getLogger(__name__)
 
 
 @short_lived_scratch()
 def build_ledger(warehouse: Warehouse) -> None:
-    """Write the whole ledger anew, unless none of its inputs has changed. Until then the previous one can be read."""
+    """Bring the ledger up to date. Until that is done the previous one can be read.
+
+    It is written whole the first time, and after a change to the inventory, the films or their categories.
+    """
     run = warehouse.begin()
-    if not Tracker(run, LEDGER.name).is_current(RENTALS, PAYMENTS, INVENTORY, FILMS, FILM_CATEGORIES):
+    tracker = Tracker(run, LEDGER.name)
+    if tracker.is_current(RENTALS, PAYMENTS, INVENTORY, FILMS, FILM_CATEGORIES, LEDGER):
+        return
+    held = run.read(LEDGER).select("rental_id")
+    touched = side_by_side(run.spark, [partial(tracker.touched_ids, table, held) for table in (RENTALS, PAYMENTS)])
+    if tracker.is_current(INVENTORY, FILMS, FILM_CATEGORIES, LEDGER) and all(ids is not None for ids in touched):
+        _refresh(run, materialize(ids_in(stacked(*touched), "rental_id")))
+    else:
+        log.info("writing the whole ledger")
         run.replace(LEDGER, ledger_rows(run))
-        run.publish()
+    run.publish()
 
 
 def ledger_rows(db: Tables) -> DataFrame:
@@ -70,3 +90,13 @@ def period_summary(db: Tables, start: date, end: date) -> DataFrame:
         F.count_if(F.col("n_payments") == 0).alias("n_unpaid"),
         total_or_zero(F.sum(to_cents("revenue"))).alias("revenue"),
     )
+
+
+def _refresh(run: Run, ids: DataFrame) -> None:
+    """Work out the rows of the rentals with these ``ids`` again, and write those that differ from the stored ones."""
+    rentals, stored, payments = (near(run.read(table), ids, "rental_id") for table in (RENTALS, LEDGER, PAYMENTS))
+    rentals, stored = (materialize(rows.join(ids, "rental_id", "left_semi")) for rows in (rentals, stored))
+    copies = reached(run.read(INVENTORY), rentals, "inventory_id")
+    of_films = {table.name: reached(run.read(table), copies, "film_id") for table in (FILMS, FILM_CATEGORIES)}
+    fresh = materialize(ledger_rows(Frames(rentals=rentals, payments=payments, inventory=copies, **of_films)))
+    run.merge(LEDGER, fresh.exceptAll(stored), deletes=stored.exceptAll(fresh))

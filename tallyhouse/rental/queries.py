@@ -267,6 +267,16 @@ def rental_ledger(
     return ledger.read_ledger(warehouse, start, end)
 
 
+def ledger_upkeep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply new rentals, payments and deletes, rewrite the ledger's months that they change, and return the ledger."""
+    warehouse = open_warehouse(spark, out_dir, data_dir)
+    feed = read_feed(spark, data_dir)
+    ledger.build_ledger(warehouse)
+    intake.replay_calls(warehouse, feed)
+    ledger.build_ledger(warehouse)
+    return ledger.read_ledger(warehouse)
+
+
 def ledger_period_summary(
     spark: SparkSession,
     data_dir: str,

@@ -101,7 +101,6 @@ LEDGER = Table(
     returned_at timestamp_ntz, film_id bigint, store_id bigint, language_id bigint, rental_rate decimal(4,2),
     category_ids array<bigint>, n_payments bigint, revenue decimal(20,2)""",
     key=("rental_id",),
-    append_only=True,
     dated_by="rented_at",
     month="month_start",
 )

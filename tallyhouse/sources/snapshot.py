@@ -1,14 +1,14 @@
 """A table of a warehouse as plain Parquet. Every write goes to a new numbered folder, and changes no other.
 
-A table whose rows get updated is partitioned by ranges of its key, and a change writes anew just the partitions
-that it touches. A table that only grows gets one more folder for each batch. Either way, reading a table is an
-ordinary scan of its current folders, and what has to be remembered about it does not grow with the batches.
+A table whose rows get updated is partitioned by ranges of its key, or by month, and a change writes anew just the
+partitions that it touches. A table that only grows gets one more folder for each batch. Either way, reading a table is
+an ordinary scan of its current folders, and what has to be remembered about it does not grow with the batches.
 """
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
-from itertools import count
+from itertools import count, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,18 +77,24 @@ class Snapshot:
 
         With ``months``, the other folders of a source that is stored by month are left out.
         """
-        reader = self.spark.read.schema(self._schema)
-        # Spark finds the months below one folder at a time.
-        groups = [[path] for path in self.paths()] if self._months else [self.paths()]
-        scans = [reader.parquet(*paths) for paths in groups if paths]
+        return reduce(DataFrame.unionByName, self.scans(among, months) or [no_rows(self.spark, self._schema)])
+
+    def scans(self, among: Sequence[str] | None = None, months: Column | None = None) -> list[DataFrame]:
+        """The parts of ``rows``, in each of which a row can still tell its file."""
+        reader, paths = self.spark.read.schema(self._schema), self.paths()
+        if self._months:
+            # Spark finds the months below one folder at a time.
+            folders = groupby(sorted(paths), lambda path: path.rpartition("/")[0])
+            scans = [self.spark.read.load(list(own), "parquet", self._schema, basePath=base) for base, own in folders]
+            scans = [scan.select(self._schema.names) for scan in scans]
+        else:
+            scans = [reader.parquet(*paths)] if paths else []
         if self.entry.in_place:
             source = reader.parquet(self.entry.source)
             months = months if months is not None and is_by_month(self.spark, self.entry.source, self.table) else None
             source = with_buckets(self.table.verify_files(source, among, months), self.entry.source)
             scans.insert(0, source if months is None else source.where(months))
-        if among is not None:
-            scans = [scan.where(files.is_among(among)) for scan in scans]
-        return reduce(DataFrame.unionByName, scans) if scans else no_rows(self.spark, self._schema)
+        return scans if among is None else [scan.where(files.is_among(among)) for scan in scans]
 
     def created(self) -> "Snapshot":
         """The table without rows. It needs no folder, since its entry has the columns."""
@@ -106,7 +112,8 @@ class Snapshot:
     def merged(self, upserts: DataFrame | None, deletes: DataFrame | None) -> "Snapshot":
         """The table with ``upserts`` inserted or overwritten and the keys of ``deletes`` removed.
 
-        The first change of a source table copies it into partitions.
+        The first change of a source table copies it into partitions. In a table that is stored by month, a delete
+        names its row's month too, and a row that moves to another month must be deleted from its old one.
         """
         if not self._is_partitioned:
             raise ValueError(f"{self.table.name} can only be appended to")
@@ -117,7 +124,7 @@ class Snapshot:
         (table, upserts), key = self._fitted(upserts), list(self.table.key)
         changes = upserts.withColumn("_stays", F.lit(True))
         if deletes is not None:
-            changes = changes.unionByName(deletes.select(key), allowMissingColumns=True)
+            changes = changes.unionByName(deletes.select(*key, *self._months), allowMissingColumns=True)
         changes = materialize(changes)
         (touched,) = changes.agg(F.collect_set(table._partition(changes).cast("string"))).first()
         if not touched:
@@ -162,7 +169,9 @@ class Snapshot:
         return f"{self.root}/{self.table.name}/rows-{number:06d}"
 
     def _partition(self, rows: DataFrame) -> Column:
-        """By the date in the key if it has one, since recent days change most, and else by its first id."""
+        """By the month or the key's date if there is one, since recent days change most, and else by the first id."""
+        if self._is_partitioned and self._months:
+            return F.zeroifnull(F.year(self.table.month) * 100 + F.month(self.table.month))
         by_type = {rows.schema[name].dataType.typeName(): name for name in reversed(self.table.key)}
         if self._is_partitioned and "date" in by_type:
             return F.expr(f"pmod(unix_date({by_type['date']}) div {_DAYS_PER_PARTITION}, {_MAX_PARTITIONS})")
@@ -224,7 +233,8 @@ class Snapshot:
         """Few files for each partition, sorted by key so that a scan for some keys can skip the others."""
         rows = rows.withColumn(_PARTITION, self._partition(rows))
         if self._months:
-            return rows.hint("rebalance", *self._months).sortWithinPartitions(*self._months, *self.table.key)
+            gathered = rows.hint("rebalance", *self._months)
+            return gathered.sortWithinPartitions(_PARTITION, *self._months, *self.table.key)
         if not self._is_partitioned:
             return rows
         gathered = rows if has_small_inputs(rows) else rows.hint("rebalance", _PARTITION)

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import accumulate
+from tallyhouse.operators.grouping import stacked
+from tallyhouse.operators.sizes import covering
 from tallyhouse.operators.skew import reached
 from tallyhouse.session import side_by_side
 from tallyhouse.sources import files
@@ -55,6 +57,31 @@ class Tracker:
             return None
         return run.snapshot(table).rows(among=added)
 
+    def touched_ids(self, table: Table, derived: DataFrame) -> DataFrame | None:
+        """The ids whose rows in ``table`` may have come, changed or gone, with repeats; None the first time.
+
+        ``derived`` has one column: the ids that the derived table holds. Each file is remembered with its lowest
+        and highest id, so one that has been rewritten or removed need not be there to tell which of them it concerned.
+        """
+        run, (key,) = self._run, derived.columns
+        if self.is_current(table):
+            return derived.limit(0)
+
+        spans = Table(f"{self._name}_spans_of_{table.name}", f"{files.LISTING}, low bigint, high bigint")
+        present, known, is_first = run.snapshot(table).files(), run.read(spans), not run.snapshot(spans).paths()
+        new_files = present.join(known, present.columns, "left_anti")
+        # Spark holds as many paths to plan any scan of the table.
+        added = None if is_first else [file.file_path for file in new_files.collect()]
+        scans = (scan.select(key, "_metadata.file_path") for scan in run.snapshot(table).scans(among=added))
+        new_ids = stacked(derived.limit(0).withColumn("file_path", F.lit("")), *scans)
+        new_spans = new_ids.groupBy("file_path").agg(F.min(key).alias("low"), F.max(key).alias("high"))
+        unchanged = known.join(present, present.columns, "left_semi")
+        run.replace(spans, unchanged.unionByName(new_files.join(new_spans, "file_path", "left")))
+        if is_first:
+            return None
+        lost = known.join(present, present.columns, "left_anti").select("low", "high").dropna().collect()
+        return new_ids.select(key).union(derived.where(covering(key, lost)))
+
 
 class Derived:
     """The ``rows`` of a keyed table at the start of a run: as stored or, if those are out of date, made ``anew``."""

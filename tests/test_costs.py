@@ -9,7 +9,7 @@ from tallyhouse.budget.tables import BUDGETS, EXPENSES
 from tallyhouse.plans.queries import rental_report_pack
 from tallyhouse.rental import intake
 from tallyhouse.rental import queries as rental
-from tallyhouse.rental.tables import FILM_CATEGORIES, INVENTORY, PAYMENTS, RENTALS, RENTERS
+from tallyhouse.rental.tables import FILM_CATEGORIES, FILMS, INVENTORY, PAYMENTS, RENTALS, RENTERS
 from tallyhouse.sources.feed import CHANGE_FEED, read_feed
 from tallyhouse.sources.snapshot import IDS_PER_PARTITION
 from tallyhouse.sources.warehouse import Warehouse
@@ -86,6 +86,7 @@ def test_ten_rental_calls_shuffle_only_their_customers_rows(spark, tmp_path):
         rental.rental_guard_replay,
         rental.rental_call_replay,
         rental.rental_totals_upkeep,
+        rental.ledger_upkeep,
         queries.stream_rental_guard,
     ],
 )
@@ -104,7 +105,7 @@ def test_ten_rental_calls_read_no_more_when_rentals_and_payments_grow_tenfold(sp
         requests = [("rental_insert", {"rental_id": 10**6 + n, "customer_id": key}) for n, key in enumerate(customers)]
         requests += [(kind, {"rental_id": key}) for kind in ("payment_insert", "rental_delete") for key in (6, 7)]
         first, *others = calls(*((kind, arguments | {"inventory_id": 3}) for kind, arguments in requests))
-        entry_point(spark, write_tables(data_dir, {CHANGE_FEED: [first], FILM_CATEGORIES: []}), str(out_dir))
+        entry_point(spark, write_tables(data_dir, {CHANGE_FEED: [first], FILM_CATEGORIES: [], FILMS: []}), str(out_dir))
         with logged_work(spark) as work:
             entry_point(spark, write_tables(data_dir, {CHANGE_FEED: others}), str(out_dir))
         return work
