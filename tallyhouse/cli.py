@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import ModuleType
 from typing import get_args
@@ -62,15 +62,18 @@ def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentPa
 
 
 def main(
-    argv: Sequence[str] | None = None, spark: SparkSession | None = None, modules: Sequence[ModuleType] = MODULES
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    modules: Sequence[ModuleType] = MODULES,
+    settings: Mapping[str, str] | None = None,
 ) -> int:
-    """Run one command and return the exit status."""
+    """Run one command, in ``spark`` or else in a new session with the ``settings``, and return the exit status."""
     arguments = vars(build_parser(modules).parse_args(argv))
     function, show, save, file_format = (arguments.pop(name) for name in ("function", "show", "save", "format"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
-        result = function(spark or start_session(), **arguments)
+        result = function(spark or start_session(settings=settings), **arguments)
     except (RejectedCall, MissingTable, SchemaMismatch, SourceConflict, ConcurrentChange) as refusal:
         print(f"{function.__name__} stopped: {refusal}", file=sys.stderr)
         return 1
