@@ -17,7 +17,8 @@ from tallyhouse.session import side_session
 from tallyhouse.sources import files
 
 _READ_ON_THE_SPOT = 16
-_LOWEST = {"bigint": -(2**63), "int": -(2**31)}
+# Nothing sorts below these. Numbers come first, since writers leave out the statistics of long texts.
+_LOWEST = {"bigint": -(2**63), "int": -(2**31), "string": ""}
 _PROBE_SETTINGS = {
     # Only the vectorized reader refuses a file that lacks a required column.
     "spark.sql.parquet.enableVectorizedReader": "true",
@@ -45,8 +46,8 @@ def incomplete_file(
     columns = [column for column in scan.schema if spelling(column.name) in wanted]
 
     suspects = scan._jdf.inputFiles() if among is None else among
-    has_number = any(column.dataType.simpleString() in _LOWEST for column in columns)
-    if has_number and (len(suspects) > _READ_ON_THE_SPOT or partitions is not None):
+    can_probe = any(column.dataType.simpleString() in _LOWEST for column in columns)
+    if can_probe and (len(suspects) > _READ_ON_THE_SPOT or partitions is not None):
         probe = _probe(scan, columns)
         probe = probe if among is None else probe.where(files.is_among(among))
         suspects = _refused_files(probe if partitions is None else probe.where(partitions))
@@ -58,7 +59,7 @@ def incomplete_file(
 
 
 def _probe(scan: DataFrame, columns: list[StructField]) -> DataFrame:
-    """A scan that requires the ``columns``, for a number so low that the statistics rule out every row group."""
+    """A scan that requires the ``columns``, for a value so low that the statistics rule out every row group."""
     spark = side_session(scan.sparkSession, _PROBE_SETTINGS)
     session, loose = spark._jsparkSession, scan._jdf.queryExecution().analyzed().relation()
     # The reader's own ``schema`` method would make every column optional again.
@@ -66,7 +67,7 @@ def _probe(scan: DataFrame, columns: list[StructField]) -> DataFrame:
     layout = loose.bucketSpec(), loose.fileFormat(), loose.options()
     strict = loose.copy(loose.location(), loose.partitionSchema(), required, *layout, session)
 
-    name, kind = next((c.name, kind) for c in columns if (kind := c.dataType.simpleString()) in _LOWEST)
+    name, kind = next((c.name, kind) for kind in _LOWEST for c in columns if c.dataType.simpleString() == kind)
     return DataFrame(session.baseRelationToDataFrame(strict), spark).where(F.col(name) < _LOWEST[kind])
 
 

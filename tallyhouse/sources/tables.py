@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 from typing import Protocol, runtime_checkable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -207,9 +209,11 @@ def read_period(db: Tables, table: Table, start: date | None = None, end: date |
 def verify_batch(batch: DataFrame) -> DataFrame:
     """A micro-batch without ``ORIGIN``. Raises ``SchemaMismatch`` if a file that it names lacks a declared column."""
     if ORIGIN in batch.columns:
-        origins = batch.select(f"{ORIGIN}.*").dropna().groupBy("source").agg(F.collect_list("file_path"))
-        for (location, name, ddl), uris in origins.collect():
-            Table(name, ddl).verify_files(batch.sparkSession.read.schema(ddl).parquet(location), uris)
+        # One row for each file of the batch.
+        origins = sorted(batch.where(f"{ORIGIN} IS NOT NULL").select(f"{ORIGIN}.*").collect())
+        for (location, name, ddl), own in groupby(origins, itemgetter(0)):
+            scan = batch.sparkSession.read.schema(ddl).parquet(location)
+            Table(name, ddl).verify_files(scan, [uri for _, uri in own])
     return batch.drop(ORIGIN)
 
 

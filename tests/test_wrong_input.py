@@ -90,6 +90,18 @@ def test_the_check_of_many_files_reads_no_row_and_ignores_the_readers_settings(s
     assert expenses.count() == 40
 
 
+def test_the_executors_check_the_files_of_a_table_without_numbers_too(spark, tmp_path):
+    names = Table("names", "first string, last string")
+    for _ in range(20):
+        folder = Folder(spark, write_tables(tmp_path, {names: [("", "a"), ("b", None)]}))
+    with logged_work(spark) as work:
+        folder.read(names)
+    assert work.steps and work.rows_read == 0
+    write_tables(tmp_path, {with_column_renamed(names, "last"): [("c", "d")]})
+    with pytest.raises(SchemaMismatch, match="part-20.parquet lacks last"):
+        folder.read(names)
+
+
 def test_a_bad_file_that_joins_a_table_after_its_first_append_is_noticed(spark, tmp_path):
     feed = calls(("expense_insert", {"budget_id": 1, "amount": money("2")}), first_id=2)
     data_dir = write_tables(write_expenses(tmp_path / "in", 2), {CHANGE_FEED: feed})
