@@ -13,21 +13,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.columns import unpacked
+from tallyhouse.llm.settings import limit_batches
 
 Batches = Iterable[pa.RecordBatch]
 
-_BATCH_BYTES = 2**21
-
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` in little memory. It lowers the session's limit on the bytes in an Arrow batch.
-
-    A batch is copied several times between the JVM and Python, all outside the heap, so Spark's default of 64 MB
-    costs each task a few hundred.
-    """
-    spark = rows.sparkSession
-    if spark._jconf.arrowMaxBytesPerBatch() > _BATCH_BYTES:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+    """``mapInArrow`` in little memory."""
+    limit_batches(rows.sparkSession)
 
     def in_little_memory(batches):
         # Arrow's own pool would keep what it has once used for as long as the worker lives.

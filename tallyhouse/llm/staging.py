@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.llm.settings import releasing_shuffles
 from tallyhouse.sources.scratch import scratch_folder
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def staged(rows: DataFrame, **writer_options: object) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder, release the shuffle files behind them, and read them back.
@@ -14,10 +13,7 @@ def staged(rows: DataFrame, **writer_options: object) -> DataFrame:
     largest step and not that of all its steps, and a lost executor still costs only the step under way.
     """
     spark = rows.sparkSession
-    path, before = f"{scratch_folder(spark)}/rows", spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    path = f"{scratch_folder(spark)}/rows"
+    with releasing_shuffles(spark):
         rows.write.options(**writer_options).parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
