@@ -36,6 +36,7 @@ _SEGMENT_DDL = f"{_PLACE_DDL}, anchor bigint, text binary"
 _SEGMENTS_PER_BLOCK = 512
 _SEGMENTS_CUT_AT_ONCE = 2**14
 _WINDOWS_AT_ONCE = 2**15
+_REMEMBERED_TWINS = 2**18
 
 
 @dataclass(frozen=True)
@@ -128,9 +129,12 @@ def _sightings(batches: Batches, unit: Unit, window: int, gram: int) -> Iterator
     """Each run of windows with one anchor. A *twin* is already known, within this task, to share its anchor.
 
     Twins need not meet anything, so a task sends a single *witness* of a hot anchor to meet the other tasks' rows.
+    It remembers a bounded number of them. One that it has forgotten sends another witness, which meets the first.
     """
     twinned = set()
     for batch in small_batches(batches, "text"):
+        if len(twinned) > _REMEMBERED_TWINS:
+            twinned.clear()
         codes = [unit.codes(unit.split(text)) for text in batch["text"].to_pylist()]
         rows, offsets, counts, anchors, echoes = _runs(codes, window, gram)
         distinct, first, which, times = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)

@@ -7,9 +7,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyhouse.llm import queries, suffix_array
+from tallyhouse.llm import queries, segments, suffix_array
 from tests.llm.corpus import TEXTS, digest, prose, utf8, with_clashing_columns, write_documents
-from tests.support import bag, frame
+from tests.support import bag, frame, settings
 
 
 def brute_force(rows, length):
@@ -109,3 +109,13 @@ def test_the_list_of_repeats_has_the_one_whose_parts_all_occur_elsewhere(spark,
     expected = [(*min(places), length, key, (start,)) for length, places in repeats for key, start in places]
     assert (0, 0, 900, 1, (0,)) in expected
     assert bag(queries.maximal_repeats(spark, write_documents(tmp_path, list(texts.items())))) == bag(expected)
+
+
+def test_a_task_that_forgets_its_twins_loses_no_repeat(spark, monkeypatch):
+    dice = random.Random(5)
+    passages = [dice.randbytes(40).hex() for _ in range(6)]
+    rows = list(enumerate([*(f"{passage} and {passage}" for passage in passages), *passages]))
+    monkeypatch.setattr(segments, "_REMEMBERED_TWINS", 0)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        result = suffix_array.remove_repeats(frame(spark, TEXTS, rows).coalesce(1), 30)
+        assert summary(result) == bag(brute_force(rows, 30))
