@@ -51,7 +51,7 @@ def mine_collocations(
     of its count. Of equally weak cuts the first counts. Equal scores rank by count, then by the phrase's bytes.
 
     A null ``lang`` is ``und``, a null text is empty, and a repeated row counts each time. Other columns are not read.
-    A text of any length is counted whole, by a task that needs a few dozen times its size in memory.
+    A text of any length is counted whole, by a task that needs a few dozen times its longest piece in memory.
     """
     if min(k, min_count, max_words - 1) < 1:
         raise ValueError("k and min_count must be positive, and max_words at least 2")

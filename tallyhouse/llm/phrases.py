@@ -8,6 +8,7 @@ Tasks learn which phrases to count from a *sieve*: a bit set of fixed size, howe
 false hit lets one more phrase through, but in all its occurrences, so every count that comes out is whole.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator
 from itertools import repeat
@@ -28,12 +29,13 @@ from tallyhouse.llm.staging import staged
 SIEVE_BITS = 2**26
 
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
+_PIECE_END = re.compile(b"[%s]" % _PIECE_ENDS)
 _PLAIN = bytes.maketrans(
     f"{ascii_uppercase}\t".encode() + _PIECE_ENDS, f"{ascii_lowercase} ".encode() + b"\n" * len(_PIECE_ENDS)
 )
 # The seed of Spark's ``xxhash64``, which hashes each further argument with the hash so far as its seed.
 _SEED = 42
-_CHUNK_BYTES = 2**22
+_CHUNK_BYTES = 2**21
 _ROWS_AT_ONCE = 2**16
 _COUNTS = "lang binary, phrase binary, size int, a bigint"
 
@@ -101,7 +103,7 @@ def count_extensions(
 
 
 class Chunk:
-    """Whole texts of one language as the ``ids`` of their words, each of which ``continues`` a piece or begins one."""
+    """Whole pieces of one language as the ``ids`` of their words, each of which ``continues`` one or begins it."""
 
     def __init__(self, lang: bytes, texts: list[bytes]):
         data = np.frombuffer(b"\n".join([b"", *texts, b""]).translate(_PLAIN), np.uint8)
@@ -151,14 +153,24 @@ def _chunks(batches: Batches) -> Iterator[Chunk]:
     waiting, size = defaultdict(list), 0
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            waiting[lang].append(text)
-            size += len(text) + 1
-            if size >= _CHUNK_BYTES:
-                yield from map(Chunk, waiting, waiting.values())
-                waiting, size = defaultdict(list), 0
+            for part in _parts(text):
+                waiting[lang].append(part)
+                size += len(part) + 1
+                if size >= _CHUNK_BYTES:
+                    yield from map(Chunk, waiting, waiting.values())
+                    waiting, size = defaultdict(list), 0
     yield from map(Chunk, waiting, waiting.values())
 
 
+def _parts(text: bytes) -> Iterator[bytes]:
+    """A text in parts of about a chunk. It is cut only where a piece ends, which no phrase crosses."""
+    start = 0
+    while cut := _PIECE_END.search(text, start + _CHUNK_BYTES):
+        yield text[start : cut.start()]
+        start = cut.end()
+    yield text[start:]
+
+
 def _passes(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
     places = keys.view(np.int64) & (8 * len(sieve) - 1)
     return (sieve[places >> 3] >> (places & 7).astype(np.uint8) & 1).view(bool)

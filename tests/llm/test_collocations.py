@@ -3,10 +3,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import collocations, queries
+from tallyhouse.llm import collocations, phrases, queries
 from tests.llm.corpus import ODD_TEXTS, utf8, with_clashing_columns
 from tests.support import assert_matches_sql, bag, frame
 
@@ -67,6 +69,21 @@ def test_large_table_plans_a_long_text_and_clashing_columns(spark, rows, as_if_l
     assert bag(collocations.mine_collocations(docs, 20, 4)) == bag(brute_force(rows, 20, 4))
 
 
+def test_a_long_text_is_counted_in_small_chunks_that_lose_no_phrase(rows, monkeypatch):
+    def pairs_and_largest_chunk():
+        chunks, pairs = list(phrases._chunks([pa.record_batch({"lang": [b"en"], "text": [text]})])), Counter()
+        for chunk in chunks:
+            for batch in chunk.count(np.flatnonzero(chunk.continues[1:]), 2):
+                pairs.update(dict(zip(batch["phrase"].to_pylist(), batch["a"].to_pylist())))
+        return pairs, max(len(chunk.ids) for chunk in chunks)
+
+    text = b" ".join(utf8(text) for _, text in rows[:400])
+    whole, n_words = pairs_and_largest_chunk()
+    monkeypatch.setattr(phrases, "_CHUNK_BYTES", 500)
+    in_parts, largest = pairs_and_largest_chunk()
+    assert in_parts == whole and largest < n_words / 50
+
+
 def test_the_search_goes_on_when_absorption_lowers_the_bar(spark, caplog):
     # Each "x y" scores in full, but always stands between common words. The best phrase that survives is far weaker.
     rows = [("en", f"the x{number} y{number} the") for number in range(40)] * 5
