@@ -1,5 +1,6 @@
 """Small files and folders on whichever file system Spark is set up for."""
 
+import re
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -50,13 +51,32 @@ def listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return found.select("_metadata.file_path", "_metadata.file_size", modified)
 
 
+def oldest_first(spark: SparkSession, paths: Sequence[str], chosen: Column | None = None) -> list[str]:
+    """The URIs of a table's files, or of those in the ``chosen`` partitions. Spark holds as many to plan a scan."""
+    found = spark.read.format("binaryFile").load(list(paths))
+    listed = (found if chosen is None else found.where(chosen)).select("modificationTime", "_metadata.file_path")
+    uris = [uri for _, uri in sorted(listed.collect())]
+    # A scan passes over files without a byte.
+    return uris if chosen is not None else sorted(set(found.inputFiles()) - set(uris)) + uris
+
+
 def behind(rows: DataFrame) -> DataFrame:
     """A ``listing`` of the files that ``rows`` is read from."""
+    return listing(rows.sparkSession, roots(rows))
+
+
+def roots(rows: DataFrame) -> list[str]:
+    """The paths that the readers of ``rows`` were given."""
     leaves, paths = rows._jdf.queryExecution().analyzed().collectLeaves(), []
     for leaf in map(leaves.apply, range(leaves.size())):
         if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
             paths += leaf.relation().location().rootPaths().mkString("\n").split("\n")
-    return listing(rows.sparkSession, paths)
+    return paths
+
+
+def without_wildcards(path: str) -> str:
+    """``path`` in a form that a reader does not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def version(listed: DataFrame) -> str:
@@ -75,14 +95,6 @@ def in_quotes(path: str) -> str:
     return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def parquet_columns(spark: SparkSession, uri: str) -> list[str]:
-    """The column names in the footer of one Parquet file. Unlike Spark's schema inference, this starts no job."""
-    location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(uri))
-    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
-    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), location).getFileMetaData().getSchema()
-    return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -1,24 +1,33 @@
-"""Finding a Parquet file that lacks a column. Spark would read it as null, and a total would be short unnoticed.
+"""Finding a Parquet file that Spark would misread without a word, or fail on halfway through a job.
+
+A column that a file lacks is read as null, so a total comes out short. One of another type may be taken for its raw
+number: the id 7.00 is read as 700, the day 20250401 as one in the year 57413, and a time in Madrid as that in London.
 
 The footer of every file is looked at, and none of its rows. A few footers are read on the spot, since that is
 quicker than starting a job. More are shared out among the executors, where Spark's own reader opens them, so the
-check reaches every store that the scan reaches.
+check reaches every store that the scan reaches. The executors only narrow down the suspects: each file is judged by
+the same rule, however many there are.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.session import side_session
 from tallyhouse.sources import files
+from tallyhouse.sources.stored_types import TYPE_SETTINGS, merged_schema, reads_as, stored_schema
+
+_Rule = Callable[[StructType | None], str]
 
 _READ_ON_THE_SPOT = 16
 # Nothing sorts below these. Numbers come first, since writers leave out the statistics of long texts.
 _LOWEST = {"bigint": -(2**63), "int": -(2**31), "string": ""}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _PROBE_SETTINGS = {
     # Only the vectorized reader refuses a file that lacks a required column.
     "spark.sql.parquet.enableVectorizedReader": "true",
@@ -30,10 +39,12 @@ _PROBE_SETTINGS = {
 }
 
 
-def incomplete_file(
+def unfit_file(
     scan: DataFrame, names: Sequence[str], among: Sequence[str] | None = None, partitions: Column | None = None
-) -> tuple[str, list[str]] | None:
-    """A file that lacks some of the columns ``names``, and those columns; or None if all files have them all.
+) -> tuple[str, str] | None:
+    """A file from which the columns ``names`` cannot be read as the scan has them, and why; or None if there is none.
+
+    A file may hold a column in a narrower type, such as ``int`` for ``bigint``. Its other columns do not matter.
 
     Args:
         scan: Parquet files as the reader returned them. Its partition columns need not be in the files.
@@ -45,22 +56,61 @@ def incomplete_file(
     wanted = set(map(spelling, names)) - set(map(spelling, relation.partitionSchema().fieldNames()))
     columns = [column for column in scan.schema if spelling(column.name) in wanted]
 
+    def fault_of(stored: StructType | None) -> str:
+        if stored is None:
+            return "is not a whole Parquet file"
+        types = {spelling(column.name): column.dataType for column in stored}
+        if missing := [column.name for column in columns if spelling(column.name) not in types]:
+            return f"lacks {', '.join(missing)}"
+        return "; ".join(
+            f"holds {column.name} as {kind.simpleString()}, not {column.dataType.simpleString()}"
+            for column in columns
+            if not reads_as(kind := types[spelling(column.name)], column.dataType)
+        )
+
     suspects = scan._jdf.inputFiles() if among is None else among
     can_probe = any(column.dataType.simpleString() in _LOWEST for column in columns)
     if can_probe and (len(suspects) > _READ_ON_THE_SPOT or partitions is not None):
-        probe = _probe(scan, columns)
-        probe = probe if among is None else probe.where(files.is_among(among))
-        suspects = _refused_files(probe if partitions is None else probe.where(partitions))
-    for uri in suspects:
-        stored = set(map(spelling, files.parquet_columns(spark, uri)))
-        if missing := [column.name for column in columns if spelling(column.name) not in stored]:
-            return uri, missing
-    return None
+        suspects = _suspects(_probe(scan, columns), among, partitions, fault_of)
+    return next(((uri, fault) for uri in suspects if (fault := fault_of(stored_schema(spark, uri)))), None)
+
+
+def _suspects(
+    probe: DataFrame, among: Sequence[str] | None, partitions: Column | None, fault_of: _Rule
+) -> Iterator[str]:
+    """The files that the executors cannot clear. Types come first, since a wrong one would upset the probe."""
+    spark, roots = probe.sparkSession, [files.without_wildcards(path) for path in files.roots(probe)]
+    chosen = F.lit(True) if among is None else files.is_among(among)
+    if partitions is not None:
+        chosen &= partitions
+        among = files.oldest_first(spark, roots, chosen)
+    if among is not None:
+        yield from _uncleared(spark, among, fault_of)
+    elif fault_of(merged_schema(spark, roots)):
+        yield from _in_halves(spark, files.oldest_first(spark, roots), fault_of)
+    if among is None or len(among) > _READ_ON_THE_SPOT:
+        yield from _refused_files(probe.where(chosen))
+
+
+def _uncleared(spark: SparkSession, uris: Sequence[str], fault_of: _Rule) -> Iterator[str]:
+    """The files if they are few, none if they agree on fit types, and else those that are left of either half."""
+    if len(uris) <= _READ_ON_THE_SPOT:
+        yield from uris
+    elif fault_of(merged_schema(spark, [files.without_wildcards(unquote(uri)) for uri in uris])):
+        yield from _in_halves(spark, uris, fault_of)
+
+
+def _in_halves(spark: SparkSession, uris: Sequence[str], fault_of: _Rule) -> Iterator[str]:
+    """A writer changes its types at some point in time, so files in order of age take a few jobs for each change."""
+    for half in (uris[: len(uris) // 2], uris[len(uris) // 2 :]):
+        yield from _uncleared(spark, half, fault_of)
 
 
 def _probe(scan: DataFrame, columns: list[StructField]) -> DataFrame:
     """A scan that requires the ``columns``, for a value so low that the statistics rule out every row group."""
-    spark = side_session(scan.sparkSession, _PROBE_SETTINGS)
+    # Given a list of files, Spark would start a task for each just to learn its size.
+    listing = {_LISTING_TASKS: str(scan.sparkSession.sparkContext.defaultParallelism)}
+    spark = side_session(scan.sparkSession, _PROBE_SETTINGS | TYPE_SETTINGS | listing)
     session, loose = spark._jsparkSession, scan._jdf.queryExecution().analyzed().relation()
     # The reader's own ``schema`` method would make every column optional again.
     required = session.parseDataType(StructType([StructField(c.name, c.dataType, False) for c in columns]).json())

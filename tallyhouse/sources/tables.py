@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.dates import between, touches
 from tallyhouse.sources import files
 from tallyhouse.sources.buckets import with_buckets
-from tallyhouse.sources.footers import incomplete_file
+from tallyhouse.sources.footers import unfit_file
 
 # The column by which the first row of each streamed file tells where it comes from.
 ORIGIN = "_origin"
@@ -85,9 +85,9 @@ class Table:
     def verify_files(
         self, scan: DataFrame, among: Sequence[str] | None = None, partitions: Column | None = None
     ) -> DataFrame:
-        """Return a Parquet ``scan`` if no file lacks a declared column. See ``incomplete_file`` for the options."""
-        if fault := incomplete_file(scan, self.schema.names, among, partitions):
-            raise SchemaMismatch(f"{self.name}: {fault[0]} lacks {', '.join(fault[1])}")
+        """Return a Parquet ``scan`` if each file has the declared columns in fit types. See ``unfit_file``."""
+        if fault := unfit_file(scan, self.schema.names, among, partitions):
+            raise SchemaMismatch(f"{self.name}: {' '.join(fault)}")
         return scan
 
     def month_of(self, rows: DataFrame) -> list[str]:
@@ -149,7 +149,7 @@ class Folder:
     def read(self, table: Table) -> DataFrame:
         """The declared columns of ``table``, and its month if it is stored by month.
 
-        Spark would read a column that some file lacks as null. Here that raises ``SchemaMismatch``.
+        Raises ``SchemaMismatch`` if some file lacks a column, or holds it in a type that would be misread.
         """
         return self.read_months(table, None)
 
