@@ -246,12 +246,14 @@ def _wave(index: DataFrame, nearest: int) -> DataFrame:
 
 def _search_wave(batches: Batches, search: Search) -> Batches:
     for _, of_shard in runs(batches, "family", "shard"):
-        for (is_visitor,), parts in runs(of_shard, "is_visitor"):
-            if is_visitor:
-                yield from map(shard.link, parts)
-            else:
-                shard = Shard(pa.concat_batches(list(parts)), search)
-        yield shard.findings()
+        sides = runs(of_shard, "is_visitor")
+        # Nodes are dealt out by their hashes, so a shard may have got none, and its visitors have nobody to meet.
+        (only_visitors,), residents = next(sides)
+        if not only_visitors:
+            shard = Shard(pa.concat_batches(list(residents)), search)
+            for _, visitors in sides:
+                yield from map(shard.link, visitors)
+            yield shard.findings()
 
 
 def _by_shard(rows: DataFrame, *then: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyhouse.llm.hnsw import Graph
 from tallyhouse.llm.vector_dedup import Search, near_duplicate_vectors
 from tests.event_log import logged_work
 from tests.llm.corpus import CLASHING
-from tests.support import assert_matches_sql, bag, frame
+from tests.support import assert_matches_sql, bag, frame, settings
 
 COLUMNS = "vec_id bigint, embedding array<double>, label int"
 
@@ -61,6 +61,14 @@ def test_links_and_components_equal_brute_force(spark, as_if_large, scalable_pla
     assert bag(found.drop("recall")) == bag(brute_force(rows))
 
 
+@pytest.mark.parametrize("n_tasks", ["1", "8"])
+def test_a_shard_that_gets_no_vector_adds_and_loses_no_link(spark, n_tasks):
+    rows = [(10 * label + at, [1.0, at / 100], label) for label in range(3) for at in range(4)]
+    with settings(spark, {"spark.sql.shuffle.partitions": n_tasks}):
+        found = near_duplicate_vectors(frame(spark, COLUMNS, rows), shard_components=64)
+        assert bag(found.drop("recall")) == bag(brute_force(rows))
+
+
 def test_audits_widen_a_beam_that_is_too_narrow(spark):
     rows = clustered(6000, 48, 1)
     true = {vec_id: n_links for vec_id, n_links, *_ in brute_force(rows)}
