@@ -20,7 +20,8 @@ from tallyhouse.functions import column
 from tallyhouse.llm.columns import unpacked
 from tallyhouse.operators.history import running_total
 from tallyhouse.operators.ranking import number_rows
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, short_lived_scratch
+from tallyhouse.sources.warehouse import SourceConflict
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 # The most rows in a tile. Up to this many, Spark keeps a window's rows in a plain array.
@@ -70,8 +71,9 @@ def build_manifest(
     keep: Sequence[Column | str] = ("doc_id", "source"),
     arity: int = 3,
     tile_rows: int = TILE_ROWS,
+    leaf: Column | None = None,
 ) -> Manifest:
-    """The manifest of the ``fields`` of all rows, whose entries begin with the columns ``keep``.
+    """The manifest of the rows' ``fields``, or of their ready ``leaf`` hashes. Entries begin with the columns ``keep``.
 
     Within a ``source``, rows ascend by ``doc_id``, nulls first, and ties by their hash; a repeated row is a leaf each
     time. Sources ascend by their bytes, and the null source is the first. A lone node is its own root. A null field
@@ -81,7 +83,8 @@ def build_manifest(
         raise ValueError("arity must be from 2 to tile_rows")
     # This key is never null, and sorts as the sources do.
     tree = F.coalesce(F.concat(F.lit("+"), "source"), F.lit("")).alias("tree")
-    leaves = materialize(docs.select(tree, "doc_id", leaf_hash(fields).alias("node"), F.struct(*keep).alias("row")))
+    leaf = leaf_hash(fields) if leaf is None else leaf
+    leaves = materialize(docs.select(tree, "doc_id", leaf.alias("node"), F.struct(*keep).alias("row")))
     n_sources, widest = leaves.groupBy("tree").count().agg(F.count("*"), F.max("count")).first()
 
     placed = running_total(leaves, "tree", ["doc_id", "node"], F.lit(1), "place").drop("doc_id")
@@ -96,6 +99,39 @@ def build_manifest(
     return Manifest(root, subroots.select(source, F.col("node").alias("subroot")), entries)
 
 
+def audit_delivery(
+    docs: DataFrame, entries: DataFrame, root: str | None, fields: Sequence[Column | str] = FIELDS, arity: int = 3
+) -> DataFrame:
+    """Hold delivered rows against a published ``root``. Each ``doc_id`` of either side gets a ``status``.
+
+    A proof shows that a row belongs, but not that none is left out. So the root is first rebuilt from the ``doc_id``,
+    ``source`` and ``leaf`` of the manifest's ``entries``, and ``SourceConflict`` is raised if it comes out otherwise.
+
+    An id has ``n_listed`` rows in the manifest and ``n_delivered`` in ``docs``, of which ``n_intact`` pair up by their
+    hashes. It is ``altered`` if rows are left over on both sides, ``missing`` or ``surplus`` if on one, and else
+    ``intact``. Null is an id like any other, a repeated row counts each time, and only hashes are shuffled.
+    """
+    with short_lived_scratch():
+        rebuilt = build_manifest(entries, arity=arity, leaf=F.col("leaf")).root
+    if rebuilt != root:
+        raise SourceConflict(f"the manifest's entries have the root {rebuilt}, not {root}")
+
+    listed, delivered, intact = map(F.col, ("n_listed", "n_delivered", "n_intact"))
+    sums = F.sum(listed).alias("n_listed"), F.sum(delivered).alias("n_delivered")
+    both = entries.selectExpr("doc_id", "leaf", "1 AS n_listed", "0 AS n_delivered").union(
+        docs.select("doc_id", leaf_hash(fields), F.lit(0), F.lit(1))
+    )
+    versions = both.groupBy("doc_id", "leaf").agg(*sums)
+    ids = versions.groupBy("doc_id").agg(*sums, F.sum(F.least(listed, delivered)).alias("n_intact"))
+    status = (
+        F.when(intact < F.least(listed, delivered), "altered")
+        .when(intact < listed, "missing")
+        .when(intact < delivered, "surplus")
+        .otherwise("intact")
+    )
+    return ids.withColumn("status", status)
+
+
 def _layers(nodes: DataFrame, widest: int, arity: int, tile_rows: int) -> list[DataFrame]:
     """Climb from each ``tree``'s nodes, at most ``widest`` and numbered by ``place``, until it is a single tile."""
     levels = 0

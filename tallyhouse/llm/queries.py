@@ -162,5 +162,10 @@ def dataset_manifest(spark: SparkSession, data_dir: str, arity: int = 3) -> Data
     return manifest.entries.withColumn("root", F.lit(manifest.root).cast("string"))
 
 
+def delivery_audit(spark: SparkSession, data_dir: str, manifest_dir: str, root: str, arity: int = 3) -> DataFrame:
+    """Which documents are intact, altered, missing or surplus, against a saved manifest and its published root."""
+    return merkle.audit_delivery(read(spark, data_dir, DOCUMENTS), spark.read.parquet(manifest_dir), root, arity=arity)
+
+
 def _digest(value: Column | str) -> Column:
     return F.sha2(value, 256)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import merkle, queries
 from tallyhouse.llm.tables import DOCUMENTS
+from tallyhouse.sources.warehouse import SourceConflict
 from tests.event_log import logged_work
 from tests.llm.corpus import ODD_TEXTS, digest, with_clashing_columns
 from tests.support import bag, frame, write_tables
@@ -101,3 +102,40 @@ def test_a_stored_manifest_exposes_exactly_the_changed_rows_of_a_copy(spark, tmp
     copy = frame(spark, DOCUMENTS, rows).join(manifest.select("doc_id", "proof"), "doc_id")
     checked = merkle.verify(copy, manifest.first().root, merkle.leaf_hash())
     assert bag(checked.where("NOT verified"), "doc_id") == bag([rows[3], rows[22]], "doc_id")
+
+
+def entries_of(spark, rows):
+    return frame(spark, "doc_id bigint, source string, leaf string", [(*row[:2], leaf_of(row)) for row in rows])
+
+
+def test_an_audit_tells_what_became_of_every_id(spark):
+    def row(doc_id, text="a", source="web"):
+        return doc_id, source, "en", 1, text
+
+    unchanged = [row(None, None, None), row(1, "long\n" * 300_000), row(2), row(2)]
+    listed = [*unchanged, row(3, None), row(4), row(5), row(6), row(6), row(7)]
+    delivered = [*unchanged, row(3, ""), row(4, source="books"), row(6), row(7), row(7), row(8)]
+    docs = frame(spark, FIELDS, delivered).withColumns(dict.fromkeys(["leaf", "status", "n_listed"], F.lit("mine")))
+    assert bag(merkle.audit_delivery(docs, entries_of(spark, listed), brute_force(listed)[0])) == bag(
+        [
+            (None, 1, 1, 1, "intact"),
+            (1, 1, 1, 1, "intact"),
+            (2, 2, 2, 2, "intact"),
+            (3, 1, 1, 0, "altered"),
+            (4, 1, 1, 0, "altered"),
+            (5, 1, 0, 0, "missing"),
+            (6, 2, 1, 1, "missing"),
+            (7, 1, 2, 1, "surplus"),
+            (8, 0, 1, 0, "surplus"),
+        ]
+    )
+
+
+def test_a_row_that_is_dropped_from_both_the_data_and_the_manifest_is_noticed(spark):
+    rows = [(doc_id, "web", "en", 1, "a") for doc_id in range(3)]
+    with pytest.raises(SourceConflict, match="root"):
+        merkle.audit_delivery(frame(spark, FIELDS, rows[1:]), entries_of(spark, rows[1:]), brute_force(rows)[0])
+
+
+def test_the_audit_of_nothing_is_empty(spark):
+    assert merkle.audit_delivery(frame(spark, FIELDS, []), entries_of(spark, []), None).isEmpty()
