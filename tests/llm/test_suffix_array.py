@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyhouse.llm import queries, segments, suffix_array
+from tests.event_log import logged_work
 from tests.llm.corpus import TEXTS, digest, prose, utf8, with_clashing_columns, write_documents
 from tests.support import bag, frame, settings
 
@@ -111,6 +112,21 @@ def test_the_list_of_repeats_has_the_one_whose_parts_all_occur_elsewhere(spark,
     assert bag(queries.maximal_repeats(spark, write_documents(tmp_path, list(texts.items())))) == bag(expected)
 
 
+def test_the_occurrences_of_a_periodic_text_are_neither_stored_nor_shuffled(spark, tmp_path):
+    n = 1000
+    with logged_work(spark) as work:
+        found = bag(queries.maximal_repeats(spark, write_documents(tmp_path, [(7, "abc " * n)])))
+    expected = [(7, 0, 4 * times, 7, tuple(range(0, 4 * (n - times) + 1, 4))) for times in range(25, n)]
+    assert found == bag(expected)
+    assert work.rows_read + work.rows_shuffled < 20 * n
+
+
+def test_the_list_of_repeats_combines_different_texts_with_one_id(spark, tmp_path):
+    shared = random.Random(6).randbytes(60).hex()
+    data_dir = write_documents(tmp_path, [(1, "x" + shared), (2, "yy" + shared), (2, "zzz" + shared)])
+    assert bag(queries.maximal_repeats(spark, data_dir)) == bag([(1, 1, 120, 1, (1,)), (1, 1, 120, 2, (2, 3))])
+
+
 def test_a_task_that_forgets_its_twins_loses_no_repeat(spark, monkeypatch):
     dice = random.Random(5)
     passages = [dice.randbytes(40).hex() for _ in range(6)]
