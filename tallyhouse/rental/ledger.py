@@ -1,21 +1,23 @@
 """The ledger: one row for each rental with its film, store, categories and takings, stored by month.
 
 All joins are done once, when it is built. A report on a period then opens the folders of its months and no others.
-When rentals or payments change, only the rentals in the changed files are joined again, and only the months in which
-a row turns out to differ are written anew. So a late payment costs its month, however many years the ledger holds.
+When rentals or payments change, the rentals in the changed files are compared with their stored rows, which keep the
+``inventory_id`` for that purpose. Only those that differ are joined to their films again, and only their months are
+written anew. So a late payment costs its month, however many years the ledger holds.
 """
 
 import logging
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.money import to_cents, total_or_zero
-from tallyhouse.operators.grouping import ids_in, stacked
-from tallyhouse.operators.sizes import near
+from tallyhouse.operators.grouping import stacked
+from tallyhouse.operators.sieve import Sieve
+from tallyhouse.operators.sizes import ranges
 from tallyhouse.operators.skew import lookup, reached
 from tallyhouse.rental import facts
 from tallyhouse.rental.tables import FILM_CATEGORIES, FILMS, INVENTORY, LEDGER, PAYMENTS, RENTALS
@@ -27,6 +29,9 @@ from tallyhouse.sources.warehouse import Run, Warehouse
 
 log = logging.getLogger(__name__)
 
+# While the inventory and the films stay as they are, these decide all other columns of a row.
+_OWN = ["customer_id", "inventory_id", "staff_id", "rented_at", "returned_at", "n_payments", "revenue"]
+
 
 @short_lived_scratch()
 def build_ledger(warehouse: Warehouse) -> None:
@@ -40,8 +45,9 @@ def build_ledger(warehouse: Warehouse) -> None:
         return
     held = run.read(LEDGER).select("rental_id")
     touched = side_by_side(run.spark, [partial(tracker.touched_ids, table, held) for table in (RENTALS, PAYMENTS)])
-    if tracker.is_current(INVENTORY, FILMS, FILM_CATEGORIES, LEDGER) and all(ids is not None for ids in touched):
-        _refresh(run, materialize(ids_in(stacked(*touched), "rental_id")))
+    can_compare = "inventory_id" in run.read(LEDGER).columns and all(ids is not None for ids in touched)
+    if tracker.is_current(INVENTORY, FILMS, FILM_CATEGORIES, LEDGER) and can_compare:
+        _refresh(run, stacked(*touched))
     else:
         log.info("writing the whole ledger")
         run.replace(LEDGER, ledger_rows(run))
@@ -50,20 +56,8 @@ def build_ledger(warehouse: Warehouse) -> None:
 
 def ledger_rows(db: Tables) -> DataFrame:
     """Every rental, dated or not. What an unknown copy or film cannot tell is null, and its categories are empty."""
-    categories = F.sort_array(F.collect_set("category_id")).alias("category_ids")
-    listed = db.read(FILM_CATEGORIES).groupBy("film_id").agg(categories)
-    films = db.read(FILMS).select("film_id", "language_id", "rental_rate").join(listed, "film_id", "full")
-    copies = lookup(db.read(INVENTORY).select(INVENTORY.schema.names), films, "film_id", "left")
-
-    rentals = db.read(RENTALS).select(RENTALS.schema.names)
-    rows = lookup(facts.with_payments(rentals, db.read(PAYMENTS)), copies, "inventory_id", "left", like=rentals)
-    derived = {
-        "month_start": month_of("rented_at"),
-        "category_ids": F.coalesce("category_ids", F.array()),
-        "n_payments": F.zeroifnull("n_payments"),
-        "revenue": total_or_zero("cents"),
-    }
-    return rows.withColumns(derived).select(LEDGER.schema.names)
+    rentals = db.read(RENTALS)
+    return _with_films(db, _with_takings(rentals, db.read(PAYMENTS)), like=rentals)
 
 
 def read_ledger(db: Tables, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -92,11 +86,43 @@ def period_summary(db: Tables, start: date, end: date) -> DataFrame:
     )
 
 
+def _with_takings(rentals: DataFrame, payments: DataFrame) -> DataFrame:
+    rows = facts.with_payments(rentals.select(RENTALS.schema.names), payments)
+    takings = {"n_payments": F.zeroifnull("n_payments"), "revenue": total_or_zero("cents")}
+    return rows.withColumns(takings).select("rental_id", *_OWN)
+
+
+def _with_films(db: Tables, rentals: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    categories = F.sort_array(F.collect_set("category_id")).alias("category_ids")
+    listed = db.read(FILM_CATEGORIES).groupBy("film_id").agg(categories)
+    films = db.read(FILMS).select("film_id", "language_id", "rental_rate").join(listed, "film_id", "full")
+    copies = lookup(db.read(INVENTORY).select(INVENTORY.schema.names), films, "film_id", "left")
+
+    rows = lookup(rentals, copies, "inventory_id", "left", like=like)
+    derived = {"month_start": month_of("rented_at"), "category_ids": F.coalesce("category_ids", F.array())}
+    return rows.withColumns(derived).select(*LEDGER.schema.names, "inventory_id")
+
+
 def _refresh(run: Run, ids: DataFrame) -> None:
-    """Work out the rows of the rentals with these ``ids`` again, and write those that differ from the stored ones."""
-    rentals, stored, payments = (near(run.read(table), ids, "rental_id") for table in (RENTALS, LEDGER, PAYMENTS))
-    rentals, stored = (materialize(rows.join(ids, "rental_id", "left_semi")) for rows in (rentals, stored))
-    copies = reached(run.read(INVENTORY), rentals, "inventory_id")
+    """Write anew the rows with these ``ids`` that have come, changed or gone.
+
+    A rewritten file makes all its ids suspect, so a stored row is only shuffled as its month and a 64-bit checksum.
+    """
+    # The hash passes over nulls, so without the flags it would miss a value that moves to an empty column.
+    checksum = F.xxhash64(*_OWN, *(F.isnull(name) for name in _OWN))
+    # Further ids may pass, but the same ones in all three tables, so their rows prove unchanged.
+    sieve, nearby = Sieve(ids, "rental_id"), ranges(ids, "rental_id")
+    rentals, stored, payments = (sieve.passing(run.read(table).where(nearby)) for table in (RENTALS, LEDGER, PAYMENTS))
+    stored = stored.select("rental_id", "month_start", checksum.alias("checksum"))
+    # Should an id repeat, its rows are compared together and replaced together.
+    before = F.sort_array(F.collect_list("checksum")).alias("before")
+    stored = stored.groupBy("rental_id").agg(before, F.collect_list(F.struct("month_start")).alias("months"))
+    after = F.sort_array(F.collect_list(checksum).over(Window.partitionBy("rental_id")))
+    both = _with_takings(rentals, payments).withColumn("after", after).join(stored, "rental_id", "full")
+    differing = materialize(both.where("NOT before <=> after"))
+
+    fresh = differing.where("after IS NOT NULL").select("rental_id", *_OWN)
+    copies = reached(run.read(INVENTORY), fresh, "inventory_id")
     of_films = {table.name: reached(run.read(table), copies, "film_id") for table in (FILMS, FILM_CATEGORIES)}
-    fresh = materialize(ledger_rows(Frames(rentals=rentals, payments=payments, inventory=copies, **of_films)))
-    run.merge(LEDGER, fresh.exceptAll(stored), deletes=stored.exceptAll(fresh))
+    rows = _with_films(Frames(inventory=copies, **of_films), fresh)
+    run.merge(LEDGER, rows, deletes=differing.select("rental_id", F.inline("months")))
