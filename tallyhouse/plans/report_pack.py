@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import add_months, since
 from tallyhouse.functions.money import to_cents
 from tallyhouse.operators.grouping import count_each
+from tallyhouse.operators.sizes import tasks_for
 from tallyhouse.rental import customers, facts, films, stores
 from tallyhouse.rental.tables import FILMS, INVENTORY, PAYMENTS, RENTALS
 from tallyhouse.session import once
@@ -79,14 +80,17 @@ def _figures(db: Tables, as_of: date) -> DataFrame:
     takings = {"cents": to_cents("amount")}
     takings |= {f"cents_{months}": in_last(months, "paid_at", to_cents("amount")) for months in (3, 6)}
     takings |= {f"payments_{months}": in_last(months, "paid_at", F.lit(1)) for months in (3, 6, 12)}
-    paid = db.read(PAYMENTS).groupBy("rental_id")
+    rentals, payments = db.read(RENTALS), db.read(PAYMENTS).where(F.col("rental_id").isNotNull())
+    # A rental is a few bytes in a shuffle, by which Spark would size the tasks, but two wide rows in their memory.
+    tasks = tasks_for(rentals, payments)
+    paid = payments.repartition(tasks, "rental_id").groupBy("rental_id")
     paid = paid.agg(
         *(F.sum(value).alias(name) for name, value in takings.items()),
         F.count("*").alias("n_payments"),
         F.max(in_last(12, "paid_at", F.col("amount"))).alias("largest"),
     )
     days = customers.days_on_loan()
-    groups = db.read(RENTALS).join(paid, "rental_id", "left")
+    groups = rentals.repartition(tasks, "rental_id").join(paid, "rental_id", "left")
     return groups.groupingSets([["inventory_id"], ["customer_id"]], "inventory_id", "customer_id").agg(
         (F.grouping("customer_id") == 1).alias("is_copy"),
         F.count("*").alias("rentals"),

@@ -12,10 +12,11 @@ UNSCALABLE = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
 @dataclass
 class Work:
-    """The rows that tasks read from files and wrote to shuffles, and the steps and shuffle keys of the plans."""
+    """The rows that tasks read from files and wrote to shuffles, the most memory that one took, and the plans."""
 
     rows_read: int = 0
     rows_shuffled: int = 0
+    task_memory: int = 0
     steps: set[str] = field(default_factory=set)
     shuffle_keys: set[str] = field(default_factory=set)
 
@@ -44,6 +45,7 @@ def logged_work(spark):
                 if metrics := event.get("Task Metrics"):
                     work.rows_read += metrics["Input Metrics"]["Records Read"]
                     work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                    work.task_memory = max(work.task_memory, metrics["Peak Execution Memory"])
                 for step in _steps(event["sparkPlanInfo"]) if "sparkPlanInfo" in event else ():
                     work.steps.add(step["nodeName"])
                     if step["nodeName"] == "Exchange":

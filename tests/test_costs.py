@@ -1,17 +1,21 @@
 """The cost of a small batch follows the batch, and reports that run together share their work."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import cache
 
 import pytest
 
 from tallyhouse.budget.tables import BUDGETS, EXPENSES
+from tallyhouse.operators import sizes
 from tallyhouse.plans.queries import rental_report_pack
+from tallyhouse.plans.report_pack import standard_reports
 from tallyhouse.rental import intake
 from tallyhouse.rental import queries as rental
 from tallyhouse.rental.tables import FILM_CATEGORIES, FILMS, INVENTORY, PAYMENTS, RENTALS, RENTERS
 from tallyhouse.sources.feed import CHANGE_FEED, read_feed
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshot import IDS_PER_PARTITION
+from tallyhouse.sources.tables import Frames
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import queries
 from tests.event_log import logged_work
@@ -122,3 +126,19 @@ def test_the_report_pack_reads_its_tables_only_a_few_times(spark, data_root):
     with logged_work(spark) as work:
         rental_report_pack(spark, str(data_dir))
     assert work.rows_read < 5.5 * n_facts
+
+
+def test_a_task_of_the_report_pack_takes_no_more_memory_when_the_tables_grow_tenfold(spark, monkeypatch):
+    def memory_for(n):
+        ids = (f"id AS {name}" for name in ("rental_id", "customer_id", "inventory_id"))
+        times = (f"timestamp_ntz'2025-03-01' AS {name}" for name in ("rented_at", "returned_at", "paid_at"))
+        rows = spark.range(n, numPartitions=n // 50_000).selectExpr(*ids, *times, "1.50 AS amount")
+        rows = materialize(rows.withColumns({name: rows[name] % 100 for name in ("customer_id", "inventory_id")}))
+        with logged_work(spark) as work:
+            best = standard_reports(Frames(rentals=rows, payments=rows), date(2025, 4, 1))["top_renter"]()
+        assert tuple(best.first()) == (0, n // 100)
+        return work.task_memory
+
+    monkeypatch.setattr(sizes, "_BYTES_PER_TASK", 2**18)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert memory_for(500_000) < 1.5 * memory_for(50_000)
